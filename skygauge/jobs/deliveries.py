@@ -1,0 +1,42 @@
+"""The ledger that lets incremental loads take every delivered file exactly once."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skygauge.operators.joins import Lookup
+from skygauge.session import materialize
+from skygauge.sinks.table import Batch, StoredTable
+from skygauge.weather.feed import Feed
+
+
+class FileLedger:
+    """Records which batch each ``file_id`` belongs to, before that batch is loaded.
+
+    A load that stops halfway finds the same batch on restart, even if more files have arrived,
+    and every table that already holds the batch skips it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, ["batch"])
+
+    def claim_new_files(self, feed_lines: DataFrame) -> None:
+        """Put the files that the ledger does not know yet into a new batch."""
+        files = feed_lines.select("file_id").distinct()
+        if self.table.exists():
+            files = materialize(files.join(self.table.read(), "file_id", "left_anti"))
+            if files.isEmpty():
+                return
+        self.table.append(files.withColumn("batch", F.lit(len(self.table.partitions()))))
+
+    def pending(self, feed_lines: DataFrame, target: StoredTable) -> Iterator[tuple[Batch, Feed]]:
+        """The batches that ``target``, the table a load writes last, still lacks, oldest first."""
+        # Without any files there is one empty batch, which creates the tables.
+        if self.table.is_empty() and not target.exists():
+            yield Batch("setup"), Feed(feed_lines.limit(0))
+        for partition in sorted(self.table.partitions()):
+            batch = Batch("files", *partition)
+            if not target.holds(batch):
+                files = Lookup(self.table.read([partition]).select("file_id"))
+                yield batch, Feed(files.join(feed_lines, ["file_id"], spread_by="line_no"))
