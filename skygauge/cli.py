@@ -172,6 +172,8 @@ def _stream(data: Inputs, args: Args) -> None:
 def _table(data: Inputs, args: Args) -> None:
     """List the folders that make up a stored table, or those it no longer uses."""
     table = StoredTable(data.spark, args.path)
+    if args.compact:
+        table.compact()
     print(*(table.unused_folders() if args.unused else table.folders()), sep="\n")
 
 
@@ -264,5 +266,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("table", _table)
     option("path")
-    option("--unused", action="store_true")
+    option("--unused", action="store_true", help="list superseded and half-written folders")
+    option("--compact", action="store_true", help="first rewrite the table into few files")
     return parser

@@ -4,6 +4,7 @@
 times that fall into its daylight-saving gap, so none of them is used.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -30,6 +31,13 @@ def slot(ts: ColumnOrName, width: timedelta) -> Column:
     return div(seconds_between(instant(date.min), ts), int(width.total_seconds()))
 
 
+def slots_around(ts: ColumnOrName, width: timedelta, before: timedelta, after: timedelta) -> Column:
+    """The numbers of all slots that the time from ``before`` ``ts`` to ``after`` it may touch."""
+    elapsed, seconds = seconds_between(instant(date.min), ts), int(width.total_seconds())
+    first = div(elapsed - math.ceil(before.total_seconds()), seconds)
+    return F.sequence(first, div(elapsed + math.ceil(after.total_seconds()), seconds))
+
+
 def slot_start(number: ColumnOrName, width: timedelta) -> Column:
     """The first instant of a :func:`slot`."""
     return instant(date.min) + as_column(number) * F.lit(width)
@@ -57,7 +65,7 @@ def month_label(year: ColumnOrName = "year", month: ColumnOrName = "month") -> C
 
 def local_time(ts_utc: ColumnOrName, tz: ColumnOrName) -> Column:
     """The wall-clock time in each row's zone, with daylight saving; null without a zone."""
-    return F.convert_timezone(F.lit("UTC"), as_column(tz), ts_utc)
+    return F.convert_timezone(F.lit("Z"), as_column(tz), ts_utc)
 
 
 def utc_offset_minutes(ts_utc: ColumnOrName, tz: ColumnOrName) -> Column:

@@ -1,15 +1,17 @@
 """Expressions that take raw CSV lines apart. Fields are never quoted; every comma separates."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import ColumnOrName, as_column, is_finite
+from skygauge.functions.columns import ColumnOrName, as_column
 
 # The title of a wide file's time column. Any line that contains it is a header.
 TIME_COLUMN = "datetime"
 
 # Spark's casts also accept "NaN", "1d", tabs and partial dates, so the shape is checked first.
-_DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NOT_PART_OF_A_DECIMAL = "[^-+.0-9eE ]"
 _LEADING_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,?\z"
 _TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
@@ -48,5 +50,5 @@ def line_timestamp(line: ColumnOrName) -> Column:
 def finite_number(text: ColumnOrName) -> Column:
     """The value of a plain decimal that fits a double, padding aside; null for anything else."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    number = F.when(~text.rlike(_NOT_PART_OF_A_DECIMAL), text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

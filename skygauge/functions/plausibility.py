@@ -1,14 +1,10 @@
 """The measured variables, their plausible ranges, and the repair of lost decimal points."""
 
-import operator
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import ColumnOrName, as_column
-
 TEMPERATURE = "temperature"
 HUMIDITY = "humidity"
 PRESSURE = "pressure"
@@ -34,25 +30,23 @@ NUMERIC_METRICS = tuple(LIMITS)
 ALL_METRICS = (*NUMERIC_METRICS, DESCRIPTION)
 
 
-def limit_of(metric: ColumnOrName, field: str) -> Column:
-    """One field of each row's :class:`Limits`; null for an unknown metric."""
-    metric = as_column(metric)
-    return F.coalesce(
-        *[F.when(metric == name, getattr(limits, field)) for name, limits in LIMITS.items()]
-    )
+def limit_of(field: str) -> Column:
+    """One field of the :class:`Limits` of each row's ``metric``; null for an unknown metric."""
+    cases = (f"WHEN '{name}' THEN {getattr(limits, field)}" for name, limits in LIMITS.items())
+    return F.expr(f"CASE metric {' '.join(cases)} END")
 
 
-def is_plausible(metric: ColumnOrName, value: ColumnOrName) -> Column:
-    """Whether a value lies in its metric's range, in a form that reaches the Parquet scan."""
-    metric, value = as_column(metric), as_column(value)
-    in_range = [
-        (metric == name) & value.between(limits.low, limits.high) for name, limits in LIMITS.items()
-    ]
-    return reduce(operator.or_, in_range)
+def is_plausible(value: str = "value") -> Column:
+    """Whether a column lies in the range of its row's ``metric``. Parquet scans can apply this."""
+    ranges = (
+        f"metric = '{name}' AND {value} >= {limits.low}D AND {value} <= {limits.high}D"
+        for name, limits in LIMITS.items()
+    )
+    return F.expr(" OR ".join(ranges))
 
 
-def restore_decimal_point(metric: ColumnOrName, text: ColumnOrName) -> Column:
+def restore_decimal_point(text: str) -> Column:
     """Read an all-digit cell as if it had lost its point: temperature 284590 is 284.59."""
-    digits, cut = F.trim(text), limit_of(metric, "integer_digits")
-    pointed = F.concat(F.left(digits, cut), F.lit("."), F.substr(digits, cut + 1))
+    digits = F.trim(text)
+    pointed = F.overlay(digits, F.lit("."), limit_of("integer_digits") + 1, 0)
     return F.when(digits.rlike(r"^\d+\z"), pointed.try_cast("double"))

@@ -1,19 +1,14 @@
-"""Positions and distances on a spherical Earth.
+"""Positions and distances on a spherical Earth. Arguments are column names or SQL expressions.
 
 Searches work on unit vectors. The straight chord between two of them grows with the
 great-circle distance, and neither the poles nor the 180th meridian are special cases.
 """
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import ColumnOrName, as_column
-
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
@@ -21,37 +16,33 @@ AXES = ("x", "y", "z")
 TIE_CHORD = 1e-7 / EARTH_RADIUS_KM
 
 
-def is_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def is_position(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether both coordinates are in range; false for null and NaN."""
-    in_range = as_column(lat).between(-90, 90) & as_column(lon).between(-180, 180)
-    return in_range.eqNullSafe(True)
+    return F.expr(f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180) IS TRUE")
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def unit_vector(lat: str = "lat", lon: str = "lon") -> Column:
     """A position as a struct of ``x``, ``y`` and ``z``. Longitudes 180 and -180 give the same."""
-    lon = as_column(lon)
-    north, east = F.radians(lat), F.radians(F.when(lon == 180, -180.0).otherwise(lon))
-    return F.struct(
-        (F.cos(north) * F.cos(east)).alias("x"),
-        (F.cos(north) * F.sin(east)).alias("y"),
-        F.sin(north).alias("z"),
+    north, east = f"radians({lat})", f"radians(if({lon} = 180, -180, {lon}))"
+    return F.expr(
+        f"struct(cos({north}) * cos({east}) AS x, cos({north}) * sin({east}) AS y, sin({north}) AS z)"
     )
 
 
-def length(components: Iterable[Column]) -> Column:
-    """The Euclidean length of a vector."""
-    return F.sqrt(reduce(operator.add, [part * part for part in components]))
+def length(component: str) -> Column:
+    """The length of the vector whose components follow by filling in ``{axis}``."""
+    squares = (f"({component}) * ({component})".format(axis=axis) for axis in AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def chord(a: ColumnOrName, b: ColumnOrName) -> Column:
+def chord(a: str, b: str) -> Column:
     """The straight distance between two unit vectors."""
-    a, b = as_column(a), as_column(b)
-    return length(a[axis] - b[axis] for axis in AXES)
+    return length(f"{a}.{{axis}} - {b}.{{axis}}")
 
 
-def chord_to_km(straight: ColumnOrName) -> Column:
+def chord_to_km(straight: str) -> Column:
     """The great-circle distance that a chord spans."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(as_column(straight) / 2, F.lit(1.0)))
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(least({straight} / 2, 1))")
 
 
 def km_to_chord(km: float) -> float:

@@ -7,36 +7,35 @@ computed from those summaries, without going back to the rows.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import ColumnOrName
-
 STATISTICS = ("min_value", "max_value", "avg_value", "std_value")
 
 
-def summary_of(value: ColumnOrName = "value") -> list[Column]:
+def summary_of(value: str = "value") -> list[Column]:
     """Aggregates ``readings`` and the four statistics. One value has no standard deviation."""
     return [
-        F.count(value).alias("readings"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("avg_value"),
-        F.stddev_samp(value).alias("std_value"),
+        F.expr(f"count({value}) AS readings"),
+        F.expr(f"min({value}) AS min_value"),
+        F.expr(f"max({value}) AS max_value"),
+        F.expr(f"avg({value}) AS avg_value"),
+        F.expr(f"stddev_samp({value}) AS std_value"),
     ]
 
 
 def pooled_summary() -> list[Column]:
     """Aggregates that merge summaries into the :func:`summary_of` all their values together."""
-    size, mean = F.col("readings"), F.col("avg_value")
-    total = F.sum(size)
-    grand_mean = F.sum(size * mean) / total
-    within = F.sum((size - 1) * F.coalesce("std_value", F.lit(0.0)) ** 2)
-    # This equals sum(size * (mean - grand_mean) ** 2). Spark's covariances are centred as they
+    mean = "sum(readings * avg_value) / sum(readings)"
+    within = "sum((readings - 1) * coalesce(std_value * std_value, 0))"
+    # This equals sum(readings * (avg_value - mean) ** 2). Spark's covariances are centred as they
     # accumulate, so nearly equal means do not cancel the way plain sums of squares would.
-    between = F.count("*") * (F.covar_pop(size * mean, mean) - grand_mean * F.covar_pop(size, mean))
-    variance = F.try_divide(within + F.greatest(between, F.lit(0.0)), total - 1)
+    between = (
+        "count(*) * (covar_pop(readings * avg_value, avg_value)"
+        f" - {mean} * covar_pop(readings, avg_value))"
+    )
+    variance = f"try_divide({within} + greatest({between}, 0), sum(readings) - 1)"
     return [
-        total.alias("readings"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        grand_mean.alias("avg_value"),
-        F.sqrt(variance).alias("std_value"),
+        F.expr("sum(readings) AS readings"),
+        F.expr("min(min_value) AS min_value"),
+        F.expr("max(max_value) AS max_value"),
+        F.expr(f"{mean} AS avg_value"),
+        F.expr(f"sqrt({variance}) AS std_value"),
     ]

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.operators.joins import Lookup
 from skygauge.session import materialize
 from skygauge.sinks.table import Batch, StoredTable
 from skygauge.weather.feed import Feed
@@ -38,5 +37,4 @@ class FileLedger:
         for partition in sorted(self.table.partitions()):
             batch = Batch("files", *partition)
             if not target.holds(batch):
-                files = Lookup(self.table.read([partition]).select("file_id"))
-                yield batch, Feed(files.join(feed_lines, ["file_id"], spread_by="line_no"))
+                yield batch, Feed(feed_lines, self.table.read([partition]).select("file_id"))

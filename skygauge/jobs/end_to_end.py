@@ -10,7 +10,7 @@ from skygauge.filesystem import FileSystem
 from skygauge.functions.plausibility import TEMPERATURE
 from skygauge.jobs import documents, ingest
 from skygauge.sinks import reports
-from skygauge.sinks.table import BY_MONTH, StoredTable
+from skygauge.sinks.table import StoredTable
 from skygauge.sources.inputs import Inputs
 from skygauge.weather import clear_sky, statistics, swing
 from skygauge.weather.stations import enrich
@@ -50,8 +50,8 @@ def run_all(inputs: Inputs, output_folder: str, run_id: str) -> DataFrame:
     located = stages.run(
         "stations", lambda to: enrich(inputs.stations, inputs.places, inputs.zones).write.parquet(to)
     )
-    readings = StoredTable(spark, f"{numbers}/readings", BY_MONTH).read()
-    conditions = StoredTable(spark, f"{skies}/conditions", BY_MONTH).read()
+    readings = StoredTable(spark, f"{numbers}/readings").read()
+    conditions = StoredTable(spark, f"{skies}/conditions").read()
     stations = spark.read.parquet(located)
 
     def clear_spring(path: str) -> None:

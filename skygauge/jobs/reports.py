@@ -62,7 +62,6 @@ def swing_chart(
     Stations without a zone or a temperature column are reported, and stop the job if it is
     ``strict``. ``options`` go to ``swing.chart``.
     """
-    stations = materialize(stations)
     _check_columns(feed, stations, [TEMPERATURE], strict)
     unzoned = stations.where(F.col("tz").isNull()).select("city")
     findings.report(unzoned, "stations in no time zone", strict=strict)

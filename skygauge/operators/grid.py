@@ -27,11 +27,9 @@ class Grid:
 
     def cell(self, level: int) -> Column:
         """The cell of that level around each point."""
-        indexes = [
-            F.floor((F.col("at")[axis] + 1) / self.side * _CUTS_PER_AXIS**level).alias(axis)
-            for axis in AXES
-        ]
-        return F.struct(F.lit(level).alias("level"), *indexes)
+        scale = f"{self.side!r}D * {_CUTS_PER_AXIS**level!r}D"
+        indexes = ", ".join(f"floor((at.{axis} + 1) / {scale}) AS {axis}" for axis in AXES)
+        return F.expr(f"struct({level} AS level, {indexes})")
 
     def can_split(self, level: int) -> bool:
         """False once cells are so small that all their points count as one spot."""
@@ -39,12 +37,10 @@ class Grid:
 
     def boxes(self, points: DataFrame, level: int) -> DataFrame:
         """One row per occupied cell: its ``parent``, and a ``box`` with its count and extent."""
-        extent = [F.min(f"at.{axis}").alias(f"min_{axis}") for axis in AXES]
-        extent += [F.max(f"at.{axis}").alias(f"max_{axis}") for axis in AXES]
-        cells = points.groupBy(
-            self.cell(level - 1).alias("parent"), self.cell(level).alias("cell")
-        ).agg(F.count("*").alias("points"), *extent)
-        return cells.select("parent", F.struct(*cells.columns[1:]).alias("box"))
+        extent = ", ".join(f"{f}(at.{axis}) AS {f}_{axis}" for f in ("min", "max") for axis in AXES)
+        cells = points.groupBy(self.cell(level - 1).alias("parent"), self.cell(level).alias("cell"))
+        measured = cells.agg(F.expr(f"struct(count(*) AS points, {extent}) AS extent"))
+        return measured.selectExpr("parent", "struct(cell, extent.*) AS box")
 
     def split(
         self, pairs: DataFrame, count: int, a_points: DataFrame, b_points: DataFrame, level: int
@@ -68,22 +64,9 @@ class Grid:
 
 def least_chord() -> Column:
     """No point of box ``a`` is closer than this to a point of box ``b``."""
-    return length(
-        F.greatest(
-            F.col(f"a.min_{axis}") - F.col(f"b.max_{axis}"),
-            F.col(f"b.min_{axis}") - F.col(f"a.max_{axis}"),
-            F.lit(0.0),
-        )
-        for axis in AXES
-    )
+    return length("greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)")
 
 
 def greatest_chord() -> Column:
     """No point of box ``a`` is farther than this from a point of box ``b``."""
-    return length(
-        F.greatest(
-            F.col(f"a.max_{axis}") - F.col(f"b.min_{axis}"),
-            F.col(f"b.max_{axis}") - F.col(f"a.min_{axis}"),
-        )
-        for axis in AXES
-    )
+    return length("greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})")

@@ -23,21 +23,22 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within the :func:`broadcast_limit`."""
-    row_bytes = sum((_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_WORD))
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
+    measured = table.selectExpr(f"sum({_WORD} + {row_bytes})").first()[0] or 0
     return measured < broadcast_limit(table.sparkSession)
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in Spark's row format."""
     if isinstance(kind, StringType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, kind.elementType))
+        content = f"aggregate({value}, 0, (n, item) -> n + {_bytes('item', kind.elementType)})"
     elif isinstance(kind, StructType):
-        content = sum(_bytes(value[f.name], f.dataType) for f in kind)
+        content = " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
     else:
-        return F.lit(_WORD)
-    return _WORD + F.coalesce(content, F.lit(0))
+        return str(_WORD)
+    return f"{_WORD} + coalesce({content}, 0)"
 
 
 class Lookup:
@@ -53,14 +54,30 @@ class Lookup:
         self._is_small = fits_broadcast(self.table)
 
     def join(
-        self, rows: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        *,
+        spread_by: str,
+        how: str = "inner",
+        where: Column | None = None,
     ) -> DataFrame:
-        """Inner or left join. ``spread_by`` is a column of ``rows`` that varies within a key."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
-        copies = self.table.withColumn("_salt", each_of(range(_SALTS)))
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        """An inner or left join on equal columns, and optionally a further condition ``where``.
+
+        ``spread_by`` is a column of ``rows`` that varies within a key.
+        """
+        side, keys = self.table, list(on)
+        if not self._is_small:
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
+            side = side.withColumn("_salt", each_of(range(_SALTS)))
+            keys.append("_salt")
+        side = side.withColumnsRenamed({key: f"_side_{key}" for key in keys})
+        same_key = F.expr(" AND ".join(f"`{key}` = `_side_{key}`" for key in keys))
+        return rows.join(
+            side.hint("broadcast" if self._is_small else "merge"),
+            same_key if where is None else same_key & where,
+            how,
+        ).drop("_salt", *[f"_side_{key}" for key in keys])
 
 
 def subtract_rows(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,12 +1,17 @@
 """Point-in-polygon join against time-zone polygons."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import ColumnOrName, as_column
 from skygauge.functions.sphere import is_position
 from skygauge.operators.joins import Lookup
 
+# An edge runs from its southern end (x0, y0) to its northern end (x1, y1), whichever way its ring
+# goes, so polygons that share a border agree exactly on where it runs.
+_CROSSES_TO_THE_EAST = """
+    y0 <= lat AND lat < y1 AND x0 + try_divide((lat - y0) * (x1 - x0), y1 - y0) > lon
+"""
+
 
 class ZoneMap:
     """A table of ``polygon_id``, ``tz`` and ``rings``, prepared for repeated lookups.
@@ -27,52 +32,43 @@ class ZoneMap:
 
         ``point_id`` is unique. A point without a valid position matches nothing.
         """
-        lat, lon = F.col("lat"), F.col("lon")
-        south, north = F.col("south"), F.col("north")
-        tiled = points.withColumns(
-            {
-                "tile_row": F.when(is_position(), self._row(lat)),
-                "tile_column": F.when(is_position(), self._column(lon)),
-            }
-        )
-        rise = F.try_divide(
-            (lat - south["lat"]) * (north["lon"] - south["lon"]), north["lat"] - south["lat"]
-        )
-        crosses = (south["lat"] <= lat) & (lat < north["lat"]) & (south["lon"] + rise > lon)
-        containing = F.when(F.col("crossings") % 2 == 1, F.struct("polygon_id", "tz"))
+        tile = {"tile_row": self._row("lat"), "tile_column": self._column("lon")}
+        tiled = points.withColumns({n: F.when(is_position(), F.expr(e)) for n, e in tile.items()})
+        containing = F.expr("if(crossings % 2 = 1, struct(polygon_id, tz), NULL)")
+        crosses = F.expr(_CROSSES_TO_THE_EAST)
         return (
-            self._edges.join(tiled, ["tile_row", "tile_column"], spread_by=point_id, how="left")
+            self._edges.join(tiled, list(tile), spread_by=point_id, how="left", where=crosses)
             .groupBy(*points.columns, "polygon_id", "tz")
-            .agg(F.count_if(crosses).alias("crossings"))
+            .agg(F.count("polygon_id").alias("crossings"))
             .groupBy(*points.columns)
             .agg(F.min(containing).alias("zone"), F.count(containing).cast("int").alias("matches"))
             .select(*points.columns, "zone.polygon_id", "zone.tz", "matches")
         )
 
-    def _row(self, lat: ColumnOrName) -> Column:
-        return F.floor(as_column(lat) / self._tile_height).cast("int")
+    def _row(self, lat: str) -> str:
+        return f"int(floor({lat} / {self._tile_height!r}D))"
 
-    def _column(self, lon: ColumnOrName) -> Column:
-        return F.floor(as_column(lon) / self._tile_width).cast("int")
+    def _column(self, lon: str) -> str:
+        return f"int(floor({lon} / {self._tile_width!r}D))"
 
     def _file_edges(self, zones: DataFrame) -> DataFrame:
-        ring, start, end = F.col("ring"), F.col("start"), F.col("end")
-        steps = F.arrays_zip(ring.alias("start"), F.slice(ring, 2, F.size(ring)).alias("end"))
-        rises = start["lat"] < end["lat"]
+        ring = F.col("ring")
+        steps = F.arrays_zip(ring.alias("a"), F.slice(ring, 2, F.size(ring)).alias("b"))
+        rows = f"sequence({self._row('y0')}, {self._row('y1')})"
         # West of a closed ring its crossings come in pairs, so those tiles need none of its edges.
-        # All edges point north, so polygons that share a border agree exactly on where it runs.
-        columns = F.sequence(
-            self._column("west"), self._column(F.greatest("south.lon", "north.lon"))
-        )
-        rows = F.sequence(self._row("south.lat"), self._row("north.lat"))
+        columns = f"sequence({self._column('west')}, {self._column('greatest(x0, x1)')})"
         return (
-            zones.select("polygon_id", "tz", F.explode("rings").alias("ring"))
-            .select("*", F.array_min(ring["lon"]).alias("west"))
+            zones.selectExpr("polygon_id", "tz", "explode(rings) AS ring")
+            .selectExpr("*", "array_min(ring.lon) AS west")
             .select("polygon_id", "tz", "west", F.inline(steps))
-            .where(start["lat"] != end["lat"])
-            .withColumn("south", F.when(rises, start).otherwise(end))
-            .withColumn("north", F.when(rises, end).otherwise(start))
-            .withColumn("tile_row", F.explode(rows))
-            .withColumn("tile_column", F.explode(columns))
-            .select("tile_row", "tile_column", "polygon_id", "tz", "south", "north")
+            .where("a.lat <> b.lat")
+            .selectExpr(
+                "* EXCEPT (a, b)",
+                "if(a.lat < b.lat, a.lon, b.lon) AS x0",
+                "least(a.lat, b.lat) AS y0",
+                "if(a.lat < b.lat, b.lon, a.lon) AS x1",
+                "greatest(a.lat, b.lat) AS y1",
+            )
+            .selectExpr("*", f"explode({rows}) AS tile_row")
+            .selectExpr("* EXCEPT (west)", f"explode({columns}) AS tile_column")
         )

@@ -18,6 +18,7 @@ def build_session(app_name: str = "skygauge") -> SparkSession:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -35,6 +35,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
+    partition_by: list[str]
+    file_format: str
     version: int = 0
     schema: str = ""
     folders: list[str] = field(default_factory=list)
@@ -46,7 +48,10 @@ def _partition_of(folder: str) -> Partition:
 
 
 class StoredTable:
-    """A table at ``path``, partitioned by non-null integer columns such as year and month."""
+    """A table at ``path``, partitioned by non-null integer columns such as year and month.
+
+    The layout is recorded with the first change, so the path alone opens an existing table.
+    """
 
     def __init__(
         self,
@@ -57,11 +62,13 @@ class StoredTable:
     ):
         self.path = path
         self._spark = spark
-        self._partition_by = list(partition_by)
-        self._format = file_format
         self._files = FileSystem(spark)
         records = self._files.names(f"{path}/_commits", "*.json")
-        self._known = self._load(int(records[-1].split(".")[0])) if records else _Commit()
+        self._known = _Commit(list(partition_by), file_format)
+        if records:
+            self._known = self._load(int(records[-1].removesuffix(".json")))
+        self._partition_by = self._known.partition_by
+        self._format = self._known.file_format
 
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been stored."""
@@ -132,6 +139,8 @@ class StoredTable:
         dropped = self.partitions() if partitions is None else partitions
         kept = [folder for folder in before.folders if _partition_of(folder) not in dropped]
         commit = _Commit(
+            self._partition_by,
+            self._format,
             version=before.version + 1,
             schema=rows.schema.json(),
             folders=kept + self._write(rows),
@@ -170,11 +179,16 @@ class StoredTable:
         fresh = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
         self.append(fresh.select(rows.columns), batch)
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder of few files, which plain readers can open."""
+        rows = self.read()
+        self.replace(rows if self._partition_by else rows.hint("rebalance"))
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         if self._partition_by:
             # Gathers each partition into few files, but splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", *sorted(self._partition_by))
         rows.write.partitionBy(self._partition_by).format(self._format).save(f"{self.path}/{name}")
         return self._files.names(self.path, "/".join([name] + ["*=*"] * len(self._partition_by)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skygauge.filesystem import FileSystem
 from skygauge.session import materialize
 from skygauge.sources import csv_files
-from skygauge.sources.tables import read_table, stream_table
+from skygauge.sources.tables import read_table, spread_lines, stream_table
 from skygauge.weather.stations import current_stations, with_country, with_zone
 
 
@@ -48,7 +48,7 @@ class Inputs:
     def feed_lines(self) -> DataFrame:
         """The lines of the wide deliveries."""
         if self.is_parquet("feed_lines"):
-            return self._read("feed_lines")
+            return spread_lines(self._read("feed_lines"))
         return csv_files.read_feed_files(self.spark, self.path("feed_lines"))
 
     @cached_property

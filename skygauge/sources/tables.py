@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from skygauge.filesystem import escape_glob
+from skygauge.functions.columns import div
 
 SCHEMAS = {
     "stations": "city string, lat double, lon double",
@@ -27,6 +28,8 @@ SCHEMAS = {
     "zones": "polygon_id bigint, tz string, rings array<array<struct<lon:double,lat:double>>>",
 }
 
+_LINES_KEPT_TOGETHER = 256
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet file or folder at ``path``, read with the schema of table ``name``."""
@@ -43,3 +46,14 @@ def stream_table(
     # The file source refuses a path to a single file, but accepts a pattern that matches one.
     parent, leaf = posixpath.split(escape_glob(path.rstrip("/")))
     return reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
+
+
+def spread_lines(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of ``feed_lines`` that has too few splits to occupy half the cores.
+
+    Compressed lines unfold into so many cells that even a single split is worth sharing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, "file_id", div("line_no", _LINES_KEPT_TOGETHER))

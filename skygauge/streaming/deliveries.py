@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skygauge.jobs.ingest import numeric_rejects, usable_cells
 from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
 from skygauge.sources import csv_files
+from skygauge.sources.tables import spread_lines
 from skygauge.streaming.live_table import LiveTable
 from skygauge.weather.feed import Feed
 
@@ -27,7 +28,7 @@ def watch_csv_folder(
 
 def watch_feed_lines(feed_lines: DataFrame, folder: str) -> LiveTable:
     """The same from a stream of ``feed_lines`` in which each file's lines arrive together."""
-    return _load(feed_lines, lambda lines: lines, folder)
+    return _load(feed_lines, spread_lines, folder)
 
 
 def _load(stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame], folder: str) -> LiveTable:

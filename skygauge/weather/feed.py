@@ -15,7 +15,7 @@ from skygauge.functions.plausibility import (
 )
 from skygauge.operators.joins import Lookup
 
-# What a numeric cell can be, in the order in which that is decided.
+# A numeric cell is blank, no number, in range, in range once repaired, or out of range.
 GRADES = ("empty", "junk", "valid", "repaired", "rejected")
 
 
@@ -42,17 +42,21 @@ class Feed:
     """The lines of any number of wide files, each read under its own header.
 
     Headers are found once and joined to the lines, so a file is never gathered in one task and
-    its lines may be stored in any order.
+    its lines may be stored in any order. ``only_files``, a table of ``file_id``, narrows the feed.
     """
 
-    def __init__(self, feed_lines: DataFrame):
+    def __init__(self, feed_lines: DataFrame, only_files: DataFrame | None = None):
+        headers = file_headers(feed_lines)
         self._lines = feed_lines
-        self._headers = Lookup(file_headers(feed_lines))
+        self._is_whole = only_files is None
+        self._headers = Lookup(
+            headers if self._is_whole else only_files.join(headers, "file_id", "left")
+        )
 
     @property
     def headers(self) -> DataFrame:
         """The :func:`file_headers`."""
-        return self._headers.table
+        return self._headers.table.where(F.col("cities").isNotNull())
 
     def lines(self) -> DataFrame:
         """Every line with its file's header, if any, and ``ts_utc``, which only data lines have."""
@@ -63,7 +67,8 @@ class Feed:
             F.col("metric").alias("filed_under"),
             F.when(~parsing.is_header("line"), parsing.line_timestamp("line")).alias("ts_utc"),
         )
-        return self._headers.join(parsed, ["file_id"], spread_by="line_no", how="left")
+        how = "left" if self._is_whole else "inner"
+        return self._headers.join(parsed, ["file_id"], spread_by="line_no", how=how)
 
     def bad_lines(self, metrics: Sequence[str]) -> DataFrame:
         """The lines that give no cells and are not headers, with a ``reason``."""
@@ -104,21 +109,21 @@ class Feed:
 
     def graded_cells(self, *, repair: bool = True) -> DataFrame:
         """Every numeric cell with one of the :data:`GRADES`, and its ``value`` if usable."""
-        restored = restore_decimal_point("metric", "cell")
+        is_valid = is_plausible("number")
+        restored = F.when(F.lit(repair) & ~is_valid, restore_decimal_point("cell"))
         grade = (
-            F.when(F.col("cell").isNull() | (F.trim("cell") == ""), "empty")
-            .when(F.col("number").isNull(), "junk")
-            .when(is_plausible("metric", "number"), "valid")
-            .when(F.lit(repair) & is_plausible("metric", restored), "repaired")
-            .otherwise("rejected")
-        )
-        value = F.when(F.col("grade") == "valid", F.col("number")).when(
-            F.col("grade") == "repaired", restored
+            F.when(is_valid, "valid")
+            .when(is_plausible("restored"), "repaired")
+            .when(F.col("number").isNotNull(), "rejected")
+            .when(F.trim("cell") != "", "junk")
+            .otherwise("empty")
         )
+        value = F.expr("CASE grade WHEN 'valid' THEN number WHEN 'repaired' THEN restored END")
         return (
             self.cells(NUMERIC_METRICS)
             .withColumn("number", once(parsing.finite_number("cell")))
-            .withColumn("grade", once(grade))
+            .withColumn("restored", once(restored))
+            .withColumn("grade", grade)
             .withColumn("value", value)
-            .drop("number")
+            .drop("number", "restored")
         )

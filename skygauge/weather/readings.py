@@ -24,7 +24,7 @@ def finite(readings: DataFrame) -> DataFrame:
 
 def plausible(readings: DataFrame) -> DataFrame:
     """Timed readings within their metric's range."""
-    return timed(readings).where(is_plausible("metric", "value"))
+    return timed(readings).where(is_plausible())
 
 
 def temperatures(readings: DataFrame) -> DataFrame:

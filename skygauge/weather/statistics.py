@@ -77,24 +77,25 @@ def approximate_quantiles(
     values: DataFrame,
     stations: DataFrame,
     percents: Sequence[int] = PERCENTS,
-    rank_error: float = 0.002,
+    sketch_size: int = 1000,
 ) -> DataFrame:
-    """Percentiles per metric and country, by month and overall, from fixed-size sketches."""
-    estimates = F.percentile_approx("value", [p / 100 for p in percents], round(1 / rank_error))
-    month = F.col("month")
-    period = F.when(month.isNull(), "all").otherwise(month_label(F.year(month), F.month(month)))
+    """Percentiles per metric and country, by month and, from the merged sketches, overall.
+
+    KLL sketches of the default size return values that occur, about 0.2% off in rank.
+    """
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(percentile_name(p))
+        for p in percents
+    ]
     return (
         join_stations(values, stations, "country")
-        .withColumn("month", each_of([F.trunc("ts_utc", "month"), None]))
-        .groupBy("metric", "country", "month")
-        .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .select(
-            "metric",
-            "country",
-            period.alias("period"),
-            "readings",
-            *[F.col("estimates")[i].alias(percentile_name(p)) for i, p in enumerate(percents)],
-        )
+        .groupBy("country", *year_and_month("ts_utc"), "metric")
+        .agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+        .withColumn("period", each_of([month_label(), "all"]))
+        .groupBy("metric", "country", "period")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .select("*", F.kll_sketch_get_n_double("sketch").alias("readings"), *estimates)
+        .drop("sketch")
     )
 
 

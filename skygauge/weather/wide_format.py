@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.clock import hour_start
-from skygauge.functions.columns import div, two_decimals
+from skygauge.functions.clock import HOUR, slot, slot_start
+from skygauge.functions.columns import div
 from skygauge.functions.parsing import TIME_COLUMN
 from skygauge.operators.joins import Lookup
 from skygauge.operators.ranking import number_rows
@@ -26,16 +26,14 @@ def wide_lines(
     sheets = seats.table.groupBy("country", "sheet").agg(
         F.translate(F.concat_ws(",", F.lit(TIME_COLUMN), titles), " ", "_").alias("header")
     )
-    cell = F.struct("seat", two_decimals("value").cast("string"))
+    highs = ", ".join(f"max(if(seat = {n + 1}, value, NULL))" for n in range(cities_per_sheet))
     in_order = Window.partitionBy(*FILE_KEY).orderBy("hour")
     data_lines = (
         seats.join(values, ["city"], spread_by="ts_utc")
-        .groupBy(hour_start("ts_utc").alias("hour"), *FILE_KEY, "width", "seat")
-        .agg(F.max("value").alias("value"))
-        .repartition(*FILE_KEY)
-        .groupBy("hour", *FILE_KEY, "width")
-        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-        .select(*FILE_KEY, F.row_number().over(in_order).alias("row"), _data_line().alias("line"))
+        .groupBy(slot("ts_utc", HOUR).alias("hour"), *FILE_KEY, "width")
+        .agg(F.expr(f"array({highs}) AS highs"))
+        .select(*FILE_KEY, "hour", _data_line().alias("line"))
+        .withColumn("row", F.row_number().over(in_order))
     )
     # A file's first data line brings the header along.
     row = F.col("row").cast("long")
@@ -61,7 +59,5 @@ def _seats(stations: DataFrame, cities_per_sheet: int) -> DataFrame:
 
 
 def _data_line() -> Column:
-    cells = F.transform(
-        F.sequence(F.lit(1), "width"), lambda seat: F.try_element_at("cells", seat)
-    )
-    return F.concat_ws(",", F.col("hour").cast("string"), F.array_join(cells, ",", ""))
+    cells = F.slice("highs", 1, "width").cast("array<decimal(10, 2)>").cast("array<string>")
+    return F.concat_ws(",", slot_start("hour", HOUR).cast("string"), F.array_join(cells, ",", ""))
