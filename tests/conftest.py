@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from skygauge.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.helpers import settings
+from tests.awkward import awkward_tables
+from tests.helpers import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -26,18 +27,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """The medium-sized sample tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A data folder full of ties, borders and corrupt rows."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(params=["small", "large"])
 def either_scale(request, spark):
-    """Run a test as is, and again with nothing broadcast and no shuffle partitions merged."""
-    as_if_large = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large if request.param == "large" else {}):
+    """Run a test as it is, and again as if its tables were large."""
+    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield

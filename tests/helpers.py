@@ -4,15 +4,45 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from skygauge.filesystem import FileSystem
+from skygauge.operators.joins import BROADCAST_LIMIT_SETTING
+from skygauge.plans.catalog import with_shared_tables
 from skygauge.sources.tables import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Makes small tables take the paths of large ones: no broadcasts, no merged shuffle partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before(path_part):
+    """Stop a job after it has written its data but before it records that under this path."""
+    create = FileSystem.create_json
+
+    def create_or_stop(files, path, content):
+        if path_part in path:
+            raise Stopped(path)
+        create(files, path, content)
+
+    return mock.patch.object(FileSystem, "create_json", create_or_stop)
+
 
 @contextmanager
 def settings(spark, values):
@@ -32,14 +62,27 @@ def settings(spark, values):
 
 def table(spark, name, rows):
     """One of the input tables, from tuples."""
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return spark.createDataFrame(_arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def write_tables(folder, tables):
+    """Store all input tables in a data folder; those not given are empty. Needs a session."""
+    for name in SCHEMAS:
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(name, rows):
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def reading(city, ts, value, metric="temperature", received=None):
     """A row of ``readings``; by default it is received as it is measured."""
     ts = at(ts) if isinstance(ts, str) else ts
     received = at(received) if isinstance(received, str) else received
-    return city, ts, metric, None if value is None else float(value), received or ts or at("2017-01-01")
+    value = None if value is None else float(value)
+    return city, ts, metric, value, received or ts or at("2017-01-01")
 
 
 def condition(city, ts, description, received=None):
@@ -53,6 +96,13 @@ def feed_file(file_id, metric, lines, delivered="2017-12-01", network="north"):
     return [(file_id, n, network, metric, at(delivered), line) for n, line in enumerate(lines)]
 
 
+def write_lines(path, lines):
+    """Write a text file, and return its path as a string."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def box(west, south, east, north):
     """A rectangular ring of ``zones``."""
     corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
@@ -81,6 +131,12 @@ def open_duckdb(data_dir):
     return connection
 
 
+def sql_frame(statement, data_dir):
+    """The result of a statement over the shared table expressions, as a pandas DataFrame."""
+    with open_duckdb(data_dir) as connection:
+        return connection.sql(with_shared_tables(statement)).df()
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """The DataFrame has the columns, types and rows of the statement, up to rounding noise."""
     with open_duckdb(data_dir) as connection:
