@@ -18,7 +18,7 @@ from skygauge.jobs import (
 )
 from skygauge.plans.catalog import named_queries
 from skygauge.session import build_session
-from skygauge.sinks.reports import Run, new_run_stamp
+from skygauge.sinks.reports import REPORTS, Run, new_run_stamp
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.inputs import Inputs
 from skygauge.sources.tables import SCHEMAS
@@ -46,65 +46,56 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _clear_spring(data: Inputs, args: Args) -> None:
     """Report the cities with enough clear days in every spring month."""
-    feed, run = Feed(data.feed_lines), Run(args.output, args.run_id)
+    feed, run = Feed(data.feed_lines), _announced_run(args)
     spring = {"months": args.months, "min_days": args.min_days, "label": args.label}
     if args.rule == "share":
-        path = run.path("clear_spring")
-        reports.clear_spring_by_share(feed, path, args.min_share, **spring)
+        reports.clear_spring_by_share(feed, run, args.min_share, **spring)
     else:
-        path = run.path("clear_spring_by_hours")
-        reports.clear_spring_by_hours(feed, path, args.min_hours, **spring)
-    print(path)
+        reports.clear_spring_by_hours(feed, run, args.min_hours, **spring)
 
 
 def _monthly_stats(data: Inputs, args: Args) -> None:
     """Report the statistics of each metric per country and month."""
-    name = "monthly_stats_rounded" if args.rounded else "monthly_stats"
-    feed, path = Feed(data.feed_lines), Run(args.output, args.run_id).path(name)
-    stations = data.stations_with_country
-    reports.monthly_stats(feed, stations, path, rounded=args.rounded, strict=args.strict)
-    print(path)
+    feed, stations, run = Feed(data.feed_lines), data.stations_with_country, _announced_run(args)
+    reports.monthly_stats(feed, stations, run, rounded=args.rounded, strict=args.strict)
 
 
 def _swing(data: Inputs, args: Args) -> None:
     """Store each country's ranking by summer-winter swing, and show its leaders."""
-    path = Run(args.output, args.run_id).path("swing_chart")
     chart = reports.swing_chart(
         Feed(data.feed_lines),
         data.enriched_stations,
-        path,
+        _announced_run(args),
         strict=args.strict,
         year=args.year,
         previous_year=args.previous_year or args.year - 1,
         seasons=swing.Seasons(args.summer, args.winter, tuple(args.hours)),
     )
     _show(swing.top_of_chart(chart, args.top).orderBy("country", "rank"), args)
-    print(path)
 
 
 def _export_documents(data: Inputs, args: Args) -> None:
     """Turn three stored reports into import-ready document collections."""
-    stored = {name: getattr(args, name) for name in ("clear_spring", "monthly_stats", "swing_chart")}
+    stored = {name: getattr(args, name) for name in REPORTS}
     documents.export_documents(data.spark, args.output, **stored)
-    for name in documents.COLLECTIONS:
-        print(*documents.collection(data.spark, args.output, name).folders())
+    _list_collections(data, args.output)
 
 
 def _run_all(data: Inputs, args: Args) -> None:
     """Ingest, locate, report and export. Give the same run id to resume."""
-    end_to_end.run_all(data, args.output, args.run_id)
-    print(f"{args.output}/{args.run_id}")
+    run = _announced_run(args)
+    _list_collections(data, end_to_end.run_all(data, run.folder, run.stamp))
 
 
 def _ingest(data: Inputs, args: Args) -> None:
     """Load new wide files into the long readings and conditions tables."""
-    ingest.ingest_readings(data.feed_lines, args.output)
-    ingest.ingest_conditions(data.feed_lines, args.output)
+    ingest.ingest_readings(data.deliveries, args.output)
+    ingest.ingest_conditions(data.deliveries, args.output)
 
 
 def _merge_deliveries(data: Inputs, args: Args) -> None:
     """Merge new wide files into the table of one value per city, metric and time."""
-    corrections.merge_deliveries(data.feed_lines, args.output)
+    corrections.merge_deliveries(data.deliveries, args.output, args.batches)
 
 
 def _upsert_readings(data: Inputs, args: Args) -> None:
@@ -177,6 +168,16 @@ def _table(data: Inputs, args: Args) -> None:
     print(*(table.unused_folders() if args.unused else table.folders()), sep="\n")
 
 
+def _announced_run(args: Args) -> Run:
+    print(f"run {args.run_id}")
+    return Run(args.output, args.run_id)
+
+
+def _list_collections(data: Inputs, folder: str) -> None:
+    for name in documents.COLLECTIONS:
+        print(name, *documents.collection(data.spark, folder, name).folders())
+
+
 def _show(rows: DataFrame, args: Args) -> None:
     rows.show(args.rows, truncate=False)
 
@@ -240,13 +241,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("run-all", _run_all, output, run_id)
     command("ingest", _ingest, output)
-    command("merge-deliveries", _merge_deliveries, output)
     command("upsert-readings", _upsert_readings, output)
     command("upsert-stations", _upsert_stations, output)
     command("validate", _validate, output)
     command("hourly-table", _hourly_table, output)
     command("export-csv", _export_csv, output)
 
+    option = command("merge-deliveries", _merge_deliveries, output)
+    option("--batches", type=int, default=1, help="load the new files in this many steps")
+
     option = command("refresh-stats", _refresh_stats, output)
     option("--edition", type=int, required=True, help="a number that rises with each refresh")
 

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.filesystem import FileSystem
@@ -36,8 +36,8 @@ class Stages:
         return f"{self._folder}/{self._files.read_json(record)['output']}"
 
 
-def run_all(inputs: Inputs, output_folder: str, run_id: str) -> DataFrame:
-    """Run every unfinished stage under ``<output_folder>/<run_id>``; return the documents.
+def run_all(inputs: Inputs, output_folder: str, run_id: str) -> str:
+    """Run every unfinished stage under ``<output_folder>/<run_id>``; return the export's folder.
 
     Unlike the single report jobs, these reports work on the cleaned tables, so repaired values
     count and implausible ones do not.
@@ -45,8 +45,8 @@ def run_all(inputs: Inputs, output_folder: str, run_id: str) -> DataFrame:
     spark = inputs.spark
     stages = Stages(spark, f"{output_folder}/{run_id}")
 
-    numbers = stages.run("readings", lambda to: ingest.ingest_readings(inputs.feed_lines, to))
-    skies = stages.run("conditions", lambda to: ingest.ingest_conditions(inputs.feed_lines, to))
+    numbers = stages.run("readings", lambda to: ingest.ingest_readings(inputs.deliveries, to))
+    skies = stages.run("conditions", lambda to: ingest.ingest_conditions(inputs.deliveries, to))
     located = stages.run(
         "stations", lambda to: enrich(inputs.stations, inputs.places, inputs.zones).write.parquet(to)
     )
@@ -66,10 +66,6 @@ def run_all(inputs: Inputs, output_folder: str, run_id: str) -> DataFrame:
         temperatures = readings.where(F.col("metric") == TEMPERATURE)
         reports.write_swing_chart(swing.chart(temperatures, stations), path)
 
-    stored = {
-        "clear_spring": stages.run("clear_spring", clear_spring),
-        "monthly_stats": stages.run("monthly_stats", monthly_stats),
-        "swing_chart": stages.run("swing_chart", swing_chart),
-    }
-    exported = stages.run("documents", lambda to: documents.export_documents(spark, to, **stored))
-    return documents.read_documents(spark, exported)
+    writers = (clear_spring, monthly_stats, swing_chart)
+    stored = {name: stages.run(name, write) for name, write in zip(reports.REPORTS, writers)}
+    return stages.run("documents", lambda to: documents.export_documents(spark, to, **stored))

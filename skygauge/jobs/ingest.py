@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.clock import year_and_month
 from skygauge.functions.plausibility import DESCRIPTION, NUMERIC_METRICS
-from skygauge.jobs.deliveries import FileLedger
+from skygauge.jobs.ledger import new_batches
 from skygauge.sinks.table import BY_MONTH, StoredTable
+from skygauge.sources.deliveries import Deliveries
 from skygauge.weather.clear_sky import is_clear
 from skygauge.weather.feed import Feed
 
 
-def ingest_readings(feed_lines: DataFrame, folder: str) -> DataFrame:
+def ingest_readings(deliveries: Deliveries, folder: str) -> DataFrame:
     """Load the plausible or repairable numbers into ``<folder>/readings``, and return that table."""
-    spark = feed_lines.sparkSession
-    table = StoredTable(spark, f"{folder}/readings", BY_MONTH)
-    quarantine = StoredTable(spark, f"{folder}/readings_quarantine")
-    ledger = FileLedger(spark, f"{folder}/readings_files")
-    ledger.claim_new_files(feed_lines)
-    for batch, feed in ledger.pending(feed_lines, table):
+    table = StoredTable(deliveries.spark, f"{folder}/readings", BY_MONTH)
+    quarantine = StoredTable(deliveries.spark, f"{folder}/readings_quarantine")
+    for batch, feed in new_batches(deliveries, table):
         quarantine.append(numeric_rejects(feed, repair=True), batch)
         repaired = (F.col("grade") == "repaired").alias("repaired")
         rows = usable_cells(feed, repair=True)
@@ -29,14 +27,11 @@ def ingest_readings(feed_lines: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def ingest_conditions(feed_lines: DataFrame, folder: str) -> DataFrame:
+def ingest_conditions(deliveries: Deliveries, folder: str) -> DataFrame:
     """Load every sky cell, empty ones too, into ``<folder>/conditions``, and return that table."""
-    spark = feed_lines.sparkSession
-    table = StoredTable(spark, f"{folder}/conditions", BY_MONTH)
-    quarantine = StoredTable(spark, f"{folder}/conditions_quarantine")
-    ledger = FileLedger(spark, f"{folder}/conditions_files")
-    ledger.claim_new_files(feed_lines)
-    for batch, feed in ledger.pending(feed_lines, table):
+    table = StoredTable(deliveries.spark, f"{folder}/conditions", BY_MONTH)
+    quarantine = StoredTable(deliveries.spark, f"{folder}/conditions_quarantine")
+    for batch, feed in new_batches(deliveries, table):
         quarantine.append(feed.bad_lines([DESCRIPTION]), batch)
         extras = [is_clear().alias("is_clear"), *year_and_month("ts_utc")]
         table.append(feed.descriptions().select("*", *extras), batch)

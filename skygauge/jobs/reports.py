@@ -1,6 +1,7 @@
-"""The three reports straight from raw wide files. Each is stored at ``path`` and returned.
+"""The three reports straight from raw wide files. Each is stored for its ``run`` and returned.
 
 Cells count as they were delivered: no bounds or repairs apply, and repeated hours count again.
+Stations that a report has to do without are listed beside it, and stop a ``strict`` job.
 """
 
 from collections.abc import Sequence
@@ -12,66 +13,66 @@ from skygauge import findings
 from skygauge.functions.plausibility import NUMERIC_METRICS, TEMPERATURE
 from skygauge.session import materialize
 from skygauge.sinks import reports
+from skygauge.sinks.reports import CLEAR_SPRING, MONTHLY_STATS, SWING_CHART, Run
 from skygauge.weather import clear_sky, statistics, swing
 from skygauge.weather.feed import Feed
 from skygauge.weather.feed_audit import missing_stations
 
 
 def clear_spring_by_share(
-    feed: Feed, path: str, min_share: float = clear_sky.MIN_CLEAR_SHARE, **spring
+    feed: Feed, run: Run, min_share: float = clear_sky.MIN_CLEAR_SHARE, **spring
 ) -> DataFrame:
     """Each year's cities with a clear spring. ``spring`` goes to ``clear_sky.clear_springs``."""
     passed = clear_sky.clear_springs(feed.descriptions(), clear_sky.by_share(min_share), **spring)
     years = materialize(clear_sky.cities_per_year(passed))
-    reports.write_clear_spring(years, path)
+    reports.write_clear_spring(years, run.path(CLEAR_SPRING))
     return years
 
 
 def clear_spring_by_hours(
-    feed: Feed, path: str, min_hours: int = clear_sky.MIN_CLEAR_HOURS, **spring
+    feed: Feed, run: Run, min_hours: int = clear_sky.MIN_CLEAR_HOURS, **spring
 ) -> DataFrame:
     """The city-years with a clear spring. ``spring`` goes to ``clear_sky.clear_springs``."""
     passed = clear_sky.clear_springs(feed.descriptions(), clear_sky.by_hours(min_hours), **spring)
     passed = materialize(passed)
-    reports.write_city_years(passed, path)
+    reports.write_city_years(passed, run.path(f"{CLEAR_SPRING}_by_hours"))
     return passed
 
 
 def monthly_stats(
-    feed: Feed, stations: DataFrame, path: str, *, rounded: bool = False, strict: bool = False
+    feed: Feed, stations: DataFrame, run: Run, *, rounded: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Statistics per metric, country and month, at full precision or ``rounded`` to two decimals.
-
-    Stations without a column for some metric are reported, and stop the job if it is ``strict``.
-    """
-    _check_columns(feed, stations, NUMERIC_METRICS, strict)
+    """Statistics per metric, country and month, at full precision or ``rounded`` to two places."""
+    name = f"{MONTHLY_STATS}_rounded" if rounded else MONTHLY_STATS
+    _report_left_out(_without_column(feed, stations, NUMERIC_METRICS), run, name, strict)
     stats = materialize(statistics.country_monthly_stats(feed.numbers(), stations))
     if rounded:
         stats = statistics.to_two_decimals(stats)
-        reports.write_rounded_monthly_stats(stats, path)
+        reports.write_rounded_monthly_stats(stats, run.path(name))
     else:
-        reports.write_monthly_stats(stats, path)
+        reports.write_monthly_stats(stats, run.path(name))
     return stats
 
 
 def swing_chart(
-    feed: Feed, stations: DataFrame, path: str | None, *, strict: bool = False, **options
+    feed: Feed, stations: DataFrame, run: Run, *, strict: bool = False, **options
 ) -> DataFrame:
-    """Each country's ranking by seasonal swing, stored unless ``path`` is None.
-
-    Stations without a zone or a temperature column are reported, and stop the job if it is
-    ``strict``. ``options`` go to ``swing.chart``.
-    """
-    _check_columns(feed, stations, [TEMPERATURE], strict)
-    unzoned = stations.where(F.col("tz").isNull()).select("city")
-    findings.report(unzoned, "stations in no time zone", strict=strict)
-    chart = swing.chart(feed.numbers([TEMPERATURE]), stations, **options)
-    if path is not None:
-        chart = materialize(chart)
-        reports.write_swing_chart(chart, path)
+    """Each country's ranking by seasonal swing. ``options`` go to ``swing.chart``."""
+    unzoned = stations.where(F.col("tz").isNull()).select("city", F.lit("time zone").alias("lacks"))
+    left_out = _without_column(feed, stations, [TEMPERATURE]).unionByName(unzoned)
+    _report_left_out(left_out, run, SWING_CHART, strict)
+    chart = materialize(swing.chart(feed.numbers([TEMPERATURE]), stations, **options))
+    reports.write_swing_chart(chart, run.path(SWING_CHART))
     return chart
 
 
-def _check_columns(feed: Feed, stations: DataFrame, metrics: Sequence[str], strict: bool) -> None:
+def _without_column(feed: Feed, stations: DataFrame, metrics: Sequence[str]) -> DataFrame:
     missing = missing_stations(stations, feed.headers, metrics)
-    findings.report(missing, "stations without a column", strict=strict)
+    return missing.select("city", F.concat("metric", F.lit(" column")).alias("lacks"))
+
+
+def _report_left_out(stations: DataFrame, run: Run, report: str, strict: bool) -> None:
+    path = run.path(f"{report}_left_out")
+    stations.write.json(path)
+    stored = stations.sparkSession.read.schema(stations.schema).json(path)
+    findings.report(stored, f"stations left out of {report} are listed in {path}", strict=strict)

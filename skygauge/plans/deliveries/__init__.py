@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.clock import instant
 from skygauge.jobs import corrections, ingest
 from skygauge.session import scratch_folder
 from skygauge.sources.inputs import Inputs
@@ -37,21 +36,18 @@ def repair_decimal_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the numeric files into a long table partitioned by month."""
-    return ingest.ingest_readings(Inputs(spark, data_dir).feed_lines, scratch_folder(spark))
+    return ingest.ingest_readings(Inputs(spark, data_dir).deliveries, scratch_folder(spark))
 
 
 def ingest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sky-description files into a long table partitioned by month."""
-    return ingest.ingest_conditions(Inputs(spark, data_dir).feed_lines, scratch_folder(spark))
+    return ingest.ingest_conditions(Inputs(spark, data_dir).deliveries, scratch_folder(spark))
 
 
 def merge_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One value per city, metric and time, loading the earlier and the later files in turn."""
-    lines, folder = Inputs(spark, data_dir).feed_lines, scratch_folder(spark)
-    first, last = lines.agg(F.min("delivered_at"), F.max("delivered_at")).first()
-    if first != last:
-        corrections.merge_deliveries(lines, folder, instant(first + (last - first) / 2))
-    return corrections.merge_deliveries(lines, folder)
+    """One value per city, metric and time, with the files loaded in two batches."""
+    deliveries = Inputs(spark, data_dir).deliveries
+    return corrections.merge_deliveries(deliveries, scratch_folder(spark), batches=2)
 
 
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skygauge.functions.plausibility import TEMPERATURE
 from skygauge.jobs import documents, end_to_end, reports
 from skygauge.session import scratch_folder
-from skygauge.sinks.reports import Run
+from skygauge.sinks.reports import REPORTS, Run
 from skygauge.sources.inputs import Inputs
 from skygauge.weather import clear_sky, swing
 from skygauge.weather.feed import Feed
@@ -14,59 +14,56 @@ from skygauge.weather.feed import Feed
 def clear_spring_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's cities with 15 days of at least 75% clear sky in every spring month."""
     feed = Feed(Inputs(spark, data_dir).feed_lines)
-    return reports.clear_spring_by_share(feed, _scratch_run(spark).path("clear_spring"))
+    return reports.clear_spring_by_share(feed, _scratch_run(spark))
 
 
 def clear_spring_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-years with 15 days of at least 14 clear hours in every spring month."""
     feed = Feed(Inputs(spark, data_dir).feed_lines)
-    return reports.clear_spring_by_hours(feed, _scratch_run(spark).path("clear_spring_by_hours"))
+    return reports.clear_spring_by_hours(feed, _scratch_run(spark))
 
 
 def country_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum, mean and standard deviation of each metric per country and month."""
     data = Inputs(spark, data_dir)
     feed, stations = Feed(data.feed_lines), data.stations_with_country
-    return reports.monthly_stats(feed, stations, _scratch_run(spark).path("monthly_stats"))
+    return reports.monthly_stats(feed, stations, _scratch_run(spark))
 
 
 def country_monthly_stats_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly country statistics to two decimal places."""
     data = Inputs(spark, data_dir)
     feed, stations = Feed(data.feed_lines), data.stations_with_country
-    path = _scratch_run(spark).path("monthly_stats_rounded")
-    return reports.monthly_stats(feed, stations, path, rounded=True)
-
-
-def swing_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's three widest summer-winter gaps of 2017, with their 2016 rank."""
-    data = Inputs(spark, data_dir)
-    return swing.top_of_chart(reports.swing_chart(Feed(data.feed_lines), data.enriched_stations, None))
+    return reports.monthly_stats(feed, stations, _scratch_run(spark), rounded=True)
 
 
 def swing_full_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's whole 2017 ranking by seasonal swing, with the 2016 ranks."""
     data = Inputs(spark, data_dir)
-    path = _scratch_run(spark).path("swing_chart")
-    return reports.swing_chart(Feed(data.feed_lines), data.enriched_stations, path)
+    return reports.swing_chart(Feed(data.feed_lines), data.enriched_stations, _scratch_run(spark))
+
+
+def swing_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's three widest summer-winter gaps of 2017, with their 2016 rank."""
+    return swing.top_of_chart(swing_full_chart(spark, data_dir))
 
 
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three reports and turn them into document collections with stable ids."""
     data, run = Inputs(spark, data_dir), _scratch_run(spark)
-    feed, stations = Feed(data.feed_lines), data.enriched_stations
-    stored = {name: run.path(name) for name in ("clear_spring", "monthly_stats", "swing_chart")}
-    reports.clear_spring_by_share(feed, stored["clear_spring"])
-    reports.monthly_stats(feed, stations, stored["monthly_stats"])
-    reports.swing_chart(feed, stations, stored["swing_chart"])
-    documents.export_documents(spark, f"{run.folder}/documents", **stored)
-    return documents.read_documents(spark, f"{run.folder}/documents")
+    feed, exported = Feed(data.feed_lines), f"{run.folder}/documents"
+    reports.clear_spring_by_share(feed, run)
+    reports.monthly_stats(feed, data.enriched_stations, run)
+    reports.swing_chart(feed, data.enriched_stations, run)
+    documents.export_documents(spark, exported, **{name: run.path(name) for name in REPORTS})
+    return documents.read_documents(spark, exported)
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and clean the raw files, locate the stations, report, and export the documents."""
     run = _scratch_run(spark)
-    return end_to_end.run_all(Inputs(spark, data_dir), run.folder, run.stamp)
+    exported = end_to_end.run_all(Inputs(spark, data_dir), run.folder, run.stamp)
+    return documents.read_documents(spark, exported)
 
 
 def clear_days_by_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.clock import month_label, year_label
 
+CLEAR_SPRING = "clear_spring"
+MONTHLY_STATS = "monthly_stats"
+SWING_CHART = "swing_chart"
+REPORTS = (CLEAR_SPRING, MONTHLY_STATS, SWING_CHART)
+
 CLEAR_SPRING_SCHEMA = "year string, cities array<string>"
 MONTHLY_STATS_SCHEMA = "ID string, value map<string, double>, metric string"
 SWING_CHART_SCHEMA = "ID string, value struct<_1: double, _2: bigint>, country string"

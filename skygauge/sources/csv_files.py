@@ -4,10 +4,13 @@ Every wide file has its own columns, so Spark's CSV reader, which needs one sche
 files, does not fit. Files are read as text instead, and large ones are split over many tasks.
 """
 
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.filesystem import FileSystem
+from skygauge.filesystem import FileSystem, escape_glob
 from skygauge.functions.plausibility import ALL_METRICS
 from skygauge.operators.joins import Lookup
 from skygauge.operators.ranking import number_rows
@@ -16,14 +19,24 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,cs
 _LAST_METRIC_IN_PATH = f"^.*({'|'.join(ALL_METRICS)})"
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The wide CSV files under ``path``, in the shape of ``feed_lines``.
+def read_feed_files(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """The wide CSV files under ``path``, or only some ``files`` of them, as ``feed_lines``.
 
     A file's metric is the last one named in its path below ``path``, its network is the
     subfolder that it lies in, and it was delivered when it was last modified. Its ``file_id``
     is a hash of that path, so it stays the same as more files arrive.
     """
-    return feed_lines(_with_origin(spark.read.options(**_CSV_FILES).text(path), path))
+    folder = _folder_of(spark, path)
+    paths = [path] if files is None else [f"{folder}/{file}" for file in files]
+    text = spark.read.options(**_CSV_FILES).text([escape_glob(each) for each in paths])
+    return feed_lines(_with_origin(text, folder))
+
+
+def list_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` and the relative path, ``file``, of each wide CSV file under ``path``."""
+    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(escape_glob(path))
+    files = listing.select(_relative_path(spark, _folder_of(spark, path)))
+    return files.select(_file_id(), "file")
 
 
 def stream_feed_text(
@@ -33,13 +46,13 @@ def stream_feed_text(
     reader = spark.readStream.options(**_CSV_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder), folder)
+    return _with_origin(reader.text(escape_glob(folder)), folder)
 
 
 def feed_lines(text: DataFrame) -> DataFrame:
     """Turn lines that know their file into the shape of ``feed_lines``."""
     return _numbered(text).select(
-        F.shiftrightunsigned(F.xxhash64("file"), 1).alias("file_id"),
+        _file_id(),
         "line_no",
         F.regexp_extract("file", "^(.*)/", 1).alias("network"),
         F.regexp_extract("file", _LAST_METRIC_IN_PATH, 1).alias("metric"),
@@ -50,20 +63,30 @@ def feed_lines(text: DataFrame) -> DataFrame:
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
     """The station CSV files under ``path`` as ``station_lines``; later names get higher ids."""
-    text = _with_origin(spark.read.options(**_CSV_FILES).text(path), path)
+    text = spark.read.options(**_CSV_FILES).text(escape_glob(path))
+    text = _with_origin(text, _folder_of(spark, path))
     files = number_rows(text.select("file").distinct(), [], ["file"], "file_id")
     lines = Lookup(files).join(_numbered(text), ["file"], spread_by="line_no")
     return lines.select("file_id", "line_no", "line")
 
 
-def _with_origin(text: DataFrame, path: str) -> DataFrame:
-    files = FileSystem(text.sparkSession)
-    root = files.uri(path)
-    if files.is_file(path):
-        root = root.rsplit("/", 1)[0]
-    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(root.rstrip("/")) + 2))
+def _folder_of(spark: SparkSession, path: str) -> str:
+    return (posixpath.dirname(path) or ".") if FileSystem(spark).is_file(path) else path
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    prefix = f"{FileSystem(spark).uri(folder).rstrip('/')}/"
+    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file")
+
+
+def _file_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("file"), 1).alias("file_id")
+
+
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file"),
+        _relative_path(text.sparkSession, folder),
         F.col("_metadata.file_block_start").alias("split"),
         _as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.col("value").alias("line"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skygauge.filesystem import FileSystem
 from skygauge.session import materialize
 from skygauge.sources import csv_files
+from skygauge.sources.deliveries import Deliveries, FeedFolder, FeedTable
 from skygauge.sources.tables import read_table, spread_lines, stream_table
 from skygauge.weather.stations import current_stations, with_country, with_zone
 
@@ -51,6 +52,13 @@ class Inputs:
             return spread_lines(self._read("feed_lines"))
         return csv_files.read_feed_files(self.spark, self.path("feed_lines"))
 
+    @property
+    def deliveries(self) -> Deliveries:
+        """The same files, for loads that take only the new ones."""
+        if self.is_parquet("feed_lines"):
+            return FeedTable(self.feed_lines)
+        return FeedFolder(self.spark, self.path("feed_lines"))
+
     @cached_property
     def station_lines(self) -> DataFrame:
         """The lines of the files that amend the station list."""

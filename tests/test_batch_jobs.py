@@ -1,17 +1,30 @@
 """Jobs that store tables: reruns, stops and batch boundaries must not change what is stored."""
 
+import gzip
 import itertools
 import json
 from pathlib import Path
 
 import pytest
 
-from skygauge.functions.clock import instant
+from skygauge.findings import DataQualityError
 from skygauge.jobs import corrections, ingest, live_tables, station_table
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.csv_files import read_feed_files
+from skygauge.sources.deliveries import FeedFolder, FeedTable
 from skygauge.weather.feed import Feed
-from tests.helpers import Stopped, at, box, condition, feed_file, reading, rows_of, stop_before, table
+from tests.helpers import (
+    Stopped,
+    at,
+    box,
+    condition,
+    feed_file,
+    reading,
+    rows_of,
+    stop_before,
+    table,
+    write_lines,
+)
 
 # The corrupt cells and lines are made up for the tests.
 JUNE = feed_file(
@@ -35,6 +48,10 @@ def countries(spark):
     return spark.createDataFrame([("A", "Land"), ("B", "Land")], "city string, country string")
 
 
+def delivered(spark, rows):
+    return FeedTable(table(spark, "feed_lines", rows))
+
+
 def stored(spark, folder, name):
     return StoredTable(spark, f"{folder}/{name}")
 
@@ -42,8 +59,8 @@ def stored(spark, folder, name):
 @pytest.mark.parametrize("stop_at", ["readings_files/", "readings_quarantine/", "readings/"])
 def test_ingest_stores_each_cell_once_wherever_it_stops(spark, folder, stop_at):
     with stop_before(stop_at), pytest.raises(Stopped):
-        ingest.ingest_readings(table(spark, "feed_lines", JUNE), folder)
-    more = table(spark, "feed_lines", JUNE + JULY)
+        ingest.ingest_readings(delivered(spark, JUNE), folder)
+    more = delivered(spark, JUNE + JULY)
     for _ in range(2):
         assert rows_of(ingest.ingest_readings(more, folder)) == INGESTED
     assert stored(spark, folder, "readings").partitions() == {(2017, 6), (2017, 7)}
@@ -54,10 +71,29 @@ def test_ingest_stores_each_cell_once_wherever_it_stops(spark, folder, stop_at):
     ]
 
 
+def test_an_unfinished_batch_is_not_closed_without_its_files(spark, folder):
+    with stop_before("readings/"), pytest.raises(Stopped):
+        ingest.ingest_readings(delivered(spark, JUNE), folder)
+    with pytest.raises(DataQualityError, match="gone"):
+        ingest.ingest_readings(delivered(spark, JULY), folder)
+
+
+def test_a_folder_load_does_not_open_files_again(spark, tmp_path):
+    inbox, folder = tmp_path / "in [1]", str(tmp_path / "out")
+    inbox.mkdir()
+    assert ingest.ingest_readings(FeedFolder(spark, str(inbox)), folder).isEmpty()
+    june = inbox / "temperature.csv.gz"
+    june.write_bytes(gzip.compress("\n".join(row[-1] for row in JUNE).encode()))
+    ingest.ingest_readings(FeedFolder(spark, str(inbox)), folder)
+    june.write_bytes(b"no longer readable")
+    write_lines(inbox / "50% {south}/humidity.csv", [row[-1] for row in JULY])
+    assert rows_of(ingest.ingest_readings(FeedFolder(spark, str(inbox)), folder)) == INGESTED
+
+
 def test_sky_ingest_keeps_empty_cells_and_repeated_lines(spark, folder):
     line = "2017-04-01 00:00:00,sky is clear"
     rows = feed_file(3, "weather_description", ["datetime,A,B", line, line, "soon,fog,fog"])
-    lines = table(spark, "feed_lines", rows + feed_file(4, "weather_description", [line]) + JUNE)
+    lines = delivered(spark, rows + feed_file(4, "weather_description", [line]) + JUNE)
     for _ in range(2):
         found = rows_of(ingest.ingest_conditions(lines, folder), "city", "description", "is_clear")
         assert found == 2 * [("A", "sky is clear", True)] + 2 * [("B", None, False)]
@@ -82,19 +118,18 @@ MERGED = [
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_redeliveries_merge_alike_in_any_order(spark, folder, order):
     for so_far in itertools.accumulate(REDELIVERIES[n] for n in order):
-        merged = corrections.merge_deliveries(table(spark, "feed_lines", so_far), folder)
+        merged = corrections.merge_deliveries(delivered(spark, so_far), folder)
     assert rows_of(merged) == MERGED
 
 
 def test_a_merge_resumes_in_mid_batch_and_then_skips_loaded_files(spark, folder):
-    lines = table(spark, "feed_lines", itertools.chain(*REDELIVERIES))
-    early = corrections.merge_deliveries(lines, folder, instant("2017-08-01"))
-    assert rows_of(early.select("file_id").distinct()) == [(9,)]
-    with stop_before("merged_readings/"), pytest.raises(Stopped):
-        corrections.merge_deliveries(lines, folder)
-    assert rows_of(corrections.merge_deliveries(lines, folder)) == MERGED
-    with stop_before("_commits"):
-        assert rows_of(corrections.merge_deliveries(lines, folder)) == MERGED
+    files = delivered(spark, itertools.chain(*REDELIVERIES))
+    with stop_before("merged_readings/_commits/00000002"), pytest.raises(Stopped):
+        corrections.merge_deliveries(files, folder, batches=2)
+    assert rows_of(stored(spark, folder, "merged_readings_files").read()) == [(5, 0), (6, 0), (9, 1)]
+    assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
+    with stop_before("merged_readings/"):
+        assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
 
 
 def test_corrections_win_by_receipt_and_replays_change_nothing(spark, folder):

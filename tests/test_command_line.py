@@ -67,9 +67,11 @@ def test_a_stored_run_is_never_overwritten(inputs, reports):
 
 
 @pytest.mark.parametrize(("min_hours", "cities"), [("14", {"Alpha", "Beta Town"}), ("15", {"Alpha"})])
-def test_the_hours_rule_takes_its_threshold(inputs, tmp_path, capsys, min_hours, cities):
-    main(["clear-spring", *inputs, "--output", str(tmp_path), "--rule", "hours", "--min-hours", min_hours])
-    assert {row["city"] for row in only_file(capsys.readouterr().out.strip())} == cities
+def test_the_hours_rule_takes_its_threshold(inputs, tmp_path, min_hours, cities):
+    rule = ["--rule", "hours", "--min-hours", min_hours]
+    main(["clear-spring", *inputs, "--output", str(tmp_path), *rule])
+    [stamped] = (tmp_path / "clear_spring_by_hours").iterdir()
+    assert {row["city"] for row in only_file(stamped)} == cities
 
 
 def test_monthly_statistics_are_stored_per_metric_in_order(reports):
@@ -85,13 +87,15 @@ def test_rounded_statistics_are_flat_and_a_missing_column_is_reported(inputs, tm
     june = only_file(tmp_path / "monthly_stats_rounded/1/metric=temperature")[-1]
     statistics = {"my_min": 280, "my_max": 290, "my_avg": 284, "my_std": 5.29}
     assert june == {"country": "Élan", "year": "2017", "month": "06", **statistics}
-    assert "{'metric': 'humidity', 'city': 'Beta Town'}" in caplog.text
+    left_out = only_file(tmp_path / "monthly_stats_rounded_left_out/1")
+    assert left_out == [{"city": "Beta Town", "lacks": "humidity column"}]
+    assert "Beta Town" in caplog.text
 
 
 @pytest.mark.parametrize("command", [["monthly-stats"], ["audit", "columns"]])
-def test_strict_mode_stops_before_anything_is_written(inputs, tmp_path, command):
+def test_strict_mode_stops_before_a_result_is_written(inputs, tmp_path, command):
     assert main([*command, *inputs, "--output", str(tmp_path / "out"), "--strict"]) == 1
-    assert not (tmp_path / "out").exists()
+    assert {found.name for found in tmp_path.glob("out/*")} <= {"monthly_stats_left_out"}
 
 
 def test_the_swing_chart_is_stored_per_country_in_rank_order(reports):
