@@ -209,8 +209,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, action: Action, *shared: argparse.ArgumentParser) -> Callable:
-        summary = action.__doc__
-        sub = commands.add_parser(name, parents=[inputs, *shared], help=summary, description=summary)
+        about = action.__doc__
+        sub = commands.add_parser(name, parents=[inputs, *shared], help=about, description=about)
         sub.set_defaults(action=action)
         return sub.add_argument
 

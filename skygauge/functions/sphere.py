@@ -24,9 +24,8 @@ def is_position(lat: str = "lat", lon: str = "lon") -> Column:
 def unit_vector(lat: str = "lat", lon: str = "lon") -> Column:
     """A position as a struct of ``x``, ``y`` and ``z``. Longitudes 180 and -180 give the same."""
     north, east = f"radians({lat})", f"radians(if({lon} = 180, -180, {lon}))"
-    return F.expr(
-        f"struct(cos({north}) * cos({east}) AS x, cos({north}) * sin({east}) AS y, sin({north}) AS z)"
-    )
+    x, y = f"cos({north}) * cos({east})", f"cos({north}) * sin({east})"
+    return F.expr(f"struct({x} AS x, {y} AS y, sin({north}) AS z)")
 
 
 def length(component: str) -> Column:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 STATISTICS = ("min_value", "max_value", "avg_value", "std_value")
 
 
+def weighted_mean(value: str, weight: str) -> Column:
+    """An aggregate that is null if the weights add up to zero."""
+    return F.expr(f"try_divide(sum({weight} * {value}), sum({weight}))")
+
+
 def summary_of(value: str = "value") -> list[Column]:
     """Aggregates ``readings`` and the four statistics. One value has no standard deviation."""
     return [

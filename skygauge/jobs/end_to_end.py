@@ -13,7 +13,6 @@ from skygauge.sinks import reports
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.inputs import Inputs
 from skygauge.weather import clear_sky, statistics, swing
-from skygauge.weather.stations import enrich
 
 
 class Stages:
@@ -47,9 +46,7 @@ def run_all(inputs: Inputs, output_folder: str, run_id: str) -> str:
 
     numbers = stages.run("readings", lambda to: ingest.ingest_readings(inputs.deliveries, to))
     skies = stages.run("conditions", lambda to: ingest.ingest_conditions(inputs.deliveries, to))
-    located = stages.run(
-        "stations", lambda to: enrich(inputs.stations, inputs.places, inputs.zones).write.parquet(to)
-    )
+    located = stages.run("stations", lambda to: inputs.enriched_stations.write.parquet(to))
     readings = StoredTable(spark, f"{numbers}/readings").read()
     conditions = StoredTable(spark, f"{skies}/conditions").read()
     stations = spark.read.parquet(located)

@@ -16,7 +16,7 @@ from skygauge.weather.feed import Feed
 
 
 def ingest_readings(deliveries: Deliveries, folder: str) -> DataFrame:
-    """Load the plausible or repairable numbers into ``<folder>/readings``, and return that table."""
+    """Load the plausible or repairable numbers into ``<folder>/readings``; return that table."""
     table = StoredTable(deliveries.spark, f"{folder}/readings", BY_MONTH)
     quarantine = StoredTable(deliveries.spark, f"{folder}/readings_quarantine")
     for batch, feed in new_batches(deliveries, table):
@@ -45,7 +45,7 @@ def usable_cells(feed: Feed, *, repair: bool) -> DataFrame:
 
 
 def numeric_rejects(feed: Feed, *, repair: bool) -> DataFrame:
-    """The ``text`` of each bad line and unusable non-empty cell, with where it was and a ``reason``."""
+    """The ``text`` of each bad line and unusable non-empty cell, its place and a ``reason``."""
     reason = F.when(F.col("grade") == "junk", "not_a_number").otherwise("out_of_range")
     cells = (
         feed.graded_cells(repair=repair)

@@ -29,7 +29,7 @@ def level_shifts(
     max_km: float = 1000.0,
     min_shift: float = 1.5,
     min_score: float = 5.0,
-    min_days: int = 14,
+    min_days: int = 30,
 ) -> DataFrame:
     """The ``day``s from which a station reads ``shift`` kelvin higher than before.
 
@@ -55,7 +55,7 @@ def level_shifts(
 
 
 def homogenize(temperatures: DataFrame, stations: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every station temperature, ``homogenized`` to today's sensor by the shifts that came later."""
+    """Every station temperature, ``homogenized`` to today's sensor by all later shifts."""
     steps = shifts.groupBy("city").agg(F.collect_list(F.struct("day", "shift")).alias("steps"))
     histories = Lookup(stations.select("city").join(steps, "city", "left"))
     later = F.filter("steps", lambda step: step["day"] > F.to_date("ts_utc"))
@@ -68,8 +68,17 @@ def homogenize(temperatures: DataFrame, stations: DataFrame, shifts: DataFrame)
 
 
 def _weather(temperatures: DataFrame) -> DataFrame:
-    """Daily medians net of the city's yearly and daily cycle, so reporting hours do not matter."""
-    hourly = hourly_means(temperatures).withColumn("day", F.to_date("hour_start"))
+    """Daily medians net of the city's yearly and daily cycle, so reporting hours do not matter.
+
+    Hours that only repeat the one before are ignored, or a stuck sensor would pass for a shift.
+    """
+    previous = F.lag("value").over(Window.partitionBy("city").orderBy("hour_start"))
+    hourly = (
+        hourly_means(temperatures)
+        .withColumn("is_repeat", previous.eqNullSafe(F.col("value")))
+        .where("NOT is_repeat")
+        .withColumn("day", F.to_date("hour_start"))
+    )
     same_hour = Window.partitionBy("city", F.hour("hour_start"))
     return (
         with_yearly_wave(hourly)
@@ -92,7 +101,7 @@ class _StepFit:
         self.min_days = min_days
 
     def significant_steps(self, min_shift: float, min_score: float) -> tuple[list, list, list]:
-        """Try too many steps, since a passing shift only shows with both ends, then drop the weak."""
+        """Try too many steps, as a passing shift shows only with both ends; drop the weak."""
         starts = []
         for _ in range(len(self.values) // max(_DAYS_PER_TRIAL_STEP, 4 * self.min_days)):
             starts = self._with_best_step(starts)

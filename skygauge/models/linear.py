@@ -17,5 +17,5 @@ def fit_linear(estimator: Estimator, training: DataFrame, features: Sequence[str
 
 
 def clamped(value: Column, limit: float) -> Column:
-    """``value`` cut off at plus and minus ``limit``, or 0 if null, so a spike cannot steer a fit."""
+    """``value`` within plus and minus ``limit``, or 0 if null, so that no spike steers a fit."""
     return F.greatest(F.least(F.zeroifnull(value), F.lit(limit)), F.lit(-limit))

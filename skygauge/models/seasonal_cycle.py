@@ -12,7 +12,7 @@ MIN_MONTHS = 9
 
 
 def with_yearly_wave(series: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Add the city's fit of ``value = level + cos_term cos(x) + sin_term sin(x)`` and the ``residual``.
+    """Add the terms of ``value = level + cos_term cos(x) + sin_term sin(x) + residual``.
 
     ``series`` holds hourly or daily means with their ``day``. Cities seen in fewer than
     ``min_months`` months of the year are left out, as their wave would be guesswork.
@@ -43,7 +43,7 @@ def with_yearly_wave(series: DataFrame, min_months: int = MIN_MONTHS) -> DataFra
 
 
 def fit_cycles(temperatures: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Each city's wave through its daily means, its ``swing`` from trough to crest, and the error."""
+    """Each city's wave through its daily means, with its ``swing`` from trough to crest."""
     return (
         with_yearly_wave(daily_means(temperatures), min_months)
         .groupBy("city")

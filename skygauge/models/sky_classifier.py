@@ -42,7 +42,7 @@ def clear_sky_probability(
 
 
 def _with_excesses(hours: DataFrame) -> DataFrame:
-    """Add how far each measurement lies above the city's mean so far, which removes its altitude."""
+    """Add how far each measurement lies above the city's mean so far, to remove its altitude."""
     so_far = Window.partitionBy("city").orderBy("hour_start")
     return hours.withColumns(
         {

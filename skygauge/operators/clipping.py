@@ -35,9 +35,10 @@ def sigma_clip(
     if sigmas < 1:
         raise ValueError("fewer than one deviation could remove all values of a group")
     keys = list(keys)
-    histogram = materialize(rows.groupBy(*keys, "value").agg(*summary_of()))
-    sizes = histogram.groupBy(keys).agg(
-        F.count("*").alias("distinct"), F.sum("readings").alias("total")
+    histogram = rows.groupBy(*keys, "value").agg(*summary_of())
+    # The estimate only chooses between two exact ways.
+    sizes = rows.groupBy(keys).agg(
+        F.approx_count_distinct("value", 0.1).alias("distinct"), F.count("*").alias("total")
     )
     large = Lookup(sizes.where(F.col("distinct") > values_per_task_group).drop("distinct"))
     if large.table.isEmpty():

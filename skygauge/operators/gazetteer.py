@@ -89,8 +89,13 @@ def _in_blocks(places: pd.DataFrame) -> SimpleNamespace:
     spots = [vectors[rows] for rows in members]
     centres = np.array([block[(block @ block.mean(axis=0)).argmax()] for block in spots])
     radii = np.array([_angles(block, centre).max() for block, centre in zip(spots, centres)])
-    labels = places[["place_id", "country"]]
-    return SimpleNamespace(labels=labels, members=members, spots=spots, centres=centres, radii=radii)
+    return SimpleNamespace(
+        labels=places[["place_id", "country"]],
+        members=members,
+        spots=spots,
+        centres=centres,
+        radii=radii,
+    )
 
 
 def _search(blocks: SimpleNamespace, points: np.ndarray, tolerance: Tolerance) -> pd.DataFrame:

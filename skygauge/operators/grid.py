@@ -7,11 +7,12 @@ are compared only inside the small pairs that remain. Points carry a unit vector
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import each_of
 from skygauge.functions.sphere import AXES, TIE_CHORD, length
 from skygauge.operators.joins import broadcast_limit
 
@@ -19,6 +20,14 @@ _CUTS_PER_AXIS = 4
 _CELL_BYTES = 64
 
 
+class CellPairs(NamedTuple):
+    """``size`` rows that pair a box ``a`` with a box ``b``, both of one ``level``."""
+
+    rows: DataFrame
+    level: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Grid:
     """Cubes with edges of length ``side`` at level 0, and a quarter of that at each next level."""
@@ -31,10 +40,6 @@ class Grid:
         indexes = ", ".join(f"floor((at.{axis} + 1) / {scale}) AS {axis}" for axis in AXES)
         return F.expr(f"struct({level} AS level, {indexes})")
 
-    def can_split(self, level: int) -> bool:
-        """False once cells are so small that all their points count as one spot."""
-        return self.side / _CUTS_PER_AXIS**level > TIE_CHORD
-
     def boxes(self, points: DataFrame, level: int) -> DataFrame:
         """One row per occupied cell: its ``parent``, and a ``box`` with its count and extent."""
         extent = ", ".join(f"{f}(at.{axis}) AS {f}_{axis}" for f in ("min", "max") for axis in AXES)
@@ -42,24 +47,45 @@ class Grid:
         measured = cells.agg(F.expr(f"struct(count(*) AS points, {extent}) AS extent"))
         return measured.selectExpr("parent", "struct(cell, extent.*) AS box")
 
-    def split(
-        self, pairs: DataFrame, count: int, a_points: DataFrame, b_points: DataFrame, level: int
-    ) -> DataFrame:
-        """Replace the ``count`` pairs of the level above by the pairs of their occupied cells."""
-        few = count * _CELL_BYTES < broadcast_limit(pairs.sparkSession)
-        children = pairs
+    def sort_out(self, pairs: DataFrame, level: int, is_crowded: Column) -> list[CellPairs]:
+        """The sparse pairs and the crowded ones. Cells as small as one spot are never crowded."""
+        is_crowded &= F.lit(self.side / _CUTS_PER_AXIS**level > TIE_CHORD)
+        tests = [~is_crowded, is_crowded]
+        sizes = pairs.agg(*map(F.count_if, tests)).first()
+        return [CellPairs(pairs.where(test), level, size) for test, size in zip(tests, sizes)]
+
+    def split(self, pairs: CellPairs, a_points: DataFrame, b_points: DataFrame) -> DataFrame:
+        """Replace each pair by the pairs of its occupied cells on the next level."""
+        children = pairs.rows
         for side, points in (("a", a_points), ("b", b_points)):
-            parent = F.col(f"{side}.cell").alias("parent")
-            if few:
-                wanted = F.broadcast(pairs.select(parent))
-                points = points.join(wanted, self.cell(level - 1) == F.col("parent"), "left_semi")
-            boxes = self.boxes(points, level).withColumnRenamed("box", side)
-            children = children.select("*", parent).drop(side).join(boxes, "parent").drop("parent")
+            boxes = self.boxes(self.members(points, [pairs], side), pairs.level + 1)
+            parents = children.selectExpr(f"* EXCEPT ({side})", f"{side}.cell AS parent")
+            children = parents.join(boxes.toDF("parent", side), "parent").drop("parent")
         return children
 
-    def members(self, points: DataFrame, levels: Iterable[int], name: str) -> DataFrame:
-        """Each point once per level, with its cell in column ``name``."""
-        return points.withColumn(name, each_of(self.cell(level) for level in levels))
+    def members(self, points: DataFrame, levels: Iterable[CellPairs], side: str) -> DataFrame:
+        """The points once per level, with their cell in ``<side>_cell``, to join to those pairs.
+
+        On a level with few pairs, the points outside them are dropped before any shuffle.
+        """
+        key = f"{side}_cell"
+
+        def on_level(pairs: CellPairs) -> DataFrame:
+            placed = points.withColumn(key, self.cell(pairs.level))
+            if not pairs.size:
+                return placed.limit(0)
+            if pairs.size * _CELL_BYTES >= broadcast_limit(points.sparkSession):
+                return placed
+            wanted = pairs.rows.selectExpr(f"{side}.cell AS {key}")
+            return placed.join(F.broadcast(wanted), key, "left_semi")
+
+        return reduce(DataFrame.unionByName, map(on_level, levels))
+
+
+def all_rows(levels: Iterable[CellPairs]) -> DataFrame:
+    """The pairs of several levels, with ``a_cell`` and ``b_cell`` in place of their boxes."""
+    rows = reduce(DataFrame.unionByName, [pairs.rows for pairs in levels])
+    return rows.selectExpr("* EXCEPT (a, b)", "a.cell AS a_cell", "b.cell AS b_cell")
 
 
 def least_chord() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.columns import each_of
 from skygauge.functions.sphere import AXES, chord, km_to_chord, unit_vector
 from skygauge.operators.components import connected_components
-from skygauge.operators.grid import Grid, greatest_chord, least_chord
+from skygauge.operators.grid import Grid, all_rows, greatest_chord, least_chord
 from skygauge.session import materialize
 
 _COMPARISONS_PER_PAIR = 1024
@@ -50,31 +50,25 @@ def _linked_cells(grid: Grid, spots: DataFrame, link: float) -> DataFrame:
     """The pairs ``a_home``, ``b_home`` of level-0 cells with a link between them."""
     homes = ["a_home", "b_home"]
     is_certain = greatest_chord() <= link
-    comparisons = F.col("a.points").cast("double") * F.col("b.points")
+    is_crowded = F.expr(f"a.points > {_COMPARISONS_PER_PAIR} / b.points")
     pairs = _neighbouring_cells(grid, spots)
     certain, doubtful = [], []
     for level in itertools.count():
         pairs = materialize(pairs.where(least_chord() <= link))
-        is_crowded = (comparisons > _COMPARISONS_PER_PAIR) & F.lit(grid.can_split(level))
         certain.append(pairs.where(is_certain).select(homes))
-        undecided = pairs.join(certain[-1], homes, "left_anti")
-        doubtful.append(undecided.where(~is_crowded))
-        crowded = undecided.where(is_crowded)
-        remaining = crowded.count()
-        if not remaining:
+        undecided = pairs.join(certain[-1].distinct(), homes, "left_anti")
+        sparse, crowded = grid.sort_out(undecided, level, is_crowded)
+        doubtful.append(sparse)
+        if not crowded.size:
             break
-        pairs = grid.split(crowded, remaining, spots, spots, level + 1)
+        pairs = grid.split(crowded, spots, spots)
 
-    members = grid.members(spots, range(level + 1), "cell")
+    others = grid.members(spots, doubtful, "b").selectExpr("b_cell AS cell", "at AS other")
+    is_link = (F.col("b_cell") == F.col("cell")) & (chord("at", "other") <= link)
     confirmed = (
-        reduce(DataFrame.unionByName, doubtful)
-        .select(*homes, F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell"))
-        .join(members.toDF("a_at", "a_cell"), "a_cell")
-        .join(
-            members,
-            (F.col("b_cell") == F.col("cell")) & (chord("a_at", "at") <= link),
-            "left_semi",
-        )
+        all_rows(doubtful)
+        .join(grid.members(spots, doubtful, "a"), "a_cell")
+        .join(others, is_link, "left_semi")
     )
     return reduce(DataFrame.unionByName, certain, confirmed.select(homes)).distinct()
 

@@ -2,19 +2,20 @@
 
 import itertools
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygauge.functions.sphere import TIE_CHORD, chord, chord_to_km, km_to_chord, unit_vector
-from skygauge.operators.grid import Grid, greatest_chord, least_chord
+from skygauge.operators.grid import CellPairs, Grid, all_rows, greatest_chord, least_chord
 from skygauge.operators.ranking import top_k
 from skygauge.session import materialize
 
 # Level 0 is one cube around the whole globe, so level 1 has at most 64 cells.
 _GRID = Grid(side=2.001)
-_TARGETS_PER_CELL = 48
+# A cell of points is split while it is costly as a whole and also for each of its points.
+_COMPARISONS_PER_CELL = 4096
+_SPARE_CANDIDATES = 32
 
 
 def nearest_join(
@@ -36,11 +37,11 @@ def nearest_join(
     offered = top_k(targets, ["lat", "lon"], [target_id], k, "position")
     offered = materialize(offered.withColumn("at", unit_vector()).drop("lat", "lon", "position"))
 
-    cell_pairs, levels = _cells_to_compare(asking, offered, k, km_to_chord(max_km))
-    nearby = cell_pairs.join(_GRID.members(offered, levels, "target_cell"), "target_cell")
+    levels = _cells_to_compare(asking, offered, k, km_to_chord(max_km))
+    nearby = all_rows(levels).join(_GRID.members(offered, levels, "b"), "b_cell")
     candidates = (
-        _GRID.members(asking, levels, "point_cell")
-        .join(nearby.withColumnRenamed("at", "target_at"), "point_cell")
+        _GRID.members(asking, levels, "a")
+        .join(nearby.withColumnRenamed("at", "target_at").hint("merge"), "a_cell")
         .withColumn("chord", chord("at", "target_at"))
         .where(F.col("chord") <= F.col("reach") + TIE_CHORD)
         .withColumn("distance_km", chord_to_km("chord"))
@@ -54,32 +55,33 @@ def nearest_join(
 
 def _cells_to_compare(
     points: DataFrame, targets: DataFrame, k: int, reach: float
-) -> tuple[DataFrame, range]:
-    """Pairs of a point cell and a sparse target cell that cover all answers, and their levels."""
+) -> list[CellPairs]:
+    """Cells ``a`` that share out the points, each with the cells ``b`` that hold its answers."""
     pairs = (
         _GRID.boxes(points, 1)
         .withColumnRenamed("box", "a")
         .join(_GRID.boxes(targets, 1).withColumnRenamed("box", "b"), "parent")
         .select("a", "b", F.lit(reach).alias("reach"))
     )
+    is_crowded = F.expr(
+        f"candidates > {4 * k + _SPARE_CANDIDATES}"
+        f" AND candidates > {_COMPARISONS_PER_CELL} / a.points"
+    )
     settled = []
     for level in itertools.count(1):
-        pairs = materialize(_within_reach(pairs, k))
-        is_crowded = (F.col("b.points") > max(k, _TARGETS_PER_CELL)) & F.lit(_GRID.can_split(level))
-        settled.append(pairs.where(~is_crowded))
-        crowded = pairs.where(is_crowded)
-        remaining = crowded.count()
-        if not remaining:
+        sparse, crowded = _GRID.sort_out(materialize(_within_reach(pairs, k)), level, is_crowded)
+        settled.append(sparse)
+        if not crowded.size:
             break
-        pairs = _GRID.split(crowded, remaining, points, targets, level + 1)
-    cell_pairs = reduce(DataFrame.unionByName, settled).select(
-        F.col("a.cell").alias("point_cell"), F.col("b.cell").alias("target_cell"), "reach"
-    )
-    return cell_pairs, range(1, level + 1)
+        pairs = _GRID.split(crowded, points, targets)
+    return settled
 
 
 def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
-    """Shrink each point cell's ``reach`` to what surely holds k targets; drop cells beyond it."""
+    """Shrink each point cell's ``reach`` to what surely holds k targets; drop cells beyond it.
+
+    ``candidates`` counts the targets that remain for the cell.
+    """
     in_reach = least_chord() <= F.col("reach") + TIE_CHORD
     point_cell = Window.partitionBy("point_cell")
     covered = F.sum("b.points").over(point_cell.orderBy("farthest"))
@@ -88,6 +90,7 @@ def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
         pairs.where(in_reach)
         .withColumns({"point_cell": F.col("a.cell"), "farthest": greatest_chord()})
         .withColumn("covered", covered)
-        .select("a", "b", F.least("reach", enough).alias("reach"))
+        .withColumn("reach", F.least("reach", enough))
         .where(in_reach)
+        .select("a", "b", "reach", F.sum("b.points").over(point_cell).alias("candidates"))
     )

@@ -19,7 +19,9 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,cs
 _LAST_METRIC_IN_PATH = f"^.*({'|'.join(ALL_METRICS)})"
 
 
-def read_feed_files(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, path: str, files: Sequence[str] | None = None
+) -> DataFrame:
     """The wide CSV files under ``path``, or only some ``files`` of them, as ``feed_lines``.
 
     A file's metric is the last one named in its path below ``path``, its network is the

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.clock import year_and_month
+from skygauge.functions.summaries import weighted_mean
 from skygauge.operators.gazetteer import Gazetteer
 from skygauge.session import materialize
 from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
@@ -41,7 +42,7 @@ def country_days(reports: DataFrame, places: DataFrame, folder: str) -> LiveTabl
 
 
 def _pool(days: DataFrame) -> DataFrame:
-    mean = F.sum(F.col("avg_temperature") * F.col("reports")) / F.sum("reports")
     return days.groupBy("country", "day", "year").agg(
-        F.sum("reports").alias("reports"), mean.alias("avg_temperature")
+        F.sum("reports").alias("reports"),
+        weighted_mean("avg_temperature", "reports").alias("avg_temperature"),
     )

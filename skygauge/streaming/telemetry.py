@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.clock import DAY, slot, year_and_month
+from skygauge.functions.summaries import weighted_mean
 from skygauge.session import materialize
 from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
 from skygauge.streaming.live_table import LiveTable
@@ -61,18 +62,7 @@ def daily_summaries(
     late_rows = StoredTable(spark, f"{folder}/late_readings")
     day = F.to_date("ts_utc")
     is_late = F.col("received_at") >= day.cast("timestamp_ntz") + (DAY + grace)
-    in_time = F.when(~is_late, F.col("value"))
-    parts = {
-        "on_time_rows": (F.sum, (~is_late).cast("long")),
-        "late_rows": (F.sum, is_late.cast("long")),
-        "min_value": (F.min, in_time),
-        "max_value": (F.max, in_time),
-    }
-
-    def pool(days: DataFrame) -> DataFrame:
-        mean = F.try_divide(F.sum(F.col("avg_value") * F.col("on_time_rows")), F.sum("on_time_rows"))
-        merged = [merge(name).alias(name) for name, (merge, _) in parts.items()]
-        return days.groupBy(*SERIES, "day", *BY_MONTH).agg(*merged, mean.alias("avg_value"))
+    statistics = ("min_value", "max_value", "avg_value")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         late_rows.append(rows.where(is_late), batch)
@@ -80,12 +70,24 @@ def daily_summaries(
             *SERIES,
             day.alias("day"),
             *year_and_month("ts_utc"),
-            *[start.alias(name) for name, (_, start) in parts.items()],
-            in_time.alias("avg_value"),
+            (~is_late).cast("long").alias("on_time_rows"),
+            is_late.cast("long").alias("late_rows"),
+            *[F.when(~is_late, F.col("value")).alias(name) for name in statistics],
         )
-        summaries.merge(singles, pool, batch)
+        summaries.merge(singles, _pool_days, batch)
 
-    return LiveTable(plausible(readings), store, summaries, [*SERIES, "day", *parts, "avg_value"])
+    columns = [*SERIES, "day", "on_time_rows", "late_rows", *statistics]
+    return LiveTable(plausible(readings), store, summaries, columns)
+
+
+def _pool_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*SERIES, "day", *BY_MONTH).agg(
+        F.sum("on_time_rows").alias("on_time_rows"),
+        F.sum("late_rows").alias("late_rows"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        weighted_mean("avg_value", "on_time_rows").alias("avg_value"),
+    )
 
 
 def frost_spells(
@@ -156,5 +158,6 @@ def _pairs(temperature_side: DataFrame, sky_side: DataFrame, max_wait: timedelta
     return (
         side(temperature_side, "temperature")
         .join(side(sky_side, "description"), ["ts_utc", "city"])
-        .where((a["earliest"] <= b["latest"] + max_wait) & (b["earliest"] <= a["latest"] + max_wait))
+        .where(a["earliest"] <= b["latest"] + max_wait)
+        .where(b["earliest"] <= a["latest"] + max_wait)
     )

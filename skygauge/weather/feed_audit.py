@@ -68,7 +68,7 @@ def missing_stations(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Each ``metric`` and station ``city`` that no file has a column for; an error if ``strict``."""
+    """Each ``metric`` and station without a column in any file; an error if ``strict``."""
     expected = stations.select(each_of(metrics).alias("metric"), "city")
     missing = subtract_rows(expected, header_columns(headers), ["metric", "city"])
     if strict:

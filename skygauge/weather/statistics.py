@@ -148,7 +148,8 @@ def top_values(values: DataFrame, n: int = 20) -> DataFrame:
 
     Nothing below a metric's n-th greatest value can be among them, so only the rest is shuffled.
     """
-    greatest = top_k(values.select("metric", "value").distinct(), ["metric"], [F.desc("value")], n, "i")
+    levels = values.select("metric", "value").distinct()
+    greatest = top_k(levels, ["metric"], [F.desc("value")], n, "position")
     floors = Lookup(greatest.groupBy("metric").agg(F.min("value").alias("floor")))
     contenders = (
         floors.join(values, ["metric"], spread_by="ts_utc")

@@ -96,7 +96,7 @@ def _live_rows(chance):
                     value = chance.choice(ODD_VALUES) if is_odd else _measure(chance, metric, ts)
                     readings.append((city, stamped, metric, value, ts + chance.choice(DELAYS)))
                 conditions.append((city, stamped, _sky(chance, city), ts + chance.choice(DELAYS)))
-    return readings + chance.choices(readings, k=500), conditions + chance.choices(conditions, k=500)
+    return [rows + chance.choices(rows, k=500) for rows in (readings, conditions)]
 
 
 def _feed_lines(chance):
@@ -137,15 +137,17 @@ def _data_line(chance, metric, cities, ts):
 def _station_lines(chance):
     names = [" Arden ", "ARDEN", "Silent", "New_One", "", " ", "𝒵ed", "City"]
     numbers = ["45", " 45.0", "+1e1", "-90", "180", "90.1", "", "NaN", "5d", ".5", "Latitude"]
-    return [
-        (file_id, n, ",".join([chance.choice(names), *chance.choices(numbers, k=chance.choice([1, 2, 2, 3]))]))
-        for file_id in range(4)
-        for n in range(file_id, 25)
-    ]
+
+    def line():
+        name = chance.choice(names)
+        return ",".join([name, *chance.choices(numbers, k=chance.choice([1, 2, 2, 3]))])
+
+    return [(file_id, n, line()) for file_id in range(4) for n in range(file_id, 25)]
 
 
 def _mobile_reports(chance):
-    lats = [45.0, 45.0, 45.1, 45.2, 40.0, 50.0, -16.5, 90.0, -90.0, 0.0, -1e-9, 91.0, None, math.nan]
+    lats = [45.0, 45.0, 45.1, 45.2, 40.0, 50.0, -16.5, 90.0, -90.0, 0.0, -1e-9]
+    lats += [91.0, None, math.nan]
     lons = [10.0, 10.0, 10.125, 9.9, 0.0, 180.0, -180.0, 179.99, -180.5, None, math.inf]
     reports = [
         (

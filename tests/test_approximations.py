@@ -50,7 +50,8 @@ def test_platform_counts_are_within_five_percent(spark, data_dir):
 
 def test_places_are_nearly_the_nearest(spark, data_dir):
     exact = sql_frame(
-        "SELECT report_id, lat, lon, distance_km AS least FROM reports JOIN report_places USING (report_id)",
+        """SELECT report_id, lat, lon, distance_km AS least
+        FROM reports JOIN report_places USING (report_id)""",
         data_dir,
     )
     places = sql_frame("SELECT * FROM places", data_dir).set_index("place_id")
@@ -58,5 +59,6 @@ def test_places_are_nearly_the_nearest(spark, data_dir):
     for row in paired(result, exact, ["report_id"]).itertuples():
         lat, lon, country = places.loc[row.place_id]
         assert row.country == country
-        assert row.distance_km == pytest.approx(haversine_km((row.lat, row.lon), (lat, lon)), abs=1e-6)
+        true_km = haversine_km((row.lat, row.lon), (lat, lon))
+        assert row.distance_km == pytest.approx(true_km, abs=1e-6)
         assert row.distance_km <= 1.05 * row.least + 2

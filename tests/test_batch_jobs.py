@@ -28,7 +28,9 @@ from tests.helpers import (
 
 # The corrupt cells and lines are made up for the tests.
 JUNE = feed_file(
-    1, "temperature", ["datetime,A,B", "2017-06-01 00:00:00,280,284590", "2017-06-01 01:00:00,ERR,855", "?"]
+    1,
+    "temperature",
+    ["datetime,A,B", "2017-06-01 00:00:00,280,284590", "2017-06-01 01:00:00,ERR,855", "?"],
 )
 JULY = feed_file(2, "humidity", ["datetime,B,A", "2017-07-01 00:00:00,55,"])
 INGESTED = [
@@ -64,7 +66,8 @@ def test_ingest_stores_each_cell_once_wherever_it_stops(spark, folder, stop_at):
     for _ in range(2):
         assert rows_of(ingest.ingest_readings(more, folder)) == INGESTED
     assert stored(spark, folder, "readings").partitions() == {(2017, 6), (2017, 7)}
-    assert rows_of(stored(spark, folder, "readings_quarantine").read(), "city", "text", "reason") == [
+    quarantine = stored(spark, folder, "readings_quarantine").read()
+    assert rows_of(quarantine, "city", "text", "reason") == [
         (None, "?", "bad_timestamp"),
         ("A", "ERR", "not_a_number"),
         ("B", "855", "out_of_range"),
@@ -126,7 +129,8 @@ def test_a_merge_resumes_in_mid_batch_and_then_skips_loaded_files(spark, folder)
     files = delivered(spark, itertools.chain(*REDELIVERIES))
     with stop_before("merged_readings/_commits/00000002"), pytest.raises(Stopped):
         corrections.merge_deliveries(files, folder, batches=2)
-    assert rows_of(stored(spark, folder, "merged_readings_files").read()) == [(5, 0), (6, 0), (9, 1)]
+    ledger = stored(spark, folder, "merged_readings_files").read()
+    assert rows_of(ledger) == [(5, 0), (6, 0), (9, 1)]
     assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
     with stop_before("merged_readings/"):
         assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
@@ -150,7 +154,8 @@ def test_station_amendments_apply_once_and_old_files_never_win(spark, folder):
     stations = table(spark, "stations", [("Stays", 1.0, 1.0), ("Moves", 1.0, 1.0)])
     places = table(spark, "places", [(1, 0.0, 0.0, "Low"), (2, 50.0, 50.0, "High")])
     zones = table(spark, "zones", [(1, "UTC", [box(0, 0, 10, 10)])])
-    newer = [(2, n, line) for n, line in enumerate(["-", "Moves,49,49", "Stays,1.0,1", "New,2,2", "Bad,91,0"])]
+    text = ["-", "Moves,49,49", "Stays,1.0,1", "New,2,2", "Bad,91,0"]
+    newer = [(2, n, line) for n, line in enumerate(text)]
     older = [(1, 0, "-"), (1, 1, "Moves,3,3")]
     for lines in (newer, newer, older):
         amendments = table(spark, "station_lines", lines)
@@ -165,13 +170,14 @@ def test_station_amendments_apply_once_and_old_files_never_win(spark, folder):
 
 
 @pytest.mark.parametrize("stop_at", ["monthly_stats_changes/", "monthly_stats/"])
-def test_a_refresh_counts_new_rows_once_and_publishes_its_changes(spark, folder, countries, stop_at):
+def test_a_refresh_counts_rows_once_and_lists_its_changes(spark, folder, countries, stop_at):
     def refresh(rows, edition):
         arrivals = table(spark, "readings", rows)
         return live_tables.refresh_monthly_stats(arrivals, countries, folder, edition)
 
     refresh([reading("A", "2017-01-01", 270), reading("A", "2017-02-01", 280)], 0)
-    new = [reading("B", "2017-02-02", 282), reading("A", "2017-02-03", 290), reading("A", "2017-03-01", 275)]
+    new = [reading("B", "2017-02-02", 282), reading("A", "2017-02-03", 290)]
+    new += [reading("A", "2017-03-01", 275)]
     with stop_before(stop_at), pytest.raises(Stopped):
         refresh(new, 1)
     for _ in range(2):
@@ -215,7 +221,8 @@ def test_the_hourly_table_is_replaced_by_a_rerun(spark, folder):
 
 def test_exported_wide_files_read_back_as_the_hourly_highs(spark, tmp_path):
     cities = [f'Town "{n:02d}"' for n in range(52)]
-    stations = spark.createDataFrame([(c, "Île / Sud") for c in cities], "city string, country string")
+    listed = [(city, "Île / Sud") for city in cities]
+    stations = spark.createDataFrame(listed, "city string, country string")
     rows = [reading(city, HOUR_1, 250 + n) for n, city in enumerate(cities)]
     rows += [reading(cities[51], HOUR_0, 280.005), reading(cities[51], "2017-06-01 00:30", 279)]
     path = tmp_path / "export"

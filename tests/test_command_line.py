@@ -8,6 +8,7 @@ import pytest
 from skygauge.cli import main
 from skygauge.functions.clock import HOUR
 from skygauge.jobs import documents
+from skygauge.sinks.reports import REPORTS
 from skygauge.sinks.table import StoredTable
 from skygauge.streaming.catalog import LIVE_TABLES
 from tests.helpers import Stopped, at, box, rows_of, stop_before, write_lines, write_tables
@@ -66,7 +67,9 @@ def test_a_stored_run_is_never_overwritten(inputs, reports):
         main(["clear-spring", *inputs, "--output", str(reports), "--run-id", "7"])
 
 
-@pytest.mark.parametrize(("min_hours", "cities"), [("14", {"Alpha", "Beta Town"}), ("15", {"Alpha"})])
+@pytest.mark.parametrize(
+    ("min_hours", "cities"), [("14", {"Alpha", "Beta Town"}), ("15", {"Alpha"})]
+)
 def test_the_hours_rule_takes_its_threshold(inputs, tmp_path, min_hours, cities):
     rule = ["--rule", "hours", "--min-hours", min_hours]
     main(["clear-spring", *inputs, "--output", str(tmp_path), *rule])
@@ -76,8 +79,10 @@ def test_the_hours_rule_takes_its_threshold(inputs, tmp_path, min_hours, cities)
 
 def test_monthly_statistics_are_stored_per_metric_in_order(reports):
     stored = only_file(reports / "monthly_stats/7/metric=temperature")
-    assert [row["ID"] for row in stored] == [f"Élan {m}" for m in ("2016-01", "2016-07", "2017-01", "2017-06")]
-    assert stored[-1]["value"] == pytest.approx({"avg": 284, "max": 290, "min": 280, "std": 28**0.5})
+    months = ("2016-01", "2016-07", "2017-01", "2017-06")
+    assert [row["ID"] for row in stored] == [f"Élan {month}" for month in months]
+    pooled = {"avg": 284, "max": 290, "min": 280, "std": 28**0.5}
+    assert stored[-1]["value"] == pytest.approx(pooled)
     [single] = only_file(reports / "monthly_stats/7/metric=pressure")
     assert single["value"] == {"avg": 101325, "max": 101325, "min": 101325, "std": None}
 
@@ -135,7 +140,7 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, inputs, t
         record = json.loads((tmp_path / run_id / "_finished/documents.json").read_text())
         return documents.read_documents(spark, str(tmp_path / run_id / record["output"]))
 
-    stages = ["readings", "conditions", "stations", "clear_spring", "monthly_stats", "swing_chart", "documents"]
+    stages = ["readings", "conditions", "stations", *REPORTS, "documents"]
     for stage in stages:
         with stop_before(f"_finished/{stage}"), pytest.raises(Stopped):
             run("broken")
@@ -171,6 +176,6 @@ def test_every_stream_can_be_started(inputs, tmp_path, name):
 def test_analysts_can_run_sql_and_named_queries(inputs, sample_dir, tmp_path, capsys):
     main(["sql", "SELECT upper(city) FROM stations WHERE lat > 45", *inputs])
     assert "BETA TOWN" in capsys.readouterr().out
-    output = tmp_path / "top"
-    main(["query", "top_readings", "--input", sample_dir, "--output", str(output), "--format", "json"])
+    output = str(tmp_path / "top")
+    main(["query", "top_readings", "--input", sample_dir, "--output", output, "--format", "json"])
     assert len(only_file(output)) == 60

@@ -1,4 +1,4 @@
-"""Unpivoting and auditing wide files. All corrupt lines and cells here are made up for the tests."""
+"""Unpivoting and auditing wide files. Corrupt lines and cells are made up for the tests."""
 
 import pytest
 
@@ -121,7 +121,8 @@ def test_header_changes_follow_delivery_order(spark):
 
 
 def test_only_a_delivered_number_archives_a_reading(spark, feed):
-    archived, waiting = reading("Alpha", "2017-06-01 19:00", 1), reading("Alpha", "2017-06-01 21:00", 2)
+    archived = reading("Alpha", "2017-06-01 19:00", 1)
+    waiting = reading("Alpha", "2017-06-01 21:00", 2)
     live = [archived, archived, waiting, waiting, reading("Alpha", None, 3)]
     found = feed_audit.unarchived_readings(table(spark, "readings", live), feed)
     assert rows_of(found) == [waiting, waiting]

@@ -7,7 +7,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skygauge.functions import clock, parsing, plausibility, sphere
 from skygauge.functions.columns import two_decimals

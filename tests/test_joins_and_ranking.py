@@ -13,7 +13,8 @@ from tests.helpers import AS_IF_LARGE, rows_of, settings
 
 @pytest.mark.usefixtures("either_scale")
 def test_a_lookup_is_an_ordinary_join(spark):
-    rows = spark.createDataFrame([("A", 1), ("A", 1), ("A", 5), ("B", 2), (None, 3)], "k string, n int")
+    values = [("A", 1), ("A", 1), ("A", 5), ("B", 2), (None, 3)]
+    rows = spark.createDataFrame(values, "k string, n int")
     side = Lookup(spark.createDataFrame([("A", 2), ("C", 9)], "k string, most int"))
     assert rows_of(side.join(rows, ["k"], spread_by="n")) == [("A", 1, 2), ("A", 1, 2), ("A", 5, 2)]
     capped = side.join(rows, ["k"], spread_by="n", how="left", where=F.expr("n <= most"))

@@ -86,7 +86,8 @@ def assert_good_clustering(result, clusters):
     distances = ((quarters.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(profiles)), profiles["climate_type"] - 1]
     assert (own <= distances.min(axis=1) + 1e-9).all()
-    in_order = quarters.loc[profiles.assign(total=quarters.sum(axis=1)).sort_values(["total", "city"]).index]
+    by_warmth = profiles.assign(total=quarters.sum(axis=1)).sort_values(["total", "city"])
+    in_order = by_warmth[quarters.columns]
     quartiles = in_order.groupby(4 * np.arange(len(profiles)) // len(profiles)).transform("mean")
     assert own.sum() <= ((in_order - quartiles) ** 2).to_numpy().sum() + 1e-9
 
@@ -123,7 +124,8 @@ def test_the_forecast_beats_both_naive_forecasts(sample, sample_dir):
     both = result.merge(expected, on=["city", "hour_start"])
     assert len(both) == len(result) == len(expected) > 1000
     np.testing.assert_allclose(both["actual"], both["mean"])
-    error = both[["predicted", "latest", "yesterday"]].sub(both["actual"], axis=0).abs().mean(skipna=False)
+    misses = both[["predicted", "latest", "yesterday"]].sub(both["actual"], axis=0)
+    error = misses.abs().mean(skipna=False)
     assert error["predicted"] < 0.9 * min(error["latest"], error["yesterday"])
 
 
@@ -133,7 +135,8 @@ def test_a_forecast_does_not_see_the_six_hours_before_it(spark):
     rows = [reading("A", ts, 280 + ts.hour / 2 + chance.random()) for ts in hours]
     # The first held-out hour is the hardest case, as its recent past borders on the training data.
     target = at("2017-06-01")
-    altered = [reading("A", ts, 300) if ts > target - 6 * HOUR else row for ts, row in zip(hours, rows)]
+    known = hours.index(target - 6 * HOUR) + 1
+    altered = rows[:known] + [reading("A", ts, 300) for ts in hours[known:]]
     first, second = (
         rows_of(forecast.forecast(table(spark, "readings", version)), "hour_start", "predicted")[0]
         for version in (rows, altered)
@@ -170,15 +173,17 @@ def test_the_sky_classifier_beats_the_base_rate_without_held_out_labels(sample,
     result = probabilities(sample.conditions)
     np.testing.assert_array_equal(result["is_clear"].astype(float), labels)
     assert result["probability"].between(0, 1).all()
-    assert np.nanmean((result["probability"] - labels) ** 2) < 0.7 * np.nanmean((base_rate - labels) ** 2)
+    squared_error = np.nanmean((result["probability"] - labels) ** 2)
+    assert squared_error < 0.7 * np.nanmean((base_rate - labels) ** 2)
     blind = probabilities(sample.conditions.where(F.col("ts_utc") < instant("2017-06-01")))
     np.testing.assert_allclose(blind["probability"], result["probability"], atol=1e-9)
 
 
-@pytest.mark.parametrize(("skies", "expected"), [([], 0.5), (["sky is clear"], 1.0), (["fog"], 0.0)])
+@pytest.mark.parametrize(("skies", "expected"), [([], 0.5), (["sky is clear"], 1), (["fog"], 0)])
 def test_the_sky_classifier_copes_with_one_class_or_none(spark, skies, expected):
     values = {"temperature": 280, "humidity": 50, "pressure": 1000}
-    rows = [reading("A", day, v, m) for day in ("2017-01-01", "2017-07-01") for m, v in values.items()]
+    days = ("2017-01-01", "2017-07-01")
+    rows = [reading("A", day, value, metric) for day in days for metric, value in values.items()]
     conditions = table(spark, "conditions", [condition("A", "2017-01-01", sky) for sky in skies])
     found = sky_classifier.clear_sky_probability(table(spark, "readings", rows), conditions)
     assert rows_of(found) == [("A", at("2017-07-01"), None, expected)]

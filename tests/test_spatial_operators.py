@@ -132,8 +132,8 @@ def test_polygon_borders_holes_and_overlaps(spark):
 @pytest.mark.parametrize("tiles", [(1.0, 30.0), (0.25, 2.0)])
 def test_a_concave_polygon_agrees_with_its_winding_number(spark, tiles):
     chance = random.Random(7)
-    radii = [chance.uniform(5, 60) for _ in range(90)]
-    ring = [(r * math.cos(n * math.pi / 45), r * math.sin(n * math.pi / 45)) for n, r in enumerate(radii)]
+    spokes = [(chance.uniform(5, 60), n * math.pi / 45) for n in range(90)]
+    ring = [(radius * math.cos(angle), radius * math.sin(angle)) for radius, angle in spokes]
     ring.append(ring[0])
     spots = [(chance.uniform(-65, 65), chance.uniform(-65, 65)) for _ in range(500)]
 

@@ -16,7 +16,8 @@ class Inbox:
         self.spark, self.root, self.output = spark, root, str(root / "output")
 
     def deliver(self, name, *rows):
-        table(self.spark, name, rows).coalesce(1).write.mode("append").parquet(str(self.root / name))
+        one_file = table(self.spark, name, rows).coalesce(1)
+        one_file.write.mode("append").parquet(str(self.root / name))
 
     def stream(self, name):
         return stream_table(self.spark, name, str(self.root / name))
@@ -44,14 +45,16 @@ def catch_up_after_a_stop(job, stop_at):
 
 
 def test_csv_files_are_loaded_once_as_they_land(spark, inbox, tmp_path):
+    csv = tmp_path / "csv"
+
     def job():
-        return deliveries.watch_csv_folder(spark, str(tmp_path / "csv"), inbox.output, 1)
+        return deliveries.watch_csv_folder(spark, str(csv), inbox.output, 1)
 
     # The corrupt cell and line are made up for the test.
-    write_lines(tmp_path / "csv/temperature_1.csv", ["datetime,A,B", "2017-06-01 00:00:00,280,284590"])
+    write_lines(csv / "temperature_1.csv", ["datetime,A,B", "2017-06-01 00:00:00,280,284590"])
     assert rows_of(job().catch_up(), "city", "value") == [("A", 280)]
-    write_lines(tmp_path / "csv/temperature_2.csv", ["datetime,C,A", "2017-06-01 00:00:00,,290", "?"])
-    write_lines(tmp_path / "csv/south/humidity.csv", ["datetime,C", "2017-07-01 00:00:00,40"])
+    write_lines(csv / "temperature_2.csv", ["datetime,C,A", "2017-06-01 00:00:00,,290", "?"])
+    write_lines(csv / "south/humidity.csv", ["datetime,C", "2017-07-01 00:00:00,40"])
     catch_up_after_a_stop(job, "delivered_readings")
     assert rows_of(deliveries.monthly_volumes(job().read())) == [
         ("A", "temperature", 2017, 6, 2, 2, 285),
@@ -67,8 +70,8 @@ def test_monthly_statistics_take_in_late_rows(inbox, stations):
 
     inbox.deliver("readings", reading("A", "2016-01-01", 280), reading("A", "2016-06-01", 300))
     job().catch_up()
-    late = [reading(city, "2016-01-02", v) for city, v in (("B", 282), ("B", 290), ("Unlisted", 250))]
-    inbox.deliver("readings", *late)
+    late = [("B", 282), ("B", 290), ("Unlisted", 250)]
+    inbox.deliver("readings", *[reading(city, "2016-01-02", value) for city, value in late])
     assert catch_up_after_a_stop(job, "live_monthly_stats") == [
         ("temperature", "Land", 2016, 1, 3, 280, 290, 284, pytest.approx(28**0.5)),
         ("temperature", "Land", 2016, 6, 1, 300, 300, 300, None),
@@ -110,7 +113,8 @@ def test_resends_are_recognised_after_a_restart(inbox):
 
     inbox.deliver("readings", *2 * [reading("A", "2016-01-01", 280)])
     job().catch_up()
-    inbox.deliver("readings", *[reading("A", "2016-01-01", v, received="2017-06-01") for v in (280, 281)])
+    resent = [reading("A", "2016-01-01", value, received="2017-06-01") for value in (280, 281)]
+    inbox.deliver("readings", *resent)
     assert [row[3] for row in catch_up_after_a_stop(job, "measurements")] == [280, 281]
 
 

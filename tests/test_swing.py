@@ -7,7 +7,14 @@ from tests.helpers import at, reading, rows_of, table
 
 STATIONS = "city string, country string, tz string"
 # Each city's swing in 2016 and 2017.
-SWINGS = {"A": (None, 30), "B": (10, 25), "C": (30, 20), "D": (20, 15), "E": (5, 10), "F": (40, None)}
+SWINGS = {
+    "A": (None, 30),
+    "B": (10, 25),
+    "C": (30, 20),
+    "D": (20, 15),
+    "E": (5, 10),
+    "F": (40, None),
+}
 
 
 def seasons_with(swings):
@@ -57,8 +64,9 @@ def test_countries_are_ranked_apart_and_unplaced_cities_not_at_all(spark):
 
 def test_seasons_and_afternoons_are_local(spark):
     stations = [("West", "X", "Pacific/Honolulu"), ("East", "X", "Pacific/Kiritimati")]
-    kept = [("West", "2017-10-01 01:59:59"), ("East", "2016-12-31 22:00"), ("East", "2017-05-31 22:00")]
-    dropped = [("West", "2017-10-01 02:00"), ("West", "2017-01-01 01:00"), ("West", "2017-07-01 13:00")]
+    kept = [("West", "2017-10-01 01:59:59")]
+    kept += [("East", "2016-12-31 22:00"), ("East", "2017-05-31 22:00")]
+    dropped = [("West", ts) for ts in ("2017-10-01 02:00", "2017-01-01 01:00", "2017-07-01 13:00")]
     dropped += [("East", "2016-12-31 21:59:59"), ("East", "2017-09-30 22:00")]
     readings = table(spark, "readings", [reading(city, ts, 290) for city, ts in kept + dropped])
     found = swing.season_afternoons(readings, spark.createDataFrame(stations, STATIONS), [2017])
@@ -66,7 +74,8 @@ def test_seasons_and_afternoons_are_local(spark):
 
 
 def test_years_seasons_and_hours_can_be_chosen(spark):
-    rows = [reading("A", f"{y}-{m}-31 09:00", y - 1740 + int(m)) for y in (2010, 2014) for m in ("05", "12")]
+    values = {"2010-05": 275, "2010-12": 282, "2014-05": 279, "2014-12": 286}
+    rows = [reading("A", f"{month}-31 09:00", value) for month, value in values.items()]
     chart = swing.chart(
         table(spark, "readings", rows),
         spark.createDataFrame([("A", "Land", "UTC")], STATIONS),
