@@ -9,6 +9,7 @@ from skygauge.session import materialize
 from skygauge.sinks.table import StoredTable
 from skygauge.weather.stations import enrich, latest_entries, parse_station_lines
 
+_COLUMNS = ("city", "lat", "lon", "country", "tz")
 _NO_AMENDMENT = "struct<file_id: bigint, line_no: bigint>"
 
 
@@ -26,7 +27,7 @@ def upsert_stations(
     position = F.struct("lat", "lon")
     if not table.exists():
         origin = {"listed_at": position, "set_by": F.lit(None).cast(_NO_AMENDMENT)}
-        table.replace(enrich(stations, gazetteer, zone_map).withColumns(origin))
+        table.replace(enrich(stations, gazetteer, zone_map).select(*_COLUMNS).withColumns(origin))
 
     parsed = parse_station_lines(station_lines)
     faulty = parsed.where(F.col("fault").isNotNull()).select("file_id", "line_no", "line", "fault")
@@ -48,4 +49,4 @@ def upsert_stations(
         .when(F.col("listed_at") != position, "moved")
         .otherwise("unchanged")
     )
-    return table.read().select("city", "lat", "lon", "country", "tz", change.alias("change"))
+    return table.read().select(*_COLUMNS, change.alias("change"))

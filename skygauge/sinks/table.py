@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skygauge.filesystem import FileSystem
+from skygauge.filesystem import FileSystem, escape_glob
 
 Partition = tuple[int, ...]
 
@@ -114,7 +114,7 @@ class StoredTable:
         if not self.exists():
             raise FileNotFoundError(f"no stored table at {self.path}")
         schema = StructType.fromJson(json.loads(self._current().schema))
-        folders = self.folders(partitions)
+        folders = [escape_glob(folder) for folder in self.folders(partitions)]
         reader = self._spark.read.format(self._format).schema(schema)
         return reader.option("basePath", self.path).load(folders).select(schema.names)
 

@@ -7,8 +7,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skygauge.plans import reports
 from skygauge.plans.catalog import named_queries, plain_sql
-from tests.helpers import assert_matches_sql, write_tables
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings, write_tables
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -34,7 +35,12 @@ def explaining_every_step(spark):
         yield
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+def in_sweep_unless_report(name):
+    is_report = QUERIES[name].__module__ == reports.__name__
+    return pytest.param(name, marks=[] if is_report else [pytest.mark.sweep])
+
+
+@pytest.mark.parametrize("name", [in_sweep_unless_report(name) for name in STATED_IN_SQL])
 def test_on_the_sample_tables(spark, sample_dir, name):
     query = QUERIES[name]
     assert assert_matches_sql(query(spark, sample_dir), plain_sql(query), sample_dir) > 0
@@ -53,6 +59,15 @@ def test_on_awkward_tables_without_cross_joins_or_row_wise_python(spark, awkward
         result.collect()
 
 
+@pytest.mark.sweep
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_awkward_tables_as_if_they_were_large(spark, awkward_dir, name):
+    query = QUERIES[name]
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(query(spark, awkward_dir), plain_sql(query), awkward_dir)
+
+
+@pytest.mark.sweep
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path, {})).collect() == []

@@ -12,7 +12,7 @@ from tests.helpers import Stopped, rows_of, stop_before
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), ["year"])
+    return StoredTable(spark, str(tmp_path / "a table [1]"), ["year"])
 
 
 @pytest.fixture
