@@ -21,11 +21,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def total_bytes(schema: StructType) -> Column:
+    """An aggregate: the size of these columns over all rows."""
+    row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in schema)
+    return F.expr(f"coalesce(sum({_WORD} + {row_bytes}), 0)")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within the :func:`broadcast_limit`."""
-    row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in table.schema)
-    measured = table.selectExpr(f"sum({_WORD} + {row_bytes})").first()[0] or 0
-    return measured < broadcast_limit(table.sparkSession)
+    return table.agg(total_bytes(table.schema)).first()[0] < broadcast_limit(table.sparkSession)
 
 
 def _bytes(value: str, kind: DataType) -> str:

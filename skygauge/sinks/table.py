@@ -17,9 +17,11 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skygauge.filesystem import FileSystem, escape_glob
+from skygauge.operators.joins import broadcast_limit, total_bytes
 
 Partition = tuple[int, ...]
 
@@ -33,6 +35,14 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class _Overlap(NamedTuple):
+    """The stored partitions that a change touches, with the rows that it may and cannot affect."""
+
+    partitions: set[Partition]
+    near: DataFrame
+    apart: DataFrame
+
+
 @dataclass(frozen=True)
 class _Commit:
     partition_by: list[str]
@@ -51,6 +61,7 @@ class StoredTable:
     """A table at ``path``, partitioned by non-null integer columns such as year and month.
 
     The layout is recorded with the first change, so the path alone opens an existing table.
+    Wherever ``keys`` are given, they are non-null and equal keys imply the same partition.
     """
 
     def __init__(
@@ -88,13 +99,6 @@ class StoredTable:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self._current().folders}
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The stored partitions into which any of ``rows`` would go."""
-        stored = self.partitions()
-        if not stored or not self._partition_by:
-            return stored
-        return stored & {tuple(row) for row in rows.select(self._partition_by).distinct().collect()}
-
     def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers other than this class."""
         return [
@@ -118,9 +122,9 @@ class StoredTable:
         reader = self._spark.read.format(self._format).schema(schema)
         return reader.option("basePath", self.path).load(folders).select(schema.names)
 
-    def rows_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` touch."""
-        return self.read(self.partitions_of(rows)) if self.exists() else rows.limit(0)
+    def rows_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share ``keys`` with any of ``rows``, and perhaps others."""
+        return self._overlap(rows, keys).near
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``."""
@@ -151,39 +155,55 @@ class StoredTable:
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Rewrite the touched partitions as ``reduce`` of their rows and ``changes`` together."""
-        if self.holds(batch):
-            return
-        touched = self.partitions_of(changes)
-        together = changes.unionByName(self.read(touched)) if touched else changes
-        self.replace(reduce(together), batch, touched)
+        """Let ``reduce``, which groups by ``keys``, combine ``changes`` with the stored rows."""
+        if not self.holds(batch):
+            touched, near, apart = self._overlap(changes, keys)
+            merged = reduce(changes.unionByName(near))
+            self.replace(merged.unionByName(apart), batch, touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Let ``changes`` replace all stored rows that share ``keys`` with any of them."""
-        if self.holds(batch):
-            return
-        touched = self.partitions_of(changes)
-        if touched:
-            others = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
-            changes = changes.unionByName(others)
-        self.replace(changes, batch, touched)
+        if not self.holds(batch):
+            touched, near, apart = self._overlap(changes, keys)
+            spared = near.join(changes.select(*keys), list(keys), "left_anti")
+            self.replace(changes.unionByName(spared).unionByName(apart), batch, touched)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add one row for each value of ``keys`` that the table lacks."""
-        if self.holds(batch):
-            return
-        stored = self.rows_beside(rows).select(*keys)
+        if not self.holds(batch):
+            self.append(self.unseen(rows, keys), batch)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One of ``rows`` for each value of ``keys`` that the table lacks."""
+        stored = self.rows_near(rows, keys).select(*keys)
         fresh = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-        self.append(fresh.select(rows.columns), batch)
+        return fresh.select(rows.columns)
 
     def compact(self) -> None:
         """Rewrite the table into one folder of few files, which plain readers can open."""
         rows = self.read()
         self.replace(rows if self._partition_by else rows.hint("rebalance"))
 
+    def _overlap(self, changes: DataFrame, keys: Sequence[str]) -> _Overlap:
+        """The keys of a small change are broadcast, so only the stored rows they match are near."""
+        nothing = self.read(()) if self.exists() else changes.limit(0)
+        if self.is_empty():
+            return _Overlap(set(), nothing, nothing)
+        wanted = changes.select(*keys)
+        sizes = changes.groupBy(self._partition_by).agg(total_bytes(wanted.schema)).collect()
+        touched = self.partitions() & {row[:-1] for row in sizes}
+        stored = self.read(touched)
+        if sum(row[-1] for row in sizes) >= broadcast_limit(self._spark):
+            return _Overlap(touched, stored, nothing)
+        near, apart = (
+            stored.join(F.broadcast(wanted), list(keys), how) for how in ("left_semi", "left_anti")
+        )
+        return _Overlap(touched, near, apart)
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         if self._partition_by:

@@ -23,9 +23,7 @@ def country_days(reports: DataFrame, places: DataFrame, folder: str) -> LiveTabl
     counted = StoredTable(spark, f"{folder}/counted_reports", BY_MONTH)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        known = counted.rows_beside(rows).select("report_id")
-        new = rows.dropDuplicates(["report_id"]).join(known, "report_id", "left_anti")
-        located = materialize(gazetteer.locate(new, "report_id"))
+        located = materialize(gazetteer.locate(counted.unseen(rows, ["report_id"]), "report_id"))
         singles = located.select(
             "country",
             F.to_date("ts_utc").alias("day"),
@@ -34,7 +32,7 @@ def country_days(reports: DataFrame, places: DataFrame, folder: str) -> LiveTabl
             F.col("temperature").alias("avg_temperature"),
         )
         # Ids are recorded last, so that a replay after a stop still finds the same reports new.
-        days.merge(singles, _pool, batch)
+        days.merge(singles, ["country", "day"], _pool, batch)
         counted.append(located.select("report_id", *BY_MONTH), batch)
 
     stream = usable_reports(reports).select("*", *year_and_month("ts_utc")).drop("platform_id")

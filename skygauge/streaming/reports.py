@@ -55,7 +55,7 @@ def clear_spring_standings(
     def store(changed: DataFrame, batch: Batch) -> None:
         days.upsert(changed, ["city", "day"], batch)
         recounted = (
-            days.rows_beside(changed)
+            days.rows_near(changed, spring)
             .join(changed.select(spring).distinct(), spring, "left_semi")
             .groupBy(spring)
             .agg(*counts)
@@ -86,7 +86,7 @@ def swing_leaders(
         changed = swing.swings(changed_means, stations)
         swings.upsert(changed, ["city", "year"], batch)
         contests = changed.select(contest).distinct()
-        entrants = swings.rows_beside(changed).join(contests, contest, "left_semi")
+        entrants = swings.rows_near(changed, contest).join(contests, contest, "left_semi")
         leaders.upsert(swing.leaders(entrants, k), contest, batch)
 
     means = swing.seasonal_means(swing.season_afternoons(temperatures(readings), stations))

@@ -44,7 +44,7 @@ def latest_readings(readings: DataFrame, folder: str) -> LiveTable:
         return rows.groupBy(*SERIES).agg(latest).select(*SERIES, "latest.*")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        table.merge(rows, newest, batch)
+        table.merge(rows, SERIES, newest, batch)
 
     return LiveTable(plausible(readings).select(columns), store, table, columns)
 
@@ -74,7 +74,7 @@ def daily_summaries(
             is_late.cast("long").alias("late_rows"),
             *[F.when(~is_late, F.col("value")).alias(name) for name in statistics],
         )
-        summaries.merge(singles, _pool_days, batch)
+        summaries.merge(singles, [*SERIES, "day"], _pool_days, batch)
 
     columns = [*SERIES, "day", "on_time_rows", "late_rows", *statistics]
     return LiveTable(plausible(readings), store, summaries, columns)
@@ -138,7 +138,7 @@ def temperature_sky_pairs(
         )
         found = _pairs(arrived, arrived, max_wait)
         if not halves.is_empty():
-            waiting = halves.rows_beside(arrived)
+            waiting = halves.rows_near(arrived, ["city", "ts_utc"])
             found = found.union(_pairs(arrived, waiting, max_wait))
             found = found.union(_pairs(waiting, arrived, max_wait))
         pairs.insert_new(found.select(*pair, *year_and_month("ts_utc")), pair, batch)

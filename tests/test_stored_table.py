@@ -27,6 +27,7 @@ def test_a_batch_is_appended_once(stored, rows):
     assert rows_of(stored.read()) == [(2016, "A", 0), (2016, "A", 1), (2016, "A", 9)]
 
 
+@pytest.mark.usefixtures("either_scale")
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(stored, rows):
     stored.replace(rows((2016, "A", 1), (2017, "A", 2), (2017, "B", 3)))
     untouched = stored.folders([(2016,)])
@@ -35,15 +36,19 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(stored, rows):
     assert stored.folders([(2016,)]) == untouched
 
 
+@pytest.mark.usefixtures("either_scale")
 def test_a_merge_reduces_old_and_new_rows_together(stored, rows):
     def add_up(together):
         return together.groupBy("year", "city").agg(F.sum("n").alias("n"))
 
+    stored.replace(rows((2016, "B", 5)))
+    changes = rows((2016, "A", 1), (2016, "A", 2))
     for number in (0, 1, 1):
-        stored.merge(rows((2016, "A", 1), (2016, "A", 2)), add_up, Batch("load", number))
-    assert rows_of(stored.read()) == [(2016, "A", 6)]
+        stored.merge(changes, ["year", "city"], add_up, Batch("load", number))
+    assert rows_of(stored.read()) == [(2016, "A", 6), (2016, "B", 5)]
 
 
+@pytest.mark.usefixtures("either_scale")
 def test_only_new_keys_are_inserted(stored, rows):
     stored.insert_new(rows((2016, "A", 1), (2016, "A", 1)), ["city"])
     stored.insert_new(rows((2016, "A", 2), (2016, "B", 3)), ["city"])
