@@ -36,7 +36,7 @@ def level_shifts(
     Weather moves neighbours together, and a new sensor moves one station alone. A step in the
     difference counts if it is at least ``min_shift`` high, ``min_score`` standard errors strong,
     and ``min_days`` compared days away from the next one. Stations with under nine months of
-    readings, or with too few neighbours, cannot be judged and get no rows.
+    readings, or with too few neighbours, cannot be checked and get no rows.
     """
 
     def find(series: pd.DataFrame) -> pd.DataFrame:

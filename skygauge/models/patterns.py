@@ -23,7 +23,7 @@ def anomaly_patterns(temperatures: DataFrame, stations: DataFrame, count: int =
     normal. A day that a station missed counts as normal.
 
     The stations-by-days matrix stays distributed by station. Only vectors with one entry per
-    calendar day leave the executors.
+    calendar day leave the executors or are broadcast.
     """
     spark = temperatures.sparkSession
     anomalies = daily_anomalies(temperatures).select("city", "day", "anomaly")

@@ -17,17 +17,17 @@ EDGES_PER_CHUNK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each ``node`` at either end of ``src``-``dst`` edges, the least one in its ``component``.
 
-    Every task contracts the components within chunks of its own edges. Where chunks disagree
+    Every task collapses the components within chunks of its own edges. Where chunks disagree
     about a node, their answers form the edges of a much smaller graph, which is solved in the
     same way. Edges are split by range, so ids that keep neighbours close need the fewest passes.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_least_connected, _chunks(batches, edges_per_chunk))
 
     kind = edges.schema["src"].dataType.simpleString()
     ranged = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src")
-    claims = materialize(ranged.mapInPandas(contract, f"node {kind}, root {kind}"))
+    claims = materialize(ranged.mapInPandas(collapse, f"node {kind}, root {kind}"))
     least = claims.groupBy("node").agg(F.min("root").alias("component"))
     disputes = materialize(
         claims.join(least, "node")

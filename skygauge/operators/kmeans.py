@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
@@ -30,6 +30,7 @@ def k_means(
             F.array(*[F.avg(name) for name in features]).alias("centre"),
         ).collect()
         is_calm = sum(row.moved for row in found) <= restless_share * sum(row.rows for row in found)
+        # A cluster that has just emptied or just been restarted needs another step.
         if is_calm and len(found) == len(centres) and all(row.moved < row.rows for row in found):
             break
         cluster, centres = nearest, {row.cluster: tuple(row.centre) for row in found}
@@ -37,7 +38,7 @@ def k_means(
     return F.array_position(F.lit(in_order).cast("array<bigint>"), cluster).cast("int")
 
 
-def _centres(groups, features: Sequence[str]) -> dict[int, Centre]:
+def _centres(groups: GroupedData, features: Sequence[str]) -> dict[int, Centre]:
     means = groups.agg(F.array(*[F.avg(name) for name in features]).alias("centre"))
     return {row.cluster: tuple(row.centre) for row in means.collect()}
 

@@ -1,5 +1,6 @@
 """Ranks, running totals and percentiles within groups of any size."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ def running_total(
     weight: ColumnOrName,
     name: str,
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of its group. Keys are non-null.
+    """Add the sum of a whole-number ``weight`` up to each row of its group. Keys are non-null.
 
     A plain window would sort a whole group in one task. Here rows are cut into even ranges of
     the sort order, summed within each range, and shifted by the totals of the ranges before.
@@ -36,17 +37,22 @@ def running_total(
     # Range borders come from a sample, so they are pinned before being used twice.
     ranged = materialize(ranged)
     piece = [*keys, "_range"]
-    ranges_so_far = Window.partitionBy(*keys).orderBy("_range")
-    offsets = (
-        ranged.groupBy(piece)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*piece, (F.sum("_total").over(ranges_so_far) - F.col("_total")).alias("_offset"))
-    )
+    offsets = _offsets(ranged.groupBy(piece).agg(F.sum(weight).alias("_total")), keys)
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(weight).over(so_far)
     return ranged.join(offsets, piece).select(*rows.columns, total.alias(name))
 
 
+def _offsets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The weight before each range of a group, from one total per shuffle partition and group."""
+    if keys:
+        reached = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range"))
+        return totals.select(*keys, "_range", (reached - F.col("_total")).alias("_offset"))
+    in_order = dict(sorted(totals.collect()))
+    offsets = list(zip(in_order, itertools.accumulate(in_order.values(), initial=0)))
+    return totals.sparkSession.createDataFrame(offsets, "_range int, _offset bigint")
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

@@ -68,12 +68,12 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clear_days_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered city-day, and whether at least 75% of its cells are clear."""
-    return _judged_days(Inputs(spark, data_dir), clear_sky.by_share())
+    return _flagged_days(Inputs(spark, data_dir), clear_sky.by_share())
 
 
 def clear_days_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered city-day, and whether at least 14 of its cells are clear."""
-    return _judged_days(Inputs(spark, data_dir), clear_sky.by_hours())
+    return _flagged_days(Inputs(spark, data_dir), clear_sky.by_hours())
 
 
 def clear_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def _scratch_run(spark: SparkSession) -> Run:
     return Run(scratch_folder(spark))
 
 
-def _judged_days(data: Inputs, rule: Column) -> DataFrame:
+def _flagged_days(data: Inputs, rule: Column) -> DataFrame:
     return clear_sky.day_counts(Feed(data.feed_lines).descriptions()).withColumn("is_clear", rule)
 
 

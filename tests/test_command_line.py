@@ -11,7 +11,16 @@ from skygauge.jobs import documents
 from skygauge.sinks.reports import REPORTS
 from skygauge.sinks.table import StoredTable
 from skygauge.streaming.catalog import LIVE_TABLES
-from tests.helpers import Stopped, at, box, rows_of, stop_before, write_lines, write_tables
+from tests.helpers import (
+    Stopped,
+    at,
+    box,
+    rows_of,
+    sql_frame,
+    stop_before,
+    write_lines,
+    write_tables,
+)
 
 HEADER = "datetime,Alpha,Beta_Town,Unlisted"
 TEMPERATURES = [
@@ -179,3 +188,14 @@ def test_analysts_can_run_sql_and_named_queries(inputs, sample_dir, tmp_path, ca
     output = str(tmp_path / "top")
     main(["query", "top_readings", "--input", sample_dir, "--output", output, "--format", "json"])
     assert len(only_file(output)) == 60
+
+
+def test_exported_wide_files_can_be_ingested_and_compacted(spark, awkward_dir, tmp_path, capsys):
+    files, output = str(tmp_path / "files"), str(tmp_path / "loaded")
+    main(["export-csv", "--input", awkward_dir, "--output", files])
+    main(["ingest", "--feed-lines", files, "--output", output])
+    main(["table", f"{output}/readings", "--compact"])
+    folders = capsys.readouterr().out.split()
+    hours = "SELECT DISTINCT city, metric, date_trunc('hour', ts_utc) FROM plausible"
+    expected = sql_frame(f"{hours} SEMI JOIN stations USING (city)", awkward_dir)
+    assert spark.read.parquet(*folders).count() == len(expected)
