@@ -6,10 +6,11 @@ These jobs keep none: each micro-batch is merged with the stored partitions that
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.clock import DAY, slot, year_and_month
+from skygauge.functions.columns import each_of
 from skygauge.functions.summaries import weighted_mean
 from skygauge.session import materialize
 from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
@@ -132,9 +133,9 @@ def temperature_sky_pairs(
         # Resends are folded into receipt spans no longer than the wait. If two such spans come
         # within the wait of each other, so do two of the receipts at their ends.
         arrived = materialize(
-            rows.groupBy(*pair, slot(received, max_wait).alias("span"))
+            rows.groupBy(*pair, slot(received, max_wait).alias("slot"))
             .agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
-            .select(*pair, "earliest", "latest", *year_and_month("ts_utc"))
+            .select("*", *year_and_month("ts_utc"))
         )
         found = _pairs(arrived, arrived, max_wait)
         if not halves.is_empty():
@@ -150,14 +151,18 @@ def temperature_sky_pairs(
 
 
 def _pairs(temperature_side: DataFrame, sky_side: DataFrame, max_wait: timedelta) -> DataFrame:
-    def side(halves: DataFrame, column: str) -> DataFrame:
+    """Only spans of the same or adjacent slots meet, however often a moment is resent."""
+
+    def side(halves: DataFrame, column: str, slots: Column) -> DataFrame:
         span = F.struct("earliest", "latest").alias(f"{column}_span")
-        return halves.where(F.col(column).isNotNull()).select("ts_utc", "city", column, span)
+        own = halves.where(F.col(column).isNotNull())
+        return own.select("ts_utc", "city", column, span, slots.alias("slot"))
 
-    a, b = F.col("temperature_span"), F.col("description_span")
+    own_slot, a, b = F.col("slot"), F.col("temperature_span"), F.col("description_span")
+    skies = side(sky_side, "description", each_of([own_slot - 1, own_slot, own_slot + 1]))
     return (
-        side(temperature_side, "temperature")
-        .join(side(sky_side, "description"), ["ts_utc", "city"])
+        side(temperature_side, "temperature", own_slot)
+        .join(skies, ["ts_utc", "city", "slot"])
         .where(a["earliest"] <= b["latest"] + max_wait)
         .where(b["earliest"] <= a["latest"] + max_wait)
     )
