@@ -6,4 +6,5 @@ name: reports ignore them, and operators that filter or rewrite documents pass t
 
 from skygauge.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+# Fitted models travel to the tasks, and their classes also refer to the general helpers.
+ship_with_tasks("skygauge")

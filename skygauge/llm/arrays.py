@@ -78,6 +78,21 @@ def lists(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def python_values(column: pa.Array) -> list:
+    """Like ``to_pylist`` for a column without nulls, but with no Arrow scalar for each value."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    flat = python_values(column.flatten())
+    offsets = offsets_of(column.value_lengths().to_numpy()).tolist()
+    return [flat[begin:end] for begin, end in zip(offsets, offsets[1:])]
+
+
+def python_rows(batch: pa.RecordBatch) -> list[dict]:
+    """The :func:`python_values` of a batch, row by row."""
+    names = batch.schema.names
+    return [dict(zip(names, row)) for row in zip(*map(python_values, batch.columns))]
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``size`` bytes, each with its first row. Null becomes empty."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -32,6 +32,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is among the one in ``folds`` that models must not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
+def hash_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """The ``size`` rows with the least hash of the columns ``by``, however they are partitioned."""
+    draw = F.pmod(F.xxhash64(*by), 1 << 48) / (1 << 48)
+    likely = rows.where(draw < (2 * size + 1000) / max(rows.count(), 1))
+    return likely.orderBy(draw, *by).limit(size)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -67,21 +79,26 @@ def text_function(
     return F.arrow_udf(apply, StructType.fromDDL(schema))
 
 
-def row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def row_slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """A task's rows in bounded slices, each with its texts."""
     for batch in batches:
-        for row, texts in text_slices(batch["text"]):
+        for row, texts in text_slices(batch["text"], slice_bytes):
             yield batch.slice(row, len(texts)), texts
 
 
 def flat_map_texts(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch, pa.Array], Mapping], schema: str
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch, pa.Array], Mapping],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like :func:`text_function`, for a kernel that makes any number of rows from a slice."""
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(kernel(*piece), fields) for piece in row_slices(batches))
+        return (record_batch(kernel(*piece), fields) for piece in row_slices(batches, slice_bytes))
 
     return rows.mapInArrow(apply, schema)
 

@@ -5,12 +5,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygauge.llm.corpus import is_held_out
 from skygauge.llm.decontamination import contamination_report
+from skygauge.llm.language_id import LanguageIdentifier
+from skygauge.llm.language_model import LanguageModel
+from skygauge.llm.licenses import LicenseScanner
 from skygauge.llm.line_dedup import line_dedup_report
+from skygauge.llm.near_duplicates import near_duplicate_classes
 from skygauge.llm.packing import pack_pieces
 from skygauge.llm.repetition import repetition_report
+from skygauge.llm.substring_dedup import substring_dedup_report
 from skygauge.llm.tokenization import token_pieces
+from skygauge.llm.toxicity import ToxicityModel
 
+CLASSIFIER_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -31,21 +40,70 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A toxicity model that has not seen the labels of the held-out third of the documents."""
+    return ToxicityModel.fit(docs, labels.where(~is_held_out(CLASSIFIER_FOLDS)))
+
+
+def _with_fold(result: DataFrame, folds: int) -> DataFrame:
+    return result.select("doc_id", is_held_out(folds).alias("held_out"), *result.columns[1:])
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, as it is or with other values."""
     return contamination_report(read(spark, data_dir), read(spark, data_dir, "benchmark"))
 
 
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence family, with the notices that show it."""
+    docs = read(spark, data_dir)
+    return LicenseScanner.fit(docs).scan(docs)
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition measures, and whether the quality rules keep it."""
     return repetition_report(read(spark, data_dir))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the ``held_out`` third."""
+    docs = read(spark, data_dir)
+    identifier = LanguageIdentifier.fit(docs.where(~is_held_out(CLASSIFIER_FOLDS)))
+    return _with_fold(identifier.predict(docs), CLASSIFIER_FOLDS)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    single_blanks = F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
+    digest = F.sha2(F.trim(single_blanks), 256).alias("kept_sha256")
+    report = substring_dedup_report(read(spark, data_dir))
+    return report.select("doc_id", "n_words", "n_removed", digest)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return pack_documents(read(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the ``held_out`` labels."""
+    docs = read(spark, data_dir)
+    model = fit_toxicity(docs, read(spark, data_dir, "labels"))
+    return _with_fold(model.predict(docs), CLASSIFIER_FOLDS)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one holds."""
     return line_dedup_report(read(spark, data_dir))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, by models that have not seen the ``held_out`` fifth."""
+    docs = read(spark, data_dir)
+    model = LanguageModel.fit(docs.where(~is_held_out(LANGUAGE_MODEL_FOLDS)))
+    return _with_fold(model.score(docs), LANGUAGE_MODEL_FOLDS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles, similarity 0.8 or more."""
+    return near_duplicate_classes(read(spark, data_dir))
