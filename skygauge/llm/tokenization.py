@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from skygauge.llm.arrays import buffers, expand, from_buffers, offsets_of
+from skygauge.llm.arrays import buffers, expand, from_buffers, offsets_of, python_values
 from skygauge.llm.corpus import flat_map_texts
 
 TOKEN = np.dtype("<u4")
@@ -19,6 +19,9 @@ _WORDS_PER_CALL = 2000
 _OPENS_WORD = np.array(
     [0x21 <= byte <= 0x7E or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)]
 )
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_SENTENCE_MARKS = ".,;:!?"
+_MAY_BORDER = bytes(chr(byte) in " \n" + _SENTENCE_MARKS for byte in range(256))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -61,12 +64,29 @@ def _splits_before_words(settings: dict) -> bool:
         and settings["normalizer"] is None
         and all(
             token["content"].isascii()
-            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+            and not any(token["content"].encode().translate(_MAY_BORDER))
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )
     )
 
 
+def _word_cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level splitter cuts whatever stands around them.
+
+    They are before the last blank or newline ahead of a word, after such a newline, and between a
+    letter and a sentence mark.
+    """
+    places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_MAY_BORDER), bool)) + 1
+    is_blank = data[places] <= ord(" ")
+    blanks = places[is_blank & _OPENS_WORD[data[places + 1]]]
+    marks = places[~is_blank & _IS_LETTER[data[places - 1]]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    for cuts in (text_borders, blanks, blanks[data[blanks] == ord("\n")] + 1, marks):
+        is_cut[cuts] = True
+    return np.flatnonzero(is_cut)
+
+
 class _Encoder:
     """A task's tokenizer. Where that gives the same ids, each distinct word is encoded once."""
 
@@ -87,12 +107,9 @@ class _Encoder:
             ids = [np.array(encoding.ids, TOKEN) for encoding in encoded]
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
         data, borders = buffers(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[borders] = is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(data, borders)
         words = from_buffers(data, cuts).dictionary_encode()
-        ids, offsets = buffers(self._look_up(words.dictionary.to_pylist()).take(words.indices))
+        ids, offsets = buffers(self._look_up(python_values(words.dictionary)).take(words.indices))
         return ids.view(TOKEN), offsets[np.searchsorted(cuts, borders)] // TOKEN.itemsize
 
     def _look_up(self, words: list[str]) -> pa.Array:
@@ -115,4 +132,4 @@ class _Encoder:
         ids = np.array(encoding.ids, TOKEN)
         _, word_borders = buffers(pa.array(words, pa.large_string()))
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_borders) * TOKEN.itemsize
-        return from_buffers(ids.view(np.uint8), offsets, pa.large_binary()).to_pylist()
+        return python_values(from_buffers(ids.view(np.uint8), offsets, pa.large_binary()))
