@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skygauge import findings
 from skygauge.functions.clock import HOUR, instant, slot
 from skygauge.models.linear import clamped, fit_linear
 from skygauge.session import materialize
@@ -16,7 +17,6 @@ HELD_OUT_FROM = date(2017, 6, 1)
 _FEATURES = ("latest", "latest_plus_usual_change", "usual", "trend", "earlier_trend")
 _USUAL_DAYS = 14
 _LARGEST_CHANGE = 15.0
-_MIN_TRAINING_ROWS = 50
 
 
 def forecast(
@@ -25,7 +25,8 @@ def forecast(
     """``actual`` and ``predicted`` means of the held-out hours, ``lead_hours`` ahead.
 
     An hour is scored if its city also has means ``lead_hours`` and 24 hours before. The model
-    predicts the change since the same hour yesterday; with too little history it predicts none.
+    predicts the change since the same hour yesterday; with nothing to learn from, it warns
+    and predicts none.
     """
     if not 1 <= lead_hours <= 24:
         raise ValueError("lead_hours must be from 1 to 24")
@@ -33,8 +34,10 @@ def forecast(
     start = instant(held_out_from)
     # Training ends when the first forecast is made, so that no forecast learns from its future.
     training = examples.where(F.col("hour_start") <= start - lead_hours * HOUR)
-    change = F.lit(0.0)
-    if training.count() >= _MIN_TRAINING_ROWS:
+    if training.isEmpty():
+        findings.log.warning("no hours to train on; the forecast repeats the day before")
+        change = F.lit(0.0)
+    else:
         change = fit_linear(LinearRegression(regParam=1e-3, solver="normal"), training, _FEATURES)
     return examples.where(F.col("hour_start") >= start).select(
         "city", "hour_start", "actual", (F.col("yesterday") + change).alias("predicted")

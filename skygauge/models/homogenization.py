@@ -1,5 +1,6 @@
 """Level shifts from sensor changes, found against neighbouring stations and corrected."""
 
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -7,83 +8,101 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skygauge.functions.plausibility import HUMIDITY, PRESSURE, TEMPERATURE
 from skygauge.models.seasonal_cycle import RADIANS_PER_DAY, with_yearly_wave
 from skygauge.operators.joins import Lookup
 from skygauge.session import materialize, ship_with_tasks
-from skygauge.weather.readings import hourly_means
+from skygauge.weather.readings import SERIES, hourly_means
 from skygauge.weather.regions import against_neighbours
 from skygauge.weather.stations import nearest_stations
 
 ship_with_tasks(__name__)
 
+# The least step that counts as a sensor change, in kelvin, percent and hPa.
+MIN_SHIFTS = {TEMPERATURE: 1.5, HUMIDITY: 6.0, PRESSURE: 2.0}
+
 # With three or more neighbours, the median ignores one that shifts itself.
 _MIN_NEIGHBOURS = 3
-_DAYS_PER_TRIAL_STEP = 90
+# A trial step is idle if it explains less than this many times the variance of the noise.
+_IDLE_GAIN = 9.0
+_HISTORY = "city string, metric string, steps array<struct<day: date, shift: double, score: double>>"
 
 
-def level_shifts(
-    temperatures: DataFrame,
+def sensor_histories(
+    readings: DataFrame,
     stations: DataFrame,
     *,
     neighbours: int = 7,
     max_km: float = 1000.0,
-    min_shift: float = 1.5,
+    min_shifts: Mapping[str, float] = MIN_SHIFTS,
     min_score: float = 5.0,
     min_days: int = 30,
 ) -> DataFrame:
-    """The ``day``s from which a station reads ``shift`` kelvin higher than before.
+    """The ``steps``, perhaps none, of each station and metric whose readings could be checked.
 
     Weather moves neighbours together, and a new sensor moves one station alone. A step in the
-    difference counts if it is at least ``min_shift`` high, ``min_score`` standard errors strong,
-    and ``min_days`` compared days away from the next one. Stations with under nine months of
-    readings, or with too few neighbours, cannot be checked and get no rows.
+    difference counts if it is as high as ``min_shifts`` asks, ``min_score`` standard errors strong,
+    and ``min_days`` compared days away from the next one. A series has no row if it shares fewer
+    than twice ``min_days`` days with three neighbours.
     """
 
-    def find(series: pd.DataFrame) -> pd.DataFrame:
+    def find(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+        if len(series) < 2 * min_days:
+            return pd.DataFrame()
         series = series.sort_values("day")
         phase = series["day"].map(date.toordinal).to_numpy() * RADIANS_PER_DAY
         fit = _StepFit(phase, series["difference"].to_numpy(), min_days)
-        starts, shifts, scores = fit.significant_steps(min_shift, min_score)
-        return series.iloc[starts][["city", "day"]].assign(shift=shifts, score=scores)
+        steps = [
+            {"day": series["day"].iloc[start], "shift": shift, "score": score}
+            for start, shift, score in zip(*fit.significant_steps(min_shifts[key[1]], min_score))
+        ]
+        return pd.DataFrame([(*key, steps)], columns=[*SERIES, "steps"])
+
+    weather, nearby = materialize(_weather(readings)), nearest_stations(stations, neighbours, max_km)
+    differences = against_neighbours(weather, nearby, ["metric", "day"], _MIN_NEIGHBOURS)
+    return differences.groupBy(*SERIES).applyInPandas(find, _HISTORY)
 
-    nearby = nearest_stations(stations, neighbours, max_km)
-    return (
-        against_neighbours(materialize(_weather(temperatures)), nearby, "day", _MIN_NEIGHBOURS)
-        .groupBy("city")
-        .applyInPandas(find, "city string, day date, shift double, score double")
-    )
 
+def level_shifts(histories: DataFrame) -> DataFrame:
+    """The ``day``s from which a station's metric reads ``shift`` higher than before."""
+    return histories.select(*SERIES, F.inline("steps"))
 
-def homogenize(temperatures: DataFrame, stations: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every station temperature, ``homogenized`` to today's sensor by all later shifts."""
-    steps = shifts.groupBy("city").agg(F.collect_list(F.struct("day", "shift")).alias("steps"))
-    histories = Lookup(stations.select("city").join(steps, "city", "left"))
+
+def homogenize(readings: DataFrame, histories: DataFrame) -> DataFrame:
+    """Every reading, ``homogenized`` to today's sensor by all later shifts.
+
+    Where a series could not be ``checked``, its ``adjustment`` is null and its values stay.
+    """
     later = F.filter("steps", lambda step: step["day"] > F.to_date("ts_utc"))
-    adjustment = F.zeroifnull(F.aggregate(later["shift"], F.lit(0.0), lambda a, b: a + b))
+    adjustment = F.aggregate(later["shift"], F.lit(0.0), lambda a, b: a + b)
     return (
-        histories.join(temperatures, ["city"], spread_by="ts_utc")
-        .select("city", "ts_utc", "value", adjustment.alias("adjustment"))
-        .withColumn("homogenized", F.col("value") + F.col("adjustment"))
+        Lookup(histories)
+        .join(readings, SERIES, spread_by="ts_utc", how="left")
+        .select(*SERIES, "ts_utc", "value", adjustment.alias("adjustment"))
+        .withColumn("homogenized", F.col("value") + F.zeroifnull("adjustment"))
+        .withColumn("checked", F.col("adjustment").isNotNull())
     )
 
 
-def _weather(temperatures: DataFrame) -> DataFrame:
-    """Daily medians net of the city's yearly and daily cycle, so reporting hours do not matter.
+def _weather(readings: DataFrame) -> DataFrame:
+    """Daily medians net of the series' yearly and daily cycle, so reporting hours do not matter.
 
     Hours that only repeat the one before are ignored, or a stuck sensor would pass for a shift.
+    Over a short record the wave is no more than a trend, which is all that it is needed for here.
     """
-    previous = F.lag("value").over(Window.partitionBy("city").orderBy("hour_start"))
+    previous = F.lag("value").over(Window.partitionBy(*SERIES).orderBy("hour_start"))
     hourly = (
-        hourly_means(temperatures)
+        hourly_means(readings, SERIES)
         .withColumn("is_repeat", previous.eqNullSafe(F.col("value")))
         .where("NOT is_repeat")
         .withColumn("day", F.to_date("hour_start"))
     )
-    same_hour = Window.partitionBy("city", F.hour("hour_start"))
+    same_hour = Window.partitionBy(*SERIES, F.hour("hour_start"))
     return (
-        with_yearly_wave(hourly)
+        with_yearly_wave(hourly, min_months=2, keys=SERIES)
+        .dropna(subset="residual")
         .withColumn("residual", F.col("residual") - F.avg("residual").over(same_hour))
-        .groupBy("city", "day")
+        .groupBy(*SERIES, "day")
         .agg(F.median("residual").alias("value"))
     )
 
@@ -101,13 +120,18 @@ class _StepFit:
         self.min_days = min_days
 
     def significant_steps(self, min_shift: float, min_score: float) -> tuple[list, list, list]:
-        """Try too many steps, as a passing shift shows only with both ends; drop the weak."""
-        starts = []
-        for _ in range(len(self.values) // max(_DAYS_PER_TRIAL_STEP, 4 * self.min_days)):
-            starts = self._with_best_step(starts)
+        """Add steps until two in a row are idle or no position is free; then drop the weak.
+
+        One idle step does not end the search, as a passing shift shows only with both its ends.
+        """
+        starts, idle = [], 0
+        while idle < 2 and (best := self._best_step(starts)):
+            starts = sorted([*starts, best[0]])
+            idle = idle + 1 if best[1] < _IDLE_GAIN else 0
         while starts:
             for start in list(starts):
-                starts = self._with_best_step([other for other in starts if other != start])
+                starts.remove(start)
+                starts = sorted([*starts, self._best_step(starts)[0]])
             shifts, scores = self._measure(starts)
             strength = np.minimum(np.abs(shifts) / min_shift, scores / min_score)
             if strength.min() >= 1:
@@ -118,8 +142,8 @@ class _StepFit:
     def _design(self, starts: list[int]) -> np.ndarray:
         return np.column_stack([self.wave, *[self.index >= start for start in starts]])
 
-    def _with_best_step(self, starts: list[int]) -> list[int]:
-        """Add the step that explains the most; running sums score all its positions at once."""
+    def _best_step(self, starts: list[int]) -> tuple[int, float] | None:
+        """The free position that explains the most, and how much, scored by running sums."""
         basis, _ = np.linalg.qr(self._design(starts))
         residual = self.values - basis @ (basis.T @ self.values)
         position = self.index + 1
@@ -127,7 +151,11 @@ class _StepFit:
         gain = residual.cumsum() ** 2 / np.maximum(novelty, 1e-9)
         borders = np.array([0, *starts, len(self.values)])
         is_free = np.abs(position[:, None] - borders).min(axis=1) >= self.min_days
-        return sorted([*starts, int(position[np.where(is_free, gain, -1).argmax()])])
+        if not is_free.any():
+            return None
+        best = np.where(is_free, gain, -1).argmax()
+        # Steps not yet found would inflate the plain variance, but hardly the daily changes.
+        return int(position[best]), gain[best] / max(np.mean(np.diff(residual) ** 2) / 2, 1e-9)
 
     def _measure(self, starts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Each step's height, and that height in standard errors allowing for day-to-day memory."""

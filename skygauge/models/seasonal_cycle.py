@@ -1,6 +1,7 @@
 """The yearly temperature wave of each city, fitted by least squares."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ RADIANS_PER_DAY = 2 * math.pi / 365.25
 MIN_MONTHS = 9
 
 
-def with_yearly_wave(series: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
+def with_yearly_wave(
+    series: DataFrame, min_months: int = MIN_MONTHS, keys: Sequence[str] = ("city",)
+) -> DataFrame:
     """Add the terms of ``value = level + cos_term cos(x) + sin_term sin(x) + residual``.
 
     ``series`` holds hourly or daily means with their ``day``. Cities seen in fewer than
     ``min_months`` months of the year are left out, as their wave would be guesswork.
     """
-    city = Window.partitionBy("city")
+    city = Window.partitionBy(*keys)
     phase = F.unix_date("day") * RADIANS_PER_DAY
     terms = {"c": F.cos(phase), "s": F.sin(phase), "v": F.col("value")}
     moments = {name: F.avg(term) for name, term in terms.items()}

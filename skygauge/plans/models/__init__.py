@@ -65,13 +65,15 @@ def anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a station's level stepped away from its neighbours', and by how much."""
+    """The days on which a sensor's level stepped away from its neighbours', and by how much."""
     data = Inputs(spark, data_dir)
-    return homogenization.level_shifts(temperatures(data.readings), data.stations)
+    histories = homogenization.sensor_histories(plausible(data.readings), data.stations)
+    return homogenization.level_shifts(histories)
 
 
 def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station temperature, corrected for the level shifts that came after it."""
+    """Every plausible reading, corrected for later level shifts or marked as not checked."""
     data = Inputs(spark, data_dir)
-    shifts = level_shifts(spark, data_dir)
-    return homogenization.homogenize(temperatures(data.readings), data.stations, shifts)
+    readings = plausible(data.readings)
+    histories = homogenization.sensor_histories(readings, data.stations)
+    return homogenization.homogenize(readings, histories)

@@ -151,6 +151,18 @@ def test_a_constant_or_untrained_forecast_repeats_yesterday(spark, first_day):
     assert rows_of(predicted) == [(280,)]
 
 
+def test_twenty_training_hours_are_fitted_and_none_is_a_warning(spark, caplog):
+    def misses(first_hour):
+        rows = [reading("A", at(first_hour) + n * HOUR, 270 + n / 10) for n in range(120)]
+        found = forecast.forecast(table(spark, "readings", rows)).collect()
+        return [row.actual - row.predicted for row in found]
+
+    assert max(map(abs, misses("2017-05-29 23:00"))) < 0.01
+    assert "no hours to train on" not in caplog.text
+    assert min(misses("2017-06-01")) == pytest.approx(2.4)
+    assert "no hours to train on" in caplog.text
+
+
 def test_the_sky_classifier_beats_the_base_rate_without_held_out_labels(sample, sample_dir):
     def probabilities(conditions):
         found = sky_classifier.clear_sky_probability(sample.readings, conditions).toPandas()
@@ -220,34 +232,39 @@ def test_one_station_has_one_pattern(spark, days):
 
 @pytest.fixture(scope="module")
 def shifted_network(spark):
-    """Stations with shared weather and their own climates; two of them change sensors."""
+    """Stations with shared weather and their own climates; four of them change a sensor."""
     chance = np.random.default_rng(2)
     times = pd.date_range("2016-01-01", "2017-12-31", freq="12h")
-    weather = chance.normal(0, 3, len(times))
     errors = {
-        "Station 0": 3.0 * (times >= "2016-09-01"),
-        "Station 1": -4.0 * ((times >= "2017-03-01") & (times < "2017-05-01")),
+        ("Station 0", "temperature"): 3.0 * (times >= "2016-09-01"),
+        ("Station 1", "temperature"): -4.0 * ((times >= "2017-03-01") & (times < "2017-05-01")),
+        ("Station 3", "humidity"): 12.0 * (times >= "2017-01-10"),
+        ("Station 4", "pressure"): -5.0 * (times >= "2016-04-20"),
     }
-    stations, rows = [], []
-    for n in range(8):
-        city = f"Station {n}"
-        climate = 280 + n + (5 + n) * np.cos(2 * np.pi * times.dayofyear / 365.25) + times.hour / 3
-        values = climate + weather + chance.normal(0, 0.7, len(times)) + errors.get(city, 0)
-        stations.append((city, 45.0, 0.1 * n))
-        rows += [reading(city, ts, value) for ts, value in zip(times.to_pydatetime(), values)]
+    stations = [(f"Station {n}", 45.0, 0.1 * n) for n in range(8)] + [("Remote", -45.0, 0.0)]
+    rows = []
+    for metric, level in {"temperature": 280, "humidity": 50, "pressure": 1000}.items():
+        weather = chance.normal(0, 3, len(times))
+        for n, (city, *_) in enumerate(stations):
+            season = (5 + n) * np.cos(2 * np.pi * times.dayofyear / 365.25)
+            values = level + n + season + times.hour / 3 + weather
+            values += chance.normal(0, 0.7, len(times)) + errors.get((city, metric), 0)
+            rows += [reading(city, ts, v, metric) for ts, v in zip(times.to_pydatetime(), values)]
     readings, stations = table(spark, "readings", rows), table(spark, "stations", stations)
-    return readings, stations, homogenization.level_shifts(readings, stations)
+    return readings, homogenization.sensor_histories(readings, stations)
 
 
 def test_planted_shifts_are_found_and_neighbours_are_not_blamed(shifted_network):
-    found = rows_of(shifted_network[2], "city", "day", "shift")
+    found = rows_of(homogenization.level_shifts(shifted_network[1]).drop("score"))
     planted = [
-        ("Station 0", date(2016, 9, 1), 3),
-        ("Station 1", date(2017, 3, 1), -4),
-        ("Station 1", date(2017, 5, 1), 4),
+        ("Station 0", "temperature", date(2016, 9, 1), 3),
+        ("Station 1", "temperature", date(2017, 3, 1), -4),
+        ("Station 1", "temperature", date(2017, 5, 1), 4),
+        ("Station 3", "humidity", date(2017, 1, 10), 12),
+        ("Station 4", "pressure", date(2016, 4, 20), -5),
     ]
-    assert [row[0] for row in found] == [row[0] for row in planted]
-    for (_, day, shift), (_, true_day, true_shift) in zip(found, planted):
+    assert [row[:2] for row in found] == [row[:2] for row in planted]
+    for (*_, day, shift), (*_, true_day, true_shift) in zip(found, planted):
         assert abs(day - true_day) <= 2 * DAY
         assert shift == pytest.approx(true_shift, abs=0.3)
 
@@ -255,14 +272,32 @@ def test_planted_shifts_are_found_and_neighbours_are_not_blamed(shifted_network)
 def test_earlier_readings_are_brought_to_the_present_level(shifted_network):
     result = homogenization.homogenize(*shifted_network).toPandas()
     assert len(result) == shifted_network[0].count()
-    np.testing.assert_allclose(result["homogenized"], result["value"] + result["adjustment"])
-    adjustment = result.set_index(["city", "ts_utc"])["adjustment"]
+    assert (result["checked"] == (result["city"] != "Remote")).all()
+    assert (result["checked"] == result["adjustment"].notna()).all()
+    corrected = result["value"] + result["adjustment"].fillna(0)
+    np.testing.assert_allclose(result["homogenized"], corrected)
+    adjustment = result.set_index(["city", "metric", "ts_utc"])["adjustment"]
     expected = {
-        ("Station 0", "2016-02-01"): 3,
-        ("Station 0", "2017-02-01"): 0,
-        ("Station 1", "2016-02-01"): 0,
-        ("Station 1", "2017-04-01"): 4,
-        ("Station 2", "2016-02-01"): 0,
+        ("Station 0", "temperature", "2016-02-01"): 3,
+        ("Station 0", "temperature", "2017-02-01"): 0,
+        ("Station 1", "temperature", "2016-02-01"): 0,
+        ("Station 1", "temperature", "2017-04-01"): 4,
+        ("Station 2", "temperature", "2016-02-01"): 0,
+        ("Station 3", "humidity", "2016-02-01"): 12,
+        ("Station 4", "pressure", "2016-02-01"): -5,
     }
-    found = {key: adjustment[key[0], at(key[1])] for key in expected}
+    found = {key: adjustment[key[0], key[1], at(key[2])] for key in expected}
     assert found == pytest.approx(expected, abs=0.3)
+
+
+@pytest.mark.parametrize("turns", [1, -1])
+@pytest.mark.parametrize(
+    ("days", "starts"), [(730, range(60, 660, 60)), (230, [70, 150]), (110, [50]), (730, [])]
+)
+def test_every_step_is_found_however_many_and_however_short_the_record(days, starts, turns):
+    day = np.arange(days)
+    values = np.random.default_rng(days).normal(0, 0.2, days)
+    for n, start in enumerate(starts):
+        values += 5 * turns**n * (day >= start)
+    fit = homogenization._StepFit(day * seasonal_cycle.RADIANS_PER_DAY, values, min_days=30)
+    assert fit.significant_steps(min_shift=1.5, min_score=5)[0] == list(starts)
