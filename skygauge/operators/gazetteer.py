@@ -2,15 +2,21 @@
 
 import math
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.sphere import AXES, EARTH_RADIUS_KM, TIE_CHORD, chord_to_km, unit_vector
-from skygauge.operators.joins import fits_broadcast
+from skygauge.functions.sphere import (
+    AXES,
+    EARTH_RADIUS_KM,
+    TIE_CHORD,
+    chord,
+    chord_to_km,
+    unit_vector,
+)
+from skygauge.operators.joins import Lookup, fits_broadcast
 from skygauge.operators.nearest import nearest_join
 from skygauge.session import ship_with_tasks
 
@@ -20,16 +26,6 @@ ship_with_tasks(__name__)
 _ANGLE_NOISE = 1e-7
 
 
-class Tolerance(NamedTuple):
-    """A place is good enough within ``factor`` times the least distance plus ``extra_km``."""
-
-    factor: float = 1.0
-    extra_km: float = 0.0
-
-
-EXACT = Tolerance()
-
-
 class Gazetteer:
     """A table of ``place_id``, ``lat``, ``lon`` and ``country``, prepared for repeated lookups.
 
@@ -47,7 +43,7 @@ class Gazetteer:
             if len(local):
                 self._blocks = places.sparkSession.sparkContext.broadcast(_in_blocks(local))
 
-    def locate(self, points: DataFrame, point_id: str, tolerance: Tolerance = EXACT) -> DataFrame:
+    def locate(self, points: DataFrame, point_id: str) -> DataFrame:
         """Add the nearest place's ``place_id``, ``country`` and ``distance_km``.
 
         Points have a valid position and a unique ``point_id``. Ties go to the lowest
@@ -61,7 +57,7 @@ class Gazetteer:
 
         @F.pandas_udf("place_id bigint, country string, chord double")
         def nearest_place(at: pd.DataFrame) -> pd.DataFrame:
-            return _search(blocks.value, at.to_numpy(), tolerance)
+            return _search(blocks.value, at.to_numpy())
 
         # Marked so that a later filter on the result does not repeat the search.
         found = points.withColumn("place", nearest_place.asNondeterministic()(unit_vector()))
@@ -72,6 +68,25 @@ class Gazetteer:
             chord_to_km("place.chord").alias("distance_km"),
         )
 
+    def locate_nearly(self, points: DataFrame, point_id: str, extra_km: float) -> DataFrame:
+        """Like :meth:`locate`, with a place at most ``extra_km`` farther away than the nearest.
+
+        Points snap to grid nodes within half that distance, and each node is searched only once.
+        """
+        step = math.degrees(extra_km / 2 / EARTH_RADIUS_KM)
+        snapped = [(F.rint(F.col(axis) / step) * step).alias(axis) for axis in ("lat", "lon")]
+        snapped = points.withColumn("node", F.struct(*snapped))
+        nodes = self.locate(snapped.select("node").distinct().select("node", "node.*"), "node")
+        spots = Lookup(self._places.select("place_id", unit_vector().alias("place_at")))
+        chosen = spots.join(nodes, ["place_id"], spread_by="node", how="left")
+        return (
+            Lookup(chosen.select("node", "place_id", "country", "place_at"))
+            .join(snapped.withColumn("at", unit_vector()), ["node"], spread_by=point_id)
+            .withColumn("chord", chord("at", "place_at"))
+            .withColumn("distance_km", F.when(F.col("chord").isNotNull(), chord_to_km("chord")))
+            .select(*points.columns, "place_id", "country", "distance_km")
+        )
+
 
 def _in_blocks(places: pd.DataFrame) -> SimpleNamespace:
     """Places in compact blocks, each inside a circle, so that a search can skip most of them."""
@@ -98,7 +113,7 @@ def _in_blocks(places: pd.DataFrame) -> SimpleNamespace:
     )
 
 
-def _search(blocks: SimpleNamespace, points: np.ndarray, tolerance: Tolerance) -> pd.DataFrame:
+def _search(blocks: SimpleNamespace, points: np.ndarray) -> pd.DataFrame:
     """Try the block of each point's closest centre, then the blocks that could still do better."""
     best, chords = np.zeros(len(points), dtype=int), np.full(len(points), np.inf)
 
@@ -117,9 +132,8 @@ def _search(blocks: SimpleNamespace, points: np.ndarray, tolerance: Tolerance) -
     is_home = np.arange(len(to_centres))[:, None] == to_centres.argmin(axis=0)
     try_blocks(is_home)
     found = 2 * np.arcsin(np.minimum(chords / 2, 1))
-    to_beat = (found - tolerance.extra_km / EARTH_RADIUS_KM) / tolerance.factor
     at_best = np.maximum(to_centres - blocks.radii[:, None] - _ANGLE_NOISE, 0)
-    try_blocks(~is_home & (at_best <= to_beat))
+    try_blocks(~is_home & (at_best <= found))
     return blocks.labels.take(best).reset_index(drop=True).assign(chord=chords)
 
 

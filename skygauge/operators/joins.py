@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from skygauge.functions.columns import each_of
 from skygauge.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.skygauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _WORD = 8
-_SALTS = 16
+_MIN_SALTS = 16
+_SIDE_BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -21,6 +21,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def total_bytes(schema: StructType) -> Column:
     """An aggregate: the size of these columns over all rows."""
     row_bytes = " + ".join(_bytes(f"`{f.name}`", f.dataType) for f in schema)
@@ -29,7 +34,17 @@ def total_bytes(schema: StructType) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within the :func:`broadcast_limit`."""
-    return table.agg(total_bytes(table.schema)).first()[0] < broadcast_limit(table.sparkSession)
+    return _measure(table) < broadcast_limit(table.sparkSession)
+
+
+def salt_count(partitions: int, side_bytes: int) -> int:
+    """Enough salts to spread one key over all partitions, if each can take its part of the copies."""
+    affordable = partitions * _SIDE_BYTES_PER_PARTITION // max(side_bytes, 1)
+    return max(min(partitions, affordable), _MIN_SALTS)
+
+
+def _measure(table: DataFrame) -> int:
+    return table.agg(total_bytes(table.schema)).first()[0]
 
 
 def _bytes(value: str, kind: DataType) -> str:
@@ -55,7 +70,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        self._is_small = fits_broadcast(self.table)
+        spark, size = table.sparkSession, _measure(self.table)
+        self._is_small = size < broadcast_limit(spark)
+        self._salts = salt_count(shuffle_partitions(spark), size)
 
     def join(
         self,
@@ -72,8 +89,8 @@ class Lookup:
         """
         side, keys = self.table, list(on)
         if not self._is_small:
-            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
-            side = side.withColumn("_salt", each_of(range(_SALTS)))
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), self._salts).cast("int"))
+            side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
             keys.append("_salt")
         side = side.withColumnsRenamed({key: f"_side_{key}" for key in keys})
         same_key = F.expr(" AND ".join(f"`{key}` = `_side_{key}`" for key in keys))

@@ -1,13 +1,15 @@
-"""Exact nearest-neighbour join on the sphere, for two tables of any size."""
+"""Exact nearest-neighbour and distance joins on the sphere, for two tables of any size."""
 
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.sphere import TIE_CHORD, chord, chord_to_km, km_to_chord, unit_vector
+from skygauge.functions.columns import each_of
+from skygauge.functions.sphere import AXES, TIE_CHORD, chord, chord_to_km, km_to_chord, unit_vector
 from skygauge.operators.grid import CellPairs, Grid, all_rows, greatest_chord, least_chord
+from skygauge.operators.joins import Lookup, shuffle_partitions
 from skygauge.operators.ranking import top_k
 from skygauge.session import materialize
 
@@ -38,10 +40,8 @@ def nearest_join(
     offered = materialize(offered.withColumn("at", unit_vector()).drop("lat", "lon", "position"))
 
     levels = _cells_to_compare(asking, offered, k, km_to_chord(max_km))
-    nearby = all_rows(levels).join(_GRID.members(offered, levels, "b"), "b_cell")
     candidates = (
-        _GRID.members(asking, levels, "a")
-        .join(nearby.withColumnRenamed("at", "target_at").hint("merge"), "a_cell")
+        _candidates(asking, point_id, offered, levels)
         .withColumn("chord", chord("at", "target_at"))
         .where(F.col("chord") <= F.col("reach") + TIE_CHORD)
         .withColumn("distance_km", chord_to_km("chord"))
@@ -53,6 +53,53 @@ def nearest_join(
     )
 
 
+def distance_join(points: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
+    """Each point with every target at most ``max_km`` away, and their ``distance_km``.
+
+    The tables share no column but their valid ``lat`` and ``lon``, which the result leaves out.
+    Space is cut into cubes as wide as that distance, so only adjoining cubes are compared.
+    """
+    width = km_to_chord(max_km) + TIE_CHORD
+
+    def cube(at: str, steps: tuple[int, ...]) -> Column:
+        return F.array(*(F.floor(F.col(at)[axis] / width) + n for axis, n in zip(AXES, steps)))
+
+    around = each_of(cube("at", steps) for steps in itertools.product((-1, 0, 1), repeat=3))
+    asking = points.withColumns({"at": unit_vector(), "row": F.xxhash64(*points.columns)})
+    offered = targets.withColumn("target_at", unit_vector()).drop("lat", "lon")
+    return (
+        Lookup(offered.withColumn("cube", cube("target_at", (0, 0, 0))))
+        .join(asking.drop("lat", "lon").withColumn("cube", around), ["cube"], spread_by="row")
+        .withColumn("chord", chord("at", "target_at"))
+        .withColumn("distance_km", chord_to_km("chord"))
+        .where(F.col("distance_km") <= max_km)
+        .drop("at", "target_at", "cube", "row", "chord")
+    )
+
+
+def _candidates(
+    points: DataFrame, point_id: str, targets: DataFrame, levels: list[CellPairs]
+) -> DataFrame:
+    """Each point with the targets of its cell.
+
+    Many points on one spot cannot be parted by smaller cells, so a busy cell is salted instead.
+    """
+    most = 4 * shuffle_partitions(points.sparkSession)
+    salts = F.expr(f"least(ceil(a.points * candidates / {_COMPARISONS_PER_CELL}), a.points, {most})")
+    pairs = all_rows(level._replace(rows=level.rows.withColumn("salts", salts)) for level in levels)
+    nearby = (
+        pairs.join(_GRID.members(targets, levels, "b"), "b_cell")
+        .withColumnRenamed("at", "target_at")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    )
+    busy = Lookup(pairs.where("salts > 1").select("a_cell", "salts").distinct())
+    return (
+        busy.join(_GRID.members(points, levels, "a"), ["a_cell"], spread_by=point_id, how="left")
+        .withColumn("salt", F.pmod(F.xxhash64(point_id), F.coalesce("salts", F.lit(1))))
+        .join(nearby.hint("merge"), ["a_cell", "salt"])
+    )
+
+
 def _cells_to_compare(
     points: DataFrame, targets: DataFrame, k: int, reach: float
 ) -> list[CellPairs]:

@@ -12,7 +12,7 @@ from skygauge.functions.clock import month_label, utc_offset_minutes, year_and_m
 from skygauge.functions.columns import div, each_of
 from skygauge.functions.plausibility import LIMITS, TEMPERATURE
 from skygauge.functions.sphere import is_position
-from skygauge.operators.gazetteer import Gazetteer, Tolerance
+from skygauge.operators.gazetteer import Gazetteer
 from skygauge.operators.joins import Lookup
 from skygauge.operators.nearest import nearest_join
 from skygauge.operators.polygons import ZoneMap
@@ -20,8 +20,6 @@ from skygauge.operators.series import asof_join
 from skygauge.session import materialize
 from skygauge.weather.readings import current_versions, temperatures, timed
 
-NEARLY_NEAREST = Tolerance(factor=1.05, extra_km=2.0)
-
 _PLACE_COLUMNS = ("report_id", "place_id", "country", "distance_km")
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -45,14 +43,11 @@ def reverse_geocode(reports: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def approximate_reverse_geocode(
-    reports: DataFrame, places: DataFrame, tolerance: Tolerance = NEARLY_NEAREST
+    reports: DataFrame, places: DataFrame, extra_km: float = 2.0
 ) -> DataFrame:
-    """A place within ``tolerance`` of the nearest for every valid position.
-
-    The search stops as soon as no unvisited part of the gazetteer could beat the tolerance.
-    """
+    """For every valid position, a place at most ``extra_km`` farther away than the nearest."""
     positions = _each_once(reports.where(is_position()))
-    return Gazetteer(places).locate(positions, "report_id", tolerance).select(*_PLACE_COLUMNS)
+    return Gazetteer(places).locate_nearly(positions, "report_id", extra_km).select(*_PLACE_COLUMNS)
 
 
 def time_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skygauge.operators import ranking
-from skygauge.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast, subtract_rows
+from skygauge.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    fits_broadcast,
+    salt_count,
+    subtract_rows,
+)
 from tests.helpers import AS_IF_LARGE, rows_of, settings
 
 
@@ -30,6 +36,12 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(per_task.values()) < 8000 / 3
 
 
+def test_salts_follow_the_partitions_as_far_as_the_copies_fit():
+    megabyte = 1024 * 1024
+    assert [salt_count(n, 40 * megabyte) for n in (8, 200, 20_000)] == [16, 200, 20_000]
+    assert salt_count(20_000, 6400 * megabyte) == 200
+
+
 def test_the_broadcast_check_counts_bytes_inside_arrays(spark):
     narrow, wide = (spark.createDataFrame([(["x" * n] * 10,)], "a array<string>") for n in (1, 500))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):

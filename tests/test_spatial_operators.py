@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from skygauge.operators import nearest
 from skygauge.operators.components import connected_components
-from skygauge.operators.gazetteer import Gazetteer, Tolerance
+from skygauge.operators.gazetteer import Gazetteer
 from skygauge.operators.linkage import linked_clusters
-from skygauge.operators.nearest import nearest_join
+from skygauge.operators.nearest import distance_join, nearest_join
 from skygauge.operators.polygons import ZoneMap
 from tests.helpers import AS_IF_LARGE, box, haversine_km, rows_of, settings, table
 
@@ -69,6 +71,36 @@ def test_nearest_join_returns_all_targets_if_there_are_too_few(spark):
     assert rows_of(found, "position", "t") == [(1, 1), (2, 0)]
 
 
+def test_a_third_of_the_points_on_one_spot_are_spread_over_tasks(spark, monkeypatch):
+    asked, offered = uneven_spots(7, 3000) + [(1.0, 2.0)] * 1500, [(1.0, 2.1), (1.0, 1.9)] * 15
+    find_candidates, seen = nearest._candidates, []
+
+    def noting_tasks(*arguments):
+        seen.append(find_candidates(*arguments))
+        return seen[0]
+
+    monkeypatch.setattr(nearest, "_candidates", noting_tasks)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = nearest_join(points(spark, asked, "p"), "p", points(spark, offered, "t"), "t", k=20)
+        on_spot = seen[0].withColumn("task", F.spark_partition_id()).where("lat = 1 AND lon = 2")
+        per_task = Counter(row.task for row in on_spot.select("task").collect())
+        assert max(per_task.values()) < per_task.total() / 2
+        assert rows_of(found.where("position = 20"), "p", "t") == [
+            (p, by_distance(spot, offered)[19][1]) for p, spot in enumerate(asked)
+        ]
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_distance_join(spark):
+    asked, offered = uneven_spots(8, 80), uneven_spots(9, 120)
+    found = distance_join(points(spark, asked, "p"), points(spark, offered, "t"), 100.0)
+    assert rows_of(found, "p", "t") == [
+        (p, t)
+        for (p, spot), (t, target) in itertools.product(enumerate(asked), enumerate(offered))
+        if haversine_km(spot, target) <= 100
+    ]
+
+
 def gazetteer_of(spark, spots):
     return Gazetteer(table(spark, "places", [(n, *s, f"land {n}") for n, s in enumerate(spots)]))
 
@@ -78,22 +110,27 @@ def test_the_gazetteer_finds_the_nearest_place_and_ties_go_to_the_lowest_id(spar
     asked = [*uneven_spots(3, 200), (-40.0, -100.0)]
     places = [*uneven_spots(4, 400), (-40.0, -99.0), (-40.0, -101.0)]
     found = gazetteer_of(spark, places).locate(points(spark, asked, "p"), "p")
-    nearest = [by_distance(spot, places)[0] for spot in asked]
+    closest = [by_distance(spot, places)[0] for spot in asked]
     assert rows_of(found, "p", "place_id", "country", "distance_km") == [
-        (p, n, f"land {n}", pytest.approx(km, abs=1e-6)) for p, (km, n) in enumerate(nearest)
+        (p, n, f"land {n}", pytest.approx(km, abs=1e-6)) for p, (km, n) in enumerate(closest)
     ]
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(1.05, 2.0), Tolerance(2.0, 100.0)])
-def test_a_tolerant_search_stays_within_its_bound_and_ignores_batching(spark, tolerance):
+@pytest.mark.parametrize("extra_km", [2.0, 100.0])
+def test_a_tolerant_search_stays_within_its_bound_at_any_size(spark, extra_km):
     asked, places = uneven_spots(5, 300), uneven_spots(6, 900)
-    gazetteer, rows = gazetteer_of(spark, places), points(spark, asked, "p")
-    found = rows_of(gazetteer.locate(rows, "p", tolerance), "p", "place_id", "distance_km")
+
+    def search(rows):
+        found = gazetteer_of(spark, places).locate_nearly(rows, "p", extra_km)
+        return rows_of(found, "p", "place_id", "distance_km")
+
+    found = search(points(spark, asked, "p"))
+    assert len(found) == len(asked)
     for p, place, km in found:
         assert km == pytest.approx(haversine_km(asked[p], places[place]), abs=1e-6)
-        assert km <= tolerance.factor * by_distance(asked[p], places)[0][0] + tolerance.extra_km
-    again = gazetteer.locate(rows.repartition(3), "p", tolerance)
-    assert rows_of(again, "p", "place_id", "distance_km") == found
+        assert km <= by_distance(asked[p], places)[0][0] + extra_km
+    with settings(spark, AS_IF_LARGE):
+        assert search(points(spark, asked, "p").repartition(3)) == found
 
 
 @pytest.mark.parametrize(("places", "country"), [([], None), ([(0.0, 180.0)], "land 0")])
