@@ -1,4 +1,4 @@
-"""Existence checks, listings and small marker files on any file system that Spark can reach."""
+"""Existence checks, listings, moves and marker files on any file system that Spark can reach."""
 
 import json
 import re
@@ -45,6 +45,15 @@ class FileSystem:
         found = (status.getPath().toString() for status in system.globStatus(location) or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, which must not exist yet."""
+        system, location = self._resolve(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location):
+            raise FileExistsError(target)
+        if not system.rename(self._path_class(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
     def read_json(self, path: str) -> dict:
         """The content of a marker file."""
         system, location = self._resolve(path)

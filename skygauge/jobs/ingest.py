@@ -3,55 +3,79 @@
 Loads are incremental. A rerun, also after a stop, takes only the files that are still missing.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.clock import year_and_month
 from skygauge.functions.plausibility import DESCRIPTION, NUMERIC_METRICS
 from skygauge.jobs.ledger import new_batches
-from skygauge.sinks.table import BY_MONTH, StoredTable
+from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
 from skygauge.sources.deliveries import Deliveries
 from skygauge.weather.clear_sky import is_clear
-from skygauge.weather.feed import Feed
+from skygauge.weather.feed import Feed, description_of_cell, with_grades
+
+_READINGS = ("city", "ts_utc", "metric", "value", "repaired")
+_CONDITIONS = ("city", "ts_utc", "description", "is_clear")
+_QUARANTINED = ("file_id", "line_no", "metric", "city", "text", "reason")
+
+
+class LongTable:
+    """A ``table`` of usable cells by month, and beside it the ``quarantine`` of all else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, BY_MONTH)
+        self.quarantine = StoredTable(spark, f"{path}_quarantine")
+
+    def load(self, outcomes: DataFrame, columns: Sequence[str], batch: Batch) -> None:
+        """Store ``columns`` and ``file_id`` of cells without a ``reason``; quarantine the others.
+
+        The rows are computed and written once, and each table takes over its part of the files.
+        """
+        if self.table.holds(batch):
+            return
+        usable = F.col("reason").isNull()
+        parts = {
+            "usable": usable,
+            "year": F.when(usable, F.year("ts_utc")).otherwise(0),
+            "month": F.when(usable, F.month("ts_utc")).otherwise(0),
+        }
+        details = {"line_no": F.col("line_no"), "text": F.col("cell")}
+        rows = outcomes.withColumns(parts | {k: F.when(~usable, v) for k, v in details.items()})
+        rows = rows.select(*dict.fromkeys([*columns, *_QUARANTINED, *parts]))
+        staged = f"{self.table.path}/write={uuid.uuid4().hex}"
+        rows.hint("rebalance", *sorted(parts)).write.partitionBy(*parts).save(staged, "parquet")
+        rejects = rows.select(*_QUARANTINED).schema
+        self.quarantine.adopt(f"{staged}/usable=false/year=0/month=0", rejects, batch)
+        kept = rows.select(*columns, "file_id", *BY_MONTH).schema
+        self.table.adopt(f"{staged}/usable=true", kept, batch)
 
 
 def ingest_readings(deliveries: Deliveries, folder: str) -> DataFrame:
     """Load the plausible or repairable numbers into ``<folder>/readings``; return that table."""
-    table = StoredTable(deliveries.spark, f"{folder}/readings", BY_MONTH)
-    quarantine = StoredTable(deliveries.spark, f"{folder}/readings_quarantine")
-    for batch, feed in new_batches(deliveries, table):
-        quarantine.append(numeric_rejects(feed, repair=True), batch)
-        repaired = (F.col("grade") == "repaired").alias("repaired")
-        rows = usable_cells(feed, repair=True)
-        table.append(rows.select("city", "ts_utc", "metric", "value", repaired, *BY_MONTH), batch)
-    return table.read()
+    target = LongTable(deliveries.spark, f"{folder}/readings")
+    for batch, feed in new_batches(deliveries, target.table):
+        target.load(numeric_outcomes(feed, repair=True), _READINGS, batch)
+    return target.table.read().drop("file_id")
 
 
 def ingest_conditions(deliveries: Deliveries, folder: str) -> DataFrame:
     """Load every sky cell, empty ones too, into ``<folder>/conditions``, and return that table."""
-    table = StoredTable(deliveries.spark, f"{folder}/conditions", BY_MONTH)
-    quarantine = StoredTable(deliveries.spark, f"{folder}/conditions_quarantine")
-    for batch, feed in new_batches(deliveries, table):
-        quarantine.append(feed.bad_lines([DESCRIPTION]), batch)
-        extras = [is_clear().alias("is_clear"), *year_and_month("ts_utc")]
-        table.append(feed.descriptions().select("*", *extras), batch)
-    return table.read()
-
-
-def usable_cells(feed: Feed, *, repair: bool) -> DataFrame:
-    """The numeric cells that have a plausible ``value``, with their year and month."""
-    cells = feed.graded_cells(repair=repair).where(F.col("grade").isin("valid", "repaired"))
-    return cells.select("*", *year_and_month("ts_utc"))
-
-
-def numeric_rejects(feed: Feed, *, repair: bool) -> DataFrame:
-    """The ``text`` of each bad line and unusable non-empty cell, its place and a ``reason``."""
-    reason = F.when(F.col("grade") == "junk", "not_a_number").otherwise("out_of_range")
-    cells = (
-        feed.graded_cells(repair=repair)
-        .where(F.col("grade").isin("junk", "rejected"))
-        .select("file_id", "line_no", "metric", "city", "cell", reason.alias("reason"))
-        .withColumnRenamed("cell", "text")
+    target = LongTable(deliveries.spark, f"{folder}/conditions")
+    for batch, feed in new_batches(deliveries, target.table):
+        cells = feed.cells_and_bad_lines([DESCRIPTION]).withColumnRenamed("fault", "reason")
+        described = cells.select("*", description_of_cell()).withColumn("is_clear", is_clear())
+        target.load(described, _CONDITIONS, batch)
+    return target.table.read().drop("file_id")
+
+
+def numeric_outcomes(feed: Feed, *, repair: bool) -> DataFrame:
+    """Each non-empty numeric cell and each bad line, with its ``value`` or else a ``reason``."""
+    grade = F.col("grade")
+    reason = F.when(grade == "junk", "not_a_number").when(grade == "rejected", "out_of_range")
+    return (
+        with_grades(feed.cells_and_bad_lines(NUMERIC_METRICS), repair=repair)
+        .where(F.col("fault").isNotNull() | (F.trim("cell") != ""))
+        .withColumns({"reason": F.coalesce("fault", reason), "repaired": grade == "repaired"})
     )
-    lines = feed.bad_lines(NUMERIC_METRICS).withColumnRenamed("line", "text")
-    return cells.unionByName(lines, allowMissingColumns=True)

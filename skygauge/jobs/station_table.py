@@ -7,10 +7,10 @@ from skygauge.operators.gazetteer import Gazetteer
 from skygauge.operators.polygons import ZoneMap
 from skygauge.session import materialize
 from skygauge.sinks.table import StoredTable
-from skygauge.weather.stations import enrich, latest_entries, parse_station_lines
+from skygauge.weather.stations import enrich, parse_station_lines
 
 _COLUMNS = ("city", "lat", "lon", "country", "tz")
-_NO_AMENDMENT = "struct<file_id: bigint, line_no: bigint>"
+_AMENDMENT = "struct<file: string, version: bigint, line_no: bigint>"
 
 
 def upsert_stations(
@@ -20,25 +20,33 @@ def upsert_stations(
 
     Each row remembers the line that set it, so an old or repeated file changes nothing, and only
     amended stations are located again. ``change`` compares a row with the starting list.
+    CSV files follow each other by name, and versions of one name by time; those of a table by id.
     """
     spark = stations.sparkSession
     gazetteer, zone_map = Gazetteer(places), ZoneMap(zones)
     table = StoredTable(spark, f"{folder}/stations")
     position = F.struct("lat", "lon")
     if not table.exists():
-        origin = {"listed_at": position, "set_by": F.lit(None).cast(_NO_AMENDMENT)}
+        origin = {"listed_at": position, "set_by": F.lit(None).cast(_AMENDMENT)}
         table.replace(enrich(stations, gazetteer, zone_map).select(*_COLUMNS).withColumns(origin))
 
+    if "file" in station_lines.columns:
+        name, order = F.col("file"), [F.col("file"), F.col("modified_at")]
+    else:
+        name, order = F.col("file_id").cast("string"), [F.lit(""), F.col("file_id")]
     parsed = parse_station_lines(station_lines)
-    faulty = parsed.where(F.col("fault").isNotNull()).select("file_id", "line_no", "line", "fault")
-    StoredTable(spark, f"{folder}/stations_quarantine").insert_new(faulty, ["file_id", "line_no"])
+    faulty = parsed.dropna(subset="fault").select(name.alias("file"), "line_no", "line", "fault")
+    StoredTable(spark, f"{folder}/stations_quarantine").insert_new(faulty, faulty.columns)
 
-    line = F.struct("file_id", "line_no")
+    amendment = F.struct(*order, "line_no").cast(_AMENDMENT).alias("amendment")
     newer = (
-        latest_entries(parsed)
+        parsed.where(F.col("fault").isNull())
+        .groupBy("city")
+        .agg(F.max(F.struct(amendment, "lat", "lon")).alias("last"))
+        .select("city", "last.*")
         .join(table.read().select("city", "listed_at", "set_by"), "city", "left")
-        .where(F.col("set_by").isNull() | (line > F.col("set_by")))
-        .select("city", "lat", "lon", "listed_at", line.alias("set_by"))
+        .where("set_by IS NULL OR amendment > set_by")
+        .select("city", "lat", "lon", "listed_at", F.col("amendment").alias("set_by"))
     )
     changes = materialize(enrich(newer, gazetteer, zone_map))
     if not changes.isEmpty():

@@ -26,6 +26,8 @@ from skygauge.operators.joins import broadcast_limit, total_bytes
 Partition = tuple[int, ...]
 
 BY_MONTH = ("year", "month")
+# For tables that are merged into: a late row then costs as much as its day, not its month.
+BY_DAY = (*BY_MONTH, "day")
 
 
 class Batch(NamedTuple):
@@ -137,20 +139,20 @@ class StoredTable:
         partitions: Collection[Partition] | None = None,
     ) -> None:
         """Put ``rows`` in the place of some partitions or, by default, of the whole table."""
-        if self.holds(batch):
-            return
-        before = self._current()
-        dropped = self.partitions() if partitions is None else partitions
-        kept = [folder for folder in before.folders if _partition_of(folder) not in dropped]
-        commit = _Commit(
-            self._partition_by,
-            self._format,
-            version=before.version + 1,
-            schema=rows.schema.json(),
-            folders=kept + self._write(rows),
-            last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
-        )
-        self._files.create_json(self._record(commit.version), asdict(commit))
+        if not self.holds(batch):
+            dropped = self.partitions() if partitions is None else partitions
+            self._commit(self._write(rows), rows.schema, batch, dropped)
+
+    def adopt(self, folder: str, schema: StructType, batch: Batch | None = None) -> None:
+        """Append rows by moving in a ``folder`` that was just written in this table's layout.
+
+        A folder that is absent, as after a partitioned write without rows, adds nothing.
+        """
+        if not self.holds(batch):
+            name = f"write={uuid.uuid4().hex}"
+            if self._files.exists(folder):
+                self._files.move(folder, f"{self.path}/{name}")
+            self._commit(name, schema, batch, dropped=())
 
     def merge(
         self,
@@ -204,13 +206,29 @@ class StoredTable:
         )
         return _Overlap(touched, near, apart)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> str:
         name = f"write={uuid.uuid4().hex}"
         if self._partition_by:
             # Gathers each partition into few files, but splits one that is too large for a task.
             rows = rows.hint("rebalance", *sorted(self._partition_by))
         rows.write.partitionBy(self._partition_by).format(self._format).save(f"{self.path}/{name}")
-        return self._files.names(self.path, "/".join([name] + ["*=*"] * len(self._partition_by)))
+        return name
+
+    def _commit(
+        self, write: str, schema: StructType, batch: Batch | None, dropped: Collection[Partition]
+    ) -> None:
+        before = self._current()
+        kept = [folder for folder in before.folders if _partition_of(folder) not in dropped]
+        added = self._files.names(self.path, "/".join([write] + ["*=*"] * len(self._partition_by)))
+        commit = _Commit(
+            self._partition_by,
+            self._format,
+            version=before.version + 1,
+            schema=schema.json(),
+            folders=kept + added,
+            last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
+        )
+        self._files.create_json(self._record(commit.version), asdict(commit))
 
     def _record(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"

@@ -10,35 +10,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skygauge import findings
 from skygauge.filesystem import FileSystem, escape_glob
 from skygauge.functions.plausibility import ALL_METRICS
 from skygauge.operators.joins import Lookup
 from skygauge.operators.ranking import number_rows
+from skygauge.session import materialize
 
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
+MANIFEST_SCHEMA = "file string, metric string"
+
+_ALL_FILES = {"recursiveFileLookup": "true"}
+_CSV_FILES = _ALL_FILES | {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}"}
 _LAST_METRIC_IN_PATH = f"^.*({'|'.join(ALL_METRICS)})"
 
 
 def read_feed_files(
-    spark: SparkSession, path: str, files: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    files: Sequence[str] | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """The wide CSV files under ``path``, or only some ``files`` of them, as ``feed_lines``.
 
-    A file's metric is the last one named in its path below ``path``, its network is the
-    subfolder that it lies in, and it was delivered when it was last modified. Its ``file_id``
-    is a hash of that path, so it stays the same as more files arrive.
+    A file's metric is the last one named, in any case, in its path below ``path``. A ``manifest``
+    of such a relative ``file`` and its ``metric`` takes the place of that rule, and then files may
+    have any name. A file whose metric is not known either way has an empty one.
+
+    Its network is the subfolder that it lies in, and it was delivered when it was last modified.
+    Its ``file_id`` stays the same as more files arrive, and changes when the file is replaced.
     """
     folder = _folder_of(spark, path)
     paths = [path] if files is None else [f"{folder}/{file}" for file in files]
-    text = spark.read.options(**_CSV_FILES).text([escape_glob(each) for each in paths])
-    return feed_lines(_with_origin(text, folder))
+    reader = spark.read.options(**(_CSV_FILES if manifest is None else _ALL_FILES))
+    return feed_lines(_with_origin(reader.text(list(map(escape_glob, paths))), folder), manifest)
+
+
+def list_feed_files(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+    """The ``file_id``, relative path ``file`` and ``metric`` of the same files, unopened."""
+    options = _CSV_FILES if manifest is None else _ALL_FILES
+    listing = spark.read.format("binaryFile").options(**options).load(escape_glob(path))
+    return files_of(listing.select(*_origin(spark, _folder_of(spark, path))), manifest)
+
 
+def files_of(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """The same for the files of a micro-batch of :func:`stream_feed_text`."""
+    files = text.select("file", "modified_at", "size").distinct()
+    return _identified(files, manifest).select("file_id", "file", "metric")
 
-def list_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_id`` and the relative path, ``file``, of each wide CSV file under ``path``."""
-    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(escape_glob(path))
-    files = listing.select(_relative_path(spark, _folder_of(spark, path)))
-    return files.select(_file_id(), "file")
+
+def warn_of_unknown_metrics(files: DataFrame) -> None:
+    """Name some of the listed files that no job will load."""
+    unknown = files.where(~F.col("metric").isin(*ALL_METRICS)).select("file")
+    findings.report(unknown, "files of unknown metric are not loaded", strict=False)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest from a CSV file with the header ``file,metric``."""
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    return reader.schema(MANIFEST_SCHEMA).csv(escape_glob(path))
 
 
 def stream_feed_text(
@@ -51,25 +80,27 @@ def stream_feed_text(
     return _with_origin(reader.text(escape_glob(folder)), folder)
 
 
-def feed_lines(text: DataFrame) -> DataFrame:
+def feed_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Turn lines that know their file into the shape of ``feed_lines``."""
-    return _numbered(text).select(
-        _file_id(),
-        "line_no",
-        F.regexp_extract("file", "^(.*)/", 1).alias("network"),
-        F.regexp_extract("file", _LAST_METRIC_IN_PATH, 1).alias("metric"),
-        F.col("modified_at").alias("delivered_at"),
-        "line",
+    splits = _identified(_splits(text), manifest).withColumns(
+        {"network": F.regexp_extract("file", "^(.*)/", 1), "delivered_at": _as_utc("modified_at")}
     )
+    columns = ["file_id", "line_no", "network", "metric", "delivered_at", "line"]
+    return _numbered(text, splits).select(columns)
 
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
-    """The station CSV files under ``path`` as ``station_lines``; later names get higher ids."""
+    """The station CSV files under ``path`` as ``station_lines``; later names get higher ids.
+
+    Those ids hold only within one reading. What lasts is a file's relative path, ``file``, and
+    ``modified_at``, in microseconds since 1970.
+    """
     text = spark.read.options(**_CSV_FILES).text(escape_glob(path))
     text = _with_origin(text, _folder_of(spark, path))
-    files = number_rows(text.select("file").distinct(), [], ["file"], "file_id")
-    lines = Lookup(files).join(_numbered(text), ["file"], spread_by="line_no")
-    return lines.select("file_id", "line_no", "line")
+    splits = materialize(_splits(text))
+    files = number_rows(splits.select("file").distinct(), [], ["file"], "file_id")
+    lines = _numbered(text, splits.join(files, "file"))
+    return lines.select("file_id", "line_no", "line", "file", "modified_at")
 
 
 def _folder_of(spark: SparkSession, path: str) -> str:
@@ -82,35 +113,56 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file")
 
 
-def _file_id() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("file"), 1).alias("file_id")
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    return [
+        _relative_path(spark, folder),
+        F.unix_micros("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size"),
+    ]
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
-        _relative_path(text.sparkSession, folder),
+        *_origin(text.sparkSession, folder),
         F.col("_metadata.file_block_start").alias("split"),
-        _as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.col("value").alias("line"),
     )
 
 
-def _as_utc(moment: Column) -> Column:
-    since_epoch = F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")
+def _identified(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Add ``metric`` and ``file_id``. A file that is given another metric is a new delivery too."""
+    if manifest is None:
+        named = F.regexp_extract(F.lower("file"), _LAST_METRIC_IN_PATH, 1)
+        files = files.withColumn("metric", named)
+    else:
+        entries = manifest.select("file", "metric").distinct()
+        repeated = entries.groupBy("file").count().where("count > 1")
+        findings.report(repeated, "files with several metrics in the manifest", strict=True)
+        files = files.join(entries, "file", "left").fillna({"metric": ""})
+    identity = F.xxhash64("file", "modified_at", "size", "metric")
+    return files.withColumn("file_id", F.shiftrightunsigned(identity, 1))
+
+
+def _as_utc(microseconds: str) -> Column:
+    since_epoch = F.col(microseconds) * F.expr("INTERVAL 1 MICROSECOND")
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 0 in each file, without sorting a file in one task.
+def _scanned(text: DataFrame) -> DataFrame:
+    """A scan hands out consecutive ids within each split, and the same ones on every attempt."""
+    return text.withColumn("scan_id", F.monotonically_increasing_id())
 
-    A scan hands out consecutive ids within each split of a file, and the same ones on every
-    attempt. Only the splits' line counts are shuffled to learn where each split starts.
-    """
-    scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
-    splits = scanned.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.min("scan_id").alias("first_id")
-    )
+
+def _splits(text: DataFrame) -> DataFrame:
+    """Each split of each file, with the ``shift`` from its scan ids to its line numbers."""
+    splits = _scanned(text).groupBy("file", "modified_at", "size", "split")
+    splits = splits.agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    shifts = splits.select("file", "split", (lines_before - F.col("first_id")).alias("shift"))
-    shifted = Lookup(shifts).join(scanned, ["file", "split"], spread_by="scan_id")
+    return splits.withColumn("shift", lines_before - F.col("first_id")).drop("lines", "first_id")
+
+
+def _numbered(text: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give lines their split's columns and a ``line_no`` from 0, without sorting any file."""
+    lines = _scanned(text).select("file", "split", "scan_id", "line")
+    shifted = Lookup(splits).join(lines, ["file", "split"], spread_by="scan_id")
     return shifted.withColumn("line_no", F.col("scan_id") + F.col("shift"))

@@ -13,8 +13,8 @@ class Deliveries(Protocol):
 
     spark: SparkSession
 
-    def file_ids(self) -> DataFrame:
-        """One ``file_id`` per delivered file."""
+    def files(self) -> DataFrame:
+        """Each delivery's ``file_id``, and the name ``file`` that a later version would share."""
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The ``feed_lines`` of these files, and perhaps of others."""
@@ -27,9 +27,10 @@ class FeedTable:
         self.spark = feed_lines.sparkSession
         self._lines = feed_lines
 
-    def file_ids(self) -> DataFrame:
-        """Reads only that column."""
-        return self._lines.select("file_id").distinct()
+    def files(self) -> DataFrame:
+        """Reads only the ids, which also serve as names."""
+        ids = self._lines.select("file_id").distinct()
+        return ids.withColumn("file", F.col("file_id").cast("string"))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Lets the scan skip whatever lies outside the files' range of ids."""
@@ -38,18 +39,32 @@ class FeedTable:
 
 
 class FeedFolder:
-    """Deliveries kept as wide CSV files under ``path``."""
+    """Deliveries kept as wide CSV files under ``path``, perhaps with a ``manifest`` of metrics.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A file that is replaced, and so has another time or length, is a new delivery.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, manifest: DataFrame | None = None):
         self.spark = spark
         self._path = path
+        self._manifest = manifest
 
-    def file_ids(self) -> DataFrame:
-        """Opens no file."""
-        return csv_files.list_feed_files(self.spark, self._path).select("file_id")
+    def files(self) -> DataFrame:
+        """Opens no file. Also gives each ``metric``, and warns of files that have no known one."""
+        listed = self._listed()
+        csv_files.warn_of_unknown_metrics(listed)
+        return listed
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Opens only these files. Their paths are a part of the listing that any scan holds."""
-        listed = csv_files.list_feed_files(self.spark, self._path)
-        wanted = listed.join(files, "file_id", "left_semi").select("file").collect()
-        return csv_files.read_feed_files(self.spark, self._path, [row.file for row in wanted])
+        """Opens only these files, which are one bounded batch of a load."""
+        wanted = self._listed().join(files, "file_id", "left_semi").select("file").collect()
+        paths = [row.file for row in wanted]
+        return csv_files.read_feed_files(self.spark, self._path, paths, self._manifest)
+
+    def all_lines(self) -> DataFrame:
+        """The ``feed_lines`` of every file, with the warning of :meth:`files`."""
+        self.files()
+        return csv_files.read_feed_files(self.spark, self._path, manifest=self._manifest)
+
+    def _listed(self) -> DataFrame:
+        return csv_files.list_feed_files(self.spark, self._path, self._manifest)

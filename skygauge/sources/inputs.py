@@ -8,7 +8,8 @@ from skygauge.filesystem import FileSystem
 from skygauge.session import materialize
 from skygauge.sources import csv_files
 from skygauge.sources.deliveries import Deliveries, FeedFolder, FeedTable
-from skygauge.sources.tables import read_table, spread_lines, stream_table
+from skygauge.sources.tables import read_table, stream_table
+from skygauge.weather.feed import file_headers, header_columns
 from skygauge.weather.stations import current_stations, with_country, with_zone
 
 
@@ -17,12 +18,14 @@ class Inputs:
 
     A path that ends in ``.parquet`` is a Parquet file or folder. ``feed_lines``, ``stations`` and
     ``station_lines`` may also be a raw CSV file or a folder of them. In the data folder, a table
-    is ``<name>.parquet``, or else ``<name>.csv``, or else the subfolder ``<name>``.
+    is ``<name>.parquet``, or else ``<name>.csv``, or else the subfolder ``<name>``. A ``manifest``
+    names the metric of each wide CSV file whose path does not.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str | None):
         self.spark = spark
         self.files_per_batch: int | None = None
+        self.manifest: DataFrame | None = None
         self._folder = folder
         self._paths = {name: path for name, path in paths.items() if path}
 
@@ -49,15 +52,15 @@ class Inputs:
     def feed_lines(self) -> DataFrame:
         """The lines of the wide deliveries."""
         if self.is_parquet("feed_lines"):
-            return spread_lines(self._read("feed_lines"))
-        return csv_files.read_feed_files(self.spark, self.path("feed_lines"))
+            return self._read("feed_lines")
+        return FeedFolder(self.spark, self.path("feed_lines"), self.manifest).all_lines()
 
     @property
     def deliveries(self) -> Deliveries:
         """The same files, for loads that take only the new ones."""
         if self.is_parquet("feed_lines"):
             return FeedTable(self.feed_lines)
-        return FeedFolder(self.spark, self.path("feed_lines"))
+        return FeedFolder(self.spark, self.path("feed_lines"), self.manifest)
 
     @cached_property
     def station_lines(self) -> DataFrame:
@@ -121,6 +124,12 @@ class Inputs:
         """The time-zone polygons."""
         return self._read("zones")
 
+    @property
+    def city_mentions(self) -> dict[str, DataFrame]:
+        """By source, the rows that name a ``city``; for the wide files, their header columns."""
+        columns = header_columns(file_headers(self.feed_lines))
+        return {"readings": self.readings, "conditions": self.conditions, "feed_lines": columns}
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))
 

@@ -9,10 +9,10 @@ from skygauge.streaming.live_table import LiveTable
 
 def delivered_readings(data: Inputs, folder: str) -> LiveTable:
     """Load deliveries from a folder of CSV files or from a Parquet table of their lines."""
+    source = data.spark, data.path("feed_lines"), folder, data.files_per_batch
     if data.is_parquet("feed_lines"):
-        return deliveries.watch_feed_lines(data.stream("feed_lines"), folder)
-    inbox = data.path("feed_lines")
-    return deliveries.watch_csv_folder(data.spark, inbox, folder, data.files_per_batch)
+        return deliveries.watch_feed_lines(*source)
+    return deliveries.watch_csv_folder(*source, data.manifest)
 
 
 LIVE_TABLES: dict[str, Callable[[Inputs, str], LiveTable]] = {

@@ -1,46 +1,77 @@
 """Wide CSV files, loaded as they land."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.jobs.ingest import numeric_rejects, usable_cells
+from skygauge.functions import parsing
+from skygauge.jobs.ingest import LongTable, numeric_outcomes
+from skygauge.operators.joins import Lookup
+from skygauge.operators.ranking import top_k
+from skygauge.session import materialize
 from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
 from skygauge.sources import csv_files
-from skygauge.sources.tables import spread_lines
+from skygauge.sources.deliveries import FeedTable
+from skygauge.sources.tables import read_table, stream_table
 from skygauge.streaming.live_table import LiveTable
 from skygauge.weather.feed import Feed
 
-_COLUMNS = ("city", "metric", "ts_utc", "value", "file_id", *BY_MONTH)
+_NUMBER = ("city", "metric", "ts_utc", "value")
+_COLUMNS = (*_NUMBER, "file_id", *BY_MONTH)
 
 
 def watch_csv_folder(
-    spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    manifest: DataFrame | None = None,
 ) -> LiveTable:
     """Append the plausible numbers of each file in ``inbox`` to ``<folder>/delivered_readings``.
 
-    Files must be moved into the inbox whole. What cannot be used goes to a quarantine table.
+    Files must be moved into the inbox whole, each under a new name. What cannot be used goes to a
+    quarantine table, and files of unknown metric are warned of.
     """
-    text = csv_files.stream_feed_text(spark, inbox, files_per_batch)
-    return _load(text, csv_files.feed_lines, folder)
+    target = LongTable(spark, f"{folder}/delivered_readings")
+
+    def store(text: DataFrame, batch: Batch) -> None:
+        csv_files.warn_of_unknown_metrics(csv_files.files_of(text, manifest))
+        feed = Feed(csv_files.feed_lines(text, manifest))
+        target.load(numeric_outcomes(feed, repair=False), _NUMBER, batch)
 
+    stream = csv_files.stream_feed_text(spark, inbox, files_per_batch)
+    return LiveTable(stream, store, target.table, _COLUMNS)
 
-def watch_feed_lines(feed_lines: DataFrame, folder: str) -> LiveTable:
-    """The same from a stream of ``feed_lines`` in which each file's lines arrive together."""
-    return _load(feed_lines, spread_lines, folder)
 
+def watch_feed_lines(
+    spark: SparkSession, path: str, folder: str, files_per_batch: int | None = None
+) -> LiveTable:
+    """The same from a Parquet table of ``feed_lines``, over which a file's lines may be spread.
+
+    When a file first shows up, its header is sought in all that has landed, and kept in
+    ``delivered_headers``. Lines without one wait in ``headless_lines`` until it comes.
+    """
+    target = LongTable(spark, f"{folder}/delivered_readings")
+    headers = StoredTable(spark, f"{folder}/delivered_headers")
+    headless = StoredTable(spark, f"{folder}/headless_lines")
 
-def _load(stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame], folder: str) -> LiveTable:
-    table = StoredTable(stream.sparkSession, f"{folder}/delivered_readings", BY_MONTH)
-    quarantine = StoredTable(stream.sparkSession, f"{folder}/delivered_readings_quarantine")
+    def store(lines: DataFrame, batch: Batch) -> None:
+        files = materialize(lines.select("file_id").distinct())
+        if not headers.holds(batch):
+            new = headers.unseen(files, ["file_id"])
+            landed = FeedTable(read_table(spark, "feed_lines", path)).lines(new)
+            firsts = top_k(landed.where(parsing.is_header("line")), ["file_id"], ["line_no"], 1, "n")
+            headers.append(firsts.join(new, "file_id", "left_semi").drop("n"), batch)
+        known = materialize(headers.read().join(files, "file_id", "left_semi"))
+        pending = lines.unionByName(headless.read()) if headless.exists() else lines
+        outcomes = numeric_outcomes(Feed(pending.unionByName(known)), repair=False)
+        target.load(outcomes.where(~F.col("reason").eqNullSafe("no_header")), _NUMBER, batch)
 
-    def store(files: DataFrame, batch: Batch) -> None:
-        feed = Feed(to_lines(files))
-        quarantine.append(numeric_rejects(feed, repair=False), batch)
-        table.append(usable_cells(feed, repair=False).select(*_COLUMNS), batch)
+        headed = Lookup(known.select("file_id", F.lit(True).alias("has_header")))
+        marked = headed.join(pending, ["file_id"], spread_by="line_no", how="left")
+        headless.replace(marked.where(F.col("has_header").isNull()).select(lines.columns), batch)
 
-    return LiveTable(stream, store, table, _COLUMNS)
+    stream = stream_table(spark, "feed_lines", path, files_per_batch)
+    return LiveTable(stream, store, target.table, _COLUMNS)
 
 
 def monthly_volumes(delivered: DataFrame) -> DataFrame:

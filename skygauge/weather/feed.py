@@ -1,8 +1,9 @@
 """Wide CSV deliveries, one column per city, unpivoted into one row per cell."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions import parsing
@@ -14,10 +15,14 @@ from skygauge.functions.plausibility import (
     restore_decimal_point,
 )
 from skygauge.operators.joins import Lookup
+from skygauge.sources.tables import spread_lines
 
 # A numeric cell is blank, no number, in range, in range once repaired, or out of range.
 GRADES = ("empty", "junk", "valid", "repaired", "rejected")
 
+_ORIGIN = ("file_id", "line_no", "network", "metric", "delivered_at", "ts_utc")
+_MOST_LABELS = 100
+
 
 def file_headers(feed_lines: DataFrame) -> DataFrame:
     """Each file's ``network``, ``metric``, ``delivered_at`` and ``cities``, by its first header."""
@@ -38,92 +43,139 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return columns.drop("cities").withColumn("position", F.col("position") + 1)
 
 
+def files_that_may_hold(feed_lines: DataFrame, metrics: Sequence[str]) -> Column:
+    """A test on ``metric``, for the scan to apply, that passes every line of those metrics' files.
+
+    The header row decides what a file measures, and its other rows may be labelled differently.
+    Which labels occur together is learned without reading a single ``line``.
+    """
+    by_file = feed_lines.groupBy("file_id").agg(F.collect_set("metric").alias("labels"))
+    wanted = by_file.where(F.arrays_overlap("labels", F.lit(list(metrics))))
+    mixed = wanted.select(F.explode(F.array_except("labels", F.lit(list(metrics)))))
+    others = [row[0] for row in mixed.distinct().limit(_MOST_LABELS).collect()]
+    return F.col("metric").isin(*metrics, *others) if len(others) < _MOST_LABELS else F.lit(True)
+
+
+def with_grades(cells: DataFrame, *, repair: bool = True) -> DataFrame:
+    """Give numeric cells one of the :data:`GRADES`, and their ``value`` if usable."""
+    is_valid = is_plausible("number")
+    restored = F.when(F.lit(repair) & ~is_valid, restore_decimal_point("cell"))
+    grade = (
+        F.when(is_valid, "valid")
+        .when(is_plausible("restored"), "repaired")
+        .when(F.col("number").isNotNull(), "rejected")
+        .when(F.trim("cell") != "", "junk")
+        .otherwise("empty")
+    )
+    value = F.expr("CASE grade WHEN 'valid' THEN number WHEN 'repaired' THEN restored END")
+    return (
+        cells.withColumn("number", once(parsing.finite_number("cell")))
+        .withColumn("restored", once(restored))
+        .withColumn("grade", grade)
+        .withColumn("value", value)
+        .drop("number", "restored")
+    )
+
+
+class _Files(NamedTuple):
+    lines: DataFrame
+    headers: Lookup
+
+
 class Feed:
     """The lines of any number of wide files, each read under its own header.
 
     Headers are found once and joined to the lines, so a file is never gathered in one task and
-    its lines may be stored in any order. ``only_files``, a table of ``file_id``, narrows the feed.
+    its lines may be stored in any order. Files of other metrics than those asked for are skipped
+    in the scan, and a later filter on ``ts_utc`` drops lines before they meet their header.
+    ``only_files``, a table of ``file_id``, narrows the feed.
     """
 
     def __init__(self, feed_lines: DataFrame, only_files: DataFrame | None = None):
-        headers = file_headers(feed_lines)
         self._lines = feed_lines
-        self._is_whole = only_files is None
-        self._headers = Lookup(
-            headers if self._is_whole else only_files.join(headers, "file_id", "left")
-        )
-
-    @property
-    def headers(self) -> DataFrame:
-        """The :func:`file_headers`."""
-        return self._headers.table.where(F.col("cities").isNotNull())
-
-    def lines(self) -> DataFrame:
-        """Every line with its file's header, if any, and ``ts_utc``, which only data lines have."""
-        parsed = self._lines.select(
+        self._only_files = only_files
+        self._by_metrics: dict[frozenset, _Files] = {}
+
+    def headers(self, metrics: Sequence[str] = ()) -> DataFrame:
+        """The :func:`file_headers` of all files, or at least those of some ``metrics``."""
+        return self._files(metrics).headers.table.where(F.col("cities").isNotNull())
+
+    def lines(self, metrics: Sequence[str] = ()) -> DataFrame:
+        """The same files' lines with their header, if any, and ``ts_utc``, if they hold data."""
+        lines, headers = self._files(metrics)
+        ts_utc = F.when(~parsing.is_header("line"), parsing.line_timestamp("line"))
+        parsed = lines.select(
             "file_id",
             "line_no",
             "line",
             F.col("metric").alias("filed_under"),
-            F.when(~parsing.is_header("line"), parsing.line_timestamp("line")).alias("ts_utc"),
+            once(ts_utc).alias("ts_utc"),
         )
-        how = "left" if self._is_whole else "inner"
-        return self._headers.join(parsed, ["file_id"], spread_by="line_no", how=how)
+        how = "left" if self._only_files is None else "inner"
+        return headers.join(parsed, ["file_id"], spread_by="line_no", how=how)
 
-    def bad_lines(self, metrics: Sequence[str]) -> DataFrame:
-        """The lines that give no cells and are not headers, with a ``reason``."""
-        reason = F.when(F.col("cities").isNull(), "no_header").when(
-            F.col("ts_utc").isNull() & ~parsing.is_header("line"), "bad_timestamp"
-        )
+    def cells(self, metrics: Sequence[str]) -> DataFrame:
+        """One row per data line and column. ``cell`` is null where the line is too short."""
         return (
-            self.lines()
-            .withColumns({"metric": F.coalesce("metric", "filed_under"), "reason": reason})
-            .where(F.col("metric").isin(*metrics) & F.col("reason").isNotNull())
-            .select("file_id", "line_no", "metric", "line", "reason")
+            self.lines(metrics)
+            .where(F.col("metric").isin(*metrics) & F.col("ts_utc").isNotNull())
+            .select(*_ORIGIN, F.posexplode(_columns()).alias("index", "column"))
+            .select(*_ORIGIN, (F.col("index") + 1).alias("position"), "column.*")
         )
 
-    def cells(self, metrics: Sequence[str]) -> DataFrame:
-        """One row per data line and column. ``cell`` is null where the line is too short."""
-        text = self._lines.select("file_id", "line_no", "line").where(~parsing.is_header("line"))
-        values = F.slice(parsing.fields("line"), 2, F.size("cities"))
-        columns = F.arrays_zip(F.col("cities").alias("city"), values.alias("cell"))
-        origin = ["file_id", "line_no", "network", "metric", "delivered_at", "ts_utc"]
+    def cells_and_bad_lines(self, metrics: Sequence[str]) -> DataFrame:
+        """In one pass, the :meth:`cells` and the other lines that are not headers.
+
+        Such a line has a ``fault``, no ``city``, and its whole text as ``cell``.
+        """
+        fault = F.when(F.col("cities").isNull(), "no_header").when(
+            F.col("ts_utc").isNull(), "bad_timestamp"
+        )
+        whole = F.struct(F.lit(None).cast("string").alias("city"), F.col("line").alias("cell"))
+        entries = F.when(F.col("fault").isNull(), _columns()).otherwise(F.array(whole))
         return (
-            self._headers.join(text, ["file_id"], spread_by="line_no")
-            .where(F.col("metric").isin(*metrics))
-            .withColumn("ts_utc", once(parsing.line_timestamp("line")))
-            .where(F.col("ts_utc").isNotNull())
-            .select(*origin, F.posexplode(columns).alias("index", "column"))
-            .select(*origin, (F.col("index") + 1).alias("position"), "column.*")
+            self.lines(metrics)
+            .withColumns({"metric": F.coalesce("metric", "filed_under"), "fault": fault})
+            .where(F.col("metric").isin(*metrics) & ~parsing.is_header("line"))
+            .select(*_ORIGIN, "fault", F.inline(entries))
         )
 
     def descriptions(self) -> DataFrame:
         """``city``, ``ts_utc`` and ``description`` of every sky cell; null if it is empty."""
-        written = F.nullif("cell", F.lit(""))
-        return self.cells([DESCRIPTION]).select("city", "ts_utc", written.alias("description"))
+        return self.cells([DESCRIPTION]).select("city", "ts_utc", description_of_cell())
 
     def numbers(self, metrics: Sequence[str] = NUMERIC_METRICS) -> DataFrame:
         """The cells that hold a finite number, as ``value``. No bounds or repairs apply."""
         parsed = self.cells(metrics).withColumn("value", once(parsing.finite_number("cell")))
         return parsed.where(F.col("value").isNotNull()).drop("cell")
 
-    def graded_cells(self, *, repair: bool = True) -> DataFrame:
-        """Every numeric cell with one of the :data:`GRADES`, and its ``value`` if usable."""
-        is_valid = is_plausible("number")
-        restored = F.when(F.lit(repair) & ~is_valid, restore_decimal_point("cell"))
-        grade = (
-            F.when(is_valid, "valid")
-            .when(is_plausible("restored"), "repaired")
-            .when(F.col("number").isNotNull(), "rejected")
-            .when(F.trim("cell") != "", "junk")
-            .otherwise("empty")
-        )
-        value = F.expr("CASE grade WHEN 'valid' THEN number WHEN 'repaired' THEN restored END")
-        return (
-            self.cells(NUMERIC_METRICS)
-            .withColumn("number", once(parsing.finite_number("cell")))
-            .withColumn("restored", once(restored))
-            .withColumn("grade", grade)
-            .withColumn("value", value)
-            .drop("number", "restored")
-        )
+    def graded_cells(self) -> DataFrame:
+        """Every numeric cell :func:`with_grades`."""
+        return with_grades(self.cells(NUMERIC_METRICS))
+
+    def _files(self, metrics: Sequence[str]) -> _Files:
+        key = frozenset(metrics)
+        if key not in self._by_metrics:
+            lines = self._lines
+            if metrics:
+                lines = lines.where(files_that_may_hold(lines, metrics))
+            headers = file_headers(lines)
+            if self._only_files is not None:
+                headers = self._only_files.join(headers, "file_id", "left")
+            self._by_metrics[key] = _Files(spread_lines(lines), Lookup(headers))
+        return self._by_metrics[key]
+
+
+def cell_precedence() -> Column:
+    """A number with what makes it win over others: its delivery, then file, line and column."""
+    return F.struct("delivered_at", "file_id", "line_no", "position", "value")
+
+
+def description_of_cell() -> Column:
+    """A sky ``cell`` exactly as written, or null if it is empty."""
+    return F.nullif("cell", F.lit("")).alias("description")
+
+
+def _columns() -> Column:
+    values = F.slice(parsing.fields("line"), 2, F.size("cities"))
+    return F.arrays_zip(F.col("cities").alias("city"), values.alias("cell"))

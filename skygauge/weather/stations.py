@@ -37,7 +37,7 @@ def parse_station_lines(station_lines: DataFrame) -> DataFrame:
         .withColumn("entry", once(entry))
         .withColumn("fault", fault)
         .withColumn("entry", F.when(F.col("fault").isNull(), F.col("entry")))
-        .select("file_id", "line_no", "line", "entry.*", "fault")
+        .select(*station_lines.columns, "entry.*", "fault")
     )
 
 

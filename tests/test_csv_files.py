@@ -47,6 +47,14 @@ def test_a_file_split_over_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     assert lines == [(n, line, "temperature") for n, line in enumerate(text)]
 
 
+def test_names_match_in_any_case_and_an_unknown_metric_is_reported(spark, tmp_path, caplog):
+    for name in ("Humidity.csv", "pressure.CSV", "temps_2017.csv"):
+        write_lines(tmp_path / name, ["datetime,A", "2017-06-01 00:00:00,1"])
+    numbers = Feed(Inputs(spark, feed_lines=str(tmp_path)).feed_lines).numbers()
+    assert rows_of(numbers, "metric") == [("humidity",), ("pressure",)]
+    assert "temps_2017.csv" in caplog.text
+
+
 def test_file_ids_stay_the_same_as_more_files_arrive(spark, tmp_path):
     write_lines(tmp_path / "temperature_2.csv", ["datetime,A"])
     [before] = rows_of(read_feed_files(spark, str(tmp_path)), "line", "file_id")
@@ -58,7 +66,8 @@ def test_station_files_are_ordered_by_name(spark, tmp_path):
     write_lines(tmp_path / "2017.csv", ["later"])
     write_lines(tmp_path / "2016.csv", ["earlier", ""])
     lines = read_station_files(spark, str(tmp_path))
-    assert rows_of(lines) == [(1, 0, "earlier"), (1, 1, ""), (2, 0, "later")]
+    found = rows_of(lines, "file_id", "line_no", "line")
+    assert found == [(1, 0, "earlier"), (1, 1, ""), (2, 0, "later")]
 
 
 def test_a_csv_station_list_is_read_strictly(spark, tmp_path):

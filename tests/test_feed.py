@@ -4,9 +4,10 @@ import pytest
 
 from skygauge.findings import DataQualityError
 from skygauge.functions.plausibility import NUMERIC_METRICS
-from skygauge.weather import feed_audit
+from skygauge.sources.inputs import Inputs
+from skygauge.weather import clear_sky, feed_audit
 from skygauge.weather.feed import Feed, file_headers
-from tests.helpers import at, feed_file, reading, rows_of, table
+from tests.helpers import AS_IF_LARGE, at, feed_file, reading, rows_of, settings, table
 
 RAGGED = feed_file(
     1,
@@ -50,7 +51,8 @@ def test_numbers_are_neither_bounded_nor_repaired(feed):
 
 
 def test_lines_that_give_no_cells_have_a_reason(feed):
-    assert rows_of(feed.bad_lines(NUMERIC_METRICS), "file_id", "line_no", "reason") == [
+    bad_lines = feed.cells_and_bad_lines(NUMERIC_METRICS).dropna(subset="fault")
+    assert rows_of(bad_lines, "file_id", "line_no", "fault") == [
         (1, 5, "bad_timestamp"),
         (1, 6, "bad_timestamp"),
         (2, 0, "no_header"),
@@ -64,6 +66,14 @@ def test_the_header_row_decides_what_a_file_measures(spark):
     assert rows_of(numbers, "network", "metric", "value") == [("north", "pressure", 5.0)]
 
 
+def test_the_metric_reaches_the_scan_and_months_are_filtered_before_the_join(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        spring = clear_sky.in_months(Feed(Inputs(spark, sample_dir).feed_lines).descriptions())
+        above, _, below = spring._jdf.queryExecution().executedPlan().toString().partition("Join")
+    assert "EqualTo(metric,weather_description)" in below.partition("PushedFilters")[2]
+    assert "month(" in below and "month(" not in above
+
+
 def test_descriptions_stay_as_written_and_empty_cells_remain(spark):
     lines = ["datetime,A,B,C,D", "2017-04-01 00:00:00, Sky is Clear , ,"]
     feed = Feed(table(spark, "feed_lines", feed_file(1, "weather_description", lines)))
@@ -99,13 +109,13 @@ def test_the_cell_audit_counts_by_grade(feed):
 def test_stations_without_a_column(spark, feed):
     stations = table(spark, "stations", [("Beta Town", 0.0, 0.0), ("alpha", 0.0, 0.0)])
     metrics = ["temperature", "humidity"]
-    assert rows_of(feed_audit.missing_stations(stations, feed.headers, metrics)) == [
+    assert rows_of(feed_audit.missing_stations(stations, feed.headers(), metrics)) == [
         ("humidity", "Beta Town"),
         ("humidity", "alpha"),
         ("temperature", "alpha"),
     ]
     with pytest.raises(DataQualityError):
-        feed_audit.missing_stations(stations, feed.headers, metrics, strict=True)
+        feed_audit.missing_stations(stations, feed.headers(), metrics, strict=True)
 
 
 def test_header_changes_follow_delivery_order(spark):
