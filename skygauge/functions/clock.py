@@ -53,6 +53,11 @@ def year_and_month(ts: ColumnOrName) -> list[Column]:
     return [F.year(ts).alias("year"), F.month(ts).alias("month")]
 
 
+def year_month_and_day(ts: ColumnOrName) -> list[Column]:
+    """The same, and the number of the ``day`` in its month."""
+    return [*year_and_month(ts), F.dayofmonth(ts).alias("day")]
+
+
 def year_label(year: ColumnOrName = "year") -> Column:
     """A year as ``yyyy``."""
     return F.format_string("%04d", year)

@@ -1,16 +1,16 @@
 """The three reports, kept live. No row is ever too late.
 
-Their streaming state is one small aggregate per group, not the rows, so it needs no watermark.
+Their streaming state, if any, is one small aggregate per group, so it needs no watermark.
 Stations are located once, when a job is set up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.clock import year_and_month
+from skygauge.functions.clock import year_and_month, year_month_and_day
 from skygauge.functions.summaries import summary_of
 from skygauge.session import materialize
-from skygauge.sinks.table import Batch, StoredTable
+from skygauge.sinks.table import BY_DAY, Batch, StoredTable
 from skygauge.streaming.live_table import LiveTable
 from skygauge.weather import clear_sky, swing
 from skygauge.weather.readings import plausible, temperatures
@@ -41,32 +41,40 @@ def clear_spring_standings(
 ) -> LiveTable:
     """``<folder>/spring_standings``: each city's clear days per spring month, by the share rule.
 
-    Standings are recounted from the stored days, so a late row can also withdraw a clear day.
+    A batch is added to the stored counts of the days that it touches. Only the days that turn,
+    either way, change the standings, so a late row can also withdraw a clear day.
     """
     spark = conditions.sparkSession
-    days = StoredTable(spark, f"{folder}/spring_days", _BY_YEAR)
+    days = StoredTable(spark, f"{folder}/spring_days", BY_DAY)
     standings = StoredTable(spark, f"{folder}/spring_standings", _BY_YEAR)
-    spring = ["city", "year"]
-    counts = [
-        F.count_if(clear_sky.by_share() & (F.month("day") == month)).cast("int").alias(name)
-        for name, month in _SPRING_COLUMNS.items()
-    ]
+    spring, city_day = ["city", "year"], ["city", *BY_DAY]
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        days.upsert(changed, ["city", "day"], batch)
-        recounted = (
-            days.rows_near(changed, spring)
-            .join(changed.select(spring).distinct(), spring, "left_semi")
-            .groupBy(spring)
-            .agg(*counts)
-            .withColumn("qualifies", F.least(*_SPRING_COLUMNS) >= min_days)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(city_day).agg(*(F.sum(n).alias(n) for n in ("observations", "clear")))
+
+    def clear_days(counts: DataFrame, sign: int) -> DataFrame:
+        tally = (
+            (sign * (clear_sky.by_share() & (F.col("month") == month)).cast("int")).alias(name)
+            for name, month in _SPRING_COLUMNS.items()
         )
-        standings.upsert(recounted, spring, batch)
+        return counts.select(*spring, *tally, F.lit(False).alias("qualifies"))
+
+    def total(tallies: DataFrame) -> DataFrame:
+        sums = tallies.groupBy(spring).agg(*(F.sum(n).cast("int").alias(n) for n in _SPRING_COLUMNS))
+        return sums.withColumn("qualifies", F.least(*_SPRING_COLUMNS) >= min_days)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        columns = ["city", "observations", "clear", *year_month_and_day("day")]
+        arrived = materialize(clear_sky.day_counts(rows).select(columns))
+        # Stored days that the batch does not touch cancel out. The days are recorded last, so
+        # that a replay after a stop still sees them as they were.
+        before = days.rows_near(arrived, city_day)
+        turned = clear_days(add_up(arrived.unionByName(before)), 1).union(clear_days(before, -1))
+        standings.merge(turned, spring, total, batch)
+        days.merge(arrived, city_day, add_up, batch)
 
-    counted = clear_sky.day_counts(clear_sky.in_months(conditions))
-    counted = counted.withColumn("year", F.year("day"))
     columns = [*spring, *_SPRING_COLUMNS, "qualifies"]
-    return LiveTable(counted, store, standings, columns, is_aggregated=True)
+    return LiveTable(clear_sky.in_months(conditions), store, standings, columns)
 
 
 def swing_leaders(

@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.clock import DAY, slot, year_and_month
+from skygauge.functions.clock import DAY, instant, slot, year_and_month, year_month_and_day
 from skygauge.functions.columns import each_of
 from skygauge.functions.summaries import weighted_mean
 from skygauge.session import materialize
-from skygauge.sinks.table import BY_MONTH, Batch, StoredTable
+from skygauge.sinks.table import BY_DAY, BY_MONTH, Batch, StoredTable
 from skygauge.streaming.live_table import LiveTable
 from skygauge.weather import climate
 from skygauge.weather.descriptions import described
@@ -22,13 +22,13 @@ from skygauge.weather.readings import SERIES, plausible, temperatures
 
 def distinct_measurements(readings: DataFrame, folder: str) -> LiveTable:
     """``<folder>/measurements``: each plausible reading once, however often it is resent."""
-    table = StoredTable(readings.sparkSession, f"{folder}/measurements", BY_MONTH)
+    table = StoredTable(readings.sparkSession, f"{folder}/measurements", BY_DAY)
     measurement = [*SERIES, "ts_utc", "value"]
 
     def store(rows: DataFrame, batch: Batch) -> None:
         table.insert_new(rows, rows.columns, batch)
 
-    stream = plausible(readings).select(*measurement, *year_and_month("ts_utc"))
+    stream = plausible(readings).select(*measurement, *year_month_and_day("ts_utc"))
     return LiveTable(stream, store, table, measurement)
 
 
@@ -96,25 +96,37 @@ def frost_spells(
 ) -> LiveTable:
     """``<folder>/frost_spells``: each city's spells of freezing readings, open ones included.
 
-    Spells are filed under the month in which they end. A new reading cannot reach one that ended
-    more than ``max_pause`` before it, so earlier months are left alone.
+    Spells are filed under the day on which they end. A batch regroups only those that lie within
+    ``max_pause`` of its own readings of their city, and rewrites only the days that hold them.
     """
-    table = StoredTable(readings.sparkSession, f"{folder}/frost_spells", BY_MONTH)
+    table = StoredTable(readings.sparkSession, f"{folder}/frost_spells", BY_DAY)
     moments = climate.frost_moments(temperatures(readings))
 
-    def store(spells: DataFrame, batch: Batch) -> None:
-        reachable = set()
-        if not table.is_empty():
-            earliest = F.min("first_ts") - max_pause
-            start = tuple(spells.agg(*year_and_month(earliest)).first())
-            reachable = {month for month in table.partitions() if all(start) and month >= start}
-            spells = spells.unionByName(table.read(reachable).drop(*BY_MONTH))
-        joined = climate.join_frost_spells(spells, max_pause)
-        table.replace(joined.select("*", *year_and_month("last_ts")), batch, reachable)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        spells, days = materialize(climate.join_frost_spells(rows, max_pause)), set()
+        if not table.is_empty() and not spells.isEmpty():
+            reached = materialize(_spells_in_reach(table, spells, max_pause))
+            days = set(map(tuple, reached.select(*BY_DAY).distinct().collect()))
+            others = table.read(days).join(reached, ["city", "first_ts"], "left_anti")
+            joined = climate.join_frost_spells(spells.unionByName(reached.drop(*BY_DAY)), max_pause)
+            spells = joined.unionByName(others.drop(*BY_DAY))
+        table.replace(spells.select("*", *year_month_and_day("last_ts")), batch, days)
 
     return LiveTable(moments, store, table, moments.columns)
 
 
+def _spells_in_reach(table: StoredTable, new: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Days before the batch are not opened, and Parquet skips the spells that begin after it."""
+    reach = new.groupBy("city").agg(
+        (F.min("first_ts") - max_pause).alias("since"), (F.max("last_ts") + max_pause).alias("until")
+    )
+    since, until = reach.agg(F.min("since"), F.max("until")).first()
+    later_days = {day for day in table.partitions() if day >= (since.year, since.month, since.day)}
+    stored = table.read(later_days).where(F.col("first_ts") <= instant(until))
+    near = stored.join(reach, "city").where("last_ts >= since AND first_ts <= until")
+    return near.select(stored.columns)
+
+
 def temperature_sky_pairs(
     readings: DataFrame, conditions: DataFrame, folder: str, max_wait: timedelta = DAY
 ) -> LiveTable:
@@ -124,8 +136,8 @@ def temperature_sky_pairs(
     wait for their partners in the table ``temperature_sky_halves``.
     """
     spark = readings.sparkSession
-    pairs = StoredTable(spark, f"{folder}/temperature_sky", BY_MONTH)
-    halves = StoredTable(spark, f"{folder}/temperature_sky_halves", BY_MONTH)
+    pairs = StoredTable(spark, f"{folder}/temperature_sky", BY_DAY)
+    halves = StoredTable(spark, f"{folder}/temperature_sky_halves", BY_DAY)
     pair = ["city", "ts_utc", "temperature", "description"]
     received = F.col("received_at")
 
@@ -135,14 +147,14 @@ def temperature_sky_pairs(
         arrived = materialize(
             rows.groupBy(*pair, slot(received, max_wait).alias("slot"))
             .agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
-            .select("*", *year_and_month("ts_utc"))
+            .select("*", *year_month_and_day("ts_utc"))
         )
         found = _pairs(arrived, arrived, max_wait)
         if not halves.is_empty():
             waiting = halves.rows_near(arrived, ["city", "ts_utc"])
             found = found.union(_pairs(arrived, waiting, max_wait))
             found = found.union(_pairs(waiting, arrived, max_wait))
-        pairs.insert_new(found.select(*pair, *year_and_month("ts_utc")), pair, batch)
+        pairs.insert_new(found.select(*pair, *year_month_and_day("ts_utc")), pair, batch)
         halves.append(arrived, batch)
 
     warm = temperatures(readings).withColumnRenamed("value", "temperature").drop("metric")

@@ -1,6 +1,7 @@
 """Builders of small tables, and comparisons of results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -32,12 +33,12 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop_before(path_part):
-    """Stop a job after it has written its data but before it records that under this path."""
+def stop_before(path_pattern):
+    """Stop a job after it has written its data but before it records that under such a path."""
     create = FileSystem.create_json
 
     def create_or_stop(files, path, content):
-        if path_part in path:
+        if re.search(path_pattern, path):
             raise Stopped(path)
         create(files, path, content)
 

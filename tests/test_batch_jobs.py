@@ -3,14 +3,15 @@
 import gzip
 import itertools
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from skygauge.findings import DataQualityError
-from skygauge.jobs import corrections, ingest, live_tables, station_table
+from skygauge.jobs import corrections, ingest, ledger, live_tables, manifest, station_table
 from skygauge.sinks.table import StoredTable
-from skygauge.sources.csv_files import read_feed_files
+from skygauge.sources.csv_files import MANIFEST_SCHEMA, read_feed_files, read_station_files
 from skygauge.sources.deliveries import FeedFolder, FeedTable
 from skygauge.weather.feed import Feed
 from tests.helpers import (
@@ -88,11 +89,45 @@ def test_a_folder_load_does_not_open_files_again(spark, tmp_path):
     june = inbox / "temperature.csv.gz"
     june.write_bytes(gzip.compress("\n".join(row[-1] for row in JUNE).encode()))
     ingest.ingest_readings(FeedFolder(spark, str(inbox)), folder)
-    june.write_bytes(b"no longer readable")
+    # Unreadable now, but to a listing it is still the same delivery.
+    before = june.stat()
+    june.write_bytes(bytes(before.st_size))
+    os.utime(june, ns=(before.st_atime_ns, before.st_mtime_ns))
     write_lines(inbox / "50% {south}/humidity.csv", [row[-1] for row in JULY])
     assert rows_of(ingest.ingest_readings(FeedFolder(spark, str(inbox)), folder)) == INGESTED
 
 
+def test_a_backlog_is_loaded_in_bounded_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "FILES_PER_BATCH", 1)
+    assert rows_of(ingest.ingest_readings(delivered(spark, JUNE + JULY), folder)) == INGESTED
+    assert stored(spark, folder, "readings_files").partitions() == {(0,), (1,)}
+
+
+def test_a_manifest_names_metrics_and_every_file_is_accounted_for(spark, tmp_path, caplog):
+    files = {
+        "temps_2017.txt": ("temperature", [row[-1] for row in JUNE]),
+        "pressure.csv": ("weather_description", ["datetime,A,B", "2017-06-01 00:00:00,fog"]),
+        "bare": ("humidity", ["datetime,A"]),
+        "headless.csv": ("humidity", ["2017-06-01 00:00:00,50"]),
+        "gusts.csv": ("wind", ["datetime,A", "2017-06-01 00:00:00,50"]),
+    }
+    for name, (_, lines) in files.items():
+        write_lines(tmp_path / "in" / name, lines)
+    write_lines(tmp_path / "in/humidity.csv", [row[-1] for row in JULY])
+    entries = [(name, metric) for name, (metric, _) in files.items()] + [("lost.csv", "pressure")]
+    listed = spark.createDataFrame(entries, MANIFEST_SCHEMA)
+    assert rows_of(manifest.load_by_manifest(f"{tmp_path}/in", listed, f"{tmp_path}/out")) == [
+        ("bare", "humidity", "loaded", 0, 0, None),
+        ("gusts.csv", "wind", "unknown_metric", 0, 0, None),
+        ("headless.csv", "humidity", "no_header", 0, 0, None),
+        ("humidity.csv", None, "not_in_manifest", 0, 0, None),
+        ("lost.csv", "pressure", "missing", 0, 0, None),
+        ("pressure.csv", "weather_description", "loaded", 2, 2, None),
+        ("temps_2017.txt", "temperature", "loaded", 2, 2, pytest.approx(282.295)),
+    ]
+    assert "files left unloaded" in caplog.text
+
+
 def test_sky_ingest_keeps_empty_cells_and_repeated_lines(spark, folder):
     line = "2017-04-01 00:00:00,sky is clear"
     rows = feed_file(3, "weather_description", ["datetime,A,B", line, line, "soon,fog,fog"])
@@ -129,13 +164,44 @@ def test_a_merge_resumes_in_mid_batch_and_then_skips_loaded_files(spark, folder)
     files = delivered(spark, itertools.chain(*REDELIVERIES))
     with stop_before("merged_readings/_commits/00000002"), pytest.raises(Stopped):
         corrections.merge_deliveries(files, folder, batches=2)
-    ledger = stored(spark, folder, "merged_readings_files").read()
-    assert rows_of(ledger) == [(5, 0), (6, 0), (9, 1)]
+    recorded = stored(spark, folder, "merged_readings_files").read()
+    assert rows_of(recorded, "file_id", "batch") == [(5, 0), (6, 0), (9, 1)]
     assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
     with stop_before("merged_readings/"):
         assert rows_of(corrections.merge_deliveries(files, folder)) == MERGED
 
 
+def test_a_corrected_file_under_the_same_name_is_loaded_once(spark, tmp_path):
+    inbox, folder = FeedFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/out"
+
+    def deliver(second, *lines):
+        os.utime(write_lines(tmp_path / "in/temperature.csv", ["datetime,A", *lines]), (0, second))
+
+    deliver(1, f"{HOUR_0},280")
+    corrections.merge_deliveries(inbox, folder)
+    deliver(2, f"{HOUR_0},285")
+    with stop_before("merged_readings/"), pytest.raises(Stopped):
+        corrections.merge_deliveries(inbox, folder)
+    deliver(3, f"{HOUR_0},290", f"{HOUR_1},291")
+    for _ in range(2):
+        merged = corrections.merge_deliveries(inbox, folder)
+        assert rows_of(merged, "value", "versions") == [(290, 2), (291, 1)]
+
+
+def test_a_late_row_costs_only_its_own_day_of_two_years(spark, folder):
+    days = [(y, m, d) for y in (2016, 2017) for m in range(1, 13) for d in (1, 15)]
+    history = [reading("A", "{}-{:02d}-{:02d}".format(*day), 280) for day in days]
+    corrections.upsert_readings(table(spark, "readings", history), folder)
+    current = stored(spark, folder, "current_readings")
+    others = current.folders(set(days) - {(2016, 3, 15)})
+    # Reading any other day would now fail.
+    for file in (file for day in others for file in Path(day).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+    corrections.upsert_readings(table(spark, "readings", [reading("B", "2016-03-15", 290)]), folder)
+    assert current.folders(set(days) - {(2016, 3, 15)}) == others
+    assert rows_of(current.read([(2016, 3, 15)]), "city", "value") == [("A", 280), ("B", 290)]
+
+
 def test_corrections_win_by_receipt_and_replays_change_nothing(spark, folder):
     first = [reading("A", HOUR_0, 281), reading("B", HOUR_0, 290), reading("A", "2017-09-01", 285)]
     late = "2017-10-01"
@@ -166,7 +232,26 @@ def test_station_amendments_apply_once_and_old_files_never_win(spark, folder):
             ("Stays", 1.0, 1.0, "Low", "UTC", "unchanged"),
         ]
     quarantine = stored(spark, folder, "stations_quarantine").read()
-    assert rows_of(quarantine) == [(2, 4, "Bad,91,0", "bad_coordinate")]
+    assert rows_of(quarantine) == [("2", 4, "Bad,91,0", "bad_coordinate")]
+
+
+def test_amendment_files_give_the_same_tables_together_and_one_by_one(spark, tmp_path):
+    stations = table(spark, "stations", [("Old", 1.0, 1.0)])
+    maps = table(spark, "places", [(1, 0.0, 0.0, "Land")]), table(spark, "zones", [])
+    january = write_lines(tmp_path / "in/2017-01.csv", ["-", "Newtown,10,10", "Bad,91,0"])
+    february = write_lines(tmp_path / "in/2017-02.csv", ["-", "Newtown,20,20", "Worse,92,0"])
+
+    def apply(output, *paths):
+        for path in paths:
+            lines, folder = read_station_files(spark, path), f"{tmp_path}/{output}"
+            merged = station_table.upsert_stations(stations, lines, *maps, folder)
+        quarantine = stored(spark, folder, "stations_quarantine").read()
+        return rows_of(merged, "city", "lat"), rows_of(quarantine, "file", "line")
+
+    bad_lines = [("2017-01.csv", "Bad,91,0"), ("2017-02.csv", "Worse,92,0")]
+    expected = [("Newtown", 20), ("Old", 1)], bad_lines
+    assert apply("together", f"{tmp_path}/in") == expected
+    assert apply("apart", january, february, january) == expected
 
 
 @pytest.mark.parametrize("stop_at", ["monthly_stats_changes/", "monthly_stats/"])

@@ -6,7 +6,17 @@ from skygauge.sinks.table import StoredTable
 from skygauge.sources.tables import stream_table
 from skygauge.streaming import deliveries, mobile, reports, telemetry
 from skygauge.weather.clear_sky import CLEAR_LABEL
-from tests.helpers import Stopped, at, condition, reading, rows_of, stop_before, table, write_lines
+from tests.helpers import (
+    Stopped,
+    at,
+    condition,
+    feed_file,
+    reading,
+    rows_of,
+    stop_before,
+    table,
+    write_lines,
+)
 
 
 class Inbox:
@@ -63,6 +73,25 @@ def test_csv_files_are_loaded_once_as_they_land(spark, inbox, tmp_path):
     assert rows_of(inbox.read("delivered_readings_quarantine"), "text") == [("284590",), ("?",)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_lines_of_a_file_may_come_in_any_batches(spark, inbox, files_per_batch):
+    def job():
+        path = str(inbox.root / "feed_lines")
+        return deliveries.watch_feed_lines(spark, path, inbox.output, files_per_batch)
+
+    text = ["datetime,A", "2017-06-01 00:00:00,280", "datetime,Other", "2017-06-01 01:00:00,281"]
+    spread = feed_file(1, "temperature", text)
+    header, line = feed_file(2, "humidity", ["datetime,B", "2017-06-01 00:00:00,50"])
+    inbox.deliver("feed_lines", *spread[2:], line)
+    inbox.deliver("feed_lines", *spread[:2])
+    assert rows_of(job().catch_up(), "city", "value") == [("A", 280), ("A", 281)]
+    assert rows_of(inbox.read("headless_lines")) == [line]
+    inbox.deliver("feed_lines", header)
+    stored = catch_up_after_a_stop(job, "headless_lines")
+    assert [row[3] for row in stored] == [280, 281, 50]
+    assert inbox.read("headless_lines").isEmpty()
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_monthly_statistics_take_in_late_rows(inbox, stations):
     def job():
