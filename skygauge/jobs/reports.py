@@ -58,16 +58,27 @@ def swing_chart(
     feed: Feed, stations: DataFrame, run: Run, *, strict: bool = False, **options
 ) -> DataFrame:
     """Each country's ranking by seasonal swing. ``options`` go to ``swing.chart``."""
-    unzoned = stations.where(F.col("tz").isNull()).select("city", F.lit("time zone").alias("lacks"))
-    left_out = _without_column(feed, stations, [TEMPERATURE]).unionByName(unzoned)
-    _report_left_out(left_out, run, SWING_CHART, strict)
+    _report_left_out(_without_swing(feed, stations), run, SWING_CHART, strict)
     chart = materialize(swing.chart(feed.numbers([TEMPERATURE]), stations, **options))
     reports.write_swing_chart(chart, run.path(SWING_CHART))
     return chart
 
 
+def swing_leaders(
+    feed: Feed, stations: DataFrame, run: Run, *, strict: bool = False, **options
+) -> DataFrame:
+    """Only the top of that chart, which is not stored. ``options`` go to ``chart_leaders``."""
+    _report_left_out(_without_swing(feed, stations), run, "swing_leaders", strict)
+    return swing.chart_leaders(feed.numbers([TEMPERATURE]), stations, **options)
+
+
+def _without_swing(feed: Feed, stations: DataFrame) -> DataFrame:
+    unzoned = stations.where(F.col("tz").isNull()).select("city", F.lit("time zone").alias("lacks"))
+    return _without_column(feed, stations, [TEMPERATURE]).unionByName(unzoned)
+
+
 def _without_column(feed: Feed, stations: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    missing = missing_stations(stations, feed.headers, metrics)
+    missing = missing_stations(stations, feed.headers(metrics), metrics)
     return missing.select("city", F.concat("metric", F.lit(" column")).alias("lacks"))
 
 

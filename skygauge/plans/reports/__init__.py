@@ -45,7 +45,8 @@ def swing_full_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swing_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's three widest summer-winter gaps of 2017, with their 2016 rank."""
-    return swing.top_of_chart(swing_full_chart(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return reports.swing_leaders(Feed(data.feed_lines), data.enriched_stations, _scratch_run(spark))
 
 
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygauge.functions.clock import DAY, instant
+from skygauge.operators.joins import Lookup
 from skygauge.operators.ranking import number_rows, top_k
+from skygauge.session import materialize
 from skygauge.weather.stations import in_local_time, join_country
 
 # The years that the chart compares by default, and how many cities lead it.
@@ -92,7 +94,7 @@ def swings(means: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _widest_first() -> list[Column]:
     # Rounded so that equal swings tie in whichever order their readings were summed.
-    return [F.round("swing", 10).desc(), F.asc("city")]
+    return [-F.round("swing", 10), F.col("city")]
 
 
 def ranked(city_swings: DataFrame) -> DataFrame:
@@ -120,13 +122,10 @@ def chart(
     ``prev_rank`` counts every city that had a swing then, even one that has none now. ``rank``
     counts only the cities with a swing in both years.
     """
-    if year == previous_year:
-        raise ValueError("the chart compares two different years")
-    afternoons = season_afternoons(temperatures, stations, (previous_year, year), seasons)
     city = Window.partitionBy("city")
     is_previous = F.col("year") == previous_year
     entrants = (
-        swings(seasonal_means(afternoons, seasons), stations)
+        _swings_of_both(temperatures, stations, year, previous_year, seasons)
         .withColumn("has_previous", F.bool_or(is_previous).over(city))
         .where("has_previous")
         .select("country", "city", "year", "swing")
@@ -139,6 +138,46 @@ def chart(
     )
 
 
+def chart_leaders(
+    temperatures: DataFrame,
+    stations: DataFrame,
+    k: int = LEADERS,
+    *,
+    year: int = CHART_YEAR,
+    previous_year: int = PREVIOUS_YEAR,
+    seasons: Seasons = DEFAULT_SEASONS,
+) -> DataFrame:
+    """The first ``k`` rows of each country's :func:`chart`, without ranking the other cities.
+
+    A leader's ``prev_rank`` is the number of cities that did not come after it in that year.
+    """
+    both = _swings_of_both(temperatures, stations, year, previous_year, seasons)
+    standing = F.when(F.col("year") == previous_year, F.struct(*_widest_first()))
+    cities = materialize(
+        both.groupBy("country", "city").agg(
+            F.max(F.when(F.col("year") == year, F.col("swing"))).alias("swing"),
+            F.max(standing).alias("standing"),
+        )
+    )
+    entrants = cities.where("swing IS NOT NULL AND standing IS NOT NULL")
+    first = Lookup(top_k(entrants, ["country"], _widest_first(), k, "rank"))
+    rivals = cities.select("country", F.col("standing").alias("rival"))
+    return (
+        first.join(rivals, ["country"], spread_by="rival", where=F.expr("rival <= standing"))
+        .groupBy("country", "city", "rank", "swing")
+        .agg(F.count("*").cast("int").alias("prev_rank"))
+    )
+
+
+def _swings_of_both(
+    temperatures: DataFrame, stations: DataFrame, year: int, previous_year: int, seasons: Seasons
+) -> DataFrame:
+    if year == previous_year:
+        raise ValueError("the chart compares two different years")
+    afternoons = season_afternoons(temperatures, stations, (previous_year, year), seasons)
+    return swings(seasonal_means(afternoons, seasons), stations)
+
+
 def top_of_chart(full_chart: DataFrame, k: int = LEADERS) -> DataFrame:
     """Each country's first ``k`` cities."""
     return full_chart.where(F.col("rank") <= k)
