@@ -90,3 +90,13 @@ def exact_percentiles(
         .groupBy(*keys)
         .agg(F.sum(count).alias(count), *percentiles)
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group, however large; of an even count, the mean of the middle two."""
+    numbered = number_rows(rows.select(*keys, value), keys, [value], "_position")
+    count = F.count("*")
+    middle = F.array(div(count + 1, 2), div(count + 2, 2)).alias("_middle")
+    wanted = rows.groupBy(*keys).agg(middle).withColumn("_position", F.explode("_middle"))
+    both = numbered.join(wanted, [*keys, "_position"])
+    return both.groupBy(*keys).agg(F.avg(value).alias("median"))

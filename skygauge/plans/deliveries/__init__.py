@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.jobs import corrections, ingest
+from skygauge.jobs import corrections, ingest, live_tables
 from skygauge.session import scratch_folder
 from skygauge.sources.inputs import Inputs
-from skygauge.weather import feed_audit
+from skygauge.weather import feed_audit, reconciliation
 from skygauge.weather.feed import Feed, file_headers, header_columns
 
 
@@ -69,12 +69,13 @@ def missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names whose data the reports lose because no station matches."""
     data = Inputs(spark, data_dir)
-    return feed_audit.unlisted_cities(
-        data.stations,
-        readings=data.readings,
-        conditions=data.conditions,
-        feed_lines=header_columns(file_headers(data.feed_lines)),
-    )
+    return feed_audit.unlisted_cities(data.stations, **data.city_mentions)
+
+
+def resolve_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of those names, the station that was probably meant."""
+    unlisted, stations = unlisted_cities(spark, data_dir), Inputs(spark, data_dir).stations
+    return live_tables.store_aliases(unlisted, stations, scratch_folder(spark))
 
 
 def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +87,9 @@ def subtract_archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings that the delivered files do not hold yet."""
     data = Inputs(spark, data_dir)
     return feed_audit.unarchived_readings(data.readings, Feed(data.feed_lines))
+
+
+def reconcile_archive_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month, what only the files or the live readings hold, and how they disagree."""
+    data = Inputs(spark, data_dir)
+    return reconciliation.reconcile(Feed(data.feed_lines), data.readings)

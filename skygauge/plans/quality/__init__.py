@@ -8,7 +8,7 @@ from skygauge.jobs import corrections, live_tables
 from skygauge.session import scratch_folder
 from skygauge.sources.inputs import Inputs
 from skygauge.weather import quality, regions
-from skygauge.weather.readings import temperatures
+from skygauge.weather.readings import current_versions, plausible, temperatures
 
 
 def validate_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +45,22 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor repeats exactly the same value."""
-    return quality.stuck_runs(Inputs(spark, data_dir).readings)
+    return quality.stuck_runs(current_versions(plausible(Inputs(spark, data_dir).readings)))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single temperatures that jump away from both neighbours in time."""
-    return quality.temperature_spikes(Inputs(spark, data_dir).readings)
+    current = current_versions(temperatures(Inputs(spark, data_dir).readings), ["city"])
+    return quality.temperature_spikes(current)
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's monthly bias against its neighbours."""
     data = Inputs(spark, data_dir)
     return regions.neighbour_check(temperatures(data.readings), data.stations)
+
+
+def quality_control_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current reading with its quality flag; the good ones are published."""
+    data = Inputs(spark, data_dir)
+    return live_tables.publish_good_readings(data.readings, data.stations, scratch_folder(spark))

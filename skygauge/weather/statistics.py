@@ -132,15 +132,13 @@ def daily_series(values: DataFrame, stations: DataFrame, *, local_days: bool = F
     day = F.to_date("ts_local" if local_days else "ts_utc").alias("day")
     timed_values = in_local_time(values, stations) if local_days else values
     in_order = F.sort_array(F.collect_list(F.struct("ts_utc", "value")))
-    return (
-        join_stations(timed_values, stations, "country")
-        .groupBy(*SERIES, day, "country")
-        .agg(
-            in_order["value"].alias("series"),
-            F.min("ts_utc").alias("first_ts"),
-            F.max("ts_utc").alias("last_ts"),
-        )
+    days = timed_values.groupBy(*SERIES, day).agg(
+        in_order["value"].alias("series"),
+        F.min("ts_utc").alias("first_ts"),
+        F.max("ts_utc").alias("last_ts"),
     )
+    columns = [*SERIES, "day", "country", "series", "first_ts", "last_ts"]
+    return join_country(days, stations).select(columns)
 
 
 def top_values(values: DataFrame, n: int = 20) -> DataFrame:
