@@ -13,6 +13,7 @@ from skygauge.jobs import (
     end_to_end,
     ingest,
     live_tables,
+    manifest,
     reports,
     station_table,
 )
@@ -20,6 +21,7 @@ from skygauge.plans.catalog import named_queries
 from skygauge.session import build_session
 from skygauge.sinks.reports import REPORTS, Run, new_run_stamp
 from skygauge.sinks.table import StoredTable
+from skygauge.sources.csv_files import read_manifest
 from skygauge.sources.inputs import Inputs
 from skygauge.sources.tables import SCHEMAS
 from skygauge.streaming.catalog import LIVE_TABLES
@@ -36,8 +38,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     paths = {name: getattr(args, name) for name in SCHEMAS}
+    data = Inputs(build_session(f"skygauge {args.command}"), args.input, **paths)
+    if args.manifest:
+        data.manifest = read_manifest(data.spark, args.manifest)
     try:
-        args.action(Inputs(build_session(f"skygauge {args.command}"), args.input, **paths), args)
+        args.action(data, args)
     except findings.DataQualityError as error:
         findings.log.error(error)
         return 1
@@ -62,35 +67,40 @@ def _monthly_stats(data: Inputs, args: Args) -> None:
 
 def _swing(data: Inputs, args: Args) -> None:
     """Store each country's ranking by summer-winter swing, and show its leaders."""
-    chart = reports.swing_chart(
-        Feed(data.feed_lines),
-        data.enriched_stations,
-        _announced_run(args),
-        strict=args.strict,
-        year=args.year,
-        previous_year=args.previous_year or args.year - 1,
-        seasons=swing.Seasons(args.summer, args.winter, tuple(args.hours)),
-    )
-    _show(swing.top_of_chart(chart, args.top).orderBy("country", "rank"), args)
+    job = Feed(data.feed_lines), data.enriched_stations, _announced_run(args)
+    options = {
+        "strict": args.strict,
+        "year": args.year,
+        "previous_year": args.previous_year or args.year - 1,
+        "seasons": swing.Seasons(args.summer, args.winter, tuple(args.hours)),
+    }
+    if args.leaders_only:
+        leaders = reports.swing_leaders(*job, k=args.top, **options)
+    else:
+        leaders = swing.top_of_chart(reports.swing_chart(*job, **options), args.top)
+    _show(leaders.orderBy("country", "rank"), args)
 
 
 def _export_documents(data: Inputs, args: Args) -> None:
     """Turn three stored reports into import-ready document collections."""
     stored = {name: getattr(args, name) for name in REPORTS}
     documents.export_documents(data.spark, args.output, **stored)
-    _list_collections(data, args.output)
+    _list_collections(args.output)
 
 
 def _run_all(data: Inputs, args: Args) -> None:
     """Ingest, locate, report and export. Give the same run id to resume."""
     run = _announced_run(args)
-    _list_collections(data, end_to_end.run_all(data, run.folder, run.stamp))
+    _list_collections(end_to_end.run_all(data, run.folder, run.stamp))
 
 
 def _ingest(data: Inputs, args: Args) -> None:
     """Load new wide files into the long readings and conditions tables."""
-    ingest.ingest_readings(data.deliveries, args.output)
-    ingest.ingest_conditions(data.deliveries, args.output)
+    if args.manifest:
+        manifest.load_by_manifest(data.path("feed_lines"), data.manifest, args.output)
+    else:
+        ingest.ingest_readings(data.deliveries, args.output)
+        ingest.ingest_conditions(data.deliveries, args.output)
 
 
 def _merge_deliveries(data: Inputs, args: Args) -> None:
@@ -121,6 +131,18 @@ def _validate(data: Inputs, args: Args) -> None:
     live_tables.validate_readings(data.readings, args.output)
 
 
+def _quality_control(data: Inputs, args: Args) -> None:
+    """Publish the live readings that pass every check, and quarantine the others."""
+    live_tables.publish_good_readings(data.readings, data.stations, args.output)
+
+
+def _resolve_names(data: Inputs, args: Args) -> None:
+    """Store aliases for city names without a station, and show those that need a decision."""
+    unlisted = feed_audit.unlisted_cities(data.stations, **data.city_mentions)
+    resolved = live_tables.store_aliases(unlisted, data.stations, args.output)
+    _show(resolved.where("status != 'matched'").orderBy("occurrences", ascending=False), args)
+
+
 def _hourly_table(data: Inputs, args: Args) -> None:
     """Store all four variables with one row per city and hour."""
     live_tables.store_hourly_weather(data.readings, data.conditions, args.output)
@@ -136,7 +158,7 @@ def _audit(data: Inputs, args: Args) -> None:
     if args.subject == "files":
         found = feed_audit.audit_files(Feed(data.feed_lines), strict=args.strict)
     elif args.subject == "columns":
-        headers = Feed(data.feed_lines).headers
+        headers = Feed(data.feed_lines).headers()
         found = feed_audit.missing_stations(data.stations, headers, strict=args.strict)
     else:
         found = scan_stations(data.station_lines, strict=args.strict)
@@ -173,9 +195,9 @@ def _announced_run(args: Args) -> Run:
     return Run(args.output, args.run_id)
 
 
-def _list_collections(data: Inputs, folder: str) -> None:
+def _list_collections(folder: str) -> None:
     for name in documents.COLLECTIONS:
-        print(name, *documents.collection(data.spark, folder, name).folders())
+        print(name, f"{folder}/{name}")
 
 
 def _show(rows: DataFrame, args: Args) -> None:
@@ -198,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name in SCHEMAS:
         option = f"--{name.replace('_', '-')}"
         inputs.add_argument(option, metavar="PATH", help=f"read {name} from here instead")
+    inputs.add_argument("--manifest", metavar="CSV", help="lines of file,metric for the wide files")
     output.add_argument("--output", metavar="FOLDER", required=True)
     run_id.add_argument("--run-id", default=new_run_stamp(), help="default: the time in ms")
     strict.add_argument("--strict", action="store_true", help="stop on a data problem")
@@ -234,6 +257,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--winter", default=swing.DEFAULT_SEASONS.winter, **months)
     option("--hours", type=int, nargs=2, default=swing.DEFAULT_SEASONS.hours, metavar="HOUR")
     option("-k", "--top", type=int, default=swing.LEADERS, help="leaders to show per country")
+    option("--leaders-only", action="store_true", help="do not rank and store the whole chart")
 
     option = command("export-documents", _export_documents, output)
     for report in ("--clear-spring", "--monthly-stats", "--swing-chart"):
@@ -244,6 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("upsert-readings", _upsert_readings, output)
     command("upsert-stations", _upsert_stations, output)
     command("validate", _validate, output)
+    command("quality-control", _quality_control, output)
+    command("resolve-names", _resolve_names, output, console)
     command("hourly-table", _hourly_table, output)
     command("export-csv", _export_csv, output)
 

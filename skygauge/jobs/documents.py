@@ -5,16 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygauge.filesystem import escape_glob
 from skygauge.sinks import reports
-from skygauge.sinks.table import StoredTable
+from skygauge.sinks.publish import publish
 
-# The collections of the clear-spring, monthly-statistics and swing reports.
-COLLECTIONS = ("query1", "query2", "query3")
-
-
-def collection(spark: SparkSession, folder: str, name: str) -> StoredTable:
-    """One exported collection. Its ``folders()`` hold the JSON Lines files to import."""
-    return StoredTable(spark, f"{folder}/{name}", file_format="json")
+# The collections of the clear-spring, monthly-statistics and swing reports, and their documents.
+COLLECTIONS = {
+    "query1": "_id string, year string, cities array<string>",
+    "query2": "_id string, ID string, value map<string, double>",
+    "query3": "_id string, ID string, value struct<_1: double, _2: bigint>",
+}
 
 
 def export_documents(
@@ -22,8 +22,8 @@ def export_documents(
 ) -> None:
     """Replace the collections in ``folder`` with the reports stored at the three paths.
 
-    Documents keep their stored form and gain an ``_id`` made from their key, so a database that
-    upserts by id keeps one copy however often they are exported.
+    ``<folder>/<collection>`` then holds the current documents alone, as JSON Lines. They keep their
+    stored form and gain an ``_id`` made from their key, which is the same in every export.
     """
     springs = reports.read_report(spark, clear_spring, reports.CLEAR_SPRING_SCHEMA)
     stats = reports.read_report(spark, monthly_stats, reports.MONTHLY_STATS_SCHEMA)
@@ -34,7 +34,7 @@ def export_documents(
         chart.select(F.col("ID").alias("_id"), "ID", "value"),
     )
     for name, documents in zip(COLLECTIONS, contents):
-        collection(spark, folder, name).replace(documents)
+        publish(spark, f"{folder}/{name}", documents.write.json)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +46,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         [value["_1"].alias("swing"), value["_2"].cast("int").alias("prev_position")],
     )
     flat = [
-        collection(spark, folder, name)
-        .read()
-        .select(F.lit(name).alias("collection"), F.col("_id").alias("doc_id"), *columns)
-        for name, columns in zip(COLLECTIONS, details)
+        reports.read_report(spark, escape_glob(f"{folder}/{name}"), schema).select(
+            F.lit(name).alias("collection"), F.col("_id").alias("doc_id"), *columns
+        )
+        for (name, schema), columns in zip(COLLECTIONS.items(), details)
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flat)

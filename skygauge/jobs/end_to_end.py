@@ -1,52 +1,36 @@
 """The whole chain in one restartable run: ingest, locate, report, export."""
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.filesystem import FileSystem
 from skygauge.functions.plausibility import TEMPERATURE
 from skygauge.jobs import documents, ingest
 from skygauge.sinks import reports
+from skygauge.sinks.publish import is_published, publish
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.inputs import Inputs
 from skygauge.weather import clear_sky, statistics, swing
 
 
-class Stages:
-    """Remembers which stages of a run have finished, and where each left its output.
-
-    Every attempt gets a new folder, which takes the place of any half-written one before it.
-    """
-
-    def __init__(self, spark: SparkSession, run_folder: str):
-        self._files = FileSystem(spark)
-        self._folder = run_folder
-
-    def run(self, name: str, write: Callable[[str], object]) -> str:
-        """Call ``write`` with a new path unless the stage has finished; return its output path."""
-        record = f"{self._folder}/_finished/{name}.json"
-        if not self._files.exists(record):
-            attempt = f"{name}/{uuid.uuid4().hex[:12]}"
-            write(f"{self._folder}/{attempt}")
-            self._files.create_json(record, {"output": attempt})
-        return f"{self._folder}/{self._files.read_json(record)['output']}"
-
-
 def run_all(inputs: Inputs, output_folder: str, run_id: str) -> str:
     """Run every unfinished stage under ``<output_folder>/<run_id>``; return the export's folder.
 
+    A stage has finished once its folder is published there; broken attempts lie elsewhere.
     Unlike the single report jobs, these reports work on the cleaned tables, so repaired values
     count and implausible ones do not.
     """
     spark = inputs.spark
-    stages = Stages(spark, f"{output_folder}/{run_id}")
 
-    numbers = stages.run("readings", lambda to: ingest.ingest_readings(inputs.deliveries, to))
-    skies = stages.run("conditions", lambda to: ingest.ingest_conditions(inputs.deliveries, to))
-    located = stages.run("stations", lambda to: inputs.enriched_stations.write.parquet(to))
+    def stage(name: str, write: Callable[[str], object]) -> str:
+        path = f"{output_folder}/{run_id}/{name}"
+        if not is_published(spark, path):
+            publish(spark, path, write)
+        return path
+
+    numbers = stage("readings", lambda to: ingest.ingest_readings(inputs.deliveries, to))
+    skies = stage("conditions", lambda to: ingest.ingest_conditions(inputs.deliveries, to))
+    located = stage("stations", lambda to: inputs.enriched_stations.write.parquet(to))
     readings = StoredTable(spark, f"{numbers}/readings").read()
     conditions = StoredTable(spark, f"{skies}/conditions").read()
     stations = spark.read.parquet(located)
@@ -64,5 +48,5 @@ def run_all(inputs: Inputs, output_folder: str, run_id: str) -> str:
         reports.write_swing_chart(swing.chart(temperatures, stations), path)
 
     writers = (clear_spring, monthly_stats, swing_chart)
-    stored = {name: stages.run(name, write) for name, write in zip(reports.REPORTS, writers)}
-    return stages.run("documents", lambda to: documents.export_documents(spark, to, **stored))
+    stored = {name: stage(name, write) for name, write in zip(reports.REPORTS, writers)}
+    return stage("documents", lambda to: documents.export_documents(spark, to, **stored))

@@ -78,7 +78,7 @@ def _write_per_metric(stored: DataFrame, order: list[str], path: str) -> None:
 
 
 def write_swing_chart(chart: DataFrame, path: str) -> None:
-    """One folder per country, in rank order; a very long chart continues over several files.
+    """One folder per country, in rank order. Any chart may span files, which follow by name.
 
     ``value`` holds the swing and the previous rank counted from 0. Folder names are URL-encoded,
     since not every file system takes accents.

@@ -8,6 +8,7 @@ import pytest
 from skygauge.cli import main
 from skygauge.functions.clock import HOUR
 from skygauge.jobs import documents
+from skygauge.sinks.publish import publish
 from skygauge.sinks.reports import REPORTS
 from skygauge.sinks.table import StoredTable
 from skygauge.streaming.catalog import LIVE_TABLES
@@ -120,8 +121,9 @@ def test_the_swing_chart_is_stored_per_country_in_rank_order(reports):
     ]
 
 
-def test_the_swing_command_shows_the_leaders_of_any_two_years(inputs, tmp_path, capsys):
-    years = ["--year", "2016", "--previous-year", "2017"]
+@pytest.mark.parametrize("extent", [[], ["--leaders-only"]])
+def test_the_swing_command_shows_the_leaders_of_any_two_years(inputs, tmp_path, capsys, extent):
+    years = ["--year", "2016", "--previous-year", "2017", *extent]
     main(["swing", *inputs, "--output", str(tmp_path), "-k", "1", *years])
     shown = capsys.readouterr().out
     assert "Alpha" in shown
@@ -138,7 +140,9 @@ def test_a_second_export_leaves_one_nested_document_per_id(spark, reports, tmp_p
     ids = rows_of(documents.read_documents(spark, str(tmp_path)), "collection", "doc_id")
     assert len(ids) == len(set(ids)) == 9
     assert ("query2", "humidity:Élan 2017-06") in ids
-    [chart] = documents.collection(spark, str(tmp_path), "query3").folders()
+    as_imported = [spark.read.json(str(tmp_path / name)).count() for name in documents.COLLECTIONS]
+    assert as_imported == [1, 6, 2]
+    chart = tmp_path / "query3"
     leader = "Élan ; Beta Town"
     assert only_file(chart)[0] == {"_id": leader, "ID": leader, "value": {"_1": 20, "_2": 1}}
 
@@ -146,17 +150,33 @@ def test_a_second_export_leaves_one_nested_document_per_id(spark, reports, tmp_p
 def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, inputs, tmp_path):
     def run(run_id):
         main(["run-all", *inputs, "--output", str(tmp_path), "--run-id", run_id])
-        record = json.loads((tmp_path / run_id / "_finished/documents.json").read_text())
-        return documents.read_documents(spark, str(tmp_path / run_id / record["output"]))
+        return documents.read_documents(spark, str(tmp_path / run_id / "documents"))
 
     stages = ["readings", "conditions", "stations", *REPORTS, "documents"]
     for stage in stages:
-        with stop_before(f"_finished/{stage}"), pytest.raises(Stopped):
+        with stop_before(rf"/{stage}-\w+/_published"), pytest.raises(Stopped):
             run("broken")
     resumed = run("broken")
     assert rows_of(resumed) == rows_of(run("unbroken"))
     assert rows_of(resumed.where("doc_id LIKE 'pressure%'"), "max_value") == [(1013.25,)]
-    assert [len(list((tmp_path / "broken" / stage).iterdir())) for stage in stages] == [2] * 7
+    assert {found.name for found in (tmp_path / "broken").iterdir()} == {*stages, "_attempts"}
+    assert spark.read.json(str(tmp_path / "broken/documents/query2")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "broken/stations")).count() == 2
+
+
+def test_a_folder_that_the_library_did_not_publish_is_left_alone(spark, tmp_path):
+    notes = write_lines(tmp_path / "query1/notes.txt", ["mine"])
+    with pytest.raises(FileExistsError):
+        publish(spark, str(tmp_path / "query1"), spark.range(1).write.json)
+    assert Path(notes).exists()
+
+
+def test_a_manifest_lets_a_report_read_files_of_any_name(inputs, tmp_path):
+    feed = ["--feed-lines", write_lines(tmp_path / "in/temps_2017.txt", TEMPERATURES)]
+    listed = write_lines(tmp_path / "manifest.csv", ["file,metric", "temps_2017.txt,temperature"])
+    output = ["--output", str(tmp_path), "--run-id", "1"]
+    main(["monthly-stats", *inputs, *feed, "--manifest", listed, *output])
+    assert len(only_file(tmp_path / "monthly_stats/1/metric=temperature")) == 4
 
 
 @pytest.mark.parametrize(
@@ -168,6 +188,8 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, inputs, t
         (["upsert-stations"], "stations"),
         (["refresh-stats", "--edition", "1"], "monthly_stats"),
         (["validate"], "accepted_readings"),
+        (["quality-control"], "good_readings"),
+        (["resolve-names"], "city_aliases"),
         (["hourly-table"], "hourly_weather"),
     ],
 )
