@@ -13,6 +13,7 @@ from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings, write_table
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
+MAIN = ("clear_spring", "country_monthly", "swing")
 DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
@@ -35,8 +36,8 @@ def explaining_every_step(spark):
         yield
 
 
-def in_sweep_unless_report(name):
-    is_report = QUERIES[name].__module__ == reports.__name__
+def in_sweep_unless_report(name, prefixes=""):
+    is_report = QUERIES[name].__module__ == reports.__name__ and name.startswith(prefixes)
     return pytest.param(name, marks=[] if is_report else [pytest.mark.sweep])
 
 
@@ -59,8 +60,7 @@ def test_on_awkward_tables_without_cross_joins_or_row_wise_python(spark, awkward
         result.collect()
 
 
-@pytest.mark.sweep
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize("name", [in_sweep_unless_report(name, MAIN) for name in STATED_IN_SQL])
 def test_on_awkward_tables_as_if_they_were_large(spark, awkward_dir, name):
     query = QUERIES[name]
     with settings(spark, AS_IF_LARGE):
