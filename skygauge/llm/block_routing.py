@@ -3,7 +3,8 @@
 Streaming every document through every shard of the corpus would take quadratic work. Fingerprints
 say which few shards can matter to a block; what really matches is decided on the words.
 
-Block b of a text holds the windows that start at its words 64b to 64b + 63.
+Block b of a text holds the windows that start at its words 64b to 64b + 63. A fingerprint occurs
+at site 2b if its windows lie in that block, and at site 2b + 1 if they run on into the next.
 """
 
 from collections.abc import Iterator
@@ -27,8 +28,8 @@ from skygauge.llm.corpus import arrow_schema, record_batch, row_slices
 BLOCK_WORDS = 64
 RECORDS_AT_ONCE = 500_000
 
-_FIELDS = {"hashes": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
-_PACKED = "bucket long, hashes binary, doc_ids binary, blocks binary"
+_FIELDS = {"hashes": np.uint64, "doc_ids": np.int64, "sites": np.int32}
+_PACKED = "bucket long, hashes binary, doc_ids binary, sites binary"
 _LINKS = "doc_id long, block int, source_id long, source_block int, crowded boolean"
 _BYTES_PER_WORD = 4
 
@@ -40,9 +41,9 @@ def fingerprint_links(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     ``texts`` has ``doc_id``, ``text_hash``, ``text`` and the ``block`` at which the text begins. A
     window's fingerprint is the least hash of its runs of ``gram`` words, so equal windows always
-    share one. If only two blocks hold a fingerprint, their link is the only one there can be.
-    Otherwise it is ``crowded``: every holder is linked, but unless ``gram`` is the whole window,
-    an equal window may lie in another holder than the first.
+    share one. If a fingerprint has only two sites, their link is the only one there can be.
+    Otherwise it is ``crowded``: every site is linked, but unless ``gram`` is the whole window, an
+    equal window may lie at another site than the first.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records = size / _BYTES_PER_WORD * 2 / (window - gram + 2)
@@ -76,8 +77,13 @@ def _fingerprints(rows: pa.RecordBatch, texts: pa.Array, window: int, gram: int)
     text, place = expand(np.maximum(words.counts - window + 1, 0))
     least, block = least[words.offsets[text] + place], place // BLOCK_WORDS
     new = np.flatnonzero(run_heads(least, text, block))
-    blocks = rows["block"].to_numpy()[text[new]] + block[new]
-    return mix(least[new]), rows["doc_id"].to_numpy()[text[new]], blocks.astype(np.int32)
+    least, text, block = least[new], text[new], block[new]
+    opens_run = run_heads(least, text)
+    run = np.cumsum(opens_run) - 1
+    straddles = np.bincount(run)[run] == 2
+    sites = 2 * (rows["block"].to_numpy()[text] + block) + straddles
+    kept = opens_run | ~straddles
+    return mix(least[kept]), rows["doc_id"].to_numpy()[text[kept]], sites[kept].astype(np.int32)
 
 
 def _chunks(pieces: Iterator[Records]) -> Iterator[Records]:
@@ -99,7 +105,7 @@ def _salt_crowds(records: Records) -> Records:
     If there are more, they all meet each other under a fingerprint salted for this chunk.
     """
     order = np.argsort(records[0], kind="stable")
-    hashes, doc_ids, blocks = (column[order] for column in records)
+    hashes, doc_ids, sites = (column[order] for column in records)
     heads = run_heads(hashes)
     group = np.cumsum(heads) - 1
     documents = np.cumsum(run_heads(hashes, doc_ids))
@@ -109,7 +115,7 @@ def _salt_crowds(records: Records) -> Records:
     return (
         np.concatenate([hashes[leading], salted]),
         np.concatenate([doc_ids[leading], doc_ids[crowded]]),
-        np.concatenate([blocks[leading], blocks[crowded]]),
+        np.concatenate([sites[leading], sites[crowded]]),
     )
 
 
@@ -125,20 +131,22 @@ def _by_bucket(records: Records, n_buckets: int) -> dict:
     }
 
 
-def _link_to_first(hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray) -> dict:
+def _link_to_first(hashes: np.ndarray, doc_ids: np.ndarray, sites: np.ndarray) -> dict:
     order = np.argsort(hashes)
     heads = run_heads(hashes[order])
     order = order[~(heads & np.roll(heads, -1))]
-    order = order[np.lexsort((blocks[order], doc_ids[order], hashes[order]))]
-    doc_ids, blocks, heads = doc_ids[order], blocks[order], run_heads(hashes[order])
+    order = order[np.lexsort((sites[order], doc_ids[order], hashes[order]))]
+    doc_ids, sites, heads = doc_ids[order], sites[order], run_heads(hashes[order])
     group = np.cumsum(heads) - 1
-    source_ids = doc_ids[heads][group]
+    source_ids, source_sites = doc_ids[heads][group], sites[heads][group]
     spans_documents = np.bincount(group, doc_ids != source_ids)[group] > 0
-    links = {
-        "doc_id": doc_ids,
-        "block": blocks,
-        "source_id": source_ids,
-        "source_block": blocks[heads][group],
-        "crowded": np.bincount(group)[group] > 2,
+
+    own_blocks, source_blocks = 1 + sites % 2, 1 + source_sites % 2
+    record, pair = expand(own_blocks * source_blocks * spans_documents)
+    return {
+        "doc_id": doc_ids[record],
+        "block": sites[record] // 2 + pair % own_blocks[record],
+        "source_id": source_ids[record],
+        "source_block": source_sites[record] // 2 + pair // own_blocks[record],
+        "crowded": np.bincount(group)[group[record]] > 2,
     }
-    return {name: column[spans_documents] for name, column in links.items()}

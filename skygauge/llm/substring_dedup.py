@@ -49,6 +49,7 @@ BROADCAST_BLOCK_BYTES = 4096
 _BLOCK = ["doc_id", "block"]
 _SOURCE = ["source_id", "source_block"]
 _NEIGHBOURING_BLOCKS = 16
+_BROADCAST_SHARD = -1
 _SPANS = "doc_id long, text_hash long, begin long, end long"
 
 
@@ -63,20 +64,20 @@ def repeated_spans(
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     whole = texts.withColumn("block", F.lit(0))
     coarse = materialize(fingerprint_links(whole, min_words, min(min_words // 2 + 2, min_words)))
-    blocks = materialize(_cut_blocks(texts, coarse.select(_BLOCK).distinct(), min_words))
-    crowded = blocks.join(coarse.where("crowded").hint("merge"), _BLOCK, "left_semi")
-    fine = fingerprint_links(materialize(crowded), min_words, min_words)
+    blocks = materialize(_cut_blocks(texts, coarse, min_words))
+    fine = fingerprint_links(blocks.where("crowded"), min_words, min_words)
     links = coarse.where("NOT crowded").union(fine).where("source_id < doc_id")
     links = materialize(links.select(*_BLOCK, *_SOURCE))
 
-    demand = links.groupBy(_SOURCE).count().toDF(*_BLOCK, "demand")
-    reference = materialize(blocks.join(demand.hint("merge"), _BLOCK))
-    small = reference.where(F.octet_length("text") <= BROADCAST_BLOCK_BYTES)
-    hot = materialize(small.orderBy(F.desc("demand"), *_BLOCK, "text_hash").limit(shard_blocks))
-    cold = reference.join(F.broadcast(hot), [*_BLOCK, "text_hash"], "left_anti")
+    reference = materialize(links.groupBy(_SOURCE).count().toDF(*_BLOCK, "demand"))
+    in_demand = F.broadcast(reference.orderBy(F.desc("demand"), *_BLOCK).limit(shard_blocks))
+    hot = _fit_for_broadcast(blocks.join(in_demand, _BLOCK, "left_semi"))
     n_shards = reference.count() // shard_blocks + 1
-    return _match_broadcast_shard(blocks, links, hot, min_words).union(
-        _match_routed_shards(blocks, links, cold, n_shards, min_words)
+    seated = blocks.join(_seats(links, hot, n_shards).hint("merge"), _BLOCK)
+    seated = seated.select(*ROW_KEY, "block", "text", F.inline("seats"))
+    stays = F.col("shard") == _BROADCAST_SHARD
+    return _match_broadcast_shard(seated.where(stays), hot, min_words).union(
+        _match_routed_shards(seated.where(~stays), min_words)
     )
 
 
@@ -99,29 +100,52 @@ def substring_dedup_report(
     return edited.select("doc_id", "edited.*")
 
 
-def _cut_blocks(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """The ``text`` of the wanted blocks: their words, and those that finish their last window."""
+def _cut_blocks(texts: DataFrame, links: DataFrame, min_words: int) -> DataFrame:
+    """The ``text`` of each linked block: its words, and those that finish its last window."""
 
     def cut(rows: pa.RecordBatch, some: pa.Array) -> dict:
         words = Words.of(some)
-        row, block = _flatten(rows["blocks"])
-        exists = block * BLOCK_WORDS < words.counts[row]
-        row, block = row[exists], block[exists]
+        row, wanted = _flatten(rows["wanted"])
+        exists = wanted // 2 * BLOCK_WORDS < words.counts[row]
+        row, (block, crowded) = row[exists], np.divmod(wanted[exists], 2)
         first = words.offsets[row] + block * BLOCK_WORDS
         last = np.minimum(first + BLOCK_WORDS + min_words - 1, words.offsets[row + 1]) - 1
-        data = words.data.tobytes()
-        pieces = [data[i:j] for i, j in zip(words.starts[first].tolist(), words.ends[last].tolist())]
-        return {name: rows[name].take(row) for name in ROW_KEY} | {"block": block, "text": pieces}
-
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
-    holders = texts.join(measured(by_document), "doc_id")
-    schema = "doc_id long, text_hash long, block int, text string"
-    return flat_map_texts(holders, cut, schema).distinct()
+        data, spans = words.data.tobytes(), zip(words.starts[first], words.ends[last])
+        return {name: rows[name].take(row) for name in ROW_KEY} | {
+            "block": block,
+            "crowded": crowded == 1,
+            "text": [data[begin:end] for begin, end in spans],
+        }
+
+    linked = links.groupBy(_BLOCK).agg(F.max("crowded").cast("int").alias("crowded"))
+    wanted = linked.groupBy("doc_id").agg(F.expr("collect_list(2 * block + crowded) AS wanted"))
+    schema = "doc_id long, text_hash long, block int, crowded boolean, text string"
+    return flat_map_texts(texts.join(measured(wanted), "doc_id"), cut, schema)
+
+
+def _fit_for_broadcast(blocks: DataFrame) -> DataFrame:
+    """The blocks that have one text, and a short one; a repeated id may give a block several."""
+    short = F.when(F.octet_length("text") <= BROADCAST_BLOCK_BYTES, F.col("text"))
+    only = F.when(F.min("text_hash") == F.max("text_hash"), F.max(short))
+    return materialize(blocks.groupBy(_BLOCK).agg(only.alias("text")).dropna())
+
+
+def _seats(links: DataFrame, hot: DataFrame, n_shards: int) -> DataFrame:
+    """For each block, the shard that it is a part of and those that it is ``streamed`` through."""
+    is_hot = F.broadcast(hot.select(*_BLOCK, F.lit(True)).toDF(*_SOURCE, "is_hot"))
+    neighbourhood = F.xxhash64("source_id", F.floor(F.col("source_block") / _NEIGHBOURING_BLOCKS))
+    shard = F.when(F.col("is_hot"), _BROADCAST_SHARD).otherwise(F.pmod(neighbourhood, n_shards))
+    ends = F.expr("stack(2, doc_id, block, true, source_id, source_block, false)")
+    return (
+        links.join(is_hot, _SOURCE, "left")
+        .select(shard.alias("shard"), ends.alias(*_BLOCK, "streamed"))
+        .where(F.col("streamed") | (F.col("shard") != _BROADCAST_SHARD))
+        .groupBy(_BLOCK)
+        .agg(F.collect_set(F.struct("shard", "streamed")).alias("seats"))
+    )
 
 
-def _match_broadcast_shard(
-    blocks: DataFrame, links: DataFrame, shard: DataFrame, min_words: int
-) -> DataFrame:
+def _match_broadcast_shard(blocks: DataFrame, shard: DataFrame, min_words: int) -> DataFrame:
     passages = sorted((row.doc_id, _words(row.text)) for row in shard.collect())
     shared = blocks.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(passages)))
     schema = arrow_schema(_SPANS)
@@ -131,32 +155,26 @@ def _match_broadcast_shard(
             spans = _spans(SuffixAutomaton(*shared.value), python_rows(rows), min_words)
             yield pa.RecordBatch.from_pylist(list(spans), schema)
 
-    needing = links.join(F.broadcast(shard.select(_BLOCK).toDF(*_SOURCE)), _SOURCE, "left_semi")
-    return blocks.join(needing.hint("merge"), _BLOCK, "left_semi").mapInArrow(match, _SPANS)
+    return blocks.mapInArrow(match, _SPANS)
 
 
-def _match_routed_shards(
-    blocks: DataFrame, links: DataFrame, reference: DataFrame, n_shards: int, min_words: int
-) -> DataFrame:
+def _match_routed_shards(blocks: DataFrame, min_words: int) -> DataFrame:
+    """A task holds one automaton at a time; the blocks that visit it pass by as a stream."""
     schema = arrow_schema(_SPANS)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for some, _ in row_slices(batches) for row in python_rows(some))
         for (_, streamed), part in itertools.groupby(rows, lambda r: (r["shard"], r["streamed"])):
             if not streamed:
-                automaton = SuffixAutomaton.of((row["doc_id"], _words(row["text"])) for row in part)
+                passages = sorted({(row["doc_id"], row["text"]) for row in part})
+                automaton = SuffixAutomaton.of((doc_id, _words(text)) for doc_id, text in passages)
                 continue
             spans = _spans(automaton, part, min_words)
             while some := list(itertools.islice(spans, 10_000)):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
-    shard = F.pmod(F.xxhash64("doc_id", F.floor(F.col("block") / _NEIGHBOURING_BLOCKS)), n_shards)
-    passages = reference.drop("demand").withColumns({"shard": shard, "streamed": F.lit(False)})
-    homes = passages.select(*_BLOCK, "shard").toDF(*_SOURCE, "shard")
-    routes = links.join(homes.hint("merge"), _SOURCE).select(*_BLOCK, "shard").distinct()
-    visitors = blocks.join(routes.hint("merge"), _BLOCK).withColumn("streamed", F.lit(True))
-    together = passages.unionByName(visitors).repartition("shard")
-    return together.sortWithinPartitions("shard", "streamed", "doc_id").mapInArrow(match, _SPANS)
+    by_shard = blocks.repartition("shard").sortWithinPartitions("shard", "streamed")
+    return by_shard.mapInArrow(match, _SPANS)
 
 
 def _words(text: str) -> list[bytes]:
