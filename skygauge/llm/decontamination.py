@@ -140,7 +140,7 @@ def _is_slot(template_token: Column) -> Column:
 
 
 def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case token ``values`` and, token for token, its ``template``."""
+    """Replace ``text`` by its tokens' lower-case ``values`` and their ``template``."""
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
@@ -217,6 +217,7 @@ def _consistent_tokens(hits: DataFrame, match: Sequence[str], rule: MatchRule) -
         )
     )
     consistent = F.least(n_values(1), n_values(-1)) >= rule.min_consistency * F.size("replacements")
-    vouched = F.create_map(F.lit(True), "copied", F.lit(False), F.when(consistent, F.col("matched")))
+    rewritten = F.when(consistent, F.col("matched"))
+    vouched = F.create_map(F.lit(True), "copied", F.lit(False), rewritten)
     by_kind = copies.select(*match, F.explode(vouched).alias("verbatim", "positions"))
     return by_kind.select(*match, "verbatim", F.explode("positions").alias("position"))

@@ -29,7 +29,7 @@ class HiddenMarkovModel(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> "HiddenMarkovModel":
-        """The M-step. Each state's emissions are drawn towards ``unigram`` by one count a symbol."""
+        """The M-step. Emissions are drawn towards ``unigram`` by one count for each symbol."""
         transitions, emissions = np.split(counts, [counts.shape[1]])
         return cls._normalised(transitions + 0.1, emissions + len(unigram) * unigram[:, None])
 

@@ -33,7 +33,7 @@ UNSEEN_FREQUENCY = 1e-8
 
 
 class _FrequencyTable:
-    """For each known string, its log frequency above the unseen level in the languages having it."""
+    """Each known string's log frequency above the unseen level, in the languages that have it."""
 
     def __init__(self, entries: pa.Table, languages: list[str]):
         hashes = string_hashes(entries["item"].combine_chunks())
@@ -98,7 +98,7 @@ class LanguageIdentifier:
         return cls(languages, word_table, table(ngrams, "gram", F.length("gram")), longest_ngram)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """For every row ``doc_id``, ``lang_pred`` and its confidence ``score``, from the text alone.
+        """For every row ``doc_id``, ``lang_pred`` and a confidence ``score``, by its text alone.
 
         A null text, one without a letter, and every text if nothing was learned, is ``und`` with
         score 0. Ties, as for a script never seen, go to the language with the most training words.

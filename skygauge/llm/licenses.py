@@ -90,7 +90,8 @@ class LicenseScanner:
         weights, bias = _fit_softmax(*examples(0), len(ngrams), len(templates) + 1)
         held_out, labels = examples(1)
         sharpness, shift = _calibrate(held_out.times(weights) + bias, labels)
-        return cls([UNKNOWN, *templates], ngrams, sharpness * weights, sharpness * bias + shift, pairs)
+        weights, bias = sharpness * weights, sharpness * bias + shift
+        return cls([UNKNOWN, *templates], ngrams, weights, bias, pairs)
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """The calibrated probability of each of the ``classes`` for each paragraph."""

@@ -130,7 +130,7 @@ def _sections(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _outline(text: str, min_chars: int) -> Iterator[dict]:
-    """The sections of a text. An anchor hashes a line, extended by the next ones while too short."""
+    """The sections of a text. An anchor hashes a line, with the next ones if it is too short."""
     stripped = [line.strip() for line in text.split("\n")]
     numbers = [number for number, line in enumerate(stripped) if line]
     for begin in range(0, len(numbers), SECTION_LINES):

@@ -68,7 +68,7 @@ class SuffixAutomaton(NamedTuple):
     def maximal_spans(
         self, words: Iterable[Hashable], doc_id: int, min_words: int
     ) -> list[list[int]]:
-        """The half-open spans covered by matches of ``min_words`` or more, merged where they meet."""
+        """The half-open spans that matches of ``min_words`` or more cover without a gap."""
         spans = []
         for end, length in enumerate(self.matching_statistics(words, doc_id), 1):
             if length >= min_words:

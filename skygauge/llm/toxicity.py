@@ -142,10 +142,10 @@ def _leaning(toxic, clean, toxic_share: float, functions):
 
 def _fit_lexicon(examples: DataFrame, deobfuscator: Deobfuscator, max_terms: int) -> _Lexicon:
     def count(rows: pa.RecordBatch, texts: pa.Array) -> dict:
-        parts = []
+        labels, parts = rows["toxic"].to_numpy(), []
         for terms, hashes in _words_and_stems(letter_tokens(deobfuscator.restore(texts))):
             text, term, _ = terms.counts_by(np.arange(len(texts)))
-            cells = np.bincount(2 * term + rows["toxic"].to_numpy()[text], minlength=2 * len(hashes))
+            cells = np.bincount(2 * term + labels[text], minlength=2 * len(hashes))
             parts.append((hashes, cells[0::2], cells[1::2]))
         return dict(zip(("term", "clean", "toxic"), map(np.concatenate, zip(*parts))))
 

@@ -5,7 +5,9 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SCHEMA = pa.schema(
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+)
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """
@@ -43,10 +45,9 @@ def texts_of(values):
 def documents(spark, rows):
     """A table from texts, numbered from 0, or from tuples of id, text and perhaps language."""
     rows = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
-    full = [(i, text, [*rest, None][0], None, text and len(text) or None) for i, text, *rest in rows]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
-    table = pa.Table.from_pylist([dict(zip(COLUMNS, r)) for r in full], pa.schema(zip(COLUMNS, kinds)))
-    return spark.createDataFrame(table).coalesce(2)
+    records = [dict(zip(SCHEMA.names, row)) for row in rows]
+    records = [record | {"n_chars": len(record["text"] or "") or None} for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(records, SCHEMA)).coalesce(2)
 
 
 def with_clashing_columns(docs):

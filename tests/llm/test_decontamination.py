@@ -1,5 +1,7 @@
 """Benchmark items, as they are and with other values. All questions are made up for the tests."""
 
+import re
+
 import pytest
 
 from skygauge.llm.decontamination import contamination_report, drop_contaminated, find_leaks
@@ -20,7 +22,8 @@ def benchmark(spark, rows):
 
 
 def test_copies_and_consistent_rewrites_are_caught(spark, either_scale):
-    items = benchmark(spark, [(1, ITEM), (2, ROLL_CALL), (3, "Why do owls sleep by day?"), (4, "Yes.")])
+    questions = [ITEM, ROLL_CALL, "Why do owls sleep by day?", "Yes."]
+    items = benchmark(spark, list(enumerate(questions, 1)))
     cases = [
         (f"{prose(0, 30)} {ITEM} {prose(1, 30)}", (1, False)),
         (ITEM.upper().replace(" ", "!! "), (1, False)),
@@ -36,14 +39,14 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_scale):
         ("Yes.", (None, False)),
     ]
     report = contamination_report(documents(spark, [text for text, _ in cases]), items)
-    expected = [(n, item is not None, item, changed) for n, (_, (item, changed)) in enumerate(cases)]
+    expected = [(n, leak[0] is not None, *leak) for n, (_, leak) in enumerate(cases)]
     assert rows_of(report, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
 def test_no_python_runs_on_the_executors(spark):
     leaks = find_leaks(documents(spark, [ITEM]), benchmark(spark, [(1, ITEM)]))
     plan = leaks._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_the_sample_corpus_is_flagged_as_by_a_substring_search(spark, sample_dir):

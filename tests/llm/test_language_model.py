@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, odd_documents, prose
 
 CHAIN = HiddenMarkovModel.initial(np.full(4, 0.25), n_states=3, seed=1)
 SEQUENCES = [[1, 2, 0], [0], [3, 1, 1, 2, 0], [2, 0]]
-SMALL = Training(n_states=4, own_symbols=20, word_classes=8, head_words=30, warm_up_rounds=2, passes=1)
+SMALL = Training(own_symbols=20, word_classes=8, head_words=30, warm_up_rounds=2, passes=1)
 
 
 def paths(symbols):
@@ -26,7 +26,8 @@ def paths(symbols):
 
 
 def test_the_forward_recursion_sums_all_paths():
-    found = CHAIN.log10_likelihoods(np.concatenate(SEQUENCES), offsets_of(list(map(len, SEQUENCES))))
+    offsets = offsets_of(list(map(len, SEQUENCES)))
+    found = CHAIN.log10_likelihoods(np.concatenate(SEQUENCES), offsets)
     assert 10**found == pytest.approx([sum(p for _, p in paths(each)) for each in SEQUENCES])
 
 
@@ -50,7 +51,8 @@ def test_counts_are_exact_beyond_the_broadcast_head(spark):
     scored = [*training[:3], f"THE the unseen unseen {prose('new', 200)}", ""]
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    rows = rows_of(LanguageModel.fit(documents(spark, training), SMALL).score(documents(spark, scored)))
+    model = LanguageModel.fit(documents(spark, training), SMALL)
+    rows = rows_of(model.score(documents(spark, scored)))
     for (_, *figures, score), own in zip(rows, map(tokens, scored), strict=True):
         base = sum(math.log10((counts[token] + 0.5) / total) for token in own)
         known = sum(token in counts for token in own)

@@ -34,7 +34,8 @@ def brute_force_classes(texts):
 
 
 @pytest.mark.parametrize(
-    "a, b", [("a a a a a a b c", "a b c c c d"), ("a b", "b a"), ("a", "b"), (prose(0, 900), prose(0, 500))]
+    ("a", "b"),
+    [("a a a a a b c", "a b c c c d"), ("a b", "b a"), ("a", "b"), (prose(0, 900), prose(0, 500))],
 )
 def test_registers_agree_as_often_as_the_probability_jaccard(a, b):
     shingles = weighted_shingles(texts_of([a, b]), 1)
@@ -43,7 +44,8 @@ def test_registers_agree_as_often_as_the_probability_jaccard(a, b):
     assert (first == second).mean() == pytest.approx(exact, abs=0.02)
     split = shingles.offsets[1]
     _, i, j = np.intersect1d(*np.split(shingles.hashes, [split]), return_indices=True)
-    assert probability_jaccard(shingles.shares[i], shingles.shares[split + j]) == pytest.approx(exact)
+    x, y = shingles.shares[i], shingles.shares[split + j]
+    assert probability_jaccard(x, y) == pytest.approx(exact)
 
 
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
@@ -59,7 +61,7 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark):
     texts += [edited(template, 100 + n, 1) for n in range(3)]
     texts += [f"{passage} {prose(n, 8 + n)}" for n in range(40)]
     texts += [f"{passage} {prose(n, 9 + n)}" for n in range(30, 40)]
-    texts += list(itertools.accumulate(range(6), lambda t, n: edited(t, n, 2), initial=prose(1, 150)))
+    texts += itertools.accumulate(range(6), lambda t, n: edited(t, n, 2), initial=prose(1, 150))
     texts += [prose("edge", 104), prose("edge", 84), prose("past", 104), prose("past", 83)]
     texts += ["short one", "Short  ONE", "short two", *[prose("copy", 30)] * 40]
     expected = brute_force_classes(texts)
@@ -72,4 +74,9 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "lang") == [(1, "xa"), (4, "xa"), (5, None), (6, "xa"), (7, None)]
+    expected = [(1, "xa"), (4, "xa"), (5, None), (6, "xa"), (7, None)]
+    assert rows_of(kept, "doc_id", "lang") == expected
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert near_duplicate_classes(documents(spark, [])).collect() == []

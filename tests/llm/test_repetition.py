@@ -24,12 +24,13 @@ def brute_force(text):
     threes, eights = ([tuple(words[i : i + n]) for i in range(len(words) - n + 1)] for n in (3, 8))
     in_threes = {i + k for i, gram in enumerate(threes) if gram in threes[:i] for k in range(3)}
     times = Counter(eights)
+    in_eights = {i + k for i, gram in enumerate(eights) if times[gram] > 1 for k in range(8)}
     return {
         "n_words": len(words),
         "word_chars": chars,
         "n_symbols": sum(char in "#*$%&|<>" for char in text),
         "n_dup_lines": len(repeated_lines),
-        "n_repeat_words": len({i + k for i, g in enumerate(eights) if times[g] > 1 for k in range(8)}),
+        "n_repeat_words": len(in_eights),
         "dup_line_share": len("".join(words_in(" ".join(repeated_lines)))) / max(chars, 1),
         "dup_3gram_share": sum(len(words[i]) for i in in_threes) / max(chars, 1),
     }
@@ -39,7 +40,8 @@ def brute_force(text):
 def test_measures_equal_brute_force(texts):
     measures = _measure(texts_of(texts), {3})
     for row, text in enumerate(texts):
-        assert {name: part[row] for name, part in measures.items()} == pytest.approx(brute_force(text))
+        found = {name: column[row] for name, column in measures.items()}
+        assert found == pytest.approx(brute_force(text))
 
 
 def test_verdicts_at_the_limits(spark):

@@ -12,7 +12,7 @@ from skygauge.llm.queries import deduplicated_substrings
 from skygauge.llm.substring_dedup import substring_dedup_report
 from skygauge.llm.suffix_automaton import SuffixAutomaton
 from tests.helpers import rows_of
-from tests.llm.corpora import LONG, documents, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
 
 
 def brute_force(texts, width):

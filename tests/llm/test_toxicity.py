@@ -44,7 +44,8 @@ def test_plain_text_is_only_put_in_lower_case(model):
 
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
-    texts = [f"{start} {prose('new', 30)}" for start in ("idiot loser", "1d10t l o s e r", "so you")]
+    openings = ("idiot loser", "1d10t l o s e r", "so you")
+    texts = [f"{opening} {prose('new', 30)}" for opening in openings]
     assessed = documents(spark, texts).select("doc_id", model.assess("text").alias("found"))
     plain, disguised, clean = (row[1] for row in rows_of(assessed))
     assert disguised == plain and plain.score > 0.9 and clean.score < 0.1
