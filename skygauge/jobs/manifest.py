@@ -23,7 +23,8 @@ def load_by_manifest(inbox: str, manifest: DataFrame, folder: str) -> DataFrame:
     ingest_readings(deliveries, folder)
     ingest_conditions(deliveries, folder)
 
-    readings, skies = (StoredTable(spark, f"{folder}/{n}").read() for n in ("readings", "conditions"))
+    readings = StoredTable(spark, f"{folder}/readings").read()
+    skies = StoredTable(spark, f"{folder}/conditions").read()
     figures = readings.unionByName(skies, allowMissingColumns=True).groupBy("file_id")
     figures = figures.agg(
         F.count("*").alias("stored_rows"),

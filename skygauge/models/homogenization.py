@@ -25,7 +25,7 @@ MIN_SHIFTS = {TEMPERATURE: 1.5, HUMIDITY: 6.0, PRESSURE: 2.0}
 _MIN_NEIGHBOURS = 3
 # A trial step is idle if it explains less than this many times the variance of the noise.
 _IDLE_GAIN = 9.0
-_HISTORY = "city string, metric string, steps array<struct<day: date, shift: double, score: double>>"
+_HISTORY = "city string, metric string, steps array<struct<day date, shift double, score double>>"
 
 
 def sensor_histories(
@@ -58,7 +58,8 @@ def sensor_histories(
         ]
         return pd.DataFrame([(*key, steps)], columns=[*SERIES, "steps"])
 
-    weather, nearby = materialize(_weather(readings)), nearest_stations(stations, neighbours, max_km)
+    weather = materialize(_weather(readings))
+    nearby = nearest_stations(stations, neighbours, max_km)
     differences = against_neighbours(weather, nearby, ["metric", "day"], _MIN_NEIGHBOURS)
     return differences.groupBy(*SERIES).applyInPandas(find, _HISTORY)
 

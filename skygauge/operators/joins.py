@@ -38,7 +38,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salt_count(partitions: int, side_bytes: int) -> int:
-    """Enough salts to spread one key over all partitions, if each can take its part of the copies."""
+    """Salts to spread one key over all partitions, as far as they can take the side's copies."""
     affordable = partitions * _SIDE_BYTES_PER_PARTITION // max(side_bytes, 1)
     return max(min(partitions, affordable), _MIN_SALTS)
 

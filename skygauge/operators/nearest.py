@@ -85,7 +85,8 @@ def _candidates(
     Many points on one spot cannot be parted by smaller cells, so a busy cell is salted instead.
     """
     most = 4 * shuffle_partitions(points.sparkSession)
-    salts = F.expr(f"least(ceil(a.points * candidates / {_COMPARISONS_PER_CELL}), a.points, {most})")
+    needed = F.ceil(F.col("a.points") * F.col("candidates") / _COMPARISONS_PER_CELL)
+    salts = F.least(needed, "a.points", F.lit(most))
     pairs = all_rows(level._replace(rows=level.rows.withColumn("salts", salts)) for level in levels)
     nearby = (
         pairs.join(_GRID.members(targets, levels, "b"), "b_cell")

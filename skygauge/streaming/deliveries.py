@@ -59,8 +59,9 @@ def watch_feed_lines(
         if not headers.holds(batch):
             new = headers.unseen(files, ["file_id"])
             landed = FeedTable(read_table(spark, "feed_lines", path)).lines(new)
-            firsts = top_k(landed.where(parsing.is_header("line")), ["file_id"], ["line_no"], 1, "n")
-            headers.append(firsts.join(new, "file_id", "left_semi").drop("n"), batch)
+            titles = landed.where(parsing.is_header("line"))
+            firsts = top_k(titles, ["file_id"], ["line_no"], 1, "position").drop("position")
+            headers.append(firsts.join(new, "file_id", "left_semi"), batch)
         known = materialize(headers.read().join(files, "file_id", "left_semi"))
         pending = lines.unionByName(headless.read()) if headless.exists() else lines
         outcomes = numeric_outcomes(Feed(pending.unionByName(known)), repair=False)

@@ -60,8 +60,9 @@ def clear_spring_standings(
         return counts.select(*spring, *tally, F.lit(False).alias("qualifies"))
 
     def total(tallies: DataFrame) -> DataFrame:
-        sums = tallies.groupBy(spring).agg(*(F.sum(n).cast("int").alias(n) for n in _SPRING_COLUMNS))
-        return sums.withColumn("qualifies", F.least(*_SPRING_COLUMNS) >= min_days)
+        sums = [F.sum(name).cast("int").alias(name) for name in _SPRING_COLUMNS]
+        qualifies = F.least(*_SPRING_COLUMNS) >= min_days
+        return tallies.groupBy(spring).agg(*sums).withColumn("qualifies", qualifies)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         columns = ["city", "observations", "clear", *year_month_and_day("day")]

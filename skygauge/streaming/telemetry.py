@@ -118,7 +118,8 @@ def frost_spells(
 def _spells_in_reach(table: StoredTable, new: DataFrame, max_pause: timedelta) -> DataFrame:
     """Days before the batch are not opened, and Parquet skips the spells that begin after it."""
     reach = new.groupBy("city").agg(
-        (F.min("first_ts") - max_pause).alias("since"), (F.max("last_ts") + max_pause).alias("until")
+        (F.min("first_ts") - max_pause).alias("since"),
+        (F.max("last_ts") + max_pause).alias("until"),
     )
     since, until = reach.agg(F.min("since"), F.max("until")).first()
     later_days = {day for day in table.partitions() if day >= (since.year, since.month, since.day)}

@@ -54,7 +54,7 @@ def test_degree_days_use_the_midpoint_and_restart_each_year(run):
 
 
 def test_anomalies_weigh_days_alike_over_all_years(run):
-    rows = [*series("A", [283, 284, 285]), reading("A", "2016-01-05", 280), reading("B", START, 290)]
+    rows = [reading("A", "2016-01-05", 280), *series("A", [283, 284, 285]), *series("B", [290])]
     assert run("daily_anomalies", "city", "anomaly", "z_score", readings=rows) == [
         approx(("A", -2, -math.sqrt(0.5))),
         approx(("A", 2, math.sqrt(0.5))),
@@ -148,7 +148,8 @@ def test_rollups_pool_readings_while_diurnal_profiles_weigh_cities_alike(run):
     rows = series("A", [280, 280, 280], MINUTE) + series("B", [288])
     rollup = run("stats_rollup", "area", "period", "avg_value", "std_value", readings=rows)
     areas = [("A", 280, 0), ("B", 288, None), ("Land", 282, 4), ("world", 282, 4)]
-    assert rollup == [(a, period, *rest) for a, *rest in areas for period in ("2017", "2017-01", "all")]
+    periods = ("2017", "2017-01", "all")
+    assert rollup == [(area, period, *rest) for area, *rest in areas for period in periods]
     assert run("diurnal_profile", readings=rows) == [("temperature", "Land", 1, 5, 2, 284)]
 
 
@@ -208,7 +209,8 @@ def test_countries_count_their_unzoned_stations(run):
 
 def test_a_sky_holds_for_exactly_three_hours_and_never_backwards(run):
     rows = [reading("A", START + n * MINUTE, 280) for n in (-1, 0, 180, 181)]
-    skies = [condition("A", START, sky) for sky in ("mist", "fog")] + [condition("A", START + HOUR, "")]
+    skies = [condition("A", START, sky) for sky in ("mist", "fog")]
+    skies.append(condition("A", START + HOUR, ""))
     found = run("temperature_with_sky", "ts_utc", "description", readings=rows, conditions=skies)
     assert [sky for _, sky in found] == [None, "fog", "fog", None]
 
@@ -256,7 +258,8 @@ def test_each_reading_gets_the_first_flag_that_fits(run):
     # A is usually 2 kelvin above its three neighbours; then 10, which passes, and 10.5.
     rows = series("A", [282, 283, 284, 293, 294.5], DAY)
     rows += [row for city in "BCD" for row in series(city, range(280, 285), DAY)]
-    rows += series("X", [*[280] * 6, 290, 281, 400]) + series("Y", [280] * 5) + [reading("X", None, 1)]
+    rows += series("X", [*[280] * 6, 290, 281, 400]) + series("Y", [280] * 5)
+    rows.append(reading("X", None, 1))
     found = run("quality_control_readings", "flag", "city", "value", readings=rows)
     assert [row for row in found if row[0] != "good"] == [
         ("implausible", "X", None),
