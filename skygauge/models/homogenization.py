@@ -59,7 +59,7 @@ def sensor_histories(
         return pd.DataFrame([(*key, steps)], columns=[*SERIES, "steps"])
 
     weather = materialize(_weather(readings))
-    nearby = nearest_stations(stations, neighbours, max_km)
+    nearby = nearest_stations(stations.join(weather, "city", "left_semi"), neighbours, max_km)
     differences = against_neighbours(weather, nearby, ["metric", "day"], _MIN_NEIGHBOURS)
     return differences.groupBy(*SERIES).applyInPandas(find, _HISTORY)
 
