@@ -193,6 +193,19 @@ def test_a_late_reading_joins_two_frost_spells_across_a_month_end(inbox):
     ]
 
 
+def test_a_late_frost_rewrites_only_the_day_of_its_spell(inbox):
+    def job():
+        return telemetry.frost_spells(inbox.stream("readings"), inbox.output)
+
+    days = ["2016-01-01", "2016-01-02", "2016-01-03", "2017-12-01"]
+    inbox.deliver("readings", *[reading(city, day, 270) for city in "AB" for day in days])
+    job().catch_up()
+    before = set(job().table.folders())
+    inbox.deliver("readings", reading("A", "2016-01-02 03:00", 260))
+    assert rows_of(job().catch_up(), "readings") == [(1,)] * 7 + [(2,)]
+    assert list(set(job().table.folders()) - before) == job().table.folders([(2016, 1, 2)])
+
+
 @pytest.mark.parametrize("stop_at", ["temperature_sky", "temperature_sky_halves"])
 def test_rows_wait_for_their_partner_across_restarts(inbox, stop_at):
     def job():

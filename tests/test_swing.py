@@ -1,9 +1,12 @@
 """Seasonal swings: which readings count, and how cities are ranked."""
 
+import json
+
 import pytest
 
+from skygauge.sinks.reports import write_swing_chart
 from skygauge.weather import swing
-from tests.helpers import at, reading, rows_of, table
+from tests.helpers import AS_IF_LARGE, at, reading, rows_of, settings, table
 
 STATIONS = "city string, country string, tz string"
 # Each city's swing in 2016 and 2017.
@@ -84,3 +87,12 @@ def test_years_seasons_and_hours_can_be_chosen(spark):
         seasons=swing.Seasons(summer=[12], winter=[5], hours=(9, 9)),
     )
     assert rows_of(chart) == [("Land", "A", 1, 7.0, 1)]
+
+
+def test_a_chart_that_spans_files_stays_in_rank_order(spark, tmp_path):
+    columns = ["'Land' AS country", "string(id) AS city", "40 - id AS rank", "1D AS swing"]
+    with settings(spark, AS_IF_LARGE):
+        write_swing_chart(spark.range(40).selectExpr(*columns, "1 AS prev_rank"), f"{tmp_path}/out")
+    files = sorted(tmp_path.glob("out/country=Land/*.json"))
+    ids = [json.loads(line)["ID"] for file in files for line in file.read_text().splitlines()]
+    assert len(files) > 1 and ids == [f"Land ; {n}" for n in reversed(range(40))]
