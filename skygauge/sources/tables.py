@@ -48,12 +48,13 @@ def stream_table(
     return reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
 
 
-def spread_lines(scan: DataFrame) -> DataFrame:
+def spread_lines(scan: DataFrame, filled_splits: int | None = None) -> DataFrame:
     """Deal out a scan of ``feed_lines`` that has too few splits to occupy half the cores.
 
-    Compressed lines unfold into so many cells that even a single split is worth sharing.
+    Compressed lines unfold into so many cells that even a single split is worth sharing. Splits
+    inside a large row group are empty, so pass the number of ``filled_splits`` where it is known.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * (filled_splits or scan.rdd.getNumPartitions()) > cores:
         return scan
     return scan.repartition(cores, "file_id", div("line_no", _LINES_KEPT_TOGETHER))

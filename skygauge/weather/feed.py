@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skygauge.functions import parsing
 from skygauge.functions.columns import once
 from skygauge.functions.plausibility import (
+    ALL_METRICS,
     DESCRIPTION,
     NUMERIC_METRICS,
     is_plausible,
@@ -21,7 +22,7 @@ from skygauge.sources.tables import spread_lines
 GRADES = ("empty", "junk", "valid", "repaired", "rejected")
 
 _ORIGIN = ("file_id", "line_no", "network", "metric", "delivered_at", "ts_utc")
-_MOST_LABELS = 100
+_SPLITS_COUNTED = 32
 
 
 def file_headers(feed_lines: DataFrame) -> DataFrame:
@@ -43,17 +44,28 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return columns.drop("cities").withColumn("position", F.col("position") + 1)
 
 
-def files_that_may_hold(feed_lines: DataFrame, metrics: Sequence[str]) -> Column:
-    """A test on ``metric``, for the scan to apply, that passes every line of those metrics' files.
+def lines_to_read(feed_lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Every line of the files of those ``metrics``, by a test that the scan itself can apply.
 
-    The header row decides what a file measures, and its other rows may be labelled differently.
-    Which labels occur together is learned without reading a single ``line``.
+    The header row decides what a file measures, and its other rows may be labelled differently. A
+    pass that reads no ``line`` learns which labels occur together, and how many splits hold rows.
     """
-    by_file = feed_lines.groupBy("file_id").agg(F.collect_set("metric").alias("labels"))
-    wanted = by_file.where(F.arrays_overlap("labels", F.lit(list(metrics))))
-    mixed = wanted.select(F.explode(F.array_except("labels", F.lit(list(metrics)))))
-    others = [row[0] for row in mixed.distinct().limit(_MOST_LABELS).collect()]
-    return F.col("metric").isin(*metrics, *others) if len(others) < _MOST_LABELS else F.lit(True)
+    bits = {label: 1 << n for n, label in enumerate(dict.fromkeys([*metrics, *ALL_METRICS]))}
+    wanted, foreign = sum(bits[metric] for metric in set(metrics)), 1 << len(bits)
+    label = F.coalesce(*(F.when(F.col("metric") == k, v) for k, v in bits.items()), F.lit(foreign))
+    split = F.expr(f"shiftleft(1L, spark_partition_id() % {_SPLITS_COUNTED})")
+    found, filled_splits = (
+        feed_lines.select("file_id", label.alias("labels"), split.alias("splits"))
+        .groupBy("file_id")
+        .agg(*(F.bit_or(name).alias(name) for name in ("labels", "splits")))
+        .where(F.col("labels").bitwiseAND(wanted) != 0)
+        .agg(F.zeroifnull(F.bit_or("labels")), F.bit_count(F.bit_or("splits")))
+        .first()
+    )
+    if not found & foreign:
+        labels = [label for label, bit in bits.items() if bit & (wanted | found)]
+        feed_lines = feed_lines.where(F.col("metric").isin(labels))
+    return spread_lines(feed_lines, None if filled_splits == _SPLITS_COUNTED else filled_splits)
 
 
 def with_grades(cells: DataFrame, *, repair: bool = True) -> DataFrame:
@@ -156,13 +168,11 @@ class Feed:
     def _files(self, metrics: Sequence[str]) -> _Files:
         key = frozenset(metrics)
         if key not in self._by_metrics:
-            lines = self._lines
-            if metrics:
-                lines = lines.where(files_that_may_hold(lines, metrics))
+            lines = lines_to_read(self._lines, metrics) if metrics else spread_lines(self._lines)
             headers = file_headers(lines)
             if self._only_files is not None:
                 headers = self._only_files.join(headers, "file_id", "left")
-            self._by_metrics[key] = _Files(spread_lines(lines), Lookup(headers))
+            self._by_metrics[key] = _Files(lines, Lookup(headers))
         return self._by_metrics[key]
 
 

@@ -59,9 +59,10 @@ def test_lines_that_give_no_cells_have_a_reason(feed):
     ]
 
 
-def test_the_header_row_decides_what_a_file_measures(spark):
+@pytest.mark.parametrize("label", ["humidity", "wind"])
+def test_the_header_row_decides_what_a_file_measures(spark, label):
     header, _ = feed_file(1, "pressure", ["datetime,A", ""])
-    _, line = feed_file(1, "humidity", ["", "2017-06-01 00:00:00,5"], network="south")
+    _, line = feed_file(1, label, ["", "2017-06-01 00:00:00,5"], network="south")
     numbers = Feed(table(spark, "feed_lines", [header, line])).numbers()
     assert rows_of(numbers, "network", "metric", "value") == [("north", "pressure", 5.0)]
 
