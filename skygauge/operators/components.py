@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     Every task collapses the components within chunks of its own edges. Where chunks disagree
     about a node, their answers form the edges of a much smaller graph, which is solved in the
-    same way. Edges are split by range, so ids that keep neighbours close need the fewest passes.
+    same way until it is a single chunk. Edges are split by range, so ids that keep neighbours
+    close need the fewest passes.
     """
 
     def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,10 +36,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         .select(F.col("component").alias("src"), F.col("root").alias("dst"))
         .distinct()
     )
-    if disputes.isEmpty():
+    n_disputes = disputes.count()
+    if not n_disputes:
         return least
-    settled = connected_components(disputes, edges_per_chunk).toDF("component", "merged")
-    merged = least.join(settled, "component", "left")
+    if n_disputes <= edges_per_chunk:
+        settled = disputes.repartition(1).mapInPandas(collapse, claims.schema)
+    else:
+        settled = connected_components(disputes, edges_per_chunk)
+    merged = least.join(settled.toDF("component", "merged"), "component", "left")
     return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 
