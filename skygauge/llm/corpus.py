@@ -124,13 +124,17 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[Dat
     return docs.join(side, same_id & same_text, how), name
 
 
-def join_skewed(rows: DataFrame, side: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """An inner join to a table with one narrow row per key, whose ``weight`` counts its matches.
+def join_skewed(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to one narrow row per key, whose ``weight`` counts its matches.
 
-    The :data:`HOT_KEYS` heaviest keys are broadcast, so their rows are never shuffled, and no key
-    that is shuffled holds more than one in ``HOT_KEYS`` of the rows. ``rows`` is read twice.
+    A side beyond the broadcast limit still has its :data:`HOT_KEYS` heaviest keys broadcast, so
+    no key that is shuffled holds more than one in so many rows. ``rows`` is then read twice.
     """
     side, on = materialize(side), list(on)
+    if fits_broadcast(side):
+        return rows.join(F.broadcast(side), on, how)
     hot = F.broadcast(side.orderBy(F.desc(weight), *on).limit(HOT_KEYS))
-    others = rows.join(hot, on, "left_anti").join(side.hint("merge"), on)
+    others = rows.join(hot, on, "left_anti").join(side.hint("merge"), on, how)
     return rows.join(hot, on).unionByName(others)

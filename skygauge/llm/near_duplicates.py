@@ -4,9 +4,9 @@ Equal texts are first merged into one node. Two nodes are linked if they share a
 their probability Jaccard reaches the threshold; classes are the components of those links.
 
 No bucket is capped and none is expanded into its pairs. Its members are verified against its most
-central one, which settles a group of copies of any size in linear work. Members that are still in
-another class than that centre are then compared with the rest of the bucket, in tiles of bounded
-size, and a tile reports only links that join two classes.
+central one, which settles any number of close copies in linear work. Members that this leaves apart
+from the bulk of their bucket are then compared with all its others, in tiles of bounded size, and a
+tile reports only the links that connect something new.
 """
 
 import itertools
@@ -38,7 +38,7 @@ from skygauge.session import materialize
 _ROUNDING = 1e-9
 # Two independent 64-bit hashes tell equal texts from different ones.
 _CONTENT = ["text_hash", "first_band"]
-_LINKS = "src long, dst long"
+_LINKS = "src long, dst long, standing struct<others: long, node: long>"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 25
     band_registers: int = 5
-    tile_shingles: int = 200_000
+    tile_shingles: int = 50_000
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,7 +63,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     one id that with the least hash. Null ids come last. Repeated rows each get the same result.
     Null and empty texts form one class, and texts of any length are compared whole.
     """
-    return _classes(docs, similarity).drop("text_hash")
+    sketches = materialize(_sketches(docs, similarity))
+    return _classified(docs, sketches, similarity, "left").drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,8 +72,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If the id and text to keep occur in several rows, any one of them stays.
     """
-    firsts = _classes(docs, similarity).where("class_size > 1").groupBy(*ROW_KEY, "is_duplicate")
-    surplus = materialize(firsts.count().where("is_duplicate OR count > 1"))
+    grouped = _classified(docs, materialize(_sketches(docs, similarity)), similarity, "inner")
+    surplus = grouped.groupBy(*ROW_KEY, "is_duplicate").count().where("is_duplicate OR count > 1")
+    surplus = materialize(surplus)
     alone, _ = attach(docs, surplus.select(ROW_KEY), "left_anti")
     repeated = surplus.where("NOT is_duplicate").select(ROW_KEY)
     if repeated.isEmpty():
@@ -81,28 +83,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return alone.union(copies.dropDuplicates([name]).drop(name))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches = materialize(_sketches(docs, similarity))
-    nodes = materialize(
-        sketches.groupBy(*_CONTENT, "size", "bands")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    labelled = materialize(_labelled(nodes.drop("bands"), _components(docs, nodes, similarity)))
-    first = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), *ROW_KEY)
-    classes = labelled.groupBy("label").agg(
-        F.min(first).alias("first"), F.sum("copies").alias("class_size")
-    )
-    by_content = join_skewed(labelled, classes, ["label"], "class_size")
-    by_content = by_content.select(*_CONTENT, "copies", "first", "class_size")
-    return join_skewed(sketches.select("doc_id", *_CONTENT), by_content, _CONTENT, "copies").select(
-        *ROW_KEY,
-        F.col("first.doc_id").alias("class_id"),
-        "class_size",
-        (~first.eqNullSafe(F.col("first"))).alias("is_duplicate"),
-    )
-
-
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> dict:
         shingles = weighted_shingles(texts, similarity.shingle_words)
@@ -116,39 +96,82 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.select(*ROW_KEY, "sketch.*").withColumn("first_band", F.col("bands")[0])
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``label`` of each node's component; a node without links is its own."""
-    joined = rows.join(components.hint("merge"), "node", "left")
-    return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
-
+def _classified(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, how: str
+) -> DataFrame:
+    """Each row's class; an inner join leaves out the rows that are alone in theirs."""
+    nodes = materialize(
+        sketches.groupBy(*_CONTENT, "size", "bands")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    components = connected_components(_links(docs, nodes, similarity))
+    grouped = materialize(
+        nodes.join(components.hint("merge"), "node", "left")
+        .where("component IS NOT NULL OR copies > 1")
+        .select("doc_id", *_CONTENT, "copies", F.coalesce("component", "node").alias("component"))
+    )
+    own = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), *ROW_KEY)
+    classes = grouped.groupBy("component").agg(
+        F.min(own).alias("first"), F.sum("copies").alias("class_size")
+    )
+    by_content = join_skewed(grouped.drop("doc_id"), classes, ["component"], "class_size")
+    rows = join_skewed(sketches.select("doc_id", *_CONTENT), by_content, _CONTENT, "copies", how)
+    first = F.coalesce("first", own)
+    return rows.select(
+        *ROW_KEY,
+        first["doc_id"].alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (~own.eqNullSafe(first)).alias("is_duplicate"),
+    )
 
-def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    banded = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = materialize(join_skewed(banded, shared, ["bucket"], "n_members"))
-    centrality = members.groupBy("node").agg(F.sum(F.col("n_members") - 1).alias("centrality"))
 
-    wanted = nodes.select("node", *ROW_KEY).join(centrality.hint("merge"), "node", "left_semi")
+def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verified links that connect the same nodes as all verified pairs of all buckets would."""
+    candidates = materialize(_candidates(nodes, similarity))
+    wanted = candidates.select("node", *ROW_KEY)
     found, name = attach(docs.select("doc_id", "text"), wanted, "inner")
     texts = materialize(found.select(f"{name}.node", whole_text().alias("text")).distinct())
 
-    buckets = members.join(centrality.hint("merge"), "node").groupBy("bucket", "n_members")
-    buckets = buckets.agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("centre"),
+    members = candidates.select("node", "size", "standing", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(
+        F.count("*").alias("n_members"), F.max("standing").alias("centre")
+    )
+    centred = join_skewed(members, centres, ["bucket"], "n_members")
+    links = materialize(_verify(_star_tiles(centred), texts, similarity))
+
+    # A node is labelled with the most central node that it was linked to, if that is not itself.
+    hubs = links.groupBy("dst").agg(F.max("standing")["node"])
+    unsettled = _unsettled(centred.where("n_members > 2"), hubs, similarity)
+    crowded = unsettled.where("rows > 1")
+    if not crowded.isEmpty():
+        # Two linear steps thin out the probes before each meets its whole bucket.
+        loners = _loners(texts.join(crowded.hint("merge"), "node", "left_semi"), similarity)
+        hopeless = F.expr("rows > 1 AND node = loner")
+        hopeful = materialize(unsettled.join(loners.hint("merge"), hopeless, "left_anti"))
+        own_parts = hopeful.withColumn("tile", F.xxhash64("bucket", _own_part("columns")))
+        links = links.union(materialize(_verify(own_parts.where("rows > 1"), texts, similarity)))
+        unsettled = _unsettled(hopeful, connected_components(links), similarity)
+    return links.union(materialize(_verify(_remaining_tiles(unsettled), texts, similarity)))
+
+
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share ``buckets``, with a ``standing`` that is greatest for central ones.
+
+    A bucket is renamed after its members, so bands that bring the same ones together count once.
+    """
+    banded = nodes.select("node", *ROW_KEY, "size", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(
+        (F.count("*") - 1).alias("others"),
         _parts(F.sum("size"), similarity).alias("parts"),
-        # Bands that bring together the very same members need to be examined only once.
-        F.bit_xor(F.xxhash64("node")).alias("company"),
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+    )
+    standing = F.struct(F.sum("others").alias("others"), "node", F.max("parts").alias("parts"))
+    return (
+        join_skewed(banded, shared.where("others > 0"), ["band"], "others")
+        .groupBy("node", *ROW_KEY, "size")
+        .agg(standing.alias("standing"), F.collect_set("bucket").alias("buckets"))
     )
-    members = join_skewed(members.drop("n_members"), buckets, ["bucket"], "n_members")
-    members = materialize(members.drop("bucket").distinct())
-
-    links = materialize(_verify(_star_tiles(members), texts, similarity))
-    components = materialize(connected_components(links))
-    unsettled = _unsettled(_labelled(members.where("n_members > 2"), components), texts, similarity)
-    if unsettled.isEmpty():
-        return components
-    further = materialize(_verify(_remaining_tiles(unsettled, similarity), texts, similarity))
-    return components if further.isEmpty() else connected_components(links.union(further))
 
 
 def _parts(shingles: Column, similarity: Similarity) -> Column:
@@ -161,31 +184,46 @@ def _own_part(parts: str) -> Column:
 
 def _star_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which a centre is compared with a part of the members of its buckets."""
-    spokes = members.where("node != centre").groupBy("node", "centre")
-    spokes = spokes.agg(F.max("parts").alias("parts"))
-    ends = spokes.select(
-        F.xxhash64("centre", _own_part("parts")).alias("tile"),
-        "centre",
-        F.explode(F.array("node", "centre")).alias("node"),
+    ends = members.where("node != centre.node").select(
+        F.xxhash64("centre.node", _own_part("centre.parts")).alias("tile"),
+        F.posexplode(F.array("standing", "centre")).alias("end", "standing"),
     )
-    return ends.selectExpr("tile", "node", "node AS label", "node = centre AS probes").distinct()
+    return ends.selectExpr("tile", "standing", "standing.node AS label", "end = 1 AS probes")
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which each part of a bucket's probes meets each part of all its members."""
+
+    def every(parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+    def seat(row: Column, column: Column) -> Column:
+        probes = F.col("probes") & (row == _own_part("rows"))
+        return F.struct(F.xxhash64("bucket", row, column).alias("tile"), probes.alias("probes"))
+
+    down = F.transform(every("rows"), lambda row: seat(row, _own_part("columns")))
+    across = F.transform(every("columns"), lambda column: seat(_own_part("rows"), column))
+    seats = F.when(F.col("probes"), F.concat(down, across)).otherwise(down)
+    return unsettled.select("standing", "label", F.inline(seats))
+
 
+def _unsettled(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several labels; those outside the heaviest are ``probes``.
 
-def _unsettled(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets that span classes; ``probes`` marks those outside the centre's."""
-    buckets = members.groupBy("company").agg(
-        F.count("*").alias("weight"),
-        F.max(F.when(F.col("node") == F.col("centre"), F.col("label"))).alias("centre_label"),
-        (F.min("label") < F.max("label")).alias("is_mixed"),
+    ``labels`` pairs nodes with a node that they are connected to. A bucket's probes are cut into
+    ``rows`` parts, and all its members into ``columns`` parts.
+    """
+    labelled = members.join(labels.toDF("node", "hub").hint("merge"), "node", "left")
+    label = F.coalesce("hub", "node").alias("label")
+    members = materialize(labelled.select("node", "size", "standing", "bucket", label))
+    sizes = members.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
+    shapes = sizes.groupBy("bucket").agg(
+        F.max(F.struct("size", "label"))["label"].alias("heaviest"),
+        _parts(F.sum("size") - F.max("size"), similarity).alias("rows"),
+        _parts(F.sum("size"), similarity).alias("columns"),
     )
-    mixed = join_skewed(members, buckets.where("is_mixed"), ["company"], "weight")
-    mixed = materialize(mixed.withColumn("probes", F.col("label") != F.col("centre_label")))
-    crowded = mixed.where("parts > 1")
-    if crowded.isEmpty():
-        return mixed
-    loners = _loners(texts.join(crowded.hint("merge"), "node", "left_semi"), similarity)
-    hopeless = F.expr("parts > 1 AND node = loner")
-    return materialize(mixed.join(loners.hint("merge"), hopeless, "left_anti"))
+    mixed = join_skewed(members, shapes.where("rows > 0"), ["bucket"], "columns")
+    return mixed.withColumn("probes", F.col("label") != F.col("heaviest"))
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,31 +246,10 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return own.where(F.col("share") > 1 - similarity.threshold + _ROUNDING).select("loner")
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each part of a bucket's probes meets each part of its members."""
-    shapes = members.groupBy("company").agg(
-        F.count("*").alias("weight"),
-        _parts(F.sum(F.when(F.col("probes"), F.col("size"))), similarity).alias("rows"),
-        _parts(F.sum("size"), similarity).alias("columns"),
-    )
-    members = members.select("company", "node", "label", "probes")
-    placed = join_skewed(members, shapes.where("rows > 0 AND weight > 1"), ["company"], "weight")
-
-    def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    probes = placed.where("probes").withColumn("row", _own_part("rows"))
-    targets = placed.withColumns({"probes": F.lit(False), "column": _own_part("columns")})
-    both = probes.withColumn("column", every("columns")).unionByName(
-        targets.withColumn("row", every("rows"))
-    )
-    tile = F.xxhash64("company", "row", "column").alias("tile")
-    return both.groupBy(tile, "node", "label").agg(F.max("probes").alias("probes"))
-
-
 class _Member(NamedTuple):
     tile: int
     node: int
+    others: int
     label: int
     probes: bool
     hashes: np.ndarray
@@ -251,18 +268,20 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (
-            {"src": src, "dst": dst}
+            {"src": src.node, "dst": dst.node, "standing": (src.others, src.node)}
             for _, tile in itertools.groupby(members_of(batches), lambda member: member.tile)
             for src, dst in _spanning_links(list(tile), similarity.threshold - _ROUNDING)
         )
         while some := list(itertools.islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    filled = tiles.join(texts.hint("merge"), "node")
+    seat = F.struct("tile", "standing.others", "label", "probes")
+    seats = tiles.groupBy("standing.node").agg(F.collect_set(seat).alias("seats"))
+    filled = seats.join(texts.hint("merge"), "node").select("node", "text", F.inline("seats"))
     return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
 
 
-def _spanning_links(tile: list[_Member], threshold: float) -> Iterator[tuple[int, int]]:
+def _spanning_links(tile: list[_Member], threshold: float) -> Iterator[tuple[_Member, _Member]]:
     distinct, ids = np.unique(np.concatenate([m.hashes for m in tile]), return_inverse=True)
     shares = np.concatenate([member.shares for member in tile])
     offsets = offsets_of([len(member.hashes) for member in tile])
@@ -282,4 +301,4 @@ def _spanning_links(tile: list[_Member], threshold: float) -> Iterator[tuple[int
                 mine = in_probe[offsets[other] : offsets[other + 1]]
                 if probability_jaccard(mine[mine > 0], tile[other].shares[mine > 0]) >= threshold:
                     labels[labels == labels[other]] = labels[place]
-                    yield probe.node, tile[other].node
+                    yield probe, tile[other]

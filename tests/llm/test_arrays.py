@@ -1,6 +1,7 @@
 """The array and join helpers that the operators share."""
 
 import numpy as np
+import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
@@ -48,13 +49,13 @@ def test_slices_hold_every_text_whole():
     ]
 
 
-def test_a_skewed_join_gives_the_rows_of_a_plain_one(spark, monkeypatch):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_skewed_join_gives_the_rows_of_a_plain_one(spark, either_scale, monkeypatch, how):
     monkeypatch.setattr(corpus, "HOT_KEYS", 2)
     rows = spark.range(90).withColumn("key", F.expr("if(id < 30, 0, id % 12)"))
     side = rows.groupBy("key").count().where("key != 5")
-    assert rows_of(corpus.join_skewed(rows, side, ["key"], "count")) == rows_of(
-        rows.join(side, "key")
-    )
+    joined = corpus.join_skewed(rows, side, ["key"], "count", how)
+    assert rows_of(joined) == rows_of(rows.join(side, "key", how))
 
 
 def test_a_sample_has_its_size_and_ignores_partitioning(spark):
