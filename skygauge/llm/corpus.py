@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 HOT_KEYS = 4096
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as empty."""
@@ -59,6 +62,15 @@ def record_batch(columns: Mapping, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has its own setting for that.
+
+    The JVM and each worker hold several copies of a batch outside the heap, and keep that memory.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(
     kernel: Callable[..., Mapping], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -67,6 +79,7 @@ def text_function(
     ``kernel`` receives whole texts of about ``slice_bytes`` at a time, so that a task's memory
     depends on the longest text and not on the size of its partition.
     """
+    limit_batches(SparkSession.active())
     fields = arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -95,6 +108,7 @@ def flat_map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like :func:`text_function`, for a kernel that makes any number of rows from a slice."""
+    limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
