@@ -1,6 +1,8 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
+import codecs
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,11 @@ _OPENS_WORD = np.array(
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _SENTENCE_MARKS = ".,;:!?"
 _MAY_BORDER = bytes(chr(byte) in " \n" + _SENTENCE_MARKS for byte in range(256))
+# Latin letters after at most one blank, which the splitter leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells visible bytes as themselves, and the others from U+0100 upwards.
+_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _HIDDEN.index(n) if n in _HIDDEN else n) for n in range(256))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -64,6 +71,7 @@ def _splits_before_words(settings: dict) -> bool:
         and settings["normalizer"] is None
         and all(
             token["content"].isascii()
+            and not token["content"].isalpha()
             and not any(token["content"].encode().translate(_MAY_BORDER))
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
@@ -126,10 +134,14 @@ class _Encoder:
         return pa.array(found, pa.large_binary())
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, TOKEN)
+        merge, ids = self._tokenizer.model.tokenize, []
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word):
+                spelt, _ = codecs.charmap_decode(word.encode(), "strict", _SPELLING)
+                ids += [token.id for token in merge(spelt)]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(ids, TOKEN)
         _, word_borders = buffers(pa.array(words, pa.large_string()))
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_borders) * TOKEN.itemsize
         return python_values(from_buffers(ids.view(np.uint8), offsets, pa.large_binary()))
