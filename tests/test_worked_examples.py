@@ -49,7 +49,7 @@ def test_degree_days_use_the_midpoint_and_restart_each_year(run):
     assert run("degree_days", readings=rows) == [
         approx(("A", 2016, 12, 1, 1, 0, 1, 0)),
         approx(("A", 2017, 1, 1, 6, 0, 6, 0)),
-        approx(("A", 2017, 2, 1, 0, 3, 5, 3)),
+        approx(("A", 2017, 2, 1, 0, 3, 6, 3)),
     ]
 
 
