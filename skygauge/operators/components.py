@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.session import materialize, ship_with_tasks
+from skygauge.session import materialize, materialize_and_total, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ranged = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src")
     claims = materialize(ranged.mapInPandas(collapse, f"node {kind}, root {kind}"))
     least = claims.groupBy("node").agg(F.min("root").alias("component"))
-    disputes = materialize(
+    disputes = (
         claims.join(least, "node")
         .where(F.col("root") != F.col("component"))
         .select(F.col("component").alias("src"), F.col("root").alias("dst"))
         .distinct()
     )
-    n_disputes = disputes.count()
+    disputes, n_disputes = materialize_and_total(disputes, F.count("*"))
     if not n_disputes:
         return least
     if n_disputes <= edges_per_chunk:

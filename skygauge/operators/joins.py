@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from skygauge.session import materialize
+from skygauge.session import materialize_and_total
 
 BROADCAST_LIMIT_SETTING = "spark.skygauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -34,7 +34,12 @@ def total_bytes(schema: StructType) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within the :func:`broadcast_limit`."""
-    return _measure(table) < broadcast_limit(table.sparkSession)
+    return table.agg(total_bytes(table.schema)).first()[0] < broadcast_limit(table.sparkSession)
+
+
+def materialize_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """``table`` computed once, and its size in bytes, which takes no further job."""
+    return materialize_and_total(table, total_bytes(table.schema))
 
 
 def salt_count(partitions: int, side_bytes: int) -> int:
@@ -43,10 +48,6 @@ def salt_count(partitions: int, side_bytes: int) -> int:
     return max(min(partitions, affordable), _MIN_SALTS)
 
 
-def _measure(table: DataFrame) -> int:
-    return table.agg(total_bytes(table.schema)).first()[0]
-
-
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for the size of a value in Spark's row format."""
     if isinstance(kind, StringType):
@@ -69,8 +70,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        self.table = materialize(table)
-        spark, size = table.sparkSession, _measure(self.table)
+        spark = table.sparkSession
+        self.table, size = materialize_with_size(table)
         self._is_small = size < broadcast_limit(spark)
         self._salts = salt_count(shuffle_partitions(spark), size)
 

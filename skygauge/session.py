@@ -5,11 +5,19 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A job is many short queries, which share generated code if it is cached under one class loader.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "skygauge") -> SparkSession:
     """The running session, or a new one. Master and resources are left to ``spark-submit``."""
@@ -18,7 +26,7 @@ def build_session(app_name: str = "skygauge") -> SparkSession:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .getOrCreate()
     )
 
@@ -48,6 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize` ``rows``, and take the aggregate ``total`` over them in the same pass."""
+    observed = rows.observe("total", total.cast("long"))
+    stored = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("total").getLong(0)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with its tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,6 +11,7 @@ from skygauge.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     Lookup,
     fits_broadcast,
+    materialize_with_size,
     salt_count,
     subtract_rows,
 )
@@ -27,6 +28,13 @@ def test_a_lookup_is_an_ordinary_join(spark):
     assert rows_of(capped, "n", "most") == [(1, 2), (1, 2), (2, None), (3, None), (5, None)]
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 700])
+def test_a_side_is_measured_in_the_pass_that_stores_it(spark, n_keys):
+    keys = spark.range(1000).groupBy("id").count().where(F.col("id") * F.col("count") < n_keys)
+    stored, size = materialize_with_size(keys.selectExpr("id", "array('é', 'ab') AS names"))
+    assert (stored.count(), size) == (n_keys, 44 * n_keys)
+
+
 def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark):
     with settings(spark, AS_IF_LARGE):
         hot = spark.range(8000).selectExpr("id div 1000000 AS k", "id")
