@@ -9,8 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skygauge.llm.arrays import SLICE_BYTES, text_slices
-from skygauge.operators.joins import fits_broadcast
-from skygauge.session import materialize
+from skygauge.operators.joins import broadcast_limit, materialize_with_size
 
 # With the hash of its text, a row is recognised even where ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -119,8 +118,8 @@ def flat_map_texts(
 
 def measured(side: DataFrame) -> DataFrame:
     """One side of a join, computed once, and broadcast only if it is within the size limit."""
-    side = materialize(side)
-    return side.hint("broadcast" if fits_broadcast(side) else "merge")
+    side, size = materialize_with_size(side)
+    return side.hint("broadcast" if size < broadcast_limit(side.sparkSession) else "merge")
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
@@ -146,8 +145,8 @@ def join_skewed(
     A side beyond the broadcast limit still has its :data:`HOT_KEYS` heaviest keys broadcast, so
     no key that is shuffled holds more than one in so many rows. ``rows`` is then read twice.
     """
-    side, on = materialize(side), list(on)
-    if fits_broadcast(side):
+    (side, size), on = materialize_with_size(side), list(on)
+    if size < broadcast_limit(side.sparkSession):
         return rows.join(F.broadcast(side), on, how)
     hot = F.broadcast(side.orderBy(F.desc(weight), *on).limit(HOT_KEYS))
     others = rows.join(hot, on, "left_anti").join(side.hint("merge"), on, how)
