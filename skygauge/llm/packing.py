@@ -92,8 +92,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 class _SumIndex:
     """The pieces not yet placed, with tables addressed by the sum that a gap asks for.
 
-    ``counts`` answers for single lengths and ``_pairs`` for sums of two. A sum of three is one
-    available length plus an entry of the pair table.
+    ``counts`` answers for single lengths. ``_pairs`` and ``_triples`` tell in how many ways two
+    and three available lengths make each sum, so a gap that none closes costs three lookups.
     """
 
     def __init__(self, histogram: Mapping[int, int], capacity: int):
@@ -102,6 +102,7 @@ class _SumIndex:
         self.counts[list(histogram)] = list(histogram.values())
         self._present = np.sign(self.counts)
         self._pairs = np.convolve(self._present, self._present)
+        self._triples = np.convolve(self._pairs, self._present)
 
     def consume(self, length: int, pieces: int) -> None:
         """Take pieces out; the sums of a length disappear with its last piece."""
@@ -110,6 +111,9 @@ class _SumIndex:
             self._present[length] = 0
             self._pairs[length : length + self._capacity + 1] -= 2 * self._present
             self._pairs[2 * length] -= 1
+            self._triples[length : length + 2 * self._capacity + 1] -= 3 * self._pairs
+            self._triples[2 * length : 2 * length + self._capacity + 1] -= 3 * self._present
+            self._triples[3 * length] -= 1
 
     def longest(self, limit: int) -> int:
         """The greatest available length up to ``limit``, or 0."""
@@ -140,6 +144,8 @@ class _SumIndex:
         if self._present[gap]:
             yield (gap,)
         yield from self._pairs_of(gap, 1)
+        if not self._triples[gap]:
+            return
         shortest = np.arange(gap // 3, 0, -1)
         for third in shortest[self._present[shortest] * self._pairs[gap - shortest] > 0].tolist():
             yield from ((third, *pair) for pair in self._pairs_of(gap - third, third))
