@@ -68,14 +68,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     ``coverage`` is the share of the item's tokens that were found, and ``reparameterised`` tells
-    whether some were found only with other slot values. Case and punctuation do not matter.
+    whether some were found only with other slot values. Punctuation does not matter, and a copy
+    may be in lower, upper or title case.
     """
     items = materialize(_item_windows(benchmark, rule))
     widths = sorted(row.width for row in items.select("width").distinct().collect())
     windows = _document_windows(keyed_texts(docs), widths or [rule.window])
     # The bare hashes of a benchmark still fit a broadcast when its windows no longer do.
-    hits = Lookup(items.select("key").distinct()).join(windows, ["key"], spread_by="spread")
-    hits = Lookup(items).join(hits, ["key"], spread_by="spread")
+    templates = Lookup(items.select("key", "n_literal").distinct())
+    hits = _with_literals(templates.join(windows, ["key"], spread_by="spread"), "values")
+    hits = Lookup(_with_literals(items, "item_values")).join(hits, ["key"], spread_by="spread")
 
     match = [*ROW_KEY, "item_id", "variant", "n_tokens"]
     found = _consistent_tokens(hits, match, rule).groupBy(*match, "position")
@@ -155,9 +157,13 @@ def _window_starts(width: Column | int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows of every item, as written and as a copy without capitals would read."""
-    spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
-    variants = benchmark.select("item_id", spellings).distinct()
+    """The windows of every item: as written, without capitals, and in title case.
+
+    A window that is nearly all slots fits any list of numbers or names, and in title case every
+    word looks like a name. Such windows match only word for word: their values are all literal.
+    """
+    spellings = F.expr("stack(3, text, false, lower(text), false, initcap(text), true)")
+    variants = benchmark.select("item_id", spellings.alias("text", "titled")).distinct()
     items = (
         with_template(variants.withColumn("variant", F.xxhash64("text")))
         .withColumn("n_tokens", F.size("template"))
@@ -166,14 +172,22 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         .withColumn("item_start", _window_starts(F.col("width")))
     )
     template = F.slice("template", F.col("item_start") + 1, F.col("width"))
+    literal = F.col("titled") | (4 * F.size(F.filter(template, _is_slot)) >= 3 * F.col("width"))
     return items.select(
         *["item_id", "variant", "n_tokens", "width", "item_start"],
         F.xxhash64(template).alias("key"),
+        F.when(literal, F.col("width")).otherwise(0).alias("n_literal"),
         template.alias("item_template"),
         F.slice("values", F.col("item_start") + 1, F.col("width")).alias("item_values"),
     )
 
 
+def _with_literals(windows: DataFrame, values: str) -> DataFrame:
+    """Fold literal values into the ``key``, so a table of numbers meets only the lists it has."""
+    key = F.xxhash64("key", F.slice(values, 1, F.col("n_literal")))
+    return windows.withColumn("key", key).drop("n_literal")
+
+
 def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     tokens = [F.get("template", F.col("start") + step) for step in range(max(widths))]
     keys = [F.xxhash64(*tokens[:width]) for width in widths]
@@ -206,15 +220,10 @@ def _consistent_tokens(hits: DataFrame, match: Sequence[str], rule: MatchRule) -
     slots = F.filter(aligned, lambda token: _is_slot(token["item_template"]))
     pairs = F.transform(slots, lambda slot: F.concat_ws(" ", slot["item_values"], slot["values"]))
     positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    copies = (
-        # A window that is nearly all slots fits any list of numbers or names.
-        hits.where(verbatim | (4 * F.size(slots) < 3 * F.col("width")))
-        .groupBy(*match, (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(
-            union(pairs).alias("replacements"),
-            union(positions).alias("matched"),
-            union(F.when(verbatim, positions)).alias("copied"),
-        )
+    copies = hits.groupBy(*match, (F.col("start") - F.col("item_start")).alias("shift")).agg(
+        union(pairs).alias("replacements"),
+        union(positions).alias("matched"),
+        union(F.when(verbatim, positions)).alias("copied"),
     )
     consistent = F.least(n_values(1), n_values(-1)) >= rule.min_consistency * F.size("replacements")
     rewritten = F.when(consistent, F.col("matched"))

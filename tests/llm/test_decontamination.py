@@ -28,6 +28,8 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_scale):
         (f"{prose(0, 30)} {ITEM} {prose(1, 30)}", (1, False)),
         (ITEM.upper().replace(" ", "!! "), (1, False)),
         (ITEM.lower(), (1, False)),
+        (ITEM.title(), (1, False)),
+        (QUESTION.format("Jo Ann", "twenty five", "km", 9, "Jo Ann", "km", "Jo Ann"), (1, True)),
         (ITEM.replace("On the way home", "Then, walking back,"), (1, False)),
         (" ".join(ITEM.split()[:13]), (1, False)),
         (QUESTION.format("Élise", "4.5", "km", "ten", "Élise", "km", "Élise"), (1, True)),
@@ -43,6 +45,13 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_scale):
     assert rows_of(report, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_a_table_of_numbers_holds_only_the_lists_that_it_copies(spark):
+    lists = [" ".join(map(str, range(0, 20 * step, step))) for step in range(1, 2001)]
+    table = " ".join(map(str, range(0, 7 * 50_000, 7)))
+    leaks = find_leaks(documents(spark, [table]), benchmark(spark, list(enumerate(lists, 1))))
+    assert rows_of(leaks, "item_id", "coverage", "reparameterised") == [(7, 1.0, False)]
+
+
 def test_no_python_runs_on_the_executors(spark):
     leaks = find_leaks(documents(spark, [ITEM]), benchmark(spark, [(1, ITEM)]))
     plan = leaks._jdf.queryExecution().executedPlan().toString()
