@@ -70,6 +70,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand a worker's freed memory back to the system.
+
+    Workers outlive their tasks, and the pools of Arrow and of numpy would each stay at their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     kernel: Callable[..., Mapping], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -86,6 +95,7 @@ def text_function(
             record_batch(kernel(texts, *(c.slice(row, len(texts)) for c in columns[1:])), fields)
             for row, texts in text_slices(columns[0], slice_bytes)
         ]
+        release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return F.arrow_udf(apply, StructType.fromDDL(schema))
@@ -95,9 +105,11 @@ def row_slices(
     batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """A task's rows in bounded slices, each with its texts."""
+    release_memory()
     for batch in batches:
         for row, texts in text_slices(batch["text"], slice_bytes):
             yield batch.slice(row, len(texts)), texts
+        release_memory()
 
 
 def flat_map_texts(
