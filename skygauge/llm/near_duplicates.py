@@ -275,9 +275,9 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         while some := list(itertools.islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    seat = F.struct("tile", "standing.others", "label", "probes")
-    seats = tiles.groupBy("standing.node").agg(F.collect_set(seat).alias("seats"))
-    filled = seats.join(texts.hint("merge"), "node").select("node", "text", F.inline("seats"))
+    # The centre of a large group sits in any number of tiles, so its seats stay separate rows.
+    seats = tiles.select("standing.node", "tile", "standing.others", "label", "probes").distinct()
+    filled = seats.join(texts.hint("merge"), "node")
     return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
 
 

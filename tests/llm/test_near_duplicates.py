@@ -70,6 +70,13 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark):
         assert rows_of(found) == [(n, c, expected.count(c), n != c) for n, c in enumerate(expected)]
 
 
+def test_many_short_copies_form_one_class_across_tiles(spark):
+    texts = [f"{prose('short', 30)} ending{n}" for n in range(300)] + [prose("apart", 30)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(tile_shingles=200))
+    expected = [(n, 0, 300, n > 0) for n in range(300)] + [(300, 300, 1, False)]
+    assert rows_of(found) == expected
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
