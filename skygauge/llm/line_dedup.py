@@ -23,35 +23,29 @@ from skygauge.llm.corpus import (
 from skygauge.llm.patience import common_blocks
 from skygauge.session import materialize
 
-MIN_CHARS = 20
 RARE_HOLDERS = 32
 SECTION_LINES = 256
 
 _PAIRS_AT_ONCE = 512
-_SECTIONS = (
-    "doc_id long, text_hash long, numbers array<int>, sizes array<int>, lines array<long>,"
-    " anchors array<long>"
-)
+_SECTIONS = "doc_id long, text_hash long, numbers array<int>, lines array<long>"
 _BLOCKS = "doc_id long, text_hash long, source_id long, first_line int, last_line int"
 
 
-def aligned_blocks(
-    docs: DataFrame, min_chars: int = MIN_CHARS, rare_holders: int = RARE_HOLDERS
-) -> DataFrame:
+def aligned_blocks(docs: DataFrame, rare_holders: int = RARE_HOLDERS) -> DataFrame:
     """Lines ``first_line`` to ``last_line`` (from 0) of ``doc_id`` that ``source_id`` has too.
 
-    Lines are compared without their outer white space, and blank ones are passed over. A block
-    has at least ``min_chars`` characters, so a short line counts only together with its neighbours.
+    Lines are compared without their outer white space, and blank ones are passed over. Every other
+    line that an earlier document holds is in a block, however short it is.
 
     A line is rare if at most ``rare_holders`` sections hold it. It pairs each holder with the one
     before, its closest version, and with the first. A frequent line, as in thousands of copies,
     pairs each holder with the first alone. No holder is left out, and pairs grow with the lines.
     """
-    sections = materialize(_sections(docs, min_chars))
+    sections = materialize(_sections(docs))
     pairs = materialize(_overlapping_pairs(sections, rare_holders))
     demand = pairs.groupBy("source").agg(F.count("*").alias("n_pairs"))
     sources = sections.select(F.col("section").alias("source"), F.col("lines").alias("earlier"))
-    later = pairs.join(sections.drop("anchors"), "section")
+    later = pairs.join(sections, "section")
     both = join_skewed(later, demand.join(sources, "source"), ["source"], "n_pairs")
     schema = arrow_schema(_BLOCKS)
 
@@ -59,24 +53,22 @@ def aligned_blocks(
         for batch in batches:
             for row in range(0, len(batch), _PAIRS_AT_ONCE):
                 some = batch.slice(row, _PAIRS_AT_ONCE).to_pylist()
-                blocks = [block for pair in some for block in _blocks_of(pair, min_chars)]
+                blocks = [block for pair in some for block in _blocks_of(pair)]
                 yield pa.RecordBatch.from_pylist(blocks, schema)
 
     source_id = F.col("source.doc_id").alias("source_id")
-    both = both.select(*ROW_KEY, source_id, "numbers", "sizes", "lines", "earlier")
+    both = both.select(*ROW_KEY, source_id, "numbers", "lines", "earlier")
     return both.mapInArrow(align, _BLOCKS)
 
 
-def line_dedup_report(
-    docs: DataFrame, min_chars: int = MIN_CHARS, rare_holders: int = RARE_HOLDERS
-) -> DataFrame:
+def line_dedup_report(docs: DataFrame, rare_holders: int = RARE_HOLDERS) -> DataFrame:
     """For every row ``n_lines``, ``n_removed``, the earliest ``source_id`` and the ``text`` left.
 
     The lines of :func:`aligned_blocks` are removed; all others stay as they are, in texts of any
     length. Null and empty texts are unchanged. Only a smaller id is earlier: rows with equal ids
     take nothing from each other, and a row with a null id neither gives nor loses lines.
     """
-    removals = _removals(docs, min_chars, rare_holders)
+    removals = _removals(docs, rare_holders)
     joined, name = attach(docs.select("doc_id", "text"), removals)
     removal = F.col(name)
     n_lines = F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0)
@@ -89,17 +81,15 @@ def line_dedup_report(
     )
 
 
-def remove_common_blocks(
-    docs: DataFrame, min_chars: int = MIN_CHARS, rare_holders: int = RARE_HOLDERS
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, rare_holders: int = RARE_HOLDERS) -> DataFrame:
     """The rows with the ``text`` of :func:`line_dedup_report`, less those that lost every word."""
-    joined, name = attach(docs, _removals(docs, min_chars, rare_holders))
+    joined, name = attach(docs, _removals(docs, rare_holders))
     edited = joined.withColumn("text", _without_lines(F.col(name)["lines"]))
     return edited.where(F.col(name).isNull() | F.col("text").rlike(r"\S")).drop(name)
 
 
-def _removals(docs: DataFrame, min_chars: int, rare_holders: int) -> DataFrame:
-    blocks = aligned_blocks(docs, min_chars, rare_holders)
+def _removals(docs: DataFrame, rare_holders: int) -> DataFrame:
+    blocks = aligned_blocks(docs, rare_holders)
     lines = blocks.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
     return lines.groupBy(ROW_KEY).agg(
         F.collect_set("line").alias("lines"), F.min("source_id").alias("source_id")
@@ -116,12 +106,12 @@ def _without_lines(numbers: Column) -> Column:
     return F.when(numbers.isNull(), F.col("text")).otherwise(edited)
 
 
-def _sections(docs: DataFrame, min_chars: int) -> DataFrame:
+def _sections(docs: DataFrame) -> DataFrame:
     schema = arrow_schema(_SECTIONS)
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in row_slices(batches):
-            parts = [row | s for row in rows.to_pylist() for s in _outline(row["text"], min_chars)]
+            parts = [row | s for row in rows.to_pylist() for s in _outline(row["text"])]
             yield pa.RecordBatch.from_pylist(parts, schema)
 
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
@@ -129,35 +119,22 @@ def _sections(docs: DataFrame, min_chars: int) -> DataFrame:
     return texts.mapInArrow(outline, _SECTIONS).distinct().withColumn("section", section)
 
 
-def _outline(text: str, min_chars: int) -> Iterator[dict]:
-    """The sections of a text. An anchor hashes a line, with the next ones if it is too short."""
+def _outline(text: str) -> Iterator[dict]:
+    """The sections of a text. They overlap by a line, so a block spans the blanks at a border."""
     stripped = [line.strip() for line in text.split("\n")]
     numbers = [number for number, line in enumerate(stripped) if line]
     for begin in range(0, len(numbers), SECTION_LINES):
-        own = numbers[begin : begin + SECTION_LINES + min_chars]
-        lines = [stripped[number] for number in own]
-        anchors = set()
-        for first in range(min(len(lines), SECTION_LINES)):
-            size = 0
-            for last in range(first, len(lines)):
-                size += len(lines[last])
-                if size >= min_chars:
-                    anchors.add(_hash("\n".join(lines[first : last + 1]), seed=1))
-                    break
-        yield {
-            "numbers": own,
-            "sizes": list(map(len, lines)),
-            "lines": list(map(_hash, lines)),
-            "anchors": sorted(anchors),
-        }
-
-
-def _hash(text: str, seed: int = 0) -> int:
-    return xxh3_64_intdigest(text.encode(), seed) - (1 << 63)
+        own = numbers[begin : begin + SECTION_LINES + 1]
+        yield {"numbers": own, "lines": [_hash(stripped[number]) for number in own]}
+
+
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
 def _overlapping_pairs(sections: DataFrame, rare_holders: int) -> DataFrame:
-    holders = sections.select("section", F.explode("anchors").alias("anchor"))
+    anchors = F.array_distinct(F.slice("lines", 1, SECTION_LINES))
+    holders = sections.select("section", F.explode(anchors).alias("anchor"))
     shared = holders.groupBy("anchor").agg(
         F.count("*").alias("n_holders"), F.min("section").alias("source")
     )
@@ -168,11 +145,10 @@ def _overlapping_pairs(sections: DataFrame, rare_holders: int) -> DataFrame:
     return pairs.where(F.col("source.doc_id") < F.col("section.doc_id")).distinct()
 
 
-def _blocks_of(pair: dict, min_chars: int) -> Iterator[dict]:
+def _blocks_of(pair: dict) -> Iterator[dict]:
     """A diff keeps the order of lines, so what it leaves is aligned again to find moved blocks."""
     lines, numbers = pair["lines"], pair["numbers"]
     while blocks := common_blocks(pair["earlier"], lines):
         for block in blocks:
             lines[block.start : block.stop] = [None] * len(block)
-            if sum(pair["sizes"][block.start : block.stop]) >= min_chars:
-                yield pair | {"first_line": numbers[block[0]], "last_line": numbers[block[-1]]}
+            yield pair | {"first_line": numbers[block[0]], "last_line": numbers[block[-1]]}

@@ -31,7 +31,7 @@ def test_aligned_blocks_leave_the_later_document(spark):
     cases = [
         ([A, "ok", B, C], [A, "ok", B, C]),
         ([D, f"  {A}\r", "", "ok", B, "", E], [D, "", E]),
-        (["ok", "fresh start", "ok"], ["ok", "fresh start", "ok"]),
+        (["ok", "fresh start", "ok"], ["fresh start"]),
         ([C, "between", A, C], ["between"]),
         (["also new", C, "between"], ["also new"]),
         (verse, verse),
@@ -44,6 +44,17 @@ def test_aligned_blocks_leave_the_later_document(spark):
     ]
 
 
+def test_a_short_line_between_unique_lines_stays_only_in_its_first_document(spark):
+    def text(n, *shared):
+        return "\n".join([prose(f"above {n}", 8), *shared, prose(f"below {n}", 8)])
+
+    short = ["Read more."] * 40 + ["x"] * 2
+    report = line_dedup_report(documents(spark, [text(n, line) for n, line in enumerate(short)]))
+    assert rows_of(report, "doc_id", "text") == [
+        (n, text(n) if line in short[:n] else text(n, line)) for n, line in enumerate(short)
+    ]
+
+
 def test_no_repeated_line_is_missed_however_frequent_or_deep_in_a_text(spark, either_scale):
     chance, pool = random.Random(1), LONG.split("\n")[:900]
     lines = [[A, *chance.choices(pool, k=4)] for _ in range(120)] + [pool, pool[::-1]]
