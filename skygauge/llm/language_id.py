@@ -1,7 +1,8 @@
 """Identifies languages by whole words, backing off to ever shorter character n-grams.
 
 The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for
-Language Identification" (2016).
+Language Identification" (2016). The counts grow with the corpus, so only their head travels with
+the tasks, and the rest is joined.
 """
 
 from dataclasses import dataclass
@@ -13,8 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.llm.arrays import buffers, expand, group_sums, span_hashes, string_hashes
-from skygauge.llm.corpus import text_function
+from skygauge.llm.arrays import (
+    buffers,
+    expand,
+    from_buffers,
+    group_sums,
+    lists,
+    offsets_of,
+    span_hashes,
+    string_hashes,
+)
+from skygauge.llm.corpus import flat_map_texts, text_function
 from skygauge.llm.vocabulary import (
     WORD_SLICE_BYTES,
     character_ngram_counts,
@@ -22,11 +32,12 @@ from skygauge.llm.vocabulary import (
     letter_tokens,
     word_counts,
 )
+from skygauge.operators.joins import Lookup
 from skygauge.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-# Longer words are scored by their n-grams, which keeps the size of the model bounded.
+# Longer words are always joined, which keeps the size of the head bounded.
 MAX_WORD_CHARS = 48
 # The relative frequency assumed for what a language lacks and another one has.
 UNSEEN_FREQUENCY = 1e-8
@@ -40,41 +51,105 @@ class _FrequencyTable:
         order = np.argsort(hashes)
         keys, begins = np.unique(hashes[order], return_index=True)
         self._keys, self._offsets = pd.Index(keys), np.append(begins, len(hashes))
-        self._n_languages = len(languages)
+        self.n_languages = len(languages)
         self._language = pd.Index(languages).get_indexer(entries["lang"].to_pylist())[order]
         self._gain = np.log1p(entries["frequency"].to_numpy() / UNSEEN_FREQUENCY)[order]
 
-    def mean_scores(
+    def scores(
         self, hashes: np.ndarray, owner: np.ndarray, n_owners: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per language and owner the mean over its known strings, and which owners have any."""
+        """Per language and owner the sum over its known strings, and which strings are known."""
         key = self._keys.get_indexer(hashes)
-        key, owner = key[key >= 0], owner[key >= 0]
+        known = key >= 0
+        key, owner = key[known], owner[known]
         hit, place = expand(self._offsets[key + 1] - self._offsets[key])
         entry = self._offsets[key][hit] + place
         cell = self._language[entry] * n_owners + owner[hit]
-        sums = np.bincount(cell, self._gain[entry], self._n_languages * n_owners)
-        known = np.bincount(owner, minlength=n_owners)
-        return sums.reshape(self._n_languages, n_owners) / np.maximum(known, 1), known > 0
+        sums = np.bincount(cell, self._gain[entry], self.n_languages * n_owners)
+        return sums.reshape(self.n_languages, n_owners), known
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """Word and n-gram frequencies of the ``languages``, which are in order of training words."""
+class _Head:
+    """The most frequent words and n-grams, each with its entries in all languages."""
 
-    languages: list[str]
     words: _FrequencyTable
     ngrams: _FrequencyTable
     longest_ngram: int
 
+    def score_texts(self, texts: pa.Array) -> dict:
+        """Per text the summed ``scores`` of its head words, and its other ``words``."""
+        tokens = letter_tokens(texts)
+        scores, known = self._word_scores(tokens.distinct)
+        totals = np.array([group_sums(s[tokens.ids], tokens.offsets, np.float64) for s in scores])
+        text, word, times = tokens.counts_by(np.arange(len(texts)))
+        in_tail = ~known[word]
+        tail_offsets = np.searchsorted(text[in_tail], np.arange(len(texts) + 1))
+        return {
+            "has_letter": pc.match_substring_regex(texts, r"\pL"),
+            "n_words": np.diff(tokens.offsets),
+            "scores": _vectors(totals),
+            "words": lists(tail_offsets, tokens.distinct.take(word[in_tail])),
+            "times": lists(tail_offsets, times[in_tail]),
+        }
+
+    def other_words(self, _: pa.RecordBatch, texts: pa.Array) -> dict:
+        """The distinct words of the texts that the head lacks."""
+        words = letter_tokens(texts).distinct
+        return {"item": words.filter(~self._word_scores(words)[1])}
+
+    def back_off(self, words: pa.Array) -> dict:
+        """Per word the ``size``, number and summed ``scores`` of its longest n-grams in the head.
+
+        Its n-grams of that size or longer that the head lacks are listed as ``missing``.
+        """
+        blank, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
+        data, borders = buffers(pc.binary_join_element_wise(blank, words, blank, nothing))
+        chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        first_char = np.searchsorted(chars, borders)
+        scores = np.zeros((self.ngrams.n_languages, len(words)))
+        size, n_known = np.zeros((2, len(words)), np.int64)
+        pending, missing = np.arange(len(words)), []
+        for n in range(self.longest_ngram, 0, -1):
+            word, place = expand(np.maximum(np.diff(first_char)[pending] - n + 1, 0))
+            begin = first_char[pending][word] + place
+            starts, ends = chars[begin], chars[begin + n]
+            sums, known = self.ngrams.scores(span_hashes(data, starts, ends), word, len(pending))
+            scores[:, pending], size[pending] = sums, n
+            n_known[pending] = np.bincount(word[known], minlength=len(pending))
+            missing.append(np.array([pending[word], starts, ends])[:, ~known])
+            pending = pending[n_known[pending] == 0]
+        spans = np.hstack(missing)
+        word, starts, ends = spans[:, np.argsort(spans[0], kind="stable")]
+        gram, place = expand(ends - starts)
+        grams = from_buffers(data[starts[gram] + place], offsets_of(ends - starts))
+        return {
+            "size": size,
+            "n_known": n_known,
+            "scores": _vectors(scores),
+            "missing": lists(np.searchsorted(word, np.arange(len(words) + 1)), grams),
+        }
+
+    def _word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self.words.scores(string_hashes(words), np.arange(len(words)), len(words))
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """Word and n-gram frequencies of the ``languages``, which are in order of training words."""
+
+    languages: list[str]
+    words: DataFrame
+    ngrams: DataFrame
+    head: _Head
+
     @classmethod
     def fit(
         cls, docs: DataFrame, max_entries: int = 300_000, longest_ngram: int = 5
     ) -> "LanguageIdentifier":
         """Count words and n-grams in all texts that have a ``lang``; repeated rows count again.
 
-        Each table keeps its ``max_entries`` relatively most frequent entries over all languages.
-        The words beyond them still count towards the n-grams, by which they are scored.
+        ``max_entries`` bounds the part of each table that is broadcast, and changes no score.
         """
         labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
         words = materialize(word_counts(labelled, letter_tokens, by="lang"))
@@ -84,18 +159,18 @@ class LanguageIdentifier:
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-        def table(counts: DataFrame, item: str, kind: Column) -> _FrequencyTable:
+        def table(counts: DataFrame, item: str, kind: Column) -> DataFrame:
             counts = counts.select("lang", F.col(item).alias("item"), kind.alias("kind"), "n")
             totals = materialize(counts.groupBy("lang", "kind").agg(F.sum("n").alias("total")))
-            entries = (
-                counts.where((F.length("item") <= MAX_WORD_CHARS) & (F.col("item") != " "))
+            return (
+                counts.where(F.col("item") != " ")
                 .join(F.broadcast(totals), ["lang", "kind"])
                 .selectExpr("lang", "item", "n / total AS frequency")
             )
-            return _FrequencyTable(highest(entries, "frequency", max_entries).toArrow(), languages)
 
-        word_table = table(words, "word", F.lit(0))
-        return cls(languages, word_table, table(ngrams, "gram", F.length("gram")), longest_ngram)
+        tables = table(words, "word", F.lit(0)), table(ngrams, "gram", F.length("gram"))
+        heads = (_FrequencyTable(_head_entries(each, max_entries), languages) for each in tables)
+        return cls(languages, *tables, _Head(*heads, longest_ngram))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``lang_pred`` and a confidence ``score``, by its text alone.
@@ -103,39 +178,75 @@ class LanguageIdentifier:
         A null text, one without a letter, and every text if nothing was learned, is ``und`` with
         score 0. Ties, as for a script never seen, go to the language with the most training words.
         """
-        classify = text_function(self._classify, "lang_pred string, score double", WORD_SLICE_BYTES)
-        return docs.select("doc_id", classify("text").alias("guess")).select("doc_id", "guess.*")
-
-    def _classify(self, texts: pa.Array) -> dict:
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        distinct, ids, offsets = letter_tokens(texts)
-        totals = np.array([group_sums(s[ids], offsets, np.float64) for s in self._scores(distinct)])
+            guess = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
+            return docs.select("doc_id", *guess)
+        totals = self._text_scores(docs).withColumn("top", F.array_max("scores"))
+        best = F.get(F.lit(self.languages), F.array_position("scores", F.col("top")) - 1)
         # The words of a text are not independent, so evidence grows with the root of their number.
-        margins = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(np.diff(offsets), 1))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, totals.argmax(axis=0), len(self.languages))
-        return {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "score": has_letter / np.exp(margins).sum(axis=0),
-        }
-
-    def _scores(self, words: pa.Array) -> np.ndarray:
-        """Per language and word: its own score, or else that of its longest known n-grams."""
-        every = np.arange(len(words))
-        scores, known = self.words.mean_scores(string_hashes(words), every, len(words))
-        unknown = every[~known]
-        blank, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-        padded = pc.binary_join_element_wise(blank, words.take(unknown), blank, nothing)
-        data, borders = buffers(padded)
-        chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        first_char = np.searchsorted(chars, borders)
-        pending = np.arange(len(unknown))
-        for n in range(self.longest_ngram, 0, -1):
-            word, place = expand(np.maximum(np.diff(first_char)[pending] - n + 1, 0))
-            begin = first_char[pending][word] + place
-            hashes = span_hashes(data, chars[begin], chars[begin + n])
-            found, known = self.ngrams.mean_scores(hashes, word, len(pending))
-            scores[:, unknown[pending]] = found
-            pending = pending[~known]
-        return scores
+        root = F.sqrt(F.greatest("n_words", F.lit(1)))
+        odds = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp((s - F.col("top")) / root))
+        return totals.select(
+            "doc_id",
+            F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("lang_pred"),
+            (F.col("has_letter").cast("int") / odds).alias("score"),
+        )
+
+    def _text_scores(self, docs: DataFrame) -> DataFrame:
+        """Every row with the summed ``scores`` of all its words."""
+        schema = (
+            "has_letter boolean, n_words long, scores array<double>, words array<string>,"
+            " times array<int>"
+        )
+        by_head = text_function(self.head.score_texts, schema, WORD_SLICE_BYTES)("text")
+        scored = docs.select("doc_id", by_head.alias("head")).select("doc_id", "head.*")
+        hashes = F.transform("words", lambda word: F.xxhash64(word))
+        added = {"words": hashes, "row": F.monotonically_increasing_id()}
+        scored = materialize(scored.withColumns(added))
+
+        tail = scored.select("row", F.inline(F.arrays_zip("words", "times")))
+        tail = tail.join(self._tail_scores(docs).hint("merge"), F.col("words") == F.col("word"))
+        tail = tail.groupBy("row").agg(self._summed(F.col("times")).alias("tail"))
+        both = F.coalesce(F.zip_with("scores", "tail", lambda a, b: a + b), "scores")
+        scored = scored.drop("words", "times").join(tail.hint("merge"), "row", "left")
+        return scored.withColumn("scores", both)
+
+    def _tail_scores(self, docs: DataFrame) -> DataFrame:
+        """Per hashed ``word`` beyond the head: its own scores, or those of its longest n-grams."""
+        word, texts = F.xxhash64("item").alias("word"), docs.select("text")
+        others = flat_map_texts(texts, self.head.other_words, "item string", WORD_SLICE_BYTES)
+        counted = self._by_item(self.words).hint("merge")
+        others = materialize(others.distinct().join(counted, "item", "left"))
+
+        schema = "size int, n_known long, scores array<double>, missing array<string>"
+        by_head = text_function(self.head.back_off, schema)("item").alias("head")
+        unseen = others.where(F.col("scores").isNull()).select(word, by_head)
+        unseen = materialize(unseen.select("word", "head.*"))
+        missing = unseen.select("word", F.explode("missing").alias("item"))
+        found = Lookup(self._by_item(self.ngrams)).join(missing, ["item"], spread_by="word")
+        found = found.selectExpr("word", "length(item) AS size", "1L AS n_known", "scores")
+        sizes = unseen.drop("missing").unionByName(found).groupBy("word", "size")
+        sizes = sizes.agg(F.sum("n_known").alias("n_known"), self._summed().alias("scores"))
+        means = F.transform("scores", lambda score: score / F.greatest("n_known", F.lit(1)))
+        backed_off = sizes.groupBy("word").agg(F.max_by(means, "size").alias("scores"))
+        return others.dropna(subset="scores").select(word, "scores").unionByName(backed_off)
+
+    def _by_item(self, entries: DataFrame) -> DataFrame:
+        gain = F.log1p(F.col("frequency") / UNSEEN_FREQUENCY)
+        gains = (F.sum(F.when(F.col("lang") == lang, gain).otherwise(0)) for lang in self.languages)
+        return entries.groupBy("item").agg(F.array(*gains).alias("scores"))
+
+    def _summed(self, times: Column | int = 1) -> Column:
+        return F.array(*(F.sum(F.col("scores")[n] * times) for n in range(len(self.languages))))
+
+
+def _head_entries(entries: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` entries of the most frequent items; those of one item stay together."""
+    top = highest(entries.where(F.length("item") <= MAX_WORD_CHARS), "frequency", limit)
+    peaks = top.groupBy("item").agg(F.max("frequency").alias("peak"))
+    return highest(materialize(entries.join(F.broadcast(peaks), "item")), "peak", limit).toArrow()
+
+
+def _vectors(scores: np.ndarray) -> pa.ListArray:
+    """A matrix of languages by owners as one list for each owner."""
+    return lists(np.arange(scores.shape[1] + 1) * len(scores), scores.T.ravel())
