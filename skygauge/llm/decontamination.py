@@ -159,20 +159,25 @@ def _window_starts(width: Column | int) -> Column:
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """The windows of every item: as written, without capitals, and in title case.
 
-    A window that is nearly all slots fits any list of numbers or names, and in title case every
-    word looks like a name. Such windows match only word for word: their values are all literal.
+    A window of nothing but slots fits any list of numbers or names, and in title case every word
+    looks like a name. Such windows match only word for word: their values are all literal. One
+    plain word lets a window match with other values, unless the item itself is in title case:
+    there the plain words, all of them sentence openers, must fill over a quarter of the window.
     """
     spellings = F.expr("stack(3, text, false, lower(text), false, initcap(text), true)")
     variants = benchmark.select("item_id", spellings.alias("text", "titled")).distinct()
+    added = {"variant": F.xxhash64("text"), "is_title": F.col("text") == F.initcap("text")}
     items = (
-        with_template(variants.withColumn("variant", F.xxhash64("text")))
+        with_template(variants.withColumns(added))
         .withColumn("n_tokens", F.size("template"))
         .where(F.col("n_tokens") >= rule.min_item_tokens)
         .withColumn("width", F.least("n_tokens", F.lit(rule.window)))
         .withColumn("item_start", _window_starts(F.col("width")))
     )
     template = F.slice("template", F.col("item_start") + 1, F.col("width"))
-    literal = F.col("titled") | (4 * F.size(F.filter(template, _is_slot)) >= 3 * F.col("width"))
+    n_plain = F.col("width") - F.size(F.filter(template, _is_slot))
+    any_title = F.col("is_title") & (4 * n_plain <= F.col("width"))
+    literal = F.col("titled") | (n_plain == 0) | any_title
     return items.select(
         *["item_id", "variant", "n_tokens", "width", "item_start"],
         F.xxhash64(template).alias("key"),

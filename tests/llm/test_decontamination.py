@@ -45,6 +45,22 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_scale):
     assert rows_of(report, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_questions_dense_in_slots_are_caught_with_other_values(spark):
+    weights = "{} has {} kg, {} has {} kg, {} has {} kg. Who has most?"
+    questions = [weights.format("Tom", 3, "Ann", 4, "Bob", 5), "Convert 5 miles to km"]
+    items = benchmark(spark, list(enumerate([*questions, "The Quick Brown Fox"], 1)))
+    texts = [
+        weights.format("Sue", 7, "Joe", 8, "Max", 9),
+        "Convert 7 miles to km",
+        weights.format("Sue", 7, "Sue", 7, "Sue", 7),
+        "Convert 7 km to km",
+        "The Old Town Hall",
+    ]
+    leaks = find_leaks(documents(spark, texts), items)
+    found = rows_of(leaks, "doc_id", "item_id", "coverage", "reparameterised")
+    assert found == [(0, 1, 1.0, True), (1, 2, 1.0, True)]
+
+
 def test_a_table_of_numbers_holds_only_the_lists_that_it_copies(spark):
     lists = [" ".join(map(str, range(0, 20 * step, step))) for step in range(1, 2001)]
     table = " ".join(map(str, range(0, 7 * 50_000, 7)))
