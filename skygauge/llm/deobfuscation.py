@@ -2,18 +2,24 @@
 
 The disguise is taken as a noisy channel. Each character of a suspicious stretch has a few readings
 with their costs, and Viterbi search finds the path through that lattice which is cheapest together
-with a character language model. Elsewhere the lattice has a single path and needs no search.
+with a character language model.
+
+Suspicious are look-alike signs and wedges in a word, stretched letters, a doubled letter in an
+unfamiliar word, and three or more single letters of a line with any separators between them. Other
+text is taken as written, so that ordinary words are neither joined nor shortened.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skygauge.llm.arrays import offsets_of
+from skygauge.llm.arrays import covered, offsets_of, span_hashes
 from skygauge.llm.vocabulary import character_ngram_counts, highest, letter_tokens, word_counts
 from skygauge.session import materialize
 
@@ -52,7 +58,10 @@ _LETTER, _LOOKALIKE, _WEDGE, _NEWLINE = 1, 2, 3, 4
 class Deobfuscator:
     """A character 4-gram model of plain words, and the search that restores text under it."""
 
-    def __init__(self, gram_counts: Mapping[str, int]):
+    def __init__(self, gram_counts: Mapping[str, int], familiar_words: Iterable[str] = ()):
+        codes = _code_points("\n".join(["", *familiar_words, ""]))
+        words = _runs(np.strings.isalpha(codes.view("U1")))
+        self._familiar = pd.Index(np.unique(_word_hashes(codes, *words)))
         self._counts = dict(gram_counts)
         # A blank was counted at both ends of each word, but predicts or is predicted only once.
         self._counts[" "] = self._counts.get(" ", 0) // 2
@@ -62,18 +71,23 @@ class Deobfuscator:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_grams: int = 200_000) -> "Deobfuscator":
-        """Learn from the words of all texts; rarer n-grams than ``max_grams`` are backed off."""
-        grams = materialize(character_ngram_counts(word_counts(docs, letter_tokens), CONTEXT + 1))
-        return cls(dict(highest(grams, "n", max_grams).collect()))
+        """Learn from the words of all texts; rarer n-grams than ``max_grams`` are backed off.
+
+        A word is familiar once it recurs, so that a disguise in these texts does not excuse itself.
+        """
+        words = materialize(word_counts(docs, letter_tokens))
+        grams = materialize(character_ngram_counts(words, CONTEXT + 1))
+        doubled = words.where((F.col("n") > 1) & F.col("word").rlike(r"(.)\1")).toArrow()
+        return cls(dict(highest(grams, "n", max_grams).collect()), doubled["word"].to_pylist())
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The most likely plain form of each non-null text, in lower case."""
         plain = pc.utf8_lower(texts).to_pylist()
         margin = "\n" * (2 * CONTEXT)
         whole = margin.join(["", *plain, ""])
-        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        codes = _code_points(whole)
         borders = offsets_of([len(text) + len(margin) for text in plain]) + len(margin)
-        stretches = _suspicious_stretches(codes, self._kind_table()[codes])
+        stretches = _suspicious_stretches(codes, self._kind_table()[codes], self._familiar)
         owners = np.searchsorted(borders, stretches[:, 1], "right") - 1
 
         changes: dict[int, list] = {}
@@ -159,7 +173,38 @@ def _readings(stretch: str, place: int, after: str) -> Iterator[tuple[str, float
             yield "", SPACING_COST
 
 
-def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _runs(mask: np.ndarray) -> np.ndarray:
+    """The begins and the ends of the marked runs, none of which may touch an end of the mask."""
+    return (np.flatnonzero(mask[1:] != mask[:-1]) + 1).reshape(-1, 2).T
+
+
+def _word_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return span_hashes(codes.view(np.uint8), begins * codes.itemsize, ends * codes.itemsize)
+
+
+def _in_unfamiliar_words(
+    places: np.ndarray, codes: np.ndarray, letter: np.ndarray, familiar: pd.Index
+) -> np.ndarray:
+    begins, ends = _runs(letter)
+    words, word = np.unique(np.searchsorted(begins, places, "right") - 1, return_inverse=True)
+    unfamiliar = familiar.get_indexer(_word_hashes(codes, begins[words], ends[words])) < 0
+    return places[unfamiliar[word]]
+
+
+def _spacing(separator: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Mark the runs of separators that link three or more single glyphs."""
+    begins, ends = _runs(separator)
+    is_gap = single[begins - 1] & single[ends]
+    begins, ends = begins[is_gap], ends[is_gap]
+    linked = np.isin(begins, ends + 1) | np.isin(ends + 1, begins)
+    return covered(begins[linked], ends[linked], len(separator))
+
+
+def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray, familiar: pd.Index) -> np.ndarray:
     """Rows of (left, begin, end, right): a stretch with several readings, and the letters around.
 
     The text must begin and end with a margin of newlines.
@@ -175,13 +220,13 @@ def _suspicious_stretches(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     glyph = letter | lookalike
     double = letter & (codes == np.roll(codes, 1))
     stretched = double & (beside(double) | np.roll(double, 2) | np.roll(double, -2))
-    gap = ~glyph & (kinds != _NEWLINE) & between(glyph & ~beside(glyph))
-    spaced = gap & (np.roll(gap, 2) | np.roll(gap, -2))
+    stretched[_in_unfamiliar_words(np.flatnonzero(double), codes, letter, familiar)] = True
+    spaced = _spacing(~glyph & (kinds != _NEWLINE), glyph & ~beside(glyph))
     wedged = (kinds == _WEDGE) & between(glyph)
     marked = stretched | np.roll(stretched, -1) | spaced | wedged
     marked |= lookalike & beside(glyph | spaced | wedged)
 
-    begins, ends = (np.flatnonzero(marked[1:] != marked[:-1]) + 1).reshape(-1, 2).T
+    begins, ends = _runs(marked)
     lefts, rights = begins.copy(), ends.copy()
     for _ in range(CONTEXT):
         lefts -= letter[lefts - 1]

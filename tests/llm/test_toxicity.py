@@ -2,6 +2,7 @@
 
 import pytest
 
+from skygauge.llm.deobfuscation import Deobfuscator
 from skygauge.llm.queries import read, toxicity_scores
 from skygauge.llm.toxicity import ToxicityModel
 from tests.helpers import rows_of
@@ -18,6 +19,11 @@ DISGUISES = {
     "stuuuuupid foooool": "stupid fool",
     "iiddiioott": "idiot",
     "f 0 0 1 and 10ser": "fool and loser",
+    "stuupid iddiot": "stupid idiot",
+    "you loserr, you fool": "you loser, you fool",
+    "you i  d  i  o  t you": "you idiot you",
+    "i. d. i. o. t": "idiot",
+    "l - 0 - s - e - r": "loser",
 }
 
 
@@ -43,6 +49,11 @@ def test_plain_text_is_only_put_in_lower_case(model):
     assert model.deobfuscator.restore(texts_of(texts)).to_pylist() == [t.lower() for t in texts]
 
 
+def test_a_familiar_word_keeps_its_doubled_letter(spark):
+    deobfuscator = Deobfuscator.fit(documents(spark, ["loser " * 200 + "looser looser loseer"]))
+    assert deobfuscator.restore(texts_of(["looser loseer"])).to_pylist() == ["looser loser"]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     openings = ("idiot loser", "1d10t l o s e r", "so you")
     texts = [f"{opening} {prose('new', 30)}" for opening in openings]
