@@ -11,6 +11,8 @@ import numpy as np
 from skygauge.llm.arrays import expand
 
 END = 0
+# Smoothing that grew with a large vocabulary would outweigh the counts and keep the states alike.
+MAX_PRIOR_COUNTS = 6145
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -29,9 +31,10 @@ class HiddenMarkovModel(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> "HiddenMarkovModel":
-        """The M-step. Emissions are drawn towards ``unigram`` by one count for each symbol."""
+        """The M-step. Emissions are drawn towards ``unigram`` by up to one count a symbol."""
         transitions, emissions = np.split(counts, [counts.shape[1]])
-        return cls._normalised(transitions + 0.1, emissions + len(unigram) * unigram[:, None])
+        prior = min(len(unigram), MAX_PRIOR_COUNTS) * unigram[:, None]
+        return cls._normalised(transitions + 0.1, emissions + prior)
 
     @classmethod
     def _normalised(cls, transitions: np.ndarray, emissions: np.ndarray) -> "HiddenMarkovModel":

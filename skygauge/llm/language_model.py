@@ -1,8 +1,8 @@
 """Scores texts with a hidden Markov language model that Baum-Welch trains on the whole corpus.
 
-The states emit symbols: one for each frequent word, and one for each class of the other words. A
-word's probability within its class comes from the exact corpus counts. Those grow with the corpus,
-so only their head travels with the tasks, and the rest is joined.
+The states emit symbols: one for each word that occurs often enough to learn from, however many
+those are, and one for each class of the rarer words. A word's probability within its class comes
+from the exact corpus counts. Only their head travels with the tasks, and the rest is joined.
 """
 
 import math
@@ -32,35 +32,44 @@ from skygauge.session import materialize
 SMOOTHING = 0.5
 SEGMENT_TOKENS = 128
 
-_SYMBOL = np.dtype("<u2")
+_SYMBOL = np.dtype("<u4")
 _SEGMENTS_AT_ONCE = 512
+_BLOCK_ROWS = 1024
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and the course of its training.
 
-    ``head_words`` bounds the counts that are broadcast, and does not change a word's count. The
-    random start is first improved for ``warm_up_rounds`` on ``warm_up_segments`` segments drawn by
-    hash. Each of the ``passes`` then re-estimates the model from every training token.
+    Every word seen ``min_count`` times, by default once for each state, has its own symbol, so the
+    emissions grow with the corpus. ``own_symbols`` asks for a model of a fixed size instead. The
+    counts of those words, or of ``head_words`` if that is more, are broadcast; this does not change
+    a word's count.
+
+    The random start is first improved for ``warm_up_rounds`` on ``warm_up_segments`` segments drawn
+    by hash. So few tell only the first ``warm_up_words`` apart, and the others start out like their
+    class. Each of the ``passes`` then re-estimates every symbol from every training token.
     """
 
     n_states: int = 16
-    own_symbols: int = 4096
+    own_symbols: int | None = None
     word_classes: int = 2048
     head_words: int = 400_000
     warm_up_segments: int = 1024
     warm_up_rounds: int = 30
     passes: int = 2
     seed: int = 0
+    min_count: int = 16
+    warm_up_words: int = 4096
 
 
 @dataclass(frozen=True)
 class _Alphabet:
-    """The hashes and counts of the head words, most frequent first, and their map to symbols."""
+    """The hashes, counts and classes of the head words, most frequent first, and their symbols."""
 
     hashes: pd.Index
     counts: np.ndarray
+    classes: np.ndarray
     own_symbols: int
     word_classes: int
 
@@ -70,20 +79,28 @@ class _Alphabet:
         return 1 + self.own_symbols + self.word_classes
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count if it is in the head, else 0.
-
-        A word's class follows from its first two bytes and its last two.
-        """
+        """Each word's symbol, and its count if it is in the head, else 0."""
         rank = self.hashes.get_indexer(string_hashes(words))
-        data, offsets = buffers(words)
-        first, last = offsets[:-1], offsets[1:] - 1
-        outline = np.zeros(len(words), np.uint64)
-        for place in (first, np.minimum(first + 1, last), np.maximum(last - 1, first), last):
-            outline = outline << 8 | data[place]
-        by_class = self.own_symbols + (mix(outline) % self.word_classes).view(np.int64)
+        by_class = self.own_symbols + _word_classes(words, self.word_classes)
         symbols = 1 + np.where((rank >= 0) & (rank < self.own_symbols), rank, by_class)
         return symbols.astype(_SYMBOL), np.append(self.counts, 0)[rank]
 
+    def pooled(self, n_words: int) -> np.ndarray:
+        """What each symbol would be if only the first ``n_words`` had their own."""
+        kept = min(n_words, self.own_symbols)
+        classes = np.append(self.classes[kept : self.own_symbols], np.arange(self.word_classes))
+        return np.append(np.arange(1 + kept), 1 + kept + classes)
+
+
+def _word_classes(words: pa.Array, n_classes: int) -> np.ndarray:
+    """A word's class follows from its first two bytes and its last two."""
+    data, offsets = buffers(words)
+    first, last = offsets[:-1], offsets[1:] - 1
+    outline = np.zeros(len(words), np.uint64)
+    for place in (first, np.minimum(first + 1, last), np.maximum(last - 1, first), last):
+        outline = outline << 8 | data[place]
+    return (mix(outline) % n_classes).view(np.int64)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -104,13 +121,12 @@ class LanguageModel:
         Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
         Without any text the model is its smoothing alone.
         """
-        if 1 + training.own_symbols + training.word_classes > np.iinfo(_SYMBOL).max:
-            raise ValueError("symbols must fit 16 bits")
         counts, n_texts = materialize(word_counts(docs, blank_tokens)), docs.count()
         n_words, n_distinct = counts.agg(F.sum("n"), F.count("*")).first()
         alphabet = _alphabet(counts, training)
         mass = _symbol_mass(counts, alphabet, n_texts)
-        chain = _baum_welch(materialize(_segments(docs, alphabet)), mass / mass.sum(), training)
+        segments = materialize(_segments(docs, alphabet))
+        chain = _baum_welch(segments, alphabet, mass / mass.sum(), training)
         n_tokens, n_types = (n_words or 0) + n_texts, n_distinct + (n_texts > 0)
         return cls(chain, alphabet, mass, counts, n_texts, n_tokens, n_types)
 
@@ -180,14 +196,19 @@ class LanguageModel:
 
 def _alphabet(counts: DataFrame, training: Training) -> _Alphabet:
     def hash_words(rows: pa.RecordBatch, words: pa.Array) -> dict:
-        return {"hash": string_hashes(words).view(np.int64), "n": rows["n"]}
-
-    head = highest(counts, "n", training.head_words).withColumnRenamed("word", "text")
-    table = flat_map_texts(head, hash_words, "hash long, n long").toArrow()
+        classes = _word_classes(words, training.word_classes)
+        return {"hash": string_hashes(words).view(np.int64), "n": rows["n"], "class": classes}
+
+    wanted = training.own_symbols
+    if wanted is None:
+        wanted = counts.where(F.col("n") >= training.min_count).count()
+    head = highest(counts, "n", max(wanted, training.head_words)).withColumnRenamed("word", "text")
+    table = flat_map_texts(head, hash_words, "hash long, n long, class int").toArrow()
     table = table.sort_by([("n", "descending"), ("hash", "ascending")])
     hashes = pd.Index(table["hash"].to_numpy().view(np.uint64))
-    own_symbols = min(training.own_symbols, len(table))
-    return _Alphabet(hashes, table["n"].to_numpy(), own_symbols, training.word_classes)
+    own_symbols = min(wanted, len(table))
+    n, classes = table["n"].to_numpy(), table["class"].to_numpy()
+    return _Alphabet(hashes, n, classes, own_symbols, training.word_classes)
 
 
 def _symbol_mass(counts: DataFrame, alphabet: _Alphabet, n_texts: int) -> np.ndarray:
@@ -235,42 +256,78 @@ def _segments(docs: DataFrame, alphabet: _Alphabet) -> DataFrame:
     return flat_map_texts(docs.select("text"), cut, schema, WORD_SLICE_BYTES)
 
 
+def _no_counts(chain: HiddenMarkovModel) -> np.ndarray:
+    n_symbols, n_states = chain.emissions.shape
+    return np.zeros((n_states + n_symbols, n_states))
+
+
 def _expected_counts(chain: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros_like(np.vstack(chain))
+    counts, states = _no_counts(chain), np.arange(len(chain.transitions))
     for batch in batches:
         for row in range(0, len(batch), _SEGMENTS_AT_ONCE):
             some = batch.slice(row, _SEGMENTS_AT_ONCE)
             opens_text = some["opens_text"].to_numpy(zero_copy_only=False)
-            counts += chain.expected_counts(*_unpack(some["symbols"]), opens_text)
+            # Only the symbols at hand take part, so the work does not grow with the vocabulary.
+            symbols, offsets = _unpack(some["symbols"])
+            symbols, used = pd.factorize(symbols)
+            narrowed = chain._replace(emissions=chain.emissions[used])
+            rows = np.append(states, len(states) + used)
+            counts[rows] += narrowed.expected_counts(symbols, offsets, opens_text)
     return counts
 
 
-def _baum_welch(segments: DataFrame, unigram: np.ndarray, training: Training) -> HiddenMarkovModel:
-    chain = HiddenMarkovModel.initial(unigram, training.n_states, training.seed)
+def _warm_up(
+    segments: DataFrame, alphabet: _Alphabet, unigram: np.ndarray, training: Training
+) -> HiddenMarkovModel:
+    pool = alphabet.pooled(training.warm_up_words).astype(_SYMBOL)
+    pooled = np.bincount(pool, unigram)
+
+    def in_pools(batch: pa.RecordBatch) -> pa.RecordBatch:
+        symbols, offsets = _unpack(batch["symbols"])
+        return batch.select(["opens_text"]).append_column("symbols", _pack(pool[symbols], offsets))
+
     sample = hash_sample(segments, training.warm_up_segments, "symbols", "opens_text").toArrow()
+    batches = [in_pools(batch) for batch in sample.to_batches() if len(batch)]
+    chain = HiddenMarkovModel.initial(pooled, training.n_states, training.seed)
     for _ in range(training.warm_up_rounds):
-        chain = chain.from_counts(_expected_counts(chain, sample.to_batches()), unigram)
+        chain = chain.from_counts(_expected_counts(chain, batches), pooled)
+    return chain._replace(emissions=chain.emissions[pool] * (unigram / pooled[pool])[:, None])
+
+
+def _baum_welch(
+    segments: DataFrame, alphabet: _Alphabet, unigram: np.ndarray, training: Training
+) -> HiddenMarkovModel:
+    chain = _warm_up(segments, alphabet, unigram, training)
     for _ in range(training.passes):
         chain = chain.from_counts(corpus_expectations(segments, chain), unigram)
     return chain
 
 
 def corpus_expectations(segments: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    """The expected counts of all segments: one matrix per partition, summed in two levels."""
-
-    def as_row(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if counts.any():
-            yield pa.record_batch({"counts": [counts.tobytes()]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros_like(np.vstack(chain))
-        for batch in batches:
-            for part in batch["counts"]:
-                total += np.frombuffer(part.as_buffer()).reshape(total.shape)
-        return total
-
-    schema = "counts binary"
-    partial = segments.mapInArrow(lambda rows: as_row(_expected_counts(chain, rows)), schema)
-    adders = math.isqrt(segments.rdd.getNumPartitions()) + 1
-    sums = partial.repartition(adders).mapInArrow(lambda rows: as_row(add(rows)), schema)
-    return add(sums.toArrow().to_batches())
+    """The expected counts of all segments: one matrix per partition, summed block by block."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _expected_counts(chain, batches)
+        for row in range(0, len(counts), _BLOCK_ROWS):
+            if (block := counts[row : row + _BLOCK_ROWS]).any():
+                yield pa.record_batch({"row": [row], "counts": [block.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for row, block in _blocks(batches):
+            sums[row] = sums.get(row, 0) + block
+        for row, block in sums.items():
+            yield pa.record_batch({"row": [row], "counts": [block.tobytes()]})
+
+    schema = "row long, counts binary"
+    sums = segments.mapInArrow(split, schema).repartition("row").mapInArrow(add, schema)
+    total = _no_counts(chain)
+    for row, block in _blocks(sums.toArrow().to_batches()):
+        total[row : row + _BLOCK_ROWS] += block.reshape(-1, total.shape[1])
+    return total
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for row, counts in zip(batch["row"].to_pylist(), batch["counts"]):
+            yield row, np.frombuffer(counts.as_buffer())

@@ -12,7 +12,7 @@ from skygauge.llm.hidden_markov import HiddenMarkovModel
 from skygauge.llm.language_model import LanguageModel, Training, corpus_expectations
 from skygauge.llm.queries import text_likelihoods
 from tests.helpers import rows_of
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import documents, odd_documents, prose, texts_of
 
 CHAIN = HiddenMarkovModel.initial(np.full(4, 0.25), n_states=3, seed=1)
 SEQUENCES = [[1, 2, 0], [0], [3, 1, 1, 2, 0], [2, 0]]
@@ -38,7 +38,7 @@ def test_counts_summed_over_partitions_are_the_expectations_over_all_paths(spark
         for states, p in paths(symbols):
             np.add.at(expected, ((0, *states[:-1]), states), p / total)
             np.add.at(expected, (3 + np.array(symbols), states), p / total)
-    rows = [(True, np.array(symbols, "<u2").tobytes()) for symbols in SEQUENCES]
+    rows = [(True, np.array(symbols, "<u4").tobytes()) for symbols in SEQUENCES]
     segments = spark.createDataFrame(rows, "opens_text boolean, symbols binary").repartition(2)
     np.testing.assert_allclose(corpus_expectations(segments, CHAIN), expected, atol=1e-5)
 
@@ -60,6 +60,16 @@ def test_counts_are_exact_beyond_the_broadcast_head(spark):
         assert score < 0
 
 
+def test_every_word_seen_often_enough_has_its_own_emissions(spark):
+    words = [f"word{n}" for n in range(70_000)]
+    texts = [" ".join(words[n : n + 500]) for n in range(0, len(words), 500)] * 16 + ["rare"]
+    training = Training(head_words=30, warm_up_rounds=1, passes=1)
+    model = LanguageModel.fit(documents(spark, texts), training)
+    symbols, _ = model.alphabet.look_up(texts_of(words))
+    assert len(set(symbols)) == len(words)
+    assert len(model.chain.emissions) == 1 + len(words) + training.word_classes
+
+
 def test_the_states_learn_word_order(spark):
     subjects, verbs, things = ["cats", "dogs"], ["see", "chase"], ["mice", "balls"]
     sentences = [" ".join(words * 4) for words in itertools.product(subjects, verbs, things)]
