@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.plausibility import HUMIDITY, PRESSURE, TEMPERATURE
 from skygauge.models.seasonal_cycle import RADIANS_PER_DAY, with_yearly_wave
 from skygauge.operators.joins import Lookup
+from skygauge.operators.neighbourhoods import Neighbourhoods
 from skygauge.session import materialize, ship_with_tasks
 from skygauge.weather.readings import SERIES, hourly_means
 from skygauge.weather.regions import against_neighbours
@@ -60,7 +61,9 @@ def sensor_histories(
 
     weather = materialize(_weather(readings))
     nearby = nearest_stations(stations.join(weather, "city", "left_semi"), neighbours, max_km)
-    differences = against_neighbours(weather, nearby, ["metric", "day"], _MIN_NEIGHBOURS)
+    around = Neighbourhoods.listed(stations, nearby)
+    yearly = weather.withColumn("period", F.year("day"))
+    differences = against_neighbours(yearly, around, ["metric", "day"], _MIN_NEIGHBOURS)
     return differences.groupBy(*SERIES).applyInPandas(find, _HISTORY)
 
 
