@@ -19,7 +19,7 @@ def load_by_manifest(inbox: str, manifest: DataFrame, folder: str) -> DataFrame:
     ``no_header``, ``unknown_metric`` or ``loaded``. Its figures are read from the stored tables.
     """
     spark = manifest.sparkSession
-    deliveries = FeedFolder(spark, inbox, manifest)
+    deliveries = FeedFolder(spark, inbox, manifest).snapshot()
     ingest_readings(deliveries, folder)
     ingest_conditions(deliveries, folder)
 

@@ -2,6 +2,7 @@
 
 Every wide file has its own columns, so Spark's CSV reader, which needs one schema for all
 files, does not fit. Files are read as text instead, and large ones are split over many tasks.
+Each file is opened once; all later passes read a compressed copy in the shared folder.
 """
 
 import posixpath
@@ -15,7 +16,7 @@ from skygauge.filesystem import FileSystem, escape_glob
 from skygauge.functions.plausibility import ALL_METRICS
 from skygauge.operators.joins import Lookup
 from skygauge.operators.ranking import number_rows
-from skygauge.session import materialize
+from skygauge.session import many_files, materialize, stash
 
 MANIFEST_SCHEMA = "file string, metric string"
 
@@ -42,14 +43,18 @@ def read_feed_files(
     folder = _folder_of(spark, path)
     paths = [path] if files is None else [f"{folder}/{file}" for file in files]
     reader = spark.read.options(**(_CSV_FILES if manifest is None else _ALL_FILES))
-    return feed_lines(_with_origin(reader.text(list(map(escape_glob, paths))), folder), manifest)
+    with many_files(spark):
+        text = reader.text(list(map(escape_glob, paths)))
+    return feed_lines(_with_origin(text, folder), manifest)
 
 
 def list_feed_files(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
     """The ``file_id``, relative path ``file`` and ``metric`` of the same files, unopened."""
     options = _CSV_FILES if manifest is None else _ALL_FILES
-    listing = spark.read.format("binaryFile").options(**options).load(escape_glob(path))
-    return files_of(listing.select(*_origin(spark, _folder_of(spark, path))), manifest)
+    with many_files(spark):
+        listing = spark.read.format("binaryFile").options(**options).load(escape_glob(path))
+        listing = materialize(listing.select(*_origin(spark, _folder_of(spark, path))))
+    return files_of(listing, manifest)
 
 
 def files_of(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -82,6 +87,7 @@ def stream_feed_text(
 
 def feed_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Turn lines that know their file into the shape of ``feed_lines``."""
+    text = _scanned(text)
     splits = _identified(_splits(text), manifest).withColumns(
         {"network": F.regexp_extract("file", "^(.*)/", 1), "delivered_at": _as_utc("modified_at")}
     )
@@ -96,7 +102,7 @@ def read_station_files(spark: SparkSession, path: str) -> DataFrame:
     ``modified_at``, in microseconds since 1970.
     """
     text = spark.read.options(**_CSV_FILES).text(escape_glob(path))
-    text = _with_origin(text, _folder_of(spark, path))
+    text = _scanned(_with_origin(text, _folder_of(spark, path)))
     splits = materialize(_splits(text))
     files = number_rows(splits.select("file").distinct(), [], ["file"], "file_id")
     lines = _numbered(text, splits.join(files, "file"))
@@ -150,12 +156,13 @@ def _as_utc(microseconds: str) -> Column:
 
 def _scanned(text: DataFrame) -> DataFrame:
     """A scan hands out consecutive ids within each split, and the same ones on every attempt."""
-    return text.withColumn("scan_id", F.monotonically_increasing_id())
+    with many_files(text.sparkSession):
+        return stash(text.withColumn("scan_id", F.monotonically_increasing_id()))
 
 
 def _splits(text: DataFrame) -> DataFrame:
     """Each split of each file, with the ``shift`` from its scan ids to its line numbers."""
-    splits = _scanned(text).groupBy("file", "modified_at", "size", "split")
+    splits = text.groupBy("file", "modified_at", "size", "split")
     splits = splits.agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
     return splits.withColumn("shift", lines_before - F.col("first_id")).drop("lines", "first_id")
@@ -163,6 +170,6 @@ def _splits(text: DataFrame) -> DataFrame:
 
 def _numbered(text: DataFrame, splits: DataFrame) -> DataFrame:
     """Give lines their split's columns and a ``line_no`` from 0, without sorting any file."""
-    lines = _scanned(text).select("file", "split", "scan_id", "line")
+    lines = text.select("file", "split", "scan_id", "line")
     shifted = Lookup(splits).join(lines, ["file", "split"], spread_by="scan_id")
     return shifted.withColumn("line_no", F.col("scan_id") + F.col("shift"))

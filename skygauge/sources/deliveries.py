@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygauge.session import materialize, stash
 from skygauge.sources import csv_files
 
 
@@ -38,6 +39,22 @@ class FeedTable:
         return self._lines.where(F.col("file_id").between(F.lit(low), F.lit(high)))
 
 
+class FeedSnapshot(FeedTable):
+    """The files of a folder as they were at one moment, with their lines stored by ``file_id``."""
+
+    def __init__(self, files: DataFrame, feed_lines: DataFrame):
+        super().__init__(stash(feed_lines.repartitionByRange("file_id", "line_no")))
+        self._files = materialize(files)
+
+    def files(self) -> DataFrame:
+        """As :meth:`FeedFolder.files` gave them."""
+        return self._files
+
+    def all_lines(self) -> DataFrame:
+        """The ``feed_lines`` of every file."""
+        return self._lines
+
+
 class FeedFolder:
     """Deliveries kept as wide CSV files under ``path``, perhaps with a ``manifest`` of metrics.
 
@@ -64,6 +81,13 @@ class FeedFolder:
     def all_lines(self) -> DataFrame:
         """The ``feed_lines`` of every file, with the warning of :meth:`files`."""
         self.files()
+        return self._read()
+
+    def snapshot(self) -> FeedSnapshot:
+        """List and read the whole folder once, for several loads that each need all of it."""
+        return FeedSnapshot(self.files(), self._read())
+
+    def _read(self) -> DataFrame:
         return csv_files.read_feed_files(self.spark, self._path, manifest=self._manifest)
 
     def _listed(self) -> DataFrame:
