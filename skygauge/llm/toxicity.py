@@ -1,5 +1,6 @@
 """Scores texts for toxicity after undoing the disguises that would hide it from a word model."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm.arrays import lists, mix, string_hashes
-from skygauge.llm.corpus import flat_map_texts, hash_sample, measured, text_function, whole_text
+from skygauge.llm.corpus import flat_map_texts, measured, text_function, whole_text
 from skygauge.llm.deobfuscation import Deobfuscator
 from skygauge.llm.vocabulary import WORD_SLICE_BYTES, Tokens, highest, letter_tokens
-from skygauge.session import materialize
+from skygauge.session import materialize, materialize_and_total
 
 THRESHOLD = 0.7
 STEM_CHARS = 5
@@ -22,6 +23,7 @@ STEM_CHARS = 5
 _PRIOR_DOCUMENTS = 4.0
 _STANDARD_ERRORS = 1.5
 _N_FEATURES = 9
+_EXAMPLES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,17 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 50_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) -> "ToxicityModel":
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-        At most ``max_examples`` labelled ids, drawn by hash, are used, and the lexicon keeps the
+        Every such document goes into the counts and the regression, and the lexicon keeps the
         ``max_terms`` clearest terms. Null labels are ignored. Copies of a text count once, as toxic
         if any label says so. Without examples every text with a word scores 0.5.
         """
         labels = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
         labels = labels.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        present = materialize(labels.join(docs.select("doc_id").distinct(), "doc_id"))
-        chosen = measured(hash_sample(present, max_examples, "doc_id"))
-        examples = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+        examples = docs.select("doc_id", whole_text().alias("text"))
+        examples = examples.join(measured(labels), "doc_id")
         examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
         deobfuscator = Deobfuscator.fit(examples)
@@ -90,10 +89,8 @@ class ToxicityModel:
             return {"toxic": rows["toxic"], "features": lists(offsets, features.ravel())}
 
         schema = "toxic int, features array<double>"
-        described = materialize(flat_map_texts(examples, describe, schema, WORD_SLICE_BYTES))
-        table = hash_sample(described, max_examples, "features", "toxic").toArrow()
-        features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, _N_FEATURES)
-        return cls(deobfuscator, lexicon, _fit_logistic(features, table["toxic"].to_numpy()))
+        described = flat_map_texts(examples, describe, schema, WORD_SLICE_BYTES)
+        return cls(deobfuscator, lexicon, _fit_logistic(described))
 
     def assess(self, text: Column | str) -> Column:
         """A struct of the ``restored`` text and its ``score``, which is 0 without a word."""
@@ -163,16 +160,35 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+def _fit_logistic(described: DataFrame, ridge: float = 0.1) -> np.ndarray:
     """The intercept and weights of a ridge-penalised logistic regression, by Newton's method."""
-    design = np.column_stack([np.ones(len(features)), features])
-    penalty = np.diag([ridge / 10] + [ridge] * features.shape[1])
-    weights = np.zeros(design.shape[1])
+    described, n_examples = materialize_and_total(described, F.count("*"))
+    described = described.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
+    penalty = np.diag([ridge / 10] + [ridge] * _N_FEATURES)
+    weights = np.zeros(len(penalty))
     for _ in range(100):
-        fitted = _sigmoid(design @ weights)
-        curvature = (design.T * (fitted * (1 - fitted))) @ design + penalty
-        step = np.linalg.solve(curvature, design.T @ (labels - fitted) - penalty @ weights)
+        slope, curvature = _derivatives(described, weights)
+        step = np.linalg.solve(curvature + penalty, slope - penalty @ weights)
         weights += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break
     return weights
+
+
+def _derivatives(described: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and curvature of the likelihood of all examples; each task sends only its sums."""
+    shape = (1 + len(weights), len(weights))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            features = pc.list_flatten(batch["features"]).to_numpy().reshape(-1, _N_FEATURES)
+            design = np.column_stack([np.ones(len(features)), features])
+            fitted = _sigmoid(design @ weights)
+            sums[0] += design.T @ (batch["toxic"].to_numpy() - fitted)
+            sums[1:] += (design.T * (fitted * (1 - fitted))) @ design
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    parts = described.mapInArrow(add_up, "sums array<double>").collect()
+    total = sum((np.reshape(part.sums, shape) for part in parts), np.zeros(shape))
+    return total[0], total[1:]

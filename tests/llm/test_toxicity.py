@@ -82,3 +82,13 @@ def test_nothing_is_rejected_without_a_toxic_example(spark, marks):
     docs = odd_documents(spark).where("doc_id IS NULL OR doc_id < 6")
     scores = rows_of(ToxicityModel.fit(docs, labels(spark, marks)).predict(docs), "score")
     assert len(scores) == 8 and max(scores) <= (0.5,)
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    text = "concat(if(id % 3 = 0, 'idiot ', 'hello '), id) AS text"
+    docs = spark.range(0, 51_000, 1, 2).selectExpr("id AS doc_id", text, "int(id % 3 = 0) AS toxic")
+    fitted = ToxicityModel.fit(docs.drop("toxic"), docs.drop("text"))
+    assert fitted.lexicon.toxic.max() == 17_000
+    # Where the regression has seen all rows, their scores add up to the labels less the penalty.
+    (total,) = fitted.predict(docs).groupBy().sum("score").first()
+    assert total == pytest.approx(17_000 - 0.01 * fitted.coefficients[0], abs=0.01)
