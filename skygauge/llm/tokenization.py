@@ -79,7 +79,14 @@ def _splits_before_words(settings: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+def _word_openers(settings: dict) -> np.ndarray:
+    """The bytes that surely open a word. Before an added token, white space stays in one run."""
+    openers = _OPENS_WORD.copy()
+    openers[[token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+    return openers
+
+
+def _word_cuts(data: np.ndarray, text_borders: np.ndarray, openers: np.ndarray) -> np.ndarray:
     """Places at which the byte-level splitter cuts whatever stands around them.
 
     They are before the last blank or newline ahead of a word, after such a newline, and between a
@@ -87,10 +94,11 @@ def _word_cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     """
     places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_MAY_BORDER), bool)) + 1
     is_blank = data[places] <= ord(" ")
-    blanks = places[is_blank & _OPENS_WORD[data[places + 1]]]
-    marks = places[~is_blank & _IS_LETTER[data[places - 1]]]
     is_cut = np.zeros(len(data) + 1, bool)
-    for cuts in (text_borders, blanks, blanks[data[blanks] == ord("\n")] + 1, marks):
+    is_cut[text_borders] = True
+    blanks = places[is_blank & openers[data[places + 1]] & ~is_cut[places + 1]]
+    marks = places[~is_blank & _IS_LETTER[data[places - 1]]]
+    for cuts in (blanks, blanks[data[blanks] == ord("\n")] + 1, marks):
         is_cut[cuts] = True
     return np.flatnonzero(is_cut)
 
@@ -102,7 +110,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word, self._openers = _splits_before_words(settings), _word_openers(settings)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -115,7 +124,7 @@ class _Encoder:
             ids = [np.array(encoding.ids, TOKEN) for encoding in encoded]
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
         data, borders = buffers(texts)
-        cuts = _word_cuts(data, borders)
+        cuts = _word_cuts(data, borders, self._openers)
         words = from_buffers(data, cuts).dictionary_encode()
         ids, offsets = buffers(self._look_up(python_values(words.dictionary)).take(words.indices))
         return ids.view(TOKEN), offsets[np.searchsorted(cuts, borders)] // TOKEN.itemsize
