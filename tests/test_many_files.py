@@ -4,6 +4,7 @@ from unittest import mock
 
 from skygauge.jobs.manifest import load_by_manifest
 from skygauge.sources import csv_files
+from skygauge.weather.feed import Feed
 from tests.helpers import rows_of, write_lines
 
 LINES = ["datetime,A", "2017-06-01 00:00:00,280"]
@@ -19,3 +20,10 @@ def test_a_manifest_load_lists_and_reads_its_folder_once(spark, tmp_path, monkey
     accounts = load_by_manifest(f"{tmp_path}/in", manifest, f"{tmp_path}/out")
     assert rows_of(accounts, "status", "stored_rows") == [("loaded", 1)] * 2
     assert csv_files.list_feed_files.call_count == csv_files.read_feed_files.call_count == 1
+
+
+def test_unpivoting_does_not_open_the_files_again(spark, tmp_path):
+    write_lines(tmp_path / "temperature.csv", LINES)
+    numbers = Feed(csv_files.read_feed_files(spark, str(tmp_path))).numbers()
+    assert not [path for path in numbers.inputFiles() if path.endswith(".csv")]
+    assert rows_of(numbers, "line_no", "city", "value") == [(1, "A", 280.0)]
