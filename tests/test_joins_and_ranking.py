@@ -16,6 +16,7 @@ from skygauge.operators.joins import (
     subtract_rows,
 )
 from tests.helpers import AS_IF_LARGE, rows_of, settings
+from tests.work import work_done
 
 
 @pytest.mark.usefixtures("either_scale")
@@ -93,3 +94,11 @@ def test_percentiles_are_values_at_the_rounded_up_position(spark):
     histogram = spark.createDataFrame(bars, "group string, value double, n bigint")
     found = ranking.exact_percentiles(histogram, ["group"], "value", "n", [5, 50, 95])
     assert rows_of(found) == [("heavy", 100, 1, 2, 2), ("many", 21, 2, 11, 20), ("one", 1, 7, 7, 7)]
+
+
+def test_a_large_lookup_copies_only_the_side_rows_of_hot_keys(spark):
+    rows = spark.range(4000).selectExpr("greatest(id - 2000, 0) AS k", "id")
+    with settings(spark, AS_IF_LARGE), work_done(spark) as work:
+        joined = Lookup(spark.range(2000).toDF("k")).join(rows, ["k"], spread_by="id")
+        assert rows_of(joined) == rows_of(rows)
+    assert work["shuffled"] < 2 * (4000 + 2000)
