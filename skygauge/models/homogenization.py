@@ -4,16 +4,19 @@ from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from skygauge.functions.columns import once
 from skygauge.functions.plausibility import HUMIDITY, PRESSURE, TEMPERATURE
 from skygauge.models.seasonal_cycle import RADIANS_PER_DAY, with_yearly_wave
 from skygauge.operators.joins import Lookup
 from skygauge.operators.neighbourhoods import Neighbourhoods
-from skygauge.session import materialize, ship_with_tasks
-from skygauge.weather.readings import SERIES, hourly_means
+from skygauge.session import ship_with_tasks, stash
+from skygauge.weather.readings import SERIES, hourly_means_by_period
 from skygauge.weather.regions import against_neighbours
 from skygauge.weather.stations import nearest_stations
 
@@ -46,25 +49,28 @@ def sensor_histories(
     and ``min_days`` compared days away from the next one. A series has no row if it shares fewer
     than twice ``min_days`` days with three neighbours.
     """
+    schema = to_arrow_schema(StructType.fromDDL(_HISTORY))
 
-    def find(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+    def find(series: pa.Table) -> pa.Table:
         if len(series) < 2 * min_days:
-            return pd.DataFrame()
-        series = series.sort_values("day")
-        phase = series["day"].map(date.toordinal).to_numpy() * RADIANS_PER_DAY
-        fit = _StepFit(phase, series["difference"].to_numpy(), min_days)
+            return schema.empty_table()
+        series, key = series.sort_by("day"), {name: series[name][0].as_py() for name in SERIES}
+        ordinals = series["day"].to_numpy().astype(np.int64) + date(1970, 1, 1).toordinal()
+        fit = _StepFit(ordinals * RADIANS_PER_DAY, series["difference"].to_numpy(), min_days)
+        found = fit.significant_steps(min_shifts[key["metric"]], min_score)
         steps = [
-            {"day": series["day"].iloc[start], "shift": shift, "score": score}
-            for start, shift, score in zip(*fit.significant_steps(min_shifts[key[1]], min_score))
+            {"day": series["day"][start].as_py(), "shift": shift, "score": score}
+            for start, shift, score in zip(*found)
         ]
-        return pd.DataFrame([(*key, steps)], columns=[*SERIES, "steps"])
+        return pa.Table.from_pylist([key | {"steps": steps}], schema)
 
-    weather = materialize(_weather(readings))
-    nearby = nearest_stations(stations.join(weather, "city", "left_semi"), neighbours, max_km)
+    weather = stash(_weather(readings))
+    reporting = stations.join(weather.select("city").distinct(), "city", "left_semi")
+    nearby = nearest_stations(reporting, neighbours, max_km)
     around = Neighbourhoods.listed(stations, nearby)
     yearly = weather.withColumn("period", F.year("day"))
     differences = against_neighbours(yearly, around, ["metric", "day"], _MIN_NEIGHBOURS)
-    return differences.groupBy(*SERIES).applyInPandas(find, _HISTORY)
+    return differences.groupBy(*SERIES).applyInArrow(find, _HISTORY)
 
 
 def level_shifts(histories: DataFrame) -> DataFrame:
@@ -93,24 +99,41 @@ def _weather(readings: DataFrame) -> DataFrame:
 
     Hours that only repeat the one before are ignored, or a stuck sensor would pass for a shift.
     Over a short record the wave is no more than a trend, which is all that it is needed for here.
+    It is the same for all hours of a day, so it is fitted to days weighted by their hours.
     """
-    previous = F.lag("value").over(Window.partitionBy(*SERIES).orderBy("hour_start"))
-    hourly = (
-        hourly_means(readings, SERIES)
-        .withColumn("is_repeat", previous.eqNullSafe(F.col("value")))
-        .where("NOT is_repeat")
-        .withColumn("day", F.to_date("hour_start"))
+    hours = F.sort_array(F.collect_list(F.struct(F.hour("hour_start").alias("hour"), "value")))
+    in_order = Window.partitionBy(*SERIES).orderBy("day")
+    changed = F.expr("filter(hours, (h, i) -> NOT h.value <=> if(i = 0, eve, hours[i - 1].value))")
+    days = (
+        hourly_means_by_period(readings, SERIES)
+        .groupBy(F.to_date("hour_start").alias("day"), *SERIES, "period")
+        .agg(hours.alias("hours"))
+        .withColumn("eve", F.lag(F.element_at("hours", -1)["value"]).over(in_order))
+        .select(*SERIES, "day", once(changed).alias("hours"))
+        .where(F.size("hours") > 0)
+        .withColumn("value", F.expr("aggregate(hours.value, 0D, (a, b) -> a + b) / size(hours)"))
     )
-    same_hour = Window.partitionBy(*SERIES, F.hour("hour_start"))
     return (
-        with_yearly_wave(hourly, min_months=2, keys=SERIES)
-        .dropna(subset="residual")
-        .withColumn("residual", F.col("residual") - F.avg("residual").over(same_hour))
-        .groupBy(*SERIES, "day")
-        .agg(F.median("residual").alias("value"))
+        with_yearly_wave(days, min_months=2, keys=SERIES, weight=F.size("hours"))
+        .select(*SERIES, "day", "hours", once(F.col("value") - F.col("residual")).alias("wave"))
+        .dropna(subset="wave")
+        .groupBy(*SERIES)
+        .applyInArrow(_daily_medians, "city string, metric string, day date, value double")
     )
 
 
+def _daily_medians(days: pa.Table) -> pa.Table:
+    """One series' median of each day, less the ``wave`` and what is usual at each hour."""
+    hours = days["hours"].combine_chunks()
+    day = hours.value_parent_indices().to_numpy()
+    hour, values = (field.to_numpy() for field in hours.flatten().flatten())
+    residuals = values - days["wave"].to_numpy()[day]
+    grid, count = np.full((len(days), 24), np.nan), np.bincount(day)
+    grid[day, hour] = residuals - np.bincount(hour, residuals)[hour] / np.bincount(hour)[hour]
+    middle = np.take_along_axis(np.sort(grid), np.column_stack([count - 1, count]) // 2, axis=1)
+    return days.select([*SERIES, "day"]).append_column("value", pa.array(middle.mean(axis=1)))
+
+
 class _StepFit:
     """Least squares of one station's daily differences on a yearly wave plus steps.
 

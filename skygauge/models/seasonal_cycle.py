@@ -13,20 +13,33 @@ MIN_MONTHS = 9
 
 
 def with_yearly_wave(
-    series: DataFrame, min_months: int = MIN_MONTHS, keys: Sequence[str] = ("city",)
+    series: DataFrame,
+    min_months: int = MIN_MONTHS,
+    keys: Sequence[str] = ("city",),
+    weight: Column | None = None,
 ) -> DataFrame:
     """Add the terms of ``value = level + cos_term cos(x) + sin_term sin(x) + residual``.
 
     ``series`` holds hourly or daily means with their ``day``. Cities seen in fewer than
-    ``min_months`` months of the year are left out, as their wave would be guesswork.
+    ``min_months`` months of the year are left out, as their wave would be guesswork. A row with
+    a ``weight`` stands for so many values with that mean.
     """
     city = Window.partitionBy(*keys)
     phase = F.unix_date("day") * RADIANS_PER_DAY
     terms = {"c": F.cos(phase), "s": F.sin(phase), "v": F.col("value")}
-    moments = {name: F.avg(term) for name, term in terms.items()}
-    moments |= {a + b: F.covar_pop(terms[a], terms[b]) for a, b in ("cc", "cs", "ss", "cv", "sv")}
-    moments["months"] = F.collect_set(F.month("day"))
-    over_city = F.struct(*[moment.over(city).alias(name) for name, moment in moments.items()])
+
+    def mean(term: Column) -> Column:
+        if weight is None:
+            return F.avg(term).over(city)
+        return F.sum(term * weight).over(city) / F.sum(weight).over(city)
+
+    def covariance(a: Column, b: Column) -> Column:
+        return F.covar_pop(a, b).over(city) if weight is None else mean(a * b) - mean(a) * mean(b)
+
+    moments = {name: mean(term) for name, term in terms.items()}
+    moments |= {a + b: covariance(terms[a], terms[b]) for a, b in ("cc", "cs", "ss", "cv", "sv")}
+    moments["months"] = F.collect_set(F.month("day")).over(city)
+    over_city = F.struct(*[moment.alias(name) for name, moment in moments.items()])
 
     m = F.col("moments")
     determinant = m["cc"] * m["ss"] - m["cs"] ** 2
