@@ -51,3 +51,7 @@ def test_delivered_cells_are_merged_and_stored_with_one_shuffle(spark, network):
 
 def test_level_shifts_are_fitted_to_one_row_a_day(spark, network):
     assert per_row(spark, network, "level_shifts") < 1.9
+
+
+def test_homogenizing_shuffles_each_reading_once(spark, network):
+    assert per_row(spark, network, "homogenize_series") < 1.9
