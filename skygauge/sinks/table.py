@@ -63,6 +63,11 @@ def _partition_of(folder: str) -> Partition:
     return tuple(int(step.split("=")[1]) for step in folder.split("/")[1:])
 
 
+def _lacking(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fresh = rows.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")
+    return fresh.select(rows.columns)
+
+
 class StoredTable:
     """A table at ``path``, partitioned by non-null integer columns such as year and month.
 
@@ -137,6 +142,17 @@ class StoredTable:
         """Add ``rows``."""
         self.replace(rows, batch, partitions=())
 
+    def append_reduced(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Add what ``reduce`` makes of ``rows``, which it groups by mostly distinct ``keys``."""
+        if not self.holds(batch):
+            self._commit(*self._write_reduced(rows, self._counts(rows), keys, reduce), batch, ())
+
     def replace(
         self,
         rows: DataFrame,
@@ -191,14 +207,18 @@ class StoredTable:
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add one row for each value of ``keys`` that the table lacks."""
-        if not self.holds(batch):
-            self.append(self.unseen(rows, keys), batch)
+        if self.holds(batch):
+            return
+        overlap = self._overlap(rows, keys)
+        if overlap.partitions:
+            self.append(_lacking(overlap.near, rows, keys), batch)
+        else:
+            whole_key = list(dict.fromkeys([*self._partition_by, *keys]))
+            self.append_reduced(rows, keys, lambda dealt: dealt.dropDuplicates(whole_key), batch)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each value of ``keys`` that the table lacks."""
-        stored = self.rows_near(rows, keys).select(*keys)
-        fresh = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-        return fresh.select(rows.columns)
+        return _lacking(self.rows_near(rows, keys), rows, keys)
 
     def compact(self) -> None:
         """Rewrite the table into one folder of few files, which plain readers can open."""

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.clock import DAY, instant, slot, year_and_month, year_month_and_day
-from skygauge.functions.columns import each_of
+from skygauge.functions.columns import div
 from skygauge.functions.summaries import weighted_mean
-from skygauge.session import materialize
+from skygauge.operators.joins import deal_out
+from skygauge.session import JOIN_IN_PLACE, default_settings, materialize, stash
 from skygauge.sinks.table import BY_DAY, BY_MONTH, Batch, StoredTable
 from skygauge.streaming.live_table import LiveTable
 from skygauge.weather import climate
 from skygauge.weather.descriptions import described
 from skygauge.weather.readings import SERIES, plausible, temperatures
 
+_SLOTS_PER_STRETCH = 16
+
 
 def distinct_measurements(readings: DataFrame, folder: str) -> LiveTable:
     """``<folder>/measurements``: each plausible reading once, however often it is resent."""
@@ -142,40 +145,41 @@ def temperature_sky_pairs(
     pair = ["city", "ts_utc", "temperature", "description"]
     received = F.col("received_at")
 
-    def store(rows: DataFrame, batch: Batch) -> None:
+    def spans(rows: DataFrame) -> DataFrame:
         # Resends are folded into receipt spans no longer than the wait. If two such spans come
         # within the wait of each other, so do two of the receipts at their ends.
-        arrived = materialize(
-            rows.groupBy(*pair, slot(received, max_wait).alias("slot"))
-            .agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
-            .select("*", *year_month_and_day("ts_utc"))
-        )
-        found = _pairs(arrived, arrived, max_wait)
-        if not halves.is_empty():
-            waiting = halves.rows_near(arrived, ["city", "ts_utc"])
-            found = found.union(_pairs(arrived, waiting, max_wait))
-            found = found.union(_pairs(waiting, arrived, max_wait))
-        pairs.insert_new(found.select(*pair, *year_month_and_day("ts_utc")), pair, batch)
-        halves.append(arrived, batch)
+        resends = rows.groupBy(*pair, slot(received, max_wait).alias("slot"), *BY_DAY)
+        return resends.agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        arrived = rows.select("*", *year_month_and_day("ts_utc"))
+        halves.append_reduced(arrived, ["city", "ts_utc"], spans, batch)
+        if not pairs.holds(batch):
+            found = _pairs(halves.rows_near(arrived, ["city", "ts_utc"]), max_wait)
+            with default_settings(spark, JOIN_IN_PLACE):
+                found = stash(found.select(pair))
+            pairs.insert_new(found.select(*pair, *year_month_and_day("ts_utc")), pair, batch)
 
     warm = temperatures(readings).withColumnRenamed("value", "temperature").drop("metric")
     both = warm.unionByName(described(conditions), allowMissingColumns=True)
     return LiveTable(both, store, pairs, pair)
 
 
-def _pairs(temperature_side: DataFrame, sky_side: DataFrame, max_wait: timedelta) -> DataFrame:
-    """Only spans of the same or adjacent slots meet, however often a moment is resent."""
+def _pairs(halves: DataFrame, max_wait: timedelta) -> DataFrame:
+    """Only spans in or beside the same stretch of slots meet, however often a moment is resent."""
+    n_halves = halves.count()
 
-    def side(halves: DataFrame, column: str, slots: Column) -> DataFrame:
+    def side(column: str, stretches: Column) -> DataFrame:
         span = F.struct("earliest", "latest").alias(f"{column}_span")
-        own = halves.where(F.col(column).isNotNull())
-        return own.select("ts_utc", "city", column, span, slots.alias("slot"))
+        own = deal_out(halves.where(F.col(column).isNotNull()), ["ts_utc"], n_halves)
+        return own.select("ts_utc", "city", column, span, stretches.alias("stretch"))
 
-    own_slot, a, b = F.col("slot"), F.col("temperature_span"), F.col("description_span")
-    skies = side(sky_side, "description", each_of([own_slot - 1, own_slot, own_slot + 1]))
+    before, within, after = (div(F.col("slot") + step, _SLOTS_PER_STRETCH) for step in (-1, 0, 1))
+    a, b = F.col("temperature_span"), F.col("description_span")
+    skies = side("description", F.explode(F.sequence(before, after)))
     return (
-        side(temperature_side, "temperature", own_slot)
-        .join(skies, ["ts_utc", "city", "slot"])
+        side("temperature", within)
+        .join(skies.hint("merge"), ["ts_utc", "city", "stretch"])
         .where(a["earliest"] <= b["latest"] + max_wait)
         .where(b["earliest"] <= a["latest"] + max_wait)
     )

@@ -55,3 +55,7 @@ def test_level_shifts_are_fitted_to_one_row_a_day(spark, network):
 
 def test_homogenizing_shuffles_each_reading_once(spark, network):
     assert per_row(spark, network, "homogenize_series") < 1.9
+
+
+def test_sky_descriptions_are_not_copied_to_find_their_temperatures(spark, network):
+    assert per_row(spark, network, "stream_temperature_sky_join") < 5.5
