@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skygauge.plans.catalog import named_queries, plain_sql
 from tests.helpers import (
@@ -59,3 +60,16 @@ def test_homogenizing_shuffles_each_reading_once(spark, network):
 
 def test_sky_descriptions_are_not_copied_to_find_their_temperatures(spark, network):
     assert per_row(spark, network, "stream_temperature_sky_join") < 5.5
+
+
+def test_reconciling_sorts_nothing_before_the_shuffle(spark, network, monkeypatch, capsys):
+    save = DataFrameWriter.save
+
+    def explain_and_save(writer, *args, **kwargs):
+        writer._df.explain()
+        save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    assert per_row(spark, network, "reconcile_archive_and_live") < 2.5
+    by_time = [line for line in capsys.readouterr().out.splitlines() if "ing(ts_utc" in line]
+    assert len(by_time) == 2 and all("REPARTITION_BY_NUM" in line for line in by_time)
