@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skygauge.operators.joins import deal_out
+
 # Each line is one field, which the CSV writer must neither quote nor trim.
 _VERBATIM = {
     "sep": "\n",
@@ -22,7 +24,7 @@ def write_line_files(lines: DataFrame, file_key: Sequence[str], path: str) -> No
     The key columns become nested, URL-encoded folder names.
     """
     (
-        lines.repartition(*file_key)
+        deal_out(lines, file_key)
         .withColumns({name: F.url_encode(F.col(name).cast("string")) for name in file_key})
         .sortWithinPartitions(*file_key, "line_no")
         .select(*file_key, "line")

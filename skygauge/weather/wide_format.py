@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.clock import HOUR, slot, slot_start
 from skygauge.functions.columns import div
 from skygauge.functions.parsing import TIME_COLUMN
-from skygauge.operators.joins import Lookup
+from skygauge.operators.joins import Lookup, deal_out
 from skygauge.operators.ranking import number_rows
 
 FILE_KEY = ("metric", "country", "sheet")
@@ -28,11 +28,15 @@ def wide_lines(
     )
     highs = ", ".join(f"max(if(seat = {n + 1}, value, NULL))" for n in range(cities_per_sheet))
     in_order = Window.partitionBy(*FILE_KEY).orderBy("hour")
+    # A partial aggregate would carry a cell for every seat, so the narrow rows are shuffled first.
+    cells = values.select(slot("ts_utc", HOUR).alias("hour"), "value", "metric", "city")
+    n_cells = cells.count()
     data_lines = (
-        seats.join(values, ["city"], spread_by="ts_utc")
-        .groupBy(slot("ts_utc", HOUR).alias("hour"), *FILE_KEY, "width")
+        seats.join(deal_out(cells, ["hour"], n_cells), ["city"], spread_by="hour")
+        .groupBy("hour", *FILE_KEY, "width")
         .agg(F.expr(f"array({highs}) AS highs"))
         .select(*FILE_KEY, "hour", _data_line().alias("line"))
+        .transform(deal_out, FILE_KEY, n_cells)
         .withColumn("row", F.row_number().over(in_order))
     )
     # A file's first data line brings the header along.
@@ -40,7 +44,8 @@ def wide_lines(
     line_numbers = F.explode(F.sequence(F.when(row == 1, 0).otherwise(row), row))
     line = F.when(F.col("line_no") == 0, F.col("header")).otherwise(F.col("line"))
     return (
-        data_lines.join(sheets, ["country", "sheet"])
+        Lookup(sheets)
+        .join(data_lines, ["country", "sheet"], spread_by="metric")
         .withColumn("line_no", line_numbers)
         .select(*FILE_KEY, "line_no", line.alias("line"))
     )

@@ -73,3 +73,10 @@ def test_reconciling_sorts_nothing_before_the_shuffle(spark, network, monkeypatc
     assert per_row(spark, network, "reconcile_archive_and_live") < 2.5
     by_time = [line for line in capsys.readouterr().out.splitlines() if "ing(ts_utc" in line]
     assert len(by_time) == 2 and all("REPARTITION_BY_NUM" in line for line in by_time)
+
+
+def test_exported_lines_are_kept_compressed(spark, network):
+    query = named_queries()["export_wide_csv"]
+    lines = query(spark, network)
+    assert {path.endswith(".zstd.parquet") for path in lines.inputFiles()} == {True}
+    assert assert_matches_sql(lines, plain_sql(query), network) == 1 + len(HOURS)
