@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skygauge.jobs.corrections import upsert_readings
 from skygauge.plans.catalog import named_queries, plain_sql
 from tests.helpers import (
     assert_matches_sql,
@@ -80,3 +81,9 @@ def test_exported_lines_are_kept_compressed(spark, network):
     lines = query(spark, network)
     assert {path.endswith(".zstd.parquet") for path in lines.inputFiles()} == {True}
     assert assert_matches_sql(lines, plain_sql(query), network) == 1 + len(HOURS)
+
+
+def test_corrections_are_merged_and_stored_with_one_shuffle(spark, network, tmp_path):
+    with work_done(spark) as work:
+        stored = upsert_readings(spark.read.parquet(f"{network}/readings.parquet"), str(tmp_path))
+    assert stored.count() == ROWS and work["shuffled"] < 1.5 * ROWS
