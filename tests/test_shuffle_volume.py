@@ -87,3 +87,7 @@ def test_corrections_are_merged_and_stored_with_one_shuffle(spark, network, tmp_
     with work_done(spark) as work:
         stored = upsert_readings(spark.read.parquet(f"{network}/readings.parquet"), str(tmp_path))
     assert stored.count() == ROWS and work["shuffled"] < 1.5 * ROWS
+
+
+def test_hourly_means_are_not_shuffled_once_for_each_neighbour(spark, network):
+    assert per_row(spark, network, "neighbour_check") < 2
