@@ -91,3 +91,7 @@ def test_corrections_are_merged_and_stored_with_one_shuffle(spark, network, tmp_
 
 def test_hourly_means_are_not_shuffled_once_for_each_neighbour(spark, network):
     assert per_row(spark, network, "neighbour_check") < 2
+
+
+def test_resends_are_dropped_and_the_rest_stored_with_one_shuffle(spark, network):
+    assert per_row(spark, network, "stream_drop_resends") < 1.5
