@@ -116,4 +116,4 @@ def header_changes(headers: DataFrame) -> DataFrame:
 
 def unarchived_readings(readings: DataFrame, feed: Feed) -> DataFrame:
     """The finite live readings, repeats included, for which no delivered file has a number."""
-    return subtract_rows(finite(readings), feed.numbers(), ["ts_utc", "city", "metric"])
+    return subtract_rows(finite(readings), feed.numbers(), ["city", "metric"], time="ts_utc")

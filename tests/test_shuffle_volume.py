@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skygauge.jobs.corrections import upsert_readings
+from skygauge.operators.joins import subtract_rows
 from skygauge.plans.catalog import named_queries, plain_sql
 from tests.helpers import (
     assert_matches_sql,
@@ -14,6 +15,7 @@ from tests.helpers import (
     feed_file,
     reading,
     settings,
+    table,
     write_tables,
 )
 from tests.work import work_done
@@ -95,3 +97,17 @@ def test_hourly_means_are_not_shuffled_once_for_each_neighbour(spark, network):
 
 def test_resends_are_dropped_and_the_rest_stored_with_one_shuffle(spark, network):
     assert per_row(spark, network, "stream_drop_resends") < 1.5
+
+
+def test_archived_times_are_folded_before_they_are_subtracted(spark, network):
+    assert per_row(spark, network, "subtract_archived_readings") < 0.5
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_folded_times_still_match_exactly(spark):
+    archived = [reading("A", ts, 1) for ts in HOURS[::2]]
+    others = [reading("A", ts, 1) for ts in HOURS[1::2]] + [reading("B", HOURS[0], 1)] * 2
+    others += [reading("A", ts + timedelta(microseconds=1), 1) for ts in HOURS]
+    live, unwanted = table(spark, "readings", archived + others), table(spark, "readings", archived)
+    left = subtract_rows(live, unwanted, ["city", "metric"], time="ts_utc")
+    assert sorted(map(tuple, left.collect())) == sorted(others)
