@@ -27,7 +27,7 @@ from skygauge.llm.arrays import (
 from skygauge.llm.corpus import flat_map_texts, hash_sample, text_function
 from skygauge.llm.hidden_markov import END, HiddenMarkovModel
 from skygauge.llm.vocabulary import WORD_SLICE_BYTES, Tokens, blank_tokens, highest, word_counts
-from skygauge.session import materialize
+from skygauge.session import stash
 
 SMOOTHING = 0.5
 SEGMENT_TOKENS = 128
@@ -35,6 +35,8 @@ SEGMENT_TOKENS = 128
 _SYMBOL = np.dtype("<u4")
 _SEGMENTS_AT_ONCE = 512
 _BLOCK_ROWS = 1024
+# A task's counts take eight bytes a cell, so with this many tokens it sends a byte for each.
+_TOKENS_PER_CELL = 8
 
 
 @dataclass(frozen=True)
@@ -121,13 +123,14 @@ class LanguageModel:
         Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
         Without any text the model is its smoothing alone.
         """
-        counts, n_texts = materialize(word_counts(docs, blank_tokens)), docs.count()
+        counts, n_texts = stash(word_counts(docs, blank_tokens)), docs.count()
         n_words, n_distinct = counts.agg(F.sum("n"), F.count("*")).first()
         alphabet = _alphabet(counts, training)
         mass = _symbol_mass(counts, alphabet, n_texts)
-        segments = materialize(_segments(docs, alphabet))
-        chain = _baum_welch(segments, alphabet, mass / mass.sum(), training)
         n_tokens, n_types = (n_words or 0) + n_texts, n_distinct + (n_texts > 0)
+        segments = stash(_segments(docs, alphabet))
+        segments = _in_few_tasks(segments, n_tokens, alphabet.size * training.n_states)
+        chain = _baum_welch(segments, alphabet, mass / mass.sum(), training)
         return cls(chain, alphabet, mass, counts, n_texts, n_tokens, n_types)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ class LanguageModel:
         the log10 probability under their unigram counts, each raised by a half. A null or empty
         text is the end token alone.
         """
-        scored = materialize(self._score_head(docs))
+        scored = stash(self._score_head(docs))
         tail = scored.select("row", F.inline(F.arrays_zip("words", "times")))
         tail = tail.join(self.counts.hint("merge"), F.col("words") == F.col("word")).groupBy("row")
         # The head's score took every other word as unseen; this is what their counts add.
@@ -256,6 +259,12 @@ def _segments(docs: DataFrame, alphabet: _Alphabet) -> DataFrame:
     return flat_map_texts(docs.select("text"), cut, schema, WORD_SLICE_BYTES)
 
 
+def _in_few_tasks(segments: DataFrame, n_tokens: int, n_cells: int) -> DataFrame:
+    """Every task of a pass sends a whole matrix of counts, so tasks grow with that matrix."""
+    cores = segments.sparkSession.sparkContext.defaultParallelism
+    return segments.coalesce(max(cores, n_tokens // (_TOKENS_PER_CELL * n_cells)))
+
+
 def _no_counts(chain: HiddenMarkovModel) -> np.ndarray:
     n_symbols, n_states = chain.emissions.shape
     return np.zeros((n_states + n_symbols, n_states))

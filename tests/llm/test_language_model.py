@@ -13,6 +13,7 @@ from skygauge.llm.language_model import LanguageModel, Training, corpus_expectat
 from skygauge.llm.queries import text_likelihoods
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, odd_documents, prose, texts_of
+from tests.work import work_done
 
 CHAIN = HiddenMarkovModel.initial(np.full(4, 0.25), n_states=3, seed=1)
 SEQUENCES = [[1, 2, 0], [0], [3, 1, 1, 2, 0], [2, 0]]
@@ -94,3 +95,11 @@ def test_odd_rows_and_an_empty_table(spark):
     assert untrained.score(nothing).collect() == []
     (row,) = untrained.score(documents(spark, ["two words"])).collect()
     assert tuple(row)[1:5] == (3, 0, 0, pytest.approx(0)) and math.isfinite(row.score)
+
+
+def test_training_shuffles_no_matrix_for_each_partition_of_the_corpus(spark):
+    cores, words = spark.sparkContext.defaultParallelism, " ".join(f"w{n}" for n in range(2000))
+    docs = spark.range(0, 6 * cores, 1, 6 * cores).selectExpr("id AS doc_id", f"'{words}' AS text")
+    with work_done(spark) as work:
+        model = LanguageModel.fit(docs, Training(word_classes=8, min_count=1, warm_up_rounds=1))
+    assert work["bytes"] < 4 * cores * model.chain.emissions.nbytes
