@@ -6,8 +6,11 @@ Each file is opened once; all later passes read a compressed copy in the shared
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,12 +90,10 @@ def stream_feed_text(
 
 def feed_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Turn lines that know their file into the shape of ``feed_lines``."""
-    text = _scanned(text)
-    splits = _identified(_splits(text), manifest).withColumns(
+    runs = _identified(_runs(text), manifest).withColumns(
         {"network": F.regexp_extract("file", "^(.*)/", 1), "delivered_at": _as_utc("modified_at")}
     )
-    columns = ["file_id", "line_no", "network", "metric", "delivered_at", "line"]
-    return _numbered(text, splits).select(columns)
+    return _numbered(runs, "file_id", ["network", "metric", "delivered_at"])
 
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
@@ -102,10 +103,9 @@ def read_station_files(spark: SparkSession, path: str) -> DataFrame:
     ``modified_at``, in microseconds since 1970.
     """
     text = spark.read.options(**_CSV_FILES).text(escape_glob(path))
-    text = _scanned(_with_origin(text, _folder_of(spark, path)))
-    splits = materialize(_splits(text))
-    files = number_rows(splits.select("file").distinct(), [], ["file"], "file_id")
-    lines = _numbered(text, splits.join(files, "file"))
+    lines = _numbered(_runs(_with_origin(text, _folder_of(spark, path))), "file", ["modified_at"])
+    files = number_rows(lines.select("file").distinct(), [], ["file"], "file_id")
+    lines = Lookup(files).join(lines, ["file"], spread_by="line_no")
     return lines.select("file_id", "line_no", "line", "file", "modified_at")
 
 
@@ -154,22 +154,41 @@ def _as_utc(microseconds: str) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
 
 
-def _scanned(text: DataFrame) -> DataFrame:
-    """A scan hands out consecutive ids within each split, and the same ones on every attempt."""
-    with many_files(text.sparkSession):
-        return stash(text.withColumn("scan_id", F.monotonically_increasing_id()))
+def _runs(text: DataFrame) -> DataFrame:
+    """One row for each batch of consecutive ``lines`` of a split, with how many came ``before``.
 
+    A task reads each of its splits in order, so this takes no shuffle.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, n_read = None, 0
+        for batch in filter(len, batches):
+            splits = batch.select(["file", "split"])
+            is_last = pc.or_(*(pc.not_equal(key[:-1], key[1:]) for key in splits.columns))
+            borders = np.r_[0, np.flatnonzero(is_last) + 1, len(batch)]
+            before = np.zeros(len(borders) - 1, np.int64)
+            before[0] = n_read if splits[:1].to_pylist() == last_split else 0
+            last_split, n_read = splits[-1:].to_pylist(), before[-1] + len(batch) - borders[-2]
+            runs = batch.drop_columns("line").take(borders[:-1])
+            lines = pa.ListArray.from_arrays(borders, batch["line"])
+            yield runs.append_column("before", pa.array(before)).append_column("lines", lines)
 
-def _splits(text: DataFrame) -> DataFrame:
-    """Each split of each file, with the ``shift`` from its scan ids to its line numbers."""
-    splits = text.groupBy("file", "modified_at", "size", "split")
-    splits = splits.agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    return splits.withColumn("shift", lines_before - F.col("first_id")).drop("lines", "first_id")
+    schema = text.drop("line").schema.toDDL()
+    return text.mapInArrow(gather, f"{schema}, before long, lines array<string>")
 
 
-def _numbered(text: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give lines their split's columns and a ``line_no`` from 0, without sorting any file."""
-    lines = text.select("file", "split", "scan_id", "line")
-    shifted = Lookup(splits).join(lines, ["file", "split"], spread_by="scan_id")
-    return shifted.withColumn("line_no", F.col("scan_id") + F.col("shift"))
+def _numbered(runs: DataFrame, file_key: str, details: Sequence[str]) -> DataFrame:
+    """Each ``line`` with its file's ``details`` and a ``line_no`` from 0, without sorting any file.
+
+    Only the later splits of large files are looked up, so the number of files does not matter.
+    """
+    lines = runs.select(file_key, *details, "split", "before", F.posexplode("lines"))
+    place = (F.col("before") + F.col("pos")).alias("place")
+    with many_files(runs.sparkSession):
+        lines = stash(lines.select(file_key, *details, "split", place, F.col("col").alias("line")))
+    earlier = F.sum("count").over(Window.partitionBy(file_key).orderBy("split")) - F.col("count")
+    splits = lines.groupBy(file_key, "split").count().withColumn("earlier", earlier)
+    later = Lookup(splits.where("earlier > 0").drop("count"))
+    lines = later.join(lines, [file_key, "split"], spread_by="place", how="left")
+    line_no = (F.col("place") + F.zeroifnull("earlier")).alias("line_no")
+    return lines.select(file_key, line_no, *details, "line")

@@ -124,7 +124,7 @@ class Feed:
             once(ts_utc).alias("ts_utc"),
         )
         how = "left" if self._only_files is None else "inner"
-        return headers.join(parsed, ["file_id"], spread_by="line_no", how=how)
+        return headers.join(parsed, ["file_id"], spread_by="line_no", how=how, counted=lines)
 
     def cells(self, metrics: Sequence[str]) -> DataFrame:
         """One row per data line and column. ``cell`` is null where the line is too short."""

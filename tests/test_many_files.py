@@ -3,9 +3,11 @@
 from unittest import mock
 
 from skygauge.jobs.manifest import load_by_manifest
+from skygauge.operators.joins import BROADCAST_LIMIT_SETTING
 from skygauge.sources import csv_files
 from skygauge.weather.feed import Feed
-from tests.helpers import rows_of, write_lines
+from tests.helpers import rows_of, settings, write_lines
+from tests.work import work_done
 
 LINES = ["datetime,A", "2017-06-01 00:00:00,280"]
 
@@ -27,3 +29,14 @@ def test_unpivoting_does_not_open_the_files_again(spark, tmp_path):
     numbers = Feed(csv_files.read_feed_files(spark, str(tmp_path))).numbers()
     assert not [path for path in numbers.inputFiles() if path.endswith(".csv")]
     assert rows_of(numbers, "line_no", "city", "value") == [(1, "A", 280.0)]
+
+
+def test_lines_are_numbered_in_place_when_their_files_are_too_many_to_broadcast(spark, tmp_path):
+    files = [[f"{file}-{n}" for n in range(90 + file)] for file in range(30)]
+    for file, lines in enumerate(files):
+        write_lines(tmp_path / f"temperature_{file}.csv", lines)
+    tight = {BROADCAST_LIMIT_SETTING: "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "32"}
+    with settings(spark, tight), work_done(spark) as work:
+        found = rows_of(csv_files.read_feed_files(spark, str(tmp_path)), "line_no", "line")
+    assert found == sorted(numbered for lines in files for numbered in enumerate(lines))
+    assert work["shuffled"] < len(found) / 10
