@@ -1,23 +1,23 @@
 """Level shifts from sensor changes, found against neighbouring stations and corrected."""
 
+import itertools
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skygauge.functions.columns import once
 from skygauge.functions.plausibility import HUMIDITY, PRESSURE, TEMPERATURE
-from skygauge.models.seasonal_cycle import RADIANS_PER_DAY, with_yearly_wave
+from skygauge.models.seasonal_cycle import RADIANS_PER_DAY
 from skygauge.operators.joins import Lookup
 from skygauge.operators.neighbourhoods import Neighbourhoods
 from skygauge.session import ship_with_tasks, stash
-from skygauge.weather.readings import SERIES, hourly_means_by_period
-from skygauge.weather.regions import against_neighbours
+from skygauge.weather.readings import SERIES, hourly_runs
 from skygauge.weather.stations import nearest_stations
 
 ship_with_tasks(__name__)
@@ -30,6 +30,8 @@ _MIN_NEIGHBOURS = 3
 # A trial step is idle if it explains less than this many times the variance of the noise.
 _IDLE_GAIN = 9.0
 _HISTORY = "city string, metric string, steps array<struct<day date, shift double, score double>>"
+_WEATHER = "city string, metric string, period long, times array<int>, values array<double>"
+_EPOCH = date(1970, 1, 1)
 
 
 def sensor_histories(
@@ -51,15 +53,15 @@ def sensor_histories(
     """
     schema = to_arrow_schema(StructType.fromDDL(_HISTORY))
 
-    def find(series: pa.Table) -> pa.Table:
-        if len(series) < 2 * min_days:
+    def find(years: pa.Table) -> pa.Table:
+        days, values, medians = _in_order(years, "values", "medians")
+        if len(days) < 2 * min_days:
             return schema.empty_table()
-        series, key = series.sort_by("day"), {name: series[name][0].as_py() for name in SERIES}
-        ordinals = series["day"].to_numpy().astype(np.int64) + date(1970, 1, 1).toordinal()
-        fit = _StepFit(ordinals * RADIANS_PER_DAY, series["difference"].to_numpy(), min_days)
+        key = {name: years[name][0].as_py() for name in SERIES}
+        fit = _StepFit(days * RADIANS_PER_DAY, values - medians, min_days)
         found = fit.significant_steps(min_shifts[key["metric"]], min_score)
         steps = [
-            {"day": series["day"][start].as_py(), "shift": shift, "score": score}
+            {"day": _EPOCH + timedelta(int(days[start])), "shift": shift, "score": score}
             for start, shift, score in zip(*found)
         ]
         return pa.Table.from_pylist([key | {"steps": steps}], schema)
@@ -68,9 +70,8 @@ def sensor_histories(
     reporting = stations.join(weather.select("city").distinct(), "city", "left_semi")
     nearby = nearest_stations(reporting, neighbours, max_km)
     around = Neighbourhoods.listed(stations, nearby)
-    yearly = weather.withColumn("period", F.year("day"))
-    differences = against_neighbours(yearly, around, ["metric", "day"], _MIN_NEIGHBOURS)
-    return differences.groupBy(*SERIES).applyInArrow(find, _HISTORY)
+    compared = around.run_medians(weather, ["metric"], _MIN_NEIGHBOURS)
+    return compared.groupBy(*SERIES).applyInArrow(find, _HISTORY)
 
 
 def level_shifts(histories: DataFrame) -> DataFrame:
@@ -100,51 +101,82 @@ def _weather(readings: DataFrame) -> DataFrame:
     Hours that only repeat the one before are ignored, or a stuck sensor would pass for a shift.
     Over a short record the wave is no more than a trend, which is all that it is needed for here.
     It is the same for all hours of a day, so it is fitted to days weighted by their hours.
+    A row holds one year of a series, and its ``times`` are days since 1970.
     """
-    hours = F.sort_array(F.collect_list(F.struct(F.hour("hour_start").alias("hour"), "value")))
-    in_order = Window.partitionBy(*SERIES).orderBy("day")
-    changed = F.expr("filter(hours, (h, i) -> NOT h.value <=> if(i = 0, eve, hours[i - 1].value))")
-    days = (
-        hourly_means_by_period(readings, SERIES)
-        .groupBy(F.to_date("hour_start").alias("day"), *SERIES, "period")
-        .agg(hours.alias("hours"))
-        .withColumn("eve", F.lag(F.element_at("hours", -1)["value"]).over(in_order))
-        .select(*SERIES, "day", once(changed).alias("hours"))
-        .where(F.size("hours") > 0)
-        .withColumn("value", F.expr("aggregate(hours.value, 0D, (a, b) -> a + b) / size(hours)"))
-    )
-    return (
-        with_yearly_wave(days, min_months=2, keys=SERIES, weight=F.size("hours"))
-        .select(*SERIES, "day", "hours", once(F.col("value") - F.col("residual")).alias("wave"))
-        .dropna(subset="wave")
-        .groupBy(*SERIES)
-        .applyInArrow(_daily_medians, "city string, metric string, day date, value double")
-    )
-
-
-def _daily_medians(days: pa.Table) -> pa.Table:
-    """One series' median of each day, less the ``wave`` and what is usual at each hour."""
-    hours = days["hours"].combine_chunks()
-    day = hours.value_parent_indices().to_numpy()
-    hour, values = (field.to_numpy() for field in hours.flatten().flatten())
-    residuals = values - days["wave"].to_numpy()[day]
-    grid, count = np.full((len(days), 24), np.nan), np.bincount(day)
+    return hourly_runs(readings, SERIES).groupBy(*SERIES).applyInArrow(_daily_medians, _WEATHER)
+
+
+def _in_order(runs: pa.Table, *names: str) -> list[np.ndarray]:
+    """The ``times`` of all runs of one series in ascending order, and other arrays to match."""
+    arrays = [runs[name].combine_chunks().flatten().to_numpy() for name in ("times", *names)]
+    order = arrays[0].argsort(kind="stable")
+    return [array[order] for array in arrays]
+
+
+def _daily_medians(runs: pa.Table) -> pa.Table:
+    """One series' median of each day, less its wave and what is usual at each hour."""
+    hours, values = _in_order(runs, "values")
+    is_changed = np.append(True, values[1:] != values[:-1])
+    (days, hour), values = np.divmod(hours[is_changed], 24), values[is_changed]
+    days, day = np.unique(days - (_EPOCH - date.min).days, return_inverse=True)
+    count = np.bincount(day)
+    wave = _yearly_wave(days, np.bincount(day, values) / count, count)
+    if wave is None:
+        return pa.table({})
+    residuals, grid = values - wave[day], np.full((len(days), 24), np.nan)
     grid[day, hour] = residuals - np.bincount(hour, residuals)[hour] / np.bincount(hour)[hour]
     middle = np.take_along_axis(np.sort(grid), np.column_stack([count - 1, count]) // 2, axis=1)
-    return days.select([*SERIES, "day"]).append_column("value", pa.array(middle.mean(axis=1)))
+    years, firsts = np.unique(_since_1970(days, "Y"), return_index=True)
+    borders = np.append(firsts, len(days))
+    found = {name: pa.repeat(runs[name][0], len(years)) for name in SERIES} | {"period": years}
+    found["times"] = pa.ListArray.from_arrays(borders, days.astype(np.int32))
+    found["values"] = pa.ListArray.from_arrays(borders, middle.mean(axis=1))
+    return pa.table(found)
+
+
+def _since_1970(days: np.ndarray, unit: str) -> np.ndarray:
+    return days.astype("datetime64[D]").astype(f"datetime64[{unit}]").astype(np.int64)
+
+
+def _yearly_wave(days: np.ndarray, means: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
+    """The weighted least-squares wave on each day; none for days of a single month of the year."""
+    phase = days * RADIANS_PER_DAY
+    terms = np.array([np.cos(phase), np.sin(phase), means])
+    centre = (terms * weights).sum(axis=1) / weights.sum()
+    products = (terms[:2, None] * terms * weights).sum(axis=2) / weights.sum()
+    (cc, cs, cv), (_, ss, sv) = products - np.outer(centre[:2], centre)
+    determinant = cc * ss - cs**2
+    if not determinant or not np.ptp(_since_1970(days, "M") % 12):
+        return None
+    slopes = np.array([cv * ss - sv * cs, sv * cc - cv * cs]) / determinant
+    return centre[2] + slopes @ (terms[:2] - centre[:2, None])
+
+
+class _Stretch(NamedTuple):
+    """The ``means`` and centred ``products`` of cosine, sine and value between two steps.
+
+    ``cuts`` has a column for each free position: that position, the three centred sums up to it,
+    the centred square of a step there, and the products of the first two sums.
+    """
+
+    means: np.ndarray
+    products: tuple[float, ...]
+    cuts: np.ndarray
 
 
 class _StepFit:
     """Least squares of one station's daily differences on a yearly wave plus steps.
 
     The wave is fitted along with the steps because a shift also distorts the station's own cycle.
+    Steps give each stretch between them a level of its own, so a trial needs only the sums of its
+    stretches, most of which it shares with the trial before.
     """
 
     def __init__(self, phase: np.ndarray, values: np.ndarray, min_days: int):
-        self.wave = np.column_stack([np.ones_like(phase), np.cos(phase), np.sin(phase)])
-        self.values = values
-        self.index = np.arange(len(values))
-        self.min_days = min_days
+        self.terms = np.array([np.cos(phase), np.sin(phase), values])
+        self.n_days = len(values)
+        self.min_days = max(min_days, 1)
+        self._known: dict[tuple[int, int], _Stretch] = {}
 
     def significant_steps(self, min_shift: float, min_score: float) -> tuple[list, list, list]:
         """Add steps until two in a row are idle or no position is free; then drop the weak.
@@ -153,8 +185,11 @@ class _StepFit:
         """
         starts, idle = [], 0
         while idle < 2 and (best := self._best_step(starts)):
+            # Steps not yet found would inflate the plain variance, but hardly the daily changes.
+            changes = np.diff(self._fit(starts)[0])
+            noise = max(changes @ changes / len(changes) / 2, 1e-9)
             starts = sorted([*starts, best[0]])
-            idle = idle + 1 if best[1] < _IDLE_GAIN else 0
+            idle = idle + 1 if best[1] / noise < _IDLE_GAIN else 0
         while starts:
             for start in list(starts):
                 starts.remove(start)
@@ -166,32 +201,53 @@ class _StepFit:
             del starts[strength.argmin()]
         return [], [], []
 
-    def _design(self, starts: list[int]) -> np.ndarray:
-        return np.column_stack([self.wave, *[self.index >= start for start in starts]])
+    def _stretch(self, begin: int, end: int) -> _Stretch:
+        if (begin, end) not in self._known:
+            terms, length = self.terms[:, begin:end], end - begin
+            means = terms.sum(axis=1) / length
+            centred = terms - means[:, None]
+            before = np.arange(self.min_days, length - self.min_days + 1)
+            c, s, v = centred.cumsum(axis=1)[:, self.min_days - 1 :][:, : len(before)]
+            square = before * (length - before) / length
+            cuts = np.array([begin + before, c, s, v, square, c * c, 2 * c * s, s * s])
+            products = tuple((centred[:2] @ centred.T).ravel().tolist())
+            self._known[begin, end] = _Stretch(means, products, cuts)
+        return self._known[begin, end]
+
+    def _wave(self, starts: list[int]) -> tuple[list[_Stretch], np.ndarray, np.ndarray]:
+        """The stretches, the factors that take the wave out of the terms, and its uncertainty.
+
+        That is the upper triangle of the inverted products of cosine and sine.
+        """
+        stretches = [self._stretch(*ends) for ends in itertools.pairwise([0, *starts, self.n_days])]
+        cc, cs, cv, _, ss, sv = map(sum, zip(*[stretch.products for stretch in stretches]))
+        scale = 1 / determinant if (determinant := cc * ss - cs * cs) > 0 else 0.0
+        factors = np.array([(sv * cs - cv * ss) * scale, (cv * cs - sv * cc) * scale, 1.0])
+        return stretches, factors, np.array([ss * scale, -cs * scale, cc * scale])
 
     def _best_step(self, starts: list[int]) -> tuple[int, float] | None:
         """The free position that explains the most, and how much, scored by running sums."""
-        basis, _ = np.linalg.qr(self._design(starts))
-        residual = self.values - basis @ (basis.T @ self.values)
-        position = self.index + 1
-        novelty = position - (basis.cumsum(axis=0) ** 2).sum(axis=1)
-        gain = residual.cumsum() ** 2 / np.maximum(novelty, 1e-9)
-        borders = np.array([0, *starts, len(self.values)])
-        is_free = np.abs(position[:, None] - borders).min(axis=1) >= self.min_days
-        if not is_free.any():
+        stretches, factors, uncertainty = self._wave(starts)
+        cuts = np.concatenate([stretch.cuts for stretch in stretches], axis=1)
+        if not cuts.size:
             return None
-        best = np.where(is_free, gain, -1).argmax()
-        # Steps not yet found would inflate the plain variance, but hardly the daily changes.
-        return int(position[best]), gain[best] / max(np.mean(np.diff(residual) ** 2) / 2, 1e-9)
+        gain = (factors @ cuts[1:4]) ** 2 / np.maximum(cuts[4] - uncertainty @ cuts[5:], 1e-9)
+        best = gain.argmax()
+        return int(cuts[0, best]), gain[best]
+
+    def _fit(self, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each day's residual, each step's height, and its variance if that of the noise is 1."""
+        stretches, factors, uncertainty = self._wave(starts)
+        means = np.array([stretch.means for stretch in stretches])
+        lengths = np.diff([0, *starts, self.n_days])
+        c, s, _ = jumps = (means[1:] - means[:-1]).T
+        variances = 1 / lengths[1:] + 1 / lengths[:-1] + uncertainty @ [c * c, 2 * c * s, s * s]
+        return factors @ self.terms - (means @ factors).repeat(lengths), factors @ jumps, variances
 
     def _measure(self, starts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Each step's height, and that height in standard errors allowing for day-to-day memory."""
-        design = self._design(starts)
-        inverse = np.linalg.pinv(design)
-        terms = inverse @ self.values
-        residual = self.values - design @ terms
+        residual, shifts, variances = self._fit(starts)
         squares = max(residual @ residual, 1e-12)
-        memory = np.clip(residual[1:] @ residual[:-1] / squares, 0, 0.95)
-        noise = squares / (len(residual) - len(terms)) * (1 + memory) / (1 - memory)
-        errors = np.sqrt(noise * (inverse**2).sum(axis=1))
-        return terms[-len(starts) :], np.abs(terms / errors)[-len(starts) :]
+        memory = min(max(residual[1:] @ residual[:-1] / squares, 0), 0.95)
+        noise = squares / (self.n_days - 3 - len(starts)) * (1 + memory) / (1 - memory)
+        return shifts, np.abs(shifts) / np.sqrt(noise * variances)

@@ -301,3 +301,20 @@ def test_every_step_is_found_however_many_and_however_short_the_record(days, sta
         values += 5 * turns**n * (day >= start)
     fit = homogenization._StepFit(day * seasonal_cycle.RADIANS_PER_DAY, values, min_days=30)
     assert fit.significant_steps(min_shift=1.5, min_score=5)[0] == list(starts)
+
+
+def test_steps_from_the_sums_of_stretches_equal_plain_least_squares():
+    day = np.arange(200)
+    phase, values = day * seasonal_cycle.RADIANS_PER_DAY, np.random.default_rng(1).normal(size=200)
+
+    def solve(*starts):
+        design = np.column_stack([np.cos(phase), np.sin(phase), *(day >= n for n in (0, *starts))])
+        terms, (squares,), *_ = np.linalg.lstsq(design, values)
+        return terms[3:], np.diag(np.linalg.inv(design.T @ design))[3:], squares
+
+    fit = homogenization._StepFit(phase, values, min_days=30)
+    assert np.allclose(fit._fit([40, 120])[1:], solve(40, 120)[:2])
+    free = [*range(70, 91), *range(150, 171)]
+    gains = {n: solve(40, 120)[2] - solve(40, 120, n)[2] for n in free}
+    best = max(gains, key=gains.get)
+    assert fit._best_step([40, 120]) == (best, pytest.approx(gains[best]))

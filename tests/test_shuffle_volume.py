@@ -111,3 +111,11 @@ def test_folded_times_still_match_exactly(spark):
     live, unwanted = table(spark, "readings", archived + others), table(spark, "readings", archived)
     left = subtract_rows(live, unwanted, ["city", "metric"], time="ts_utc")
     assert sorted(map(tuple, left.collect())) == sorted(others)
+
+
+def test_a_sparse_series_travels_as_few_rows_after_its_readings_are_shuffled(spark, tmp_path):
+    days = [at("2017-01-01") + timedelta(days=n) for n in range(600)]
+    stations = [(city, 48 + n / 100, 11.0) for n, city in enumerate(CITIES[:8])]
+    readings = [reading(city, ts, 280 + ts.day / 10) for ts in days for city, *_ in stations]
+    folder = write_tables(tmp_path, {"stations": stations, "readings": readings})
+    assert len(readings) == ROWS and per_row(spark, folder, "homogenize_series") < 1.5
