@@ -112,8 +112,11 @@ class Feed:
         """The :func:`file_headers` of all files, or at least those of some ``metrics``."""
         return self._files(metrics).headers.table.where(F.col("cities").isNotNull())
 
-    def lines(self, metrics: Sequence[str] = ()) -> DataFrame:
-        """The same files' lines with their header, if any, and ``ts_utc``, if they hold data."""
+    def lines(self, metrics: Sequence[str] = (), *, by_month: bool = False) -> DataFrame:
+        """The same files' lines with their header, if any, and ``ts_utc``, if they hold data.
+
+        ``by_month`` gives each task the lines of few months, or a part of a large one.
+        """
         lines, headers = self._files(metrics)
         ts_utc = F.when(~parsing.is_header("line"), parsing.line_timestamp("line"))
         parsed = lines.select(
@@ -124,7 +127,10 @@ class Feed:
             once(ts_utc).alias("ts_utc"),
         )
         how = "left" if self._only_files is None else "inner"
-        return headers.join(parsed, ["file_id"], spread_by="line_no", how=how, counted=lines)
+        if by_month and headers.is_small:
+            parsed = _by_month(parsed)
+        headed = headers.join(parsed, ["file_id"], spread_by="line_no", how=how, counted=lines)
+        return _by_month(headed) if by_month and not headers.is_small else headed
 
     def cells(self, metrics: Sequence[str]) -> DataFrame:
         """One row per data line and column. ``cell`` is null where the line is too short."""
@@ -138,7 +144,8 @@ class Feed:
     def cells_and_bad_lines(self, metrics: Sequence[str]) -> DataFrame:
         """In one pass, the :meth:`cells` and the other lines that are not headers.
 
-        Such a line has a ``fault``, no ``city``, and its whole text as ``cell``.
+        Such a line has a ``fault``, no ``city``, and its whole text as ``cell``. The rows come
+        gathered by month, which costs far less for whole lines than it would for their cells.
         """
         fault = F.when(F.col("cities").isNull(), "no_header").when(
             F.col("ts_utc").isNull(), "bad_timestamp"
@@ -146,7 +153,7 @@ class Feed:
         whole = F.struct(F.lit(None).cast("string").alias("city"), F.col("line").alias("cell"))
         entries = F.when(F.col("fault").isNull(), _columns()).otherwise(F.array(whole))
         return (
-            self.lines(metrics)
+            self.lines(metrics, by_month=True)
             .withColumns({"metric": F.coalesce("metric", "filed_under"), "fault": fault})
             .where(F.col("metric").isin(*metrics) & ~parsing.is_header("line"))
             .select(*_ORIGIN, "fault", F.inline(entries))
@@ -186,6 +193,11 @@ def description_of_cell() -> Column:
     return F.nullif("cell", F.lit("")).alias("description")
 
 
+def _by_month(lines: DataFrame) -> DataFrame:
+    dated = lines.withColumn("month", F.trunc(F.col("ts_utc").cast("date"), "month"))
+    return dated.hint("rebalance", "month").drop("month")
+
+
 def _columns() -> Column:
     values = F.slice(parsing.fields("line"), 2, F.size("cities"))
     return F.arrays_zip(F.col("cities").alias("city"), values.alias("cell"))

@@ -53,6 +53,10 @@ def test_delivered_cells_are_merged_and_stored_with_one_shuffle(spark, network):
     assert per_row(spark, network, "merge_redelivered_files") < 1.5
 
 
+def test_ingesting_shuffles_lines_and_not_their_cells(spark, network):
+    assert per_row(spark, network, "ingest_readings") < 0.2
+
+
 def test_level_shifts_are_fitted_to_one_row_a_day(spark, network):
     assert per_row(spark, network, "level_shifts") < 1.9
 
