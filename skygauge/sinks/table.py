@@ -11,6 +11,7 @@ A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from skygauge.filesystem import FileSystem, escape_glob
 from skygauge.operators.joins import ROWS_PER_TASK, broadcast_limit, deal_out, total_bytes
-from skygauge.session import SMALL_SPLITS, default_settings, many_files
+from skygauge.session import SMALL_SPLITS, UNSORTED_WRITES, default_settings, many_files
 
 Partition = tuple[int, ...]
 
@@ -31,6 +32,8 @@ BY_MONTH = ("year", "month")
 # For tables that are merged into: a late row then costs as much as its day, not its month.
 BY_DAY = (*BY_MONTH, "day")
 
+_SLICES_PER_TASK = 8
+
 
 class Batch(NamedTuple):
     """Names a change so that replaying it does nothing. Each writer's numbers must rise."""
@@ -212,9 +215,11 @@ class StoredTable:
         overlap = self._overlap(rows, keys)
         if overlap.partitions:
             self.append(_lacking(overlap.near, rows, keys), batch)
+        elif self._partition_by:
+            counts = overlap.arriving or self._counts(rows)
+            self._commit(self._write_distinct(rows, counts, keys), rows.schema, batch, ())
         else:
-            whole_key = list(dict.fromkeys([*self._partition_by, *keys]))
-            self.append_reduced(rows, keys, lambda dealt: dealt.dropDuplicates(whole_key), batch)
+            self.append_reduced(rows, keys, lambda dealt: dealt.dropDuplicates(list(keys)), batch)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each value of ``keys`` that the table lacks."""
@@ -260,6 +265,25 @@ class StoredTable:
         with default_settings(rows.sparkSession, SMALL_SPLITS):
             return self._write(reduced, is_gathered=fits), reduced.schema
 
+    def _write_distinct(
+        self, rows: DataFrame, counts: Counter[Partition], keys: Sequence[str]
+    ) -> str:
+        """One shuffle drops the copies and serves the write, however large a partition is.
+
+        Partitions are cut by their keys into slices of bounded size, of which a task gets a few.
+        """
+        spark, by = rows.sparkSession, self._partition_by
+        slices = {key: math.ceil(n * _SLICES_PER_TASK / ROWS_PER_TASK) for key, n in counts.items()}
+        if max(slices.values(), default=1) > 1:
+            cuts = spark.createDataFrame([(*key, n) for key, n in slices.items()], [*by, "_slices"])
+            share = F.pmod(F.xxhash64(*keys), F.col("_slices")).alias("_slice")
+            rows = rows.join(F.broadcast(cuts), by).select(*rows.columns, share)
+            by = [*by, "_slice"]
+        tasks = max(sum(slices.values()) // _SLICES_PER_TASK, spark.sparkContext.defaultParallelism)
+        distinct = rows.repartition(tasks, *by).dropDuplicates(list(dict.fromkeys([*by, *keys])))
+        with default_settings(spark, SMALL_SPLITS | UNSORTED_WRITES):
+            return self._write(distinct.drop("_slice"), is_gathered=True)
+
     def _write(self, rows: DataFrame, is_gathered: bool = False) -> str:
         name = f"write={uuid.uuid4().hex}"
         if self._partition_by and not is_gathered:

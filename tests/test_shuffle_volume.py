@@ -103,6 +103,13 @@ def test_resends_are_dropped_and_the_rest_stored_with_one_shuffle(spark, network
     assert per_row(spark, network, "stream_drop_resends") < 1.5
 
 
+def test_days_too_large_for_a_task_still_take_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skygauge.sinks.table.ROWS_PER_TASK", 400)
+    moments = [(city, ts) for ts in HOURS for city in CITIES[:20]]
+    twice = [(city, ts, "humidity", zero, ts) for city, ts in moments for zero in (0.0, -0.0)]
+    assert per_row(spark, write_tables(tmp_path, {"readings": twice}), "stream_drop_resends") < 1.5
+
+
 def test_archived_times_are_folded_before_they_are_subtracted(spark, network):
     assert per_row(spark, network, "subtract_archived_readings") < 0.5
 
