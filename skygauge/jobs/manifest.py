@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge import findings
-from skygauge.functions import parsing
 from skygauge.functions.plausibility import ALL_METRICS
+from skygauge.jobs import ledger
 from skygauge.jobs.ingest import ingest_conditions, ingest_readings
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.deliveries import FeedFolder
@@ -19,7 +19,7 @@ def load_by_manifest(inbox: str, manifest: DataFrame, folder: str) -> DataFrame:
     ``no_header``, ``unknown_metric`` or ``loaded``. Its figures are read from the stored tables.
     """
     spark = manifest.sparkSession
-    deliveries = FeedFolder(spark, inbox, manifest).snapshot()
+    deliveries = FeedFolder(spark, inbox, manifest).snapshot(ledger.FILES_PER_BATCH)
     ingest_readings(deliveries, folder)
     ingest_conditions(deliveries, folder)
 
@@ -31,12 +31,12 @@ def load_by_manifest(inbox: str, manifest: DataFrame, folder: str) -> DataFrame:
         F.count_distinct("city").alias("cities"),
         F.avg("value").alias("avg_value"),
     )
-    headed = deliveries.all_lines().where(parsing.is_header("line")).groupBy("file_id").count()
+    headed = deliveries.headers().select("file_id", F.lit(True).alias("has_header"))
     named = manifest.select("file", "metric", F.lit(True).alias("is_named")).distinct()
     status = (
         F.when(F.col("file_id").isNull(), "missing")
         .when(F.col("is_named").isNull(), "not_in_manifest")
-        .when(F.col("count").isNull(), "no_header")
+        .when(F.col("has_header").isNull(), "no_header")
         .when(F.col("metric").isin(*ALL_METRICS), "loaded")
         .otherwise("unknown_metric")
     )

@@ -2,8 +2,12 @@
 
 from unittest import mock
 
+import pytest
+
+from skygauge.jobs import ledger
 from skygauge.jobs.manifest import load_by_manifest
 from skygauge.operators.joins import BROADCAST_LIMIT_SETTING
+from skygauge.sinks.table import StoredTable
 from skygauge.sources import csv_files
 from skygauge.weather.feed import Feed
 from tests.helpers import rows_of, settings, write_lines
@@ -24,6 +28,57 @@ def test_a_manifest_load_lists_and_reads_its_folder_once(spark, tmp_path, monkey
     assert csv_files.list_feed_files.call_count == csv_files.read_feed_files.call_count == 1
 
 
+def load(spark, folder, files):
+    for name, (_, lines) in files.items():
+        if not (folder / "in" / name).exists():
+            write_lines(folder / "in" / name, lines)
+    entries = [(name, metric) for name, (metric, _) in files.items()]
+    manifest = spark.createDataFrame(2 * entries, csv_files.MANIFEST_SCHEMA)
+    return load_by_manifest(f"{folder}/in", manifest, f"{folder}/out")
+
+
+@pytest.mark.parametrize(("files_per_batch", "passes"), [(4, 5), (2, 9)])
+def test_a_manifest_load_makes_few_passes_over_its_lines(
+    spark, tmp_path, monkeypatch, files_per_batch, passes
+):
+    monkeypatch.setattr(ledger, "FILES_PER_BATCH", files_per_batch)
+    metrics = ["temperature", "temperature", "pressure", "weather_description"]
+    files = {name: (metric, LINES[:1] + 1000 * LINES[1:]) for name, metric in zip("abcd", metrics)}
+    with work_done(spark) as work:
+        accounts = load(spark, tmp_path, files)
+    assert rows_of(accounts, "status", "stored_rows") == [("loaded", 1000)] * 4
+    # One more pass reads the stored cells back.
+    assert work["read"] / 4000 < passes + 1.5
+
+
+def test_odd_files_are_accounted_for_over_two_loads(spark, tmp_path):
+    # The corrupt lines are made up for the test.
+    earlier = {
+        "late_header": ("temperature", [LINES[1], "", *LINES, "datetime,B,C", LINES[1]]),
+        "no_metric": (None, LINES),
+        "no_byte": ("humidity", []),
+    }
+    later = {
+        "headless": ("weather_description", LINES[1:]),
+        "headless_gusts": ("wind", LINES[1:]),
+        "no_city": ("pressure", ["datetime", LINES[1]]),
+        "short": ("weather_description", ["datetime,A,A,B", "2017-06-01 00:00:00,fog"]),
+    }
+    load(spark, tmp_path, earlier)
+    assert rows_of(load(spark, tmp_path, earlier | later)) == [
+        ("headless", "weather_description", "no_header", 0, 0, None),
+        ("headless_gusts", "wind", "no_header", 0, 0, None),
+        ("late_header", "temperature", "loaded", 3, 1, 280),
+        ("no_byte", "humidity", "missing", 0, 0, None),
+        ("no_city", "pressure", "loaded", 0, 0, None),
+        ("no_metric", None, "unknown_metric", 0, 0, None),
+        ("short", "weather_description", "loaded", 3, 2, None),
+    ]
+    for name, reject in {"readings": (1, "bad_timestamp"), "conditions": (0, "no_header")}.items():
+        quarantine = StoredTable(spark, f"{tmp_path}/out/{name}_quarantine").read()
+        assert rows_of(quarantine, "line_no", "reason") == [reject]
+
+
 def test_unpivoting_does_not_open_the_files_again(spark, tmp_path):
     write_lines(tmp_path / "temperature.csv", LINES)
     numbers = Feed(csv_files.read_feed_files(spark, str(tmp_path))).numbers()
