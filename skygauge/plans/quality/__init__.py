stuck_sensor_runs: shuffle each reading once

Symptom: Finding stuck sensors shuffled 863 MB for 63 MB of readings.
Evidence: All 15M readings were shuffled by time to pick their current version (457 MB) and again by week to find runs (369 MB), where a hash aggregate held an entry for nearly every row.
Fix: Readings are gathered by series and week first, so one shuffle and one sort serve both steps, and runs are read off the sorted rows instead of being grouped. Resends of one moment are now merged after the shuffle, in the task of their week.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1509 -> 874 s, shuffle 9.72 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1174 -> 638 MB; at 6 GB of input CPU 8112 -> 4211 s, shuffle 58.80 -> 23.86 GB, spill 25.60 -> 0.06 GB, read 4.01 -> 4.01 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 2282 -> 872 MB; with hot keys, at 1 GB of input CPU 1390 -> 760 s, shuffle 8.45 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -45,7 +45,8 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor repeats exactly the same value."""
-    return quality.stuck_runs(current_versions(plausible(Inputs(spark, data_dir).readings)))
+    current = current_versions(plausible(Inputs(spark, data_dir).readings), by_block=True)
+    return quality.stuck_runs(current)
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from skygauge.functions.clock import DAY, HOUR, hour_start, slot, year_and_month
 from skygauge.functions.columns import div, is_finite
 from skygauge.functions.plausibility import LIMITS, TEMPERATURE, is_plausible
 from skygauge.operators.joins import deal_out
+from skygauge.operators.series import moments_by_block
 
 SERIES = ("city", "metric")
 
@@ -40,10 +41,20 @@ def temperatures(readings: DataFrame) -> DataFrame:
     return timed(readings).where(is_wanted)
 
 
-def current_versions(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One ``value`` per series and time: the one received last, then the greatest."""
+def current_versions(
+    readings: DataFrame, keys: Sequence[str] = SERIES, *, by_block: bool = False
+) -> DataFrame:
+    """One ``value`` per series and time: the one received last, then the greatest.
+
+    ``by_block`` leaves them as :func:`moments_by_block` does, ready for a search for runs.
+    """
     latest = F.max(F.struct("received_at", "value"))["value"]
-    return readings.groupBy("ts_utc", *keys).agg(latest.alias("value"))
+    if by_block:
+        # The shuffle compresses better with the keys together and the two times side by side.
+        moments = moments_by_block(readings.select(*keys, "ts_utc", "received_at", "value"), keys)
+    else:
+        moments = readings.groupBy("ts_utc", *keys)
+    return moments.agg(latest.alias("value"))
 
 
 def hourly_means(readings: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.helpers import (
     condition,
     feed_file,
     reading,
+    rows_of,
     settings,
     table,
     write_tables,
@@ -65,6 +66,28 @@ def test_homogenizing_shuffles_each_reading_once(spark, network):
     assert per_row(spark, network, "homogenize_series") < 1.9
 
 
+def test_versions_are_settled_and_stuck_runs_found_with_one_shuffle(spark, network):
+    assert per_row(spark, network, "stuck_sensor_runs") < 1.1
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_odd_rows_neither_break_nor_lengthen_a_stuck_run(spark, tmp_path):
+    days = [at("2017-01-01") + timedelta(days=3 * n) for n in range(6)]
+    readings = 2 * [reading(city, ts, 280) for city in (None, "", "A", "B") for ts in days]
+    readings += [reading("A", "2017-01-05", value) for value in (None, "nan", 855)]
+    readings += [reading("A", None, 281), reading("A", days[1], 279)]
+    readings += [reading("B", days[2], 279, received="2017-06-01")]
+    readings += [reading("C", ts, 280, received=late) for ts in days[:5] for late in days]
+    readings += [reading("A", ts, zero, "humidity") for ts, zero in zip(days, 3 * [0.0, -0.0])]
+    folder = write_tables(tmp_path, {"readings": readings})
+    assert rows_of(named_queries()["stuck_sensor_runs"](spark, folder)) == [
+        (None, "temperature", days[0], days[-1], 6, 280),
+        ("", "temperature", days[0], days[-1], 6, 280),
+        ("A", "humidity", days[0], days[-1], 6, 0),
+        ("A", "temperature", days[0], days[-1], 6, 280),
+    ]
+
+
 def test_sky_descriptions_are_not_copied_to_find_their_temperatures(spark, network):
     assert per_row(spark, network, "stream_temperature_sky_join") < 5.5
 
