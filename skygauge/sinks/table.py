@@ -42,6 +42,13 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Extent(NamedTuple):
+    """How many ``rows`` a change has in each partition, and whether its keys fit a broadcast."""
+
+    rows: Counter[Partition]
+    is_small: bool
+
+
 class _Overlap(NamedTuple):
     """The stored partitions that a change touches, with the rows that it may and cannot affect."""
 
@@ -137,9 +144,18 @@ class StoredTable:
         with many_files(self._spark):
             return reader.option("basePath", self.path).load(folders).select(schema.names)
 
-    def rows_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def measure(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
+        """Size up a change in one pass. Methods given this ``extent`` do not repeat that pass."""
+        key_bytes = total_bytes(rows.select(*keys).schema)
+        sizes = rows.groupBy(self._partition_by).agg(F.count("*"), key_bytes).collect()
+        is_small = sum(row[-1] for row in sizes) < broadcast_limit(self._spark)
+        return Extent(Counter({row[:-2]: row[-2] for row in sizes}), is_small)
+
+    def rows_near(
+        self, rows: DataFrame, keys: Sequence[str], extent: Extent | None = None
+    ) -> DataFrame:
         """The stored rows that share ``keys`` with any of ``rows``, and perhaps others."""
-        return self._overlap(rows, keys).near
+        return self._overlap(rows, keys, extent).near
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``."""
@@ -151,10 +167,12 @@ class StoredTable:
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        extent: Extent | None = None,
     ) -> None:
         """Add what ``reduce`` makes of ``rows``, which it groups by mostly distinct ``keys``."""
         if not self.holds(batch):
-            self._commit(*self._write_reduced(rows, self._counts(rows), keys, reduce), batch, ())
+            counts = extent.rows if extent else self._counts(rows)
+            self._commit(*self._write_reduced(rows, counts, keys, reduce), batch, ())
 
     def replace(
         self,
@@ -230,18 +248,18 @@ class StoredTable:
         rows = self.read()
         self.replace(rows if self._partition_by else rows.hint("rebalance"))
 
-    def _overlap(self, changes: DataFrame, keys: Sequence[str]) -> _Overlap:
+    def _overlap(
+        self, changes: DataFrame, keys: Sequence[str], extent: Extent | None = None
+    ) -> _Overlap:
         """The keys of a small change are broadcast, so only the stored rows they match are near."""
         nothing = self.read(()) if self.exists() else changes.limit(0)
         if self.is_empty():
             return _Overlap(set(), nothing, nothing)
         wanted = changes.select(*keys)
-        groups = changes.groupBy(self._partition_by)
-        sizes = groups.agg(F.count("*"), total_bytes(wanted.schema)).collect()
-        arriving = Counter({row[:-2]: row[-2] for row in sizes})
+        arriving, is_small = extent or self.measure(changes, keys)
         touched = self.partitions() & set(arriving)
         stored = self.read(touched)
-        if sum(row[-1] for row in sizes) >= broadcast_limit(self._spark):
+        if not is_small:
             return _Overlap(touched, stored, nothing, arriving=arriving)
         near, apart = (
             stored.join(F.broadcast(wanted), list(keys), how) for how in ("left_semi", "left_anti")

@@ -142,7 +142,8 @@ def temperature_sky_pairs(
     spark = readings.sparkSession
     pairs = StoredTable(spark, f"{folder}/temperature_sky", BY_DAY)
     halves = StoredTable(spark, f"{folder}/temperature_sky_halves", BY_DAY)
-    pair = ["city", "ts_utc", "temperature", "description"]
+    moment = ["city", "ts_utc"]
+    pair = [*moment, "temperature", "description"]
     received = F.col("received_at")
 
     def spans(rows: DataFrame) -> DataFrame:
@@ -152,22 +153,28 @@ def temperature_sky_pairs(
         return resends.agg(F.min(received).alias("earliest"), F.max(received).alias("latest"))
 
     def store(rows: DataFrame, batch: Batch) -> None:
+        if pairs.holds(batch):
+            return
         arrived = rows.select("*", *year_month_and_day("ts_utc"))
-        halves.append_reduced(arrived, ["city", "ts_utc"], spans, batch)
-        if not pairs.holds(batch):
-            found = _pairs(halves.rows_near(arrived, ["city", "ts_utc"]), max_wait)
-            with default_settings(spark, JOIN_IN_PLACE):
-                found = stash(found.select(pair))
-            pairs.insert_new(found.select(*pair, *year_month_and_day("ts_utc")), pair, batch)
+        extent = halves.measure(arrived, moment)
+        known_days = halves.partitions() & set(extent.rows)
+        n_halves = extent.rows.total() + (halves.read(known_days).count() if known_days else 0)
+        halves.append_reduced(arrived, moment, spans, batch, extent)
+        found = _pairs(halves.rows_near(arrived, moment, extent), n_halves, max_wait)
+        with default_settings(spark, JOIN_IN_PLACE):
+            found = stash(found.select(pair))
+        pairs.insert_new(found.select(*pair, *year_month_and_day("ts_utc")), pair, batch)
 
     warm = temperatures(readings).withColumnRenamed("value", "temperature").drop("metric")
     both = warm.unionByName(described(conditions), allowMissingColumns=True)
     return LiveTable(both, store, pairs, pair)
 
 
-def _pairs(halves: DataFrame, max_wait: timedelta) -> DataFrame:
-    """Only spans in or beside the same stretch of slots meet, however often a moment is resent."""
-    n_halves = halves.count()
+def _pairs(halves: DataFrame, n_halves: int, max_wait: timedelta) -> DataFrame:
+    """Only spans in or beside the same stretch of slots meet, however often a moment is resent.
+
+    ``n_halves``, an upper bound on their number, decides over how many tasks they are spread.
+    """
 
     def side(column: str, stretches: Column) -> DataFrame:
         span = F.struct("earliest", "latest").alias(f"{column}_span")

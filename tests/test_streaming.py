@@ -2,6 +2,7 @@
 
 import pytest
 
+from skygauge.operators.joins import broadcast_limit
 from skygauge.sinks.table import StoredTable
 from skygauge.sources.tables import stream_table
 from skygauge.streaming import deliveries, mobile, reports, telemetry
@@ -17,6 +18,7 @@ from tests.helpers import (
     table,
     write_lines,
 )
+from tests.work import work_done
 
 
 class Inbox:
@@ -231,6 +233,37 @@ def test_rows_wait_for_their_partner_across_restarts(inbox, stop_at):
     ]
 
 
+def pair_up(inbox):
+    streams = inbox.stream("readings"), inbox.stream("conditions")
+    return telemetry.temperature_sky_pairs(*streams, inbox.output).catch_up()
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_a_batch_is_measured_once_for_storing_and_pairing(spark, inbox):
+    cities = [f"S{n}" for n in range(500)]
+    inbox.deliver("readings", *[reading(city, "2017-01-10", 280) for city in cities])
+    inbox.deliver("conditions", *[condition(city, "2017-01-10", "fog") for city in cities])
+    with work_done(spark) as work:
+        pairs = pair_up(inbox)
+    # Input, halves and new pairs are each read twice. A small batch also broadcasts its keys.
+    input_passes = 3 if broadcast_limit(spark) else 2
+    assert pairs.count() == 500 and work["read"] <= input_passes * 1000 + 2 * 1000 + 2 * 500
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_odd_rows_and_batches_make_no_further_pairs(inbox):
+    ts = "2017-01-10 12:00"
+    moments = 2 * [("A", ts), ("", ts), (None, ts), ("A", None)]
+    inbox.deliver("readings", *[reading(*m, value) for m in moments for value in (None, "nan")])
+    inbox.deliver("conditions", *[condition(*m, text) for m in moments for text in (None, "")])
+    assert pair_up(inbox).isEmpty()
+    inbox.deliver("readings", *[reading(*moment, 280) for moment in moments])
+    assert pair_up(inbox).isEmpty()
+    for text in ("fog", "fog", None):
+        inbox.deliver("conditions", *[condition(*moment, text) for moment in moments])
+        assert rows_of(pair_up(inbox)) == [(city, at(ts), 280, "fog") for city in ("", "A")]
+
+
 @pytest.mark.parametrize("stop_at", ["country_days", "counted_reports"])
 def test_a_mobile_report_counts_once(spark, inbox, stop_at):
     def job():
